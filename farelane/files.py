@@ -94,11 +94,17 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not publish {path}")
 
 
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder and its parents, unless it is there."""
+    file_system, hadoop_path = _locate(spark, path)
+    if not file_system.mkdirs(hadoop_path):
+        raise OSError(f"could not create {path}")
+
+
 def create_temporary_folder(spark: SparkSession, path: str) -> None:
     """Make a new folder that goes away with the Spark application. An existing path is an error."""
     file_system, hadoop_path = _locate(spark, path)
     if file_system.exists(hadoop_path):
         raise FileExistsError(path)
-    if not file_system.mkdirs(hadoop_path):
-        raise OSError(f"could not create {path}")
+    create_folder(spark, path)
     file_system.deleteOnExit(hadoop_path)

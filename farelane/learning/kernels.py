@@ -6,8 +6,10 @@ PyArrow but no installed copy of the library; it must not import the library's o
 
 from __future__ import annotations
 
+import io
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -139,13 +141,19 @@ def summarize_shard(
             stacks.append([fitting.T @ fitting, holdout.T @ holdout, *maps])
         summary = np.array(stacks) if summary is None else followed_by(summary, np.array(stacks))
     if summary is not None:
-        yield pa.record_batch({"shard": [shard], "summary": [summary.tobytes()]})
+        yield pa.record_batch({"shard": [shard], "summary": [_pack(summary)]})
 
 
-def merge_shards(key: tuple, shards: pa.Table, shape: tuple[int, ...]) -> pa.Table:
+def merge_shards(key: tuple[pa.Scalar, ...], shards: pa.Table) -> pa.Table:
     """One summary, numbered ``key``, for a few consecutive shards."""
-    merged = None
-    for stored in shards.sort_by("shard")["summary"]:
-        summary = np.frombuffer(stored.as_py()).reshape(shape)
-        merged = summary if merged is None else followed_by(merged, summary)
-    return pa.table({"shard": [key[0].as_py()], "summary": [merged.tobytes()]})
+    return pa.table({"shard": [key[0].as_py()], "summary": [_pack(reduce(followed_by, unpack_in_order(shards)))]})
+
+
+def unpack_in_order(shards: pa.Table) -> Iterator[np.ndarray]:
+    return (np.load(io.BytesIO(summary.as_py())) for summary in shards.sort_by("shard")["summary"])
+
+
+def _pack(summary: np.ndarray) -> bytes:
+    packed = io.BytesIO()
+    np.save(packed, summary)
+    return packed.getvalue()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from farelane.learning.experiment import Experiment
 from farelane.learning.models import Candidate, LinearModel
+from farelane.learning.scoring import Metrics
 from farelane.runtime import concurrently, small_frame
 from farelane.schemas import TARGET
 
@@ -49,21 +50,40 @@ def fit_with_mllib(experiment: Experiment, candidates: Sequence[Candidate]) -> l
     return concurrently(experiment.spark, [partial(fit, candidate) for candidate in candidates])
 
 
+def _fit_both_ways(
+    experiment: Experiment, candidates: Sequence[Candidate]
+) -> tuple[dict[Candidate, tuple[LinearModel, LinearModel]], dict[LinearModel, Metrics]]:
+    """Each candidate's model by the library and by MLlib, and every model's metrics on the valid split."""
+    own, stock = [experiment.fit(candidate) for candidate in candidates], fit_with_mllib(experiment, candidates)
+    scores = experiment.score(own + stock, "valid")["valid"]
+    return dict(zip(candidates, zip(own, stock, strict=True), strict=True)), dict(zip(own + stock, scores, strict=True))
+
+
 def cross_check(experiment: Experiment, candidates: Sequence[Candidate]) -> DataFrame:
     """Each candidate solved by the library (first) and by MLlib (second), and how far their predictions differ."""
-    first = [experiment.fit(candidate) for candidate in candidates]
-    second = fit_with_mllib(experiment, candidates)
-    scores = dict(zip(first + second, experiment.score(first + second, "valid")["valid"], strict=True))
+    pairs, scores = _fit_both_ways(experiment, candidates)
     train = experiment.moments("train")
     rows = []
-    for candidate, *models in zip(candidates, first, second, strict=True):
-        difference = models[0].error_vector - models[1].error_vector
+    for candidate, (own, stock) in pairs.items():
+        difference = own.error_vector - stock.error_vector
         gap = math.sqrt(max(difference @ train.matrix @ difference / train.n, 0.0))
-        objectives = [experiment.objective(candidate, model) for model in models]
-        rows.append((candidate.family, *objectives, *(scores[model].rmse for model in models), gap))
+        objectives = (experiment.objective(candidate, own), experiment.objective(candidate, stock))
+        rows.append((candidate.family, *objectives, scores[own].rmse, scores[stock].rmse, gap))
     return small_frame(
         experiment.spark,
         rows,
         "family string, objective_first double, objective_second double,"
         " valid_rmse_first double, valid_rmse_second double, prediction_gap double",
     )
+
+
+def compare_scores(experiment: Experiment, candidates: Sequence[Candidate]) -> DataFrame:
+    """The validation metrics and the number of weights in use of each candidate, per solver."""
+    pairs, scores = _fit_both_ways(experiment, candidates)
+    rows = [
+        (candidate.family, solver, *scores[model], model.weights_in_use)
+        for candidate, pair in pairs.items()
+        for solver, model in zip(("farelane", "mllib"), pair, strict=True)
+    ]
+    schema = "family string, solver string, n bigint, rmse double, mae double, r2 double, n_coef int"
+    return small_frame(experiment.spark, rows, schema)

@@ -68,10 +68,7 @@ def fit_sgd(
     rows: DataFrame, space: FeatureSpace, candidate: Candidate, settings: SgdSettings = DEFAULT_SETTINGS
 ) -> SgdFit:
     """Fit one candidate on all of ``rows``."""
-    fits = fit_sgd_runs(rows, space, [candidate], ["true"], settings)[0]
-    if not fits:
-        raise NoTrainingRows("there are no rows to fit on")
-    return fits[candidate]
+    return fit_sgd_runs(rows, space, [candidate], ["true"], settings)[0][candidate]
 
 
 def fit_sgd_runs(
@@ -95,7 +92,9 @@ def _summarize(
     rows: DataFrame, space: FeatureSpace, candidates: Sequence[Candidate], runs: Sequence[str], settings: SgdSettings
 ) -> np.ndarray:
     """The summaries (see ``kernels.followed_by``) of at most ``SEGMENTS`` consecutive stretches of shuffled rows."""
-    shards = SEGMENTS * max(1, math.ceil(rows.count() / (SEGMENTS * settings.rows_per_shard)))
+    shards = SEGMENTS * math.ceil(rows.count() / (SEGMENTS * settings.rows_per_shard))
+    if not shards:
+        raise NoTrainingRows("there are no rows to fit on")
     # The order comes from the content alone, and a shard is a range of it, so partitioning has no influence.
     order = f"shiftrightunsigned(xxhash64({settings.seed}L, {', '.join(MODEL_COLUMNS)}), 1)"
     in_runs = {f"run_{number}": condition for number, condition in enumerate(runs)}
@@ -110,7 +109,7 @@ def _summarize(
         shard_starts=list(accumulate((sizes.get(shard, 0) for shard in range(shards)), initial=0)),
         holdout_every=settings.holdout_every,
     )
-    schema, shape = "shard bigint, summary binary", (len(runs), 2 + len(candidates), space.width + 2, space.width + 2)
+    schema = "shard bigint, summary binary"
     summaries = (
         space.compact(rows, ["CAST(shard AS INT) AS shard", "position", *in_runs])
         .repartitionById(shards, "shard")
@@ -121,11 +120,9 @@ def _summarize(
         per_segment = shards // SEGMENTS
         merged_per_segment = math.ceil(per_segment / MERGE_FAN_IN)
         merged = f"shard DIV {per_segment} * {merged_per_segment} + shard % {per_segment} DIV {MERGE_FAN_IN}"
-        neighbours = derive(summaries, merged=merged).groupBy("merged")
-        summaries = neighbours.applyInArrow(partial(kernels.merge_shards, shape=shape), schema)
+        summaries = derive(summaries, merged=merged).groupBy("merged").applyInArrow(kernels.merge_shards, schema)
         shards = SEGMENTS * merged_per_segment
-    collected = summaries.toArrow().sort_by("shard")["summary"]
-    return np.array([np.frombuffer(summary.as_py()) for summary in collected]).reshape(-1, *shape)
+    return np.array(list(kernels.unpack_in_order(summaries.toArrow())))
 
 
 def _descend(segment_maps: np.ndarray, fitting: Moments, holdout: Moments, settings: SgdSettings) -> SgdFit:

@@ -94,19 +94,19 @@ def group_outliers(rows: DataFrame, column: str, keys: Sequence[str]) -> DataFra
 
 def shape(rows: DataFrame, column: str) -> DataFrame:
     """Skewness and excess kurtosis, corrected for sample bias. Both are 0 for a constant column."""
-    varies = f"min({column}) < max({column})"
     moments = rows.agg(
         *named(
             n=f"count({column})",
-            g1=f"if({varies}, skewness({column}), 0D)",
-            g2=f"if({varies}, kurtosis({column}), 0D)",
+            varies=f"min({column}) < max({column})",
+            g1=f"skewness({column})",
+            g2=f"kurtosis({column})",
         )
     )
     return moments.select(
         "n",
         *named(
-            skewness="CASE WHEN n > 2 THEN g1 * sqrt(n * (n - 1D)) / (n - 2) END",
-            excess_kurtosis="CASE WHEN n > 3 THEN ((n + 1) * g2 + 6) * (n - 1) / ((n - 2D) * (n - 3)) END",
+            skewness="CASE WHEN n > 2 THEN if(varies, g1 * sqrt(n * (n - 1D)) / (n - 2), 0) END",
+            excess_kurtosis="CASE WHEN n > 3 THEN if(varies, ((n + 1) * g2 + 6) * (n - 1) / (n - 2) / (n - 3), 0) END",
         ),
     )
 

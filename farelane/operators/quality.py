@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
 from farelane.functions import measures, rules
 from farelane.functions.codes import CODE_BOOKS
-from farelane.functions.sql import derive, literal, named
+from farelane.functions.sql import derive, is_in, literal, named
 from farelane.schemas import PERIOD_COLUMNS, SERVICES, Service
 
 _COUNT_VALID = f"count_if({rules.IS_VALID})"
@@ -85,6 +87,19 @@ def missing_values(raw: DataFrame, service: Service) -> DataFrame:
     )
 
 
+def null_counts(rows: DataFrame, required: Collection[str]) -> DataFrame:
+    """The nulls in each column, and whether they break the rule that a ``required`` column has none."""
+    counts = rows.agg(*named(row_count="count(*)", **{name: f"count({name})" for name in rows.columns}))
+    is_required = is_in("column_name", required)
+    return counts.unpivot("row_count", rows.columns, "column_name", "filled").selectExpr(
+        "column_name",
+        f"{is_required} AS is_required",
+        "row_count",
+        "row_count - filled AS nulls",
+        f"{is_required} AND filled < row_count AS is_violated",
+    )
+
+
 def code_counts(trips: DataFrame) -> DataFrame:
     """The trips behind each vendor, tariff and payment code, with the label that the code gets."""
     combinations = trips.groupBy("service_type", *(book.column for book in CODE_BOOKS.values())).count()

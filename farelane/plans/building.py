@@ -10,10 +10,11 @@ from farelane.jobs.build import build_obt
 from farelane.jobs.load import load_trips, replace_zones
 from farelane.jobs.upkeep import apply_zones, maintain_months
 from farelane.operators.deliveries import LOAD_YEARS
+from farelane.operators.quality import null_counts
 from farelane.operators.zones import parse_zone_lines
 from farelane.plans.workspace import LOAD_TIME, REBUILD_TIME, build_in_full, raw_layer, restore_trips, scratch_warehouse
 from farelane.runtime import concurrently
-from farelane.schemas import ALL_MONTHS
+from farelane.schemas import ALL_MONTHS, OBT_REQUIRED_COLUMNS
 from farelane.sources.raw_layer import RawLayer
 from farelane.sources.snapshot import Snapshot
 
@@ -70,3 +71,8 @@ def obt_apply_new_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     ends = [f"{side}_{part}" for side in ("pu", "do") for part in ("location_id", "zone", "borough")]
     table = warehouse.obt()
     return table.read().select("trip_id", *table.partition_columns, *ends, "total_amount")
+
+
+def obt_null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nulls in each column of the one big table. Parquet enforces no NOT NULL, so this is how to check it."""
+    return null_counts(raw_layer(spark, data_dir).obt(), OBT_REQUIRED_COLUMNS)

@@ -2,7 +2,7 @@
 
 from farelane.plans.cleaning_sql import JUDGED_TRIPS, LOCATED_TRIPS, UNIFIED_TRIPS
 from farelane.plans.loading_sql import YELLOW_AFTER_LOAD, ZONES_AFTER_LOAD, with_tables
-from farelane.schemas import OBT
+from farelane.schemas import OBT, OBT_REQUIRED_COLUMNS
 
 FULL_OBT = f"""
 SELECT {", ".join(OBT)}
@@ -46,3 +46,11 @@ FROM (
     UNION ALL SELECT CAST(2023 + serial // 12 AS INTEGER), CAST(1 + serial % 12 AS INTEGER), 'upkeep'
               FROM range(36) AS months(serial)
 ) WHERE [source_year, source_month] NOT IN ([2022, 12], [2015, 1]) GROUP BY ALL"""
+
+OBT_NULL_COUNTS = f"""
+SELECT column_name, column_name IN {OBT_REQUIRED_COLUMNS} AS is_required, row_count, row_count - filled AS "nulls",
+       false AS is_violated
+FROM (
+    UNPIVOT (SELECT count(*) AS row_count, count(COLUMNS(*)) FROM ({FULL_OBT}))
+    ON COLUMNS(* EXCLUDE (row_count)) INTO NAME column_name VALUE filled
+)"""

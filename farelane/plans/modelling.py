@@ -9,7 +9,7 @@ from farelane.jobs.train import train_fare_model
 from farelane.learning import evaluation, scoring, selection, sgd
 from farelane.learning.experiment import Experiment
 from farelane.learning.features import FeatureSpace
-from farelane.learning.mllib import cross_check
+from farelane.learning.mllib import compare_scores, cross_check
 from farelane.learning.models import ELASTIC_NET, EXACT_GRID, LASSO, RIDGE, SGD, SGD_GRID, Candidate
 from farelane.learning.quoting import FareModel
 from farelane.operators.splits import count_copies
@@ -62,6 +62,11 @@ def solver_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_check(Experiment(stored_splits(spark, data_dir, "train", "valid")), [RIDGE, LASSO, ELASTIC_NET])
 
 
+def mllib_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The validation scores of all four families, each as fitted by the library and by MLlib."""
+    return compare_scores(Experiment(stored_splits(spark, data_dir, "train", "valid")), [SGD, RIDGE, LASSO, ELASTIC_NET])
+
+
 def predict_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the three splits with the ridge model's prediction."""
     experiment = Experiment(stored_splits(spark, data_dir))

@@ -9,7 +9,7 @@ from farelane.operators import profile, splits
 from farelane.plans.workspace import raw_layer, split_rows, stored_splits
 from farelane.runtime import scratch_path
 from farelane.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES, TARGET
-from farelane.sources.split_cache import SplitSettings
+from farelane.sources.split_cache import SplitCache, SplitSettings
 
 NUMBERS = (TARGET, *NUMERIC_FEATURES)
 ROWS_PER_MONTH = 50_000
@@ -20,6 +20,13 @@ def model_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare_splits(raw_layer(spark, data_dir).obt(), scratch_path(spark, "cache"))
 
 
+def split_cache_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the split cache holds: the rows, files and bytes of each saved split."""
+    cache = SplitCache(spark, scratch_path(spark, "cache"))
+    cache.load(raw_layer(spark, data_dir).obt())
+    return cache.report().where("stage = 'after'").select("split", "n_rows", "files", "size_bytes")
+
+
 def split_quality_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape, null cells and duplicate rows of each split, before and after deduplication."""
     return splits.check_quality(splits.count_copies(splits.eligible_rows(raw_layer(spark, data_dir).obt())))

@@ -38,6 +38,8 @@ SELECT split, stage, count(year) AS n_rows, 14 AS n_columns, n_rows - count(vend
        n_rows - count(DISTINCT ({_NUMBERS}, {_CATEGORIES})) FILTER (year IS NOT NULL) AS duplicate_rows
 FROM lines LEFT JOIN staged USING (split, stage) GROUP BY split, stage"""
 
+SPLIT_SIZES = f"SELECT split, n_rows FROM ({SPLIT_QUALITY}) WHERE stage = 'after'"
+
 NUMERIC_SUMMARY = f"""
 SELECT column_name, count(value) AS n, avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min_value,
        quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median, quantile_cont(value, 0.75) AS q3,

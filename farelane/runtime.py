@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -52,6 +53,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def plan_text(rows: DataFrame) -> str:
+    """The optimised plan without the column ids, which differ from one session to the next."""
+    return re.sub(r"#\d+", "", rows._jdf.queryExecution().optimizedPlan().toString())
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few rows, such as a report or a list of coefficients, that needs no task to read."""
     struct = StructType.fromDDL(schema)

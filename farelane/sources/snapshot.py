@@ -14,7 +14,7 @@ from farelane.sources.raw_layer import RawLayer
 
 @dataclass(frozen=True)
 class Snapshot:
-    """Each table is a Parquet file or a folder of them.
+    """Each table is a Parquet file or folder. The suffix may be left off, as in a warehouse's raw namespace.
 
     ``yellow_taxi_trip``, ``green_taxi_trip`` and ``taxi_zone_lookup`` are the raw layer. ``trip_files`` lists
     the deliveries that wait to be loaded, ``yellow_tripdata`` and ``green_tripdata`` hold their rows, and
@@ -25,7 +25,8 @@ class Snapshot:
     folder: str
 
     def path(self, table: str) -> str:
-        return f"{str(self.folder).rstrip('/')}/{table}.parquet"
+        bare = f"{str(self.folder).rstrip('/')}/{table}"
+        return bare if files.exists(self.spark, bare) else f"{bare}.parquet"
 
     def read(self, table: str, schema: Schema | None = None) -> DataFrame:
         reader = self.spark.read.schema(ddl(schema)) if schema else self.spark.read

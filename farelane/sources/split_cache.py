@@ -14,7 +14,7 @@ from farelane import files
 from farelane.functions.sql import is_in
 from farelane.operators import splits
 from farelane.operators.sampling import sample_groups
-from farelane.runtime import small_frame
+from farelane.runtime import plan_text, small_frame
 from farelane.schemas import MODEL_COLUMNS, OBT, SPLIT_YEARS, ddl
 
 log = logging.getLogger(__name__)
@@ -70,8 +70,9 @@ class SplitCache:
         return self._counted_rows().select("split", *MODEL_COLUMNS)
 
     def is_current(self, obt: DataFrame) -> bool:
+        """Whether the cache can be used. It never can for a source without files, whose changes would not show."""
         saved = files.read_text(self.spark, self._manifest_path)
-        return saved is not None and saved == self._manifest(obt)
+        return saved is not None and bool(obt.inputFiles()) and saved == self._manifest(obt)
 
     def quality(self) -> DataFrame:
         """Rows, null cells and duplicates of each saved split, before and after deduplication."""
@@ -101,7 +102,14 @@ class SplitCache:
         return {name: files.folder_size(self.spark, f"{self._rows_path}/split={name}") for name in self.settings.years}
 
     def _manifest(self, obt: DataFrame) -> str:
-        # Spark gives every file it writes a new name, so the names tell whether the source was rewritten.
-        source = hashlib.sha256("\n".join(sorted(obt.inputFiles())).encode()).hexdigest()
-        manifest = {"settings": asdict(self.settings), "source": source, "files_and_bytes": self._sizes()}
+        manifest = {"settings": asdict(self.settings), "source": _fingerprint(obt), "files_and_bytes": self._sizes()}
         return json.dumps(manifest, sort_keys=True, default=list)
+
+
+def _fingerprint(obt: DataFrame) -> str:
+    """A digest of the files behind the modelling columns and of the plan that derives them.
+
+    Spark gives every file it writes a new name, so the names tell whether a table was rewritten.
+    """
+    columns = obt.selectExpr(*MODEL_COLUMNS)
+    return hashlib.sha256("\n".join([plan_text(columns), *sorted(columns.inputFiles())]).encode()).hexdigest()

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 import math
+from contextlib import redirect_stdout
 from functools import cache
 from pathlib import Path
 
@@ -50,3 +52,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.num_rows == expected.num_rows
     for left, right in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
         assert left == right or all(_same(a, b, tolerance) for a, b in zip(left, right, strict=True)), (left, right)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()

@@ -1,5 +1,7 @@
 """The modelling plans against the same work done in memory, on ordinary and on odd tables."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 from pytest import approx
@@ -92,6 +94,20 @@ def test_both_solvers_reach_the_minimum(spark, snapshot_dir, study):
         assert row.prediction_gap < 1e-4
 
 
+def test_mllib_scores_match_the_own_ones(spark, odd_dir):
+    rmse = {(row.family, row.solver): row.rmse for row in modelling.mllib_model_scores(spark, odd_dir).collect()}
+    for family, tolerance in (("sgd", 0.1), ("ridge", 1e-6), ("lasso", 1e-6), ("elastic_net", 1e-6)):
+        assert rmse[family, "farelane"] == approx(rmse[family, "mllib"], rel=tolerance)
+
+
+def test_gradient_descent_search(spark, snapshot_dir, study):
+    rows = modelling.grid_search_sgd(spark, snapshot_dir).collect()
+    assert [(row.learning_rate, row.alpha) for row in rows] == list(product((0.001, 0.01), (0.0001, 0.001, 0.01)))
+    (by_holdout,), (by_folds,) = ([row for row in rows if row[flag]] for flag in ("is_best_holdout", "is_best_cv"))
+    assert by_holdout.rmse == min(row.rmse for row in rows) < 1.1 * study.scores(study.fit(RIDGE), VALID)[0]
+    assert by_folds.mean_rmse == min(row.mean_rmse for row in rows) < 1.1 * np.mean(fold_errors(study, RIDGE))
+
+
 @pytest.mark.parametrize(
     "plan, unchanged",
     [
