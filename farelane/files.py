@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 from datetime import UTC, datetime
 from typing import NamedTuple
 
@@ -101,10 +102,10 @@ def create_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"could not create {path}")
 
 
-def create_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Make a new folder that goes away with the Spark application. An existing path is an error."""
-    file_system, hadoop_path = _locate(spark, path)
-    if file_system.exists(hadoop_path):
-        raise FileExistsError(path)
-    create_folder(spark, path)
+def create_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a folder with a new, random name in ``parent``. It alone goes away with the Spark application."""
+    folder = absolute(spark, f"{parent}/farelane-{uuid.uuid4().hex}")
+    create_folder(spark, folder)
+    file_system, hadoop_path = _locate(spark, folder)
     file_system.deleteOnExit(hadoop_path)
+    return folder

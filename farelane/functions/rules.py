@@ -7,13 +7,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from farelane.functions.times import minutes_between
+
 # The bounds of a plausible trip, in the order in which a rejection is blamed on them.
 QUALITY_RULES: Mapping[str, str] = {
     "times": "pickup_datetime < dropoff_datetime",
     "distance": "trip_distance >= 0 AND trip_distance < 500",
     "total": "total_amount >= 0 AND total_amount < 10000",
     "passengers": "passenger_count BETWEEN 1 AND 9",
-    "duration": "dropoff_datetime - pickup_datetime BETWEEN INTERVAL '1' MINUTE AND INTERVAL '1440' MINUTE",
+    "duration": f"{minutes_between('pickup_datetime', 'dropoff_datetime')} BETWEEN 1 AND 1440",
 }
 
 # The tighter bounds of a modelling row.

@@ -63,6 +63,11 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{expression} AS {identifier(name)}") for name, expression in expressions.items()]
 
 
+def project(rows: DataFrame, /, **expressions: str) -> DataFrame:
+    """Only the given columns, each named by its keyword."""
+    return rows.selectExpr(*(f"{expression} AS {identifier(name)}" for name, expression in expressions.items()))
+
+
 def derive(rows: DataFrame, /, **expressions: str) -> DataFrame:
     """Add or replace columns. Every expression reads the columns as they were before."""
     return rows.withColumns({name: F.expr(expression) for name, expression in expressions.items()})

@@ -1,7 +1,7 @@
 """Calendar parts and durations of wall-clock times.
 
 ``timestampdiff`` and ``date_trunc`` route a zoneless time through the session's zone and so move it
-at a daylight-saving change. Subtraction and the calendar functions used here do not.
+at a daylight-saving change. The functions used here do not.
 """
 
 from __future__ import annotations
@@ -29,13 +29,16 @@ def hour_start(time: str) -> str:
     return f"CAST(to_date({time}) AS TIMESTAMP_NTZ) + make_dt_interval(0, hour({time}))"
 
 
-def _microseconds_between(start: str, end: str) -> str:
-    return f"rint(CAST(CAST({end} - {start} AS DECIMAL(18, 6)) AS DOUBLE) * 1e6)"
+def microseconds_between(start: str, end: str) -> str:
+    # Given a format, ``to_timestamp_ltz`` reads a zoneless time as UTC. That makes this a subtraction of two
+    # longs, where ``end - start`` would build two calendar objects for every row.
+    since_epoch = "unix_micros(to_timestamp_ltz({}, 'yyyy-MM-dd HH:mm:ss'))"
+    return f"({since_epoch.format(end)} - {since_epoch.format(start)})"
 
 
 def minutes_between(start: str, end: str) -> str:
-    return f"({_microseconds_between(start, end)} / 6e7)"
+    return f"({microseconds_between(start, end)} / 6e7)"
 
 
 def hours_between(start: str, end: str) -> str:
-    return f"({_microseconds_between(start, end)} / 3.6e9)"
+    return f"({microseconds_between(start, end)} / 3.6e9)"

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from farelane.functions.codes import OTHER, text_or_unknown
-from farelane.functions.sql import array_of, derive, is_in, literal, named
+from farelane.functions.sql import array_of, derive, is_in, literal, project
 from farelane.learning.models import LinearModel
 from farelane.operators.profile import centers_and_scales, most_frequent
 from farelane.runtime import concurrently, small_frame
@@ -67,7 +67,7 @@ class FeatureSpace:
     @classmethod
     def fit(cls, train: DataFrame, zones_kept: int = TOP_ZONES) -> FeatureSpace:
         """Learn the scaling and the categories, from two scans that read different columns of ``train``."""
-        texts = train.select(*named(**{name: text_or_unknown(name) for name in CATEGORICAL_FEATURES}))
+        texts = project(train, **{name: text_or_unknown(name) for name in CATEGORICAL_FEATURES})
         numbers, ranked = concurrently(
             train.sparkSession,
             [

@@ -21,7 +21,8 @@ FILLED_NUMBERS = tuple(name for name in NUMERIC_FEATURES if name not in ("year",
 
 def train_medians(train: DataFrame) -> dict[str, float]:
     """The exact median of each number that can be missing."""
-    found = {row.column_name: row.median for row in exact_quantiles(value_counts(train, FILLED_NUMBERS), MEDIAN).collect()}
+    medians = exact_quantiles(value_counts(train, FILLED_NUMBERS), MEDIAN)
+    found = {row.column_name: row.median for row in medians.collect()}
     if len(found) < len(FILLED_NUMBERS):
         raise NoTrainingRows("there are no training values to take medians of")
     return {name: found[name] for name in FILLED_NUMBERS}

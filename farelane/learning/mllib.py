@@ -47,7 +47,12 @@ def fit_with_mllib(experiment: Experiment, candidates: Sequence[Candidate]) -> l
         weights[varying] = fitted.coefficients.toArray()
         return LinearModel.of(weights, fitted.intercept)
 
-    return concurrently(experiment.spark, [partial(fit, candidate) for candidate in candidates])
+    # MLlib reads the rows twice per fit and would build each vector several times per read.
+    vectors.persist().count()
+    try:
+        return concurrently(experiment.spark, [partial(fit, candidate) for candidate in candidates])
+    finally:
+        vectors.unpersist()
 
 
 def _fit_both_ways(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from farelane.clock import as_utc, run_id
 from farelane.functions import casts
-from farelane.functions.sql import array_of, derive, identifier, is_in, literal, named
+from farelane.functions.sql import array_of, derive, identifier, is_in, literal, named, project
 from farelane.runtime import small_frame
 from farelane.schemas import OPTIONAL_COLUMNS, PERIOD_COLUMNS, SERVICES, Service, ServiceMonth
 
@@ -81,7 +81,7 @@ def conform(delivered: DataFrame, service: Service, clock: datetime) -> DataFram
         "ingested_at_utc": literal(as_utc(clock).isoformat()),
         "source_path": "file_name",
     }
-    return delivered.select(*named(**lineage, **data))
+    return project(delivered, **lineage, **data)
 
 
 def missing_files(listing: DataFrame, trips: DataFrame, expected: Collection[ServiceMonth]) -> DataFrame:

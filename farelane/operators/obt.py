@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from farelane.functions import measures
 from farelane.functions.codes import CODE_BOOKS
-from farelane.functions.sql import literal
+from farelane.functions.sql import literal, project
 from farelane.operators.trips import keep_valid
 from farelane.operators.zones import name_both_zones
 from farelane.schemas import OBT
@@ -30,4 +30,4 @@ def obt_rows(trips: DataFrame, zones: DataFrame, built_at: datetime) -> DataFram
     """Filter and enrich unified trips, in a batch or a stream. With a small zone table nothing is shuffled."""
     derived = {**_DERIVED, "obt_created_at": literal(built_at)}
     located = name_both_zones(keep_valid(trips), zones)
-    return located.selectExpr(*(f"{derived[name]} AS {name}" if name in derived else name for name in OBT))
+    return project(located, **{name: derived.get(name, name) for name in OBT})

@@ -113,11 +113,12 @@ def code_counts(trips: DataFrame) -> DataFrame:
 
 def shared_trip_ids(trips: DataFrame) -> DataFrame:
     """The fingerprints that several trips share. More than one route means a collision, not a repeat."""
-    per_route = trips.groupBy(*named(trip_id=measures.TRIP_ID), "pu_location_id", "do_location_id").agg(
+    per_route = trips.groupBy(*named(digest=f"unhex({measures.TRIP_ID})"), "pu_location_id", "do_location_id").agg(
         *named(trips="count(*)", min_total="min(total_amount)", max_total="max(total_amount)")
     )
     return (
-        per_route.groupBy("trip_id")
+        per_route.groupBy("digest")
         .agg(*named(trips="sum(trips)", routes="count(*)", min_total="min(min_total)", max_total="max(max_total)"))
         .where("trips > 1")
+        .selectExpr("lower(hex(digest)) AS trip_id", "trips", "routes", "min_total", "max_total")
     )

@@ -1,7 +1,7 @@
-"""Uniform samples of a fixed size from each group, repeatable whatever the order or partitioning of the rows.
+"""Uniform samples of a fixed size from each period, repeatable whatever the order or partitioning of the rows.
 
 Every copy of every row draws a ticket from a seeded hash of its content and its copy number, and the
-smallest tickets of a group win. No group is ever sorted whole: its size tells below which ticket the winners
+smallest tickets of a period win. No period is ever sorted whole: its size tells below which ticket the winners
 are expected, and only those few are ranked. Only 128-bit fingerprints are shuffled; the winning rows are
 picked up by a second scan.
 """
@@ -9,67 +9,69 @@ picked up by a second scan.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from farelane.functions.sql import derive, literal, named
+from farelane.functions.sql import derive, literal, matches_any, named
 from farelane.operators.joins import join_lookup
 from farelane.runtime import materialize
 
 # A row with more copies than this has its tickets drawn by several tasks.
 COPIES_PER_TASK = 100_000
 
+# How many standard deviations more tickets than needed are ranked at first.
+SLACK = 6
+
 # Fingerprints are fixed-width and do not compress, so their stored size is close to their size in memory.
-_WINNERS_BROADCAST_BYTES = 128 * 2**20
+_WINNERS_BROADCAST_BYTES = 64 * 2**20
 _FINGERPRINT = ["_hash_a", "_hash_b"]
 
 
-def sample_groups(rows: DataFrame, keys: Sequence[str], size: int, seed: int = 42) -> DataFrame:
-    """Exactly ``min(size, available)`` rows of each group, drawn without replacement."""
+def sample_periods(rows: DataFrame, period: Sequence[str], size: int, seed: int = 42) -> DataFrame:
+    """Exactly ``min(size, available)`` rows of each period, drawn without replacement.
+
+    ``period`` names calendar columns that are never null, such as year and month.
+    """
     if size < 1:
         raise ValueError(f"size must be positive, not {size}")
-    large_groups = rows.groupBy(*keys).agg(*named(_group_rows="count(*)")).where(f"_group_rows > {size}")
-    large_groups = materialize(large_groups, "group-sizes")
-    rows_to_draw = size * large_groups.count()
-    if not rows_to_draw:
+    available = {tuple(key): count for *key, count in rows.groupBy(*period).count().collect()}
+    large = {key: count for key, count in available.items() if count > size}
+    if not large:
         return rows
 
-    sized = join_lookup(rows, large_groups, keys, nulls_match=True)
     # The hash skips nulls, so their positions are hashed as well.
     content = ", ".join(f"{name}, {name} IS NULL" for name in rows.columns)
-    pool = derive(
-        sized.where("_group_rows IS NOT NULL"),
-        _hash_a=f"xxhash64({seed}L, {content})",
-        _hash_b=f"xxhash64({content}, {seed}L)",
-    )
-    tickets = _tickets(pool.groupBy(*keys, "_group_rows", *_FINGERPRINT).agg(*named(_copies="count(*)")))
-
-    # Six standard deviations of slack. In the rare case that a group still falls short, look further.
-    contenders = size + 6 * math.sqrt(size) + 20
-    while True:
-        winners = materialize(_winners(tickets, keys, size, contenders), "winners")
-        if winners.selectExpr("sum(_drawn)").first()[0] == rows_to_draw:
-            break
-        contenders *= 2
+    pool = rows.where(matches_any(period, large))
+    pool = derive(pool, _hash_a=f"xxhash64({seed}L, {content})", _hash_b=f"xxhash64({content}, {seed}L)")
+    counted = pool.groupBy(*period, *_FINGERPRINT).agg(*named(_copies="count(*)"))
+    winners = _winners(_tickets(counted, max(large.values())), period, large, size)
 
     drawn = join_lookup(pool, winners, _FINGERPRINT, "inner", broadcast_bytes=_WINNERS_BROADCAST_BYTES).distinct()
-    drawn = derive(drawn, _copy="explode(sequence(1, _drawn))")
-    return sized.where("_group_rows IS NULL").select(*rows.columns).union(drawn.select(*rows.columns))
+    drawn = derive(drawn, _copy="explode(sequence(1, _drawn))").selectExpr(*rows.columns)
+    return rows.where(matches_any(period, available.keys() - large.keys())).union(drawn)
 
 
-def _tickets(counted: DataFrame) -> DataFrame:
+def _tickets(counted: DataFrame, most_copies: int) -> DataFrame:
     """One row per copy, with a ``_ticket`` that is uniform on [0, 1)."""
-    few = derive(counted.where(f"_copies <= {COPIES_PER_TASK}"), _first="1L")
-    many = counted.where(f"_copies > {COPIES_PER_TASK}")
-    many = derive(many, _first=f"explode(sequence(1L, _copies, {COPIES_PER_TASK}L))")
-    many = many.repartition(counted.sparkSession.sparkContext.defaultParallelism, "_hash_a", "_first")
-    copies = derive(few.union(many), _copy=f"explode(sequence(_first, least(_first + {COPIES_PER_TASK - 1}, _copies)))")
+    lots = derive(counted.where(f"_copies <= {COPIES_PER_TASK}"), _first="1L")
+    if most_copies > COPIES_PER_TASK:
+        hot = counted.where(f"_copies > {COPIES_PER_TASK}")
+        hot = derive(hot, _first=f"explode(sequence(1L, _copies, {COPIES_PER_TASK}L))")
+        lots = lots.union(hot.repartition(counted.sparkSession.sparkContext.defaultParallelism, "_hash_a", "_first"))
+    copies = derive(lots, _copy=f"explode(sequence(_first, least(_first + {COPIES_PER_TASK - 1}, _copies)))")
     return derive(copies, _ticket="shiftrightunsigned(xxhash64(_hash_a, _hash_b, _copy), 11) / pow(2, 53)")
 
 
-def _winners(tickets: DataFrame, keys: Sequence[str], size: int, contenders: float) -> DataFrame:
-    """How many copies of each fingerprint hold one of their group's ``size`` smallest tickets."""
-    shortlist = tickets.where(f"_ticket < {literal(contenders)} / _group_rows")
-    place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY _ticket, _hash_a, _hash_b)"
-    return derive(shortlist, _place=place).where(f"_place <= {size}").groupBy(*_FINGERPRINT).agg(*named(_drawn="count(*)"))
+def _winners(tickets: DataFrame, period: Sequence[str], available: Mapping[tuple, int], size: int) -> DataFrame:
+    """How many copies of each fingerprint hold one of their period's ``size`` smallest tickets."""
+    cases = " ".join(f"WHEN {matches_any(period, [key])} THEN {count}L" for key, count in available.items())
+    place = f"row_number() OVER (PARTITION BY {', '.join(period)} ORDER BY _ticket, _hash_a, _hash_b)"
+    contenders = size + SLACK * (math.sqrt(size) + 3)
+    while True:
+        shortlist = tickets.where(f"_ticket < {literal(contenders)} / CASE {cases} END")
+        won = derive(shortlist, _place=place).where(f"_place <= {size}")
+        winners = materialize(won.groupBy(*period, *_FINGERPRINT).agg(*named(_drawn="count(*)")).drop(*period), "draw")
+        if winners.selectExpr("sum(_drawn)").collect()[0][0] == size * len(available):
+            return winners
+        contenders *= 2

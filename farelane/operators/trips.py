@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from farelane.functions import casts, rules
 from farelane.functions.measures import MONEY_COLUMNS
-from farelane.functions.sql import derive, literal
+from farelane.functions.sql import derive, literal, project
 from farelane.runtime import union_all
 from farelane.schemas import OBT, SERVICES, Schema, Service
 
@@ -49,7 +49,7 @@ def harmonize(raw: DataFrame, service: Service) -> DataFrame:
         "airport_fee": "airport_fee" if "airport_fee" in service.data_columns else "0D",
         "ingested_at_utc": casts.parse_timestamp("ingested_at_utc"),
     }
-    return raw.selectExpr(*(f"{sources[name]} AS {name}" if name in sources else name for name in UNIFIED_COLUMNS))
+    return project(raw, **{name: sources.get(name, name) for name in UNIFIED_COLUMNS})
 
 
 def unify(raw_by_service: Mapping[str, DataFrame]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from farelane.functions import casts
 from farelane.functions.codes import text_or_unknown
-from farelane.functions.sql import derive, named
+from farelane.functions.sql import derive, named, project
 from farelane.operators.joins import join_lookup
 from farelane.schemas import ZONES, ddl
 
@@ -29,7 +29,7 @@ def parse_zone_lines(lines: DataFrame) -> DataFrame:
     fields = F.from_csv("line", ddl(dict.fromkeys(ZONES, "string")), _CSV_DIALECT).alias("record")
     values = {name: f"nullif(record.{name}, '')" for name in ZONES}
     values["locationid"] = casts.parse_integer("record.locationid")
-    return filled.where(F.col("line_no") > header_no).select(fields).select(*named(**values))
+    return project(filled.where(F.col("line_no") > header_no).select(fields), **values)
 
 
 def name_zone(trips: DataFrame, zones: DataFrame, side: str) -> DataFrame:

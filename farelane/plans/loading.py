@@ -22,14 +22,14 @@ def validate_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The service-months of 2015 to 2025 that have no file, with the rows the warehouse already holds for them."""
-    snapshot = Snapshot(spark, data_dir)
-    return deliveries.missing_files(snapshot.file_listing(), snapshot.raw_layer().unified(), service_months(BUILD_YEARS))
+    snapshot, expected = Snapshot(spark, data_dir), service_months(BUILD_YEARS)
+    return deliveries.missing_files(snapshot.file_listing(), snapshot.raw_layer().unified(), expected)
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each loadable file's columns differ from its raw table's, and how many values conversion damages."""
     landing = Snapshot(spark, data_dir).landing()
-    damage = union_all(deliveries.conversion_damage(landing.rows_of(name), service) for name, service in SERVICES.items())
+    damage = union_all(deliveries.conversion_damage(landing.rows_of(name), SERVICES[name]) for name in SERVICES)
     return deliveries.schema_drift(deliveries.validate(landing.inventory()).where("status = 'ok'"), damage)
 
 

@@ -89,7 +89,8 @@ LEFT JOIN ({_CONVERSION_DAMAGE}) USING (service_type, file_name, column_name)"""
 def loaded_rows(service: Service) -> str:
     def value(name: str, sql_type: str) -> str:
         if name in ("airport_fee", "cbd_congestion_fee"):
-            return f"if(file_name IN (SELECT file_name FROM ({_LISTED_COLUMNS}) WHERE column_name = '{name}'), {name}, NULL)"
+            files_with_it = f"SELECT file_name FROM ({_LISTED_COLUMNS}) WHERE column_name = '{name}'"
+            return f"if(file_name IN ({files_with_it}), {name}, NULL)"
         return _as_integer(name) if sql_type == "int" else name
 
     data = ", ".join(f"{value(name, sql_type)} AS {name}" for name, sql_type in service.data_columns.items())

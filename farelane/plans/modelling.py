@@ -64,7 +64,8 @@ def solver_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mllib_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation scores of all four families, each as fitted by the library and by MLlib."""
-    return compare_scores(Experiment(stored_splits(spark, data_dir, "train", "valid")), [SGD, RIDGE, LASSO, ELASTIC_NET])
+    experiment = Experiment(stored_splits(spark, data_dir, "train", "valid"))
+    return compare_scores(experiment, [SGD, RIDGE, LASSO, ELASTIC_NET])
 
 
 def predict_totals(spark: SparkSession, data_dir: str) -> DataFrame:

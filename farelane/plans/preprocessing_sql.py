@@ -8,6 +8,7 @@ _FILL_INS = ", ".join(
     f"ifnull(CAST({name} AS DOUBLE), (SELECT median(CAST(train.{name} AS DOUBLE)) FROM train)) AS {name}"
     for name in _FILLED
 )
+_GAPS = " + ".join(f"CAST(with_gaps.{name} IS NULL AS INTEGER)" for name in _FILLED)
 
 IMPUTED_FEATURES = f"""
 WITH train AS ({TRAIN_ROWS}), with_gaps AS (
@@ -19,7 +20,7 @@ WITH train AS ({TRAIN_ROWS}), with_gaps AS (
            ifnull(borough, 'Unknown') AS pu_borough, ifnull(zone, 'Unknown') AS pu_zone
     FROM ({UNIFIED_TRIPS}) LEFT JOIN taxi_zone_lookup ON locationid = pu_location_id
 )
-SELECT * REPLACE ({_FILL_INS}), {" + ".join(f"CAST(with_gaps.{name} IS NULL AS INTEGER)" for name in _FILLED)} AS n_filled
+SELECT * REPLACE ({_FILL_INS}), {_GAPS} AS n_filled
 FROM with_gaps"""
 
 REDUCED_ZONES = f"""
@@ -31,7 +32,8 @@ _BLOCKS = "service_type, vendor_id, rate_code_desc, pu_borough, pu_zone_topk"
 FEATURE_CATALOG = f"""
 SELECT CAST(row_number() OVER (ORDER BY kind, place, feature) - 1 AS INTEGER) AS position, feature, kind, center, scale
 FROM (
-    SELECT column_name AS feature, 'numeric' AS kind, list_position({NUMERIC_FEATURES.split(", ")}, column_name) AS place,
+    SELECT column_name AS feature, 'numeric' AS kind,
+           list_position({NUMERIC_FEATURES.split(", ")}, column_name) AS place,
            avg(value) AS center, if(min(value) = max(value), 1, stddev_pop(value)) AS scale
     FROM ({stacked(TRAIN_ROWS, NUMERIC_FEATURES)}) GROUP BY column_name
     UNION ALL

@@ -35,6 +35,7 @@ ZONE_TOTAL_OUTLIERS = f"""
 SELECT service_type, source_year, source_month, pickup_datetime, pu_location_id, do_location_id, total_amount, q1, q3,
        if(total_amount < q1, 'low', 'high') AS side
 FROM (
-    SELECT *, quantile_cont(total_amount, 0.25) OVER location AS q1, quantile_cont(total_amount, 0.75) OVER location AS q3
+    SELECT *, quantile_cont(total_amount, 0.25) OVER location AS q1,
+           quantile_cont(total_amount, 0.75) OVER location AS q3
     FROM ({VALID_TRIPS}) WINDOW location AS (PARTITION BY pu_location_id)
 ) WHERE greatest(q1 - total_amount, total_amount - q3) - 1.5 * (q3 - q1) > 1e-9"""

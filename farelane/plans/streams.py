@@ -11,7 +11,7 @@ from farelane.learning.quoting import FareModel
 from farelane.operators.trips import unify
 from farelane.plans.workspace import BUILD_TIME, LOAD_TIME, stored_splits
 from farelane.runtime import concurrently, scratch_path
-from farelane.schemas import SERVICES
+from farelane.schemas import SERVICES, Service
 from farelane.sources.raw_layer import RawLayer
 from farelane.sources.snapshot import Snapshot
 from farelane.streaming import models, trips
@@ -22,13 +22,12 @@ def stream_ingest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered records of the loadable files, streamed into empty raw tables and shown in one schema."""
     snapshot = Snapshot(spark, data_dir)
 
-    def load(service: str) -> DataFrame:
-        table = f"{service}_tripdata"
-        records = read_stream(spark, snapshot.path(table), dict(snapshot.read(table).dtypes))
-        folder = scratch_path(spark, service)
-        return trips.ingest(records, snapshot.file_listing(), service, folder, clock=LOAD_TIME).drain()
+    def load(service: Service) -> DataFrame:
+        records = read_stream(spark, snapshot.path(service.delivered_table), service.delivered_schema)
+        folder = scratch_path(spark, service.raw_table)
+        return trips.ingest(records, snapshot.file_listing(), service.name, folder, clock=LOAD_TIME).drain()
 
-    loaded = concurrently(spark, [partial(load, service) for service in SERVICES])
+    loaded = concurrently(spark, [partial(load, service) for service in SERVICES.values()])
     return unify(dict(zip(SERVICES, loaded, strict=True)))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable
 from datetime import datetime
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,9 +64,24 @@ def scratch_database(spark: SparkSession) -> Database:
     Without that setting it lies in an embedded Derby database, which ships with Spark but which only a
     session in local mode can reach.
     """
-    url = spark.conf.get(JDBC_URL_SETTING, None)
-    if url is None:
-        folder = scratch_path(spark, "database").removeprefix("file:")
-        spark._jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}.log")
-        url = f"jdbc:derby:{folder};create=true"
-    return Database(spark, url, f"farelane_{uuid.uuid4().hex[:12]}").create()
+    namespace = f"farelane_{uuid.uuid4().hex[:12]}"
+    if url := spark.conf.get(JDBC_URL_SETTING, None):
+        return Database(spark, url, namespace).create()
+    # Derby inserts into a table one row at a time, so more writers would only contend.
+    return Database(spark, _embedded_database(spark), namespace, max_writers=2).create()
+
+
+@cache
+def _embedded_database(spark: SparkSession) -> str:
+    path = scratch_path(spark, "database")
+    if not path.startswith("file:"):
+        raise RuntimeError(f"set {JDBC_URL_SETTING} to a database that every executor can reach")
+    folder = path.removeprefix("file:")
+    spark._jvm.java.lang.System.getProperties().setdefault("derby.stream.error.file", f"{folder}.log")
+    url = f"jdbc:derby:{folder};create=true"
+    # Bulk writers should neither keep trying for a table lock nor time out while they wait for each other.
+    locking = {"derby.locks.escalationThreshold": 2**31 - 1, "derby.locks.waitTimeout": -1}
+    Database(spark, url, "APP").execute(
+        *(f"CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('{name}', '{value}')" for name, value in locking.items())
+    )
+    return url

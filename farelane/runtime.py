@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -34,9 +33,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path under ``spark.checkpoint.dir`` that lasts as long as the Spark application."""
-    folder = files.absolute(spark, f"{_shared_folder(spark)}/farelane-{uuid.uuid4().hex}")
-    files.create_temporary_folder(spark, folder)
-    return f"{folder}/{label}"
+    return f"{files.create_temporary_folder(spark, _shared_folder(spark))}/{label}"
 
 
 def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -31,17 +31,17 @@ LINEAGE: Schema = {
 OPTIONAL_COLUMNS = ("airport_fee", "cbd_congestion_fee")
 
 PERIOD_COLUMNS = ("source_year", "source_month")
-SERVICE_MONTH_COLUMNS = ("source_year", "source_month", "service_type")
 
 
 @dataclass(frozen=True)
 class Service:
-    """A taxi service and the columns of its trip records."""
+    """A taxi service and the columns of its trip records. Files may give some columns in ``wider_types``."""
 
     name: str
     pickup_column: str
     dropoff_column: str
     data_columns: Schema
+    wider_types: Schema
 
     @property
     def raw_table(self) -> str:
@@ -51,6 +51,15 @@ class Service:
     def raw_schema(self) -> Schema:
         return {**LINEAGE, **self.data_columns}
 
+    @property
+    def delivered_table(self) -> str:
+        return f"{self.name}_tripdata"
+
+    @property
+    def delivered_schema(self) -> Schema:
+        """A layout that holds the records of any file unchanged, each tagged with the file's name."""
+        return {"file_name": "string", **self.data_columns, **self.wider_types}
+
     @property
     def required_columns(self) -> list[str]:
         return [name for name in self.data_columns if name not in OPTIONAL_COLUMNS]
@@ -82,6 +91,7 @@ YELLOW = Service(
         "airport_fee": "double",
         "cbd_congestion_fee": "double",
     },
+    wider_types={"vendorid": "bigint", "passenger_count": "double", "ratecodeid": "double", "payment_type": "bigint"},
 )
 
 GREEN = Service(
@@ -111,6 +121,7 @@ GREEN = Service(
         "congestion_surcharge": "double",
         "cbd_congestion_fee": "double",
     },
+    wider_types={**YELLOW.wider_types, "payment_type": "double", "ehail_fee": "double"},
 )
 
 SERVICES: Mapping[str, Service] = {service.name: service for service in (YELLOW, GREEN)}

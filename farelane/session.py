@@ -10,6 +10,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
+    # A task writes to few months, so it can keep a file open for each instead of sorting, and spilling, its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "64",
     # The jobs repeat the same wide projections, which the default cache of 100 classes would compile again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column costs more than planning a wide projection.

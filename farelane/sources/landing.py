@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
+import re
 from abc import ABC, abstractmethod
-from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -24,6 +25,24 @@ log = logging.getLogger(__name__)
 
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
+# Spark's error conditions for a file that is no Parquet, is damaged, or has columns that cannot be used.
+_FILE_FAULT = re.compile(
+    "FAILED_READ_FILE|CANNOT_READ_FILE_FOOTER|UNABLE_TO_INFER_SCHEMA|PARQUET_TYPE_[A-Z_]+"
+    "|COLUMN_ALREADY_EXISTS|DATATYPE_MISMATCH"
+)
+
+
+@contextmanager
+def unless_unreadable(file_name: str) -> Iterator[None]:
+    """Log and swallow an error that is the file's fault. A lost cluster must not pass for a bad file."""
+    try:
+        yield
+    except SPARK_ERRORS as error:
+        fault = _FILE_FAULT.search(str(error))
+        if not fault:
+            raise
+        log.warning("cannot read %s: %s", file_name, fault.group())
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -64,7 +83,7 @@ class Landing(ABC):
 
     @abstractmethod
     def read(self, service: str, deliveries: Sequence[Delivery]) -> list[DataFrame]:
-        """The rows of one service's deliveries with their ``file_name``, as one DataFrame per schema."""
+        """The rows of one service's deliveries with their ``file_name``; each DataFrame has its own schema."""
 
     def deliveries(self, expected: Collection[ServiceMonth]) -> list[Delivery]:
         return find_deliveries(self.inventory({month.file_name for month in expected}), expected)
@@ -89,19 +108,16 @@ class LandingFolder(Landing):
 
     def read(self, service: str, deliveries: Sequence[Delivery]) -> list[DataFrame]:
         # Schema merging cannot reconcile a column that is a long in one file and a double in another.
-        paths_by_schema = defaultdict(list)
+        frames = []
         for delivery in deliveries:
             used = {
                 identifier(name): sql_type
-                for name, sql_type in sorted(delivery.columns)
+                for name, sql_type in delivery.columns
                 if name.lower() in SERVICES[service].data_columns
             }
-            paths_by_schema[ddl(used)].append(self._path(delivery.month.file_name))
-        file_name = "regexp_extract(_metadata.file_path, '.*/([a-z]+_tripdata_[0-9-]{7}[.]parquet)(?:/|$)', 1)"
-        return [
-            self.spark.read.schema(schema).parquet(*paths).selectExpr("*", f"{file_name} AS file_name")
-            for schema, paths in paths_by_schema.items()
-        ]
+            rows = self.spark.read.schema(ddl(used)).parquet(self._path(delivery.month.file_name))
+            frames.append(rows.selectExpr("*", f"{literal(delivery.month.file_name)} AS file_name"))
+        return frames
 
     def _path(self, file_name: str) -> str:
         return files.escape_glob(f"{self.folder}/{file_name}")
@@ -110,12 +126,10 @@ class LandingFolder(Landing):
         """A file's inventory row, from its Parquet footers alone."""
         parts = files.list_folder(self.spark, f"{self.folder}/{entry.name}") if entry.is_folder else []
         modified_at = max((part.modified_at for part in parts), default=entry.modified_at)
-        try:
+        with unless_unreadable(entry.name):
             rows = self.spark.read.parquet(self._path(entry.name))
             return entry.name, modified_at, rows.dtypes, rows.count()
-        except SPARK_ERRORS as error:
-            log.warning("cannot read %s: %s", entry.name, str(error).partition("\n\t")[0])
-            return entry.name, modified_at, None, 0
+        return entry.name, modified_at, None, 0
 
 
 @dataclass(frozen=True)

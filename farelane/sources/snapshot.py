@@ -28,9 +28,8 @@ class Snapshot:
         bare = f"{str(self.folder).rstrip('/')}/{table}"
         return bare if files.exists(self.spark, bare) else f"{bare}.parquet"
 
-    def read(self, table: str, schema: Schema | None = None) -> DataFrame:
-        reader = self.spark.read.schema(ddl(schema)) if schema else self.spark.read
-        return reader.parquet(files.escape_glob(self.path(table)))
+    def read(self, table: str, schema: Schema) -> DataFrame:
+        return self.spark.read.schema(ddl(schema)).parquet(files.escape_glob(self.path(table)))
 
     def zones(self) -> DataFrame:
         return self.read("taxi_zone_lookup", ZONES)
@@ -46,4 +45,5 @@ class Snapshot:
         return self.read("trip_files", FILE_LISTING)
 
     def landing(self) -> LandingTables:
-        return LandingTables(self.file_listing(), {name: self.read(f"{name}_tripdata") for name in SERVICES})
+        rows = {name: self.read(each.delivered_table, each.delivered_schema) for name, each in SERVICES.items()}
+        return LandingTables(self.file_listing(), rows)

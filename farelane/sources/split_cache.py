@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farelane import files
 from farelane.functions.sql import is_in
 from farelane.operators import splits
-from farelane.operators.sampling import sample_groups
+from farelane.operators.sampling import sample_periods
 from farelane.runtime import plan_text, small_frame
 from farelane.schemas import MODEL_COLUMNS, OBT, SPLIT_YEARS, ddl
 
@@ -42,7 +42,7 @@ class SplitSettings:
         eligible = splits.eligible_rows(obt, self.years, keep)
         if self.rows_per_month is None:
             return eligible
-        return sample_groups(eligible, ["year", "month"], self.rows_per_month, self.seed)
+        return sample_periods(eligible, ["year", "month"], self.rows_per_month, self.seed)
 
 
 @dataclass(frozen=True)
@@ -61,12 +61,7 @@ class SplitCache:
     def load(self, obt: DataFrame, *, refresh: bool = False) -> DataFrame:
         """The splits of ``obt``: from the cache if it is complete and current, else computed and saved."""
         if refresh or not self.is_current(obt):
-            counted = splits.count_copies(self.settings.select(obt))
-            writer = counted.write.options(compression="snappy", partitionOverwriteMode="static")
-            writer.partitionBy("split").parquet(self._rows_path, mode="overwrite")
-            manifest = self._manifest(obt)
-            files.create_text(self.spark, self._manifest_path, manifest)
-            log.info("saved the splits in %s: %s", self.folder, manifest)
+            self._save(obt)
         return self._counted_rows().select("split", *MODEL_COLUMNS)
 
     def is_current(self, obt: DataFrame) -> bool:
@@ -95,6 +90,15 @@ class SplitCache:
     def _manifest_path(self) -> str:
         return f"{self._rows_path}/_manifest.json"
 
+    def _save(self, obt: DataFrame) -> None:
+        if any(not entry.name.startswith("split=") for entry in files.list_folder(self.spark, self._rows_path)):
+            raise FileExistsError(f"{self._rows_path} holds something other than cached splits")
+        counted = splits.count_copies(self.settings.select(obt))
+        writer = counted.write.options(compression="snappy", partitionOverwriteMode="static")
+        writer.partitionBy("split").parquet(self._rows_path, mode="overwrite")
+        files.create_text(self.spark, self._manifest_path, self._manifest(obt))
+        log.info("saved the splits in %s", self._rows_path)
+
     def _counted_rows(self) -> DataFrame:
         return self.spark.read.schema(ddl(_STORED)).parquet(files.escape_glob(self._rows_path))
 

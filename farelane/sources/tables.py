@@ -38,9 +38,10 @@ class Table:
     def create(self) -> Table:
         """Register the table if it is absent, with whatever partitions already lie at its location."""
         if self.spark.catalog.tableExists(self.name):
-            details = {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()}
-            if unquote(files.absolute(self.spark, details["Location"])) != unquote(self.location):
-                raise ValueError(f"{self.name} already stands for {details['Location']}, not {self.location}")
+            details = self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()
+            location = next(row.data_type for row in details if row.col_name == "Location")
+            if unquote(files.absolute(self.spark, location)) != unquote(self.location):
+                raise ValueError(f"{self.name} already stands for {location}, not {self.location}")
             return self
         files.create_folder(self.spark, self.location)
         layout = f"PARTITIONED BY ({', '.join(self.partition_columns)})" if self.partition_columns else ""

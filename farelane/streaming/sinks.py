@@ -6,6 +6,7 @@ A sink owns a folder: the rows lie in ``table`` and the stream's progress in ``c
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -71,10 +72,13 @@ def keep_current(
     partitioned = derive(totals, key_year=year_of_key)
     schema = dict(partitioned.dtypes)
 
+    def publish(years: DataFrame) -> None:
+        replace_partitions(years.repartition("key_year"), table, ["key_year"])
+
     def merge(updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
         if batch_id == 0:
-            replace_partitions(updates, table, ["key_year"])
+            publish(updates)
             return
         # The merged years are saved before the table is touched, so a stop halfway through loses no older key.
         marker = f"{pending}/_batch-{batch_id}"
@@ -87,7 +91,7 @@ def keep_current(
                 files.create_text(spark, marker, "")
         finally:
             updates.unpersist()
-        replace_partitions(read_table(spark, pending, schema), table, ["key_year"])
+        publish(read_table(spark, pending, schema))
 
     return _start(totals, partitioned.writeStream.outputMode("update").foreachBatch(merge), folder, every)
 
@@ -114,7 +118,9 @@ def append_distinct(
         stored = read_table(spark, table, schema).where(own_periods)
         marked = derive(batch, is_stored="false").union(derive(stored, is_stored="true"))
         unseen = marked.groupBy(*schema).agg(*named(is_stored="any(is_stored)")).where("NOT is_stored")
-        unseen.drop("is_stored").write.partitionBy(*partition_by).parquet(table, mode="append")
+        # A plain append would also commit the files that a killed attempt left behind; a new partition cannot.
+        addition = derive(unseen.drop("is_stored"), addition=f"'batch-{batch_id}-{uuid.uuid4().hex[:8]}'")
+        replace_partitions(addition, table, [*partition_by, "addition"])
         if after_batch:
             after_batch(read_table(spark, table, schema).where(own_periods), batch_id)
 

@@ -53,7 +53,8 @@ def objective(x: np.ndarray, y: np.ndarray, coefficients: np.ndarray, candidate:
     if candidate.family == "ridge":
         return squares + candidate.alpha * weights @ weights
     ratio = 1.0 if candidate.family == "lasso" else candidate.l1_ratio
-    return squares / (2 * len(y)) + candidate.alpha * (ratio * np.abs(weights).sum() + (1 - ratio) * weights @ weights / 2)
+    penalty = ratio * np.abs(weights).sum() + (1 - ratio) * weights @ weights / 2
+    return squares / (2 * len(y)) + candidate.alpha * penalty
 
 
 def fit(x: np.ndarray, y: np.ndarray, candidate: Candidate) -> np.ndarray:

@@ -27,12 +27,9 @@ ARROW_TYPES = {
 SOME_ZONES = [(1, "North", "Harbour", "Core"), (2, "North", "Market", "Core"), (3, "South", "Airfield", "Outer")]
 
 
-def trip(
-    year: int = 2023, month: int = 1, *, pickup: datetime | None | str = "default", seconds: float | None = 900, **changes
-) -> dict:
-    """A valid raw trip that fits either service, with some of its values changed."""
-    if pickup == "default":
-        pickup = datetime(year, month, 10, 12)
+def trip(year: int = 2023, month: int = 1, *, seconds: float | None = 900, **changes) -> dict:
+    """A valid raw trip that fits either service, with its ``pickup`` time or some of its columns changed."""
+    pickup = changes.pop("pickup", datetime(year, month, 10, 12))
     dropoff = None if pickup is None or seconds is None else pickup + timedelta(seconds=seconds)
     return {
         "run_id": "earlier_run",
@@ -71,7 +68,7 @@ def raw_frame(spark: SparkSession, trips: Iterable[dict], service: str = "yellow
     return frame(spark, trips, SERVICES[service].raw_schema)
 
 
-def raw_layer(spark: SparkSession, yellow: Iterable[dict] = (), green: Iterable[dict] = (), zones=SOME_ZONES) -> RawLayer:
+def raw_layer(spark: SparkSession, yellow: Iterable[dict], green: Iterable[dict] = (), zones=SOME_ZONES) -> RawLayer:
     trips = {"yellow": raw_frame(spark, yellow), "green": raw_frame(spark, green, "green")}
     return RawLayer(trips, frame(spark, zones, ZONES))
 
@@ -145,7 +142,7 @@ _ODD_VALUES = {
     "trip_type": [0.5, 1.5, 2.5, nan, 1e12],
     "run_id": [None, "Earlier_Run"],
     "service_type": ["green", "Yellow"],
-    "ingested_at_utc": [None, "", "soon", "2025-02-30T00:00:00", "2025-03-09 02:30:00.25-05:00", "2025-12-01T08:00:00Z"],
+    "ingested_at_utc": [None, "", "soon", "2025-02-30T00:00:00", "2025-03-09 02:30:00.5-05:00", "2025-12-01T08:00:00Z"],
 }
 
 _ODD_ZONE_LINES = [
@@ -168,7 +165,8 @@ def _odd_trips(seed: int) -> list[dict]:
     trips = priced_trips(700, seed, (2022, 2023, 2023, 2024, 2025), zones=28)
     odd = [{**draw.choice(trips), name: value} for name, values in _ODD_VALUES.items() for value in values * 2]
     clock_change = datetime(2024, 3, 10, 1, 50, 0, 250000)
-    odd += [trip(2024, 3, pickup=clock_change, seconds=seconds) for seconds in (None, -60, 0, 59, 60, 2400, 86400, 86401)]
+    durations = (None, -60, 0, 59, 60, 2400, 86400, 86401)
+    odd += [trip(2024, 3, pickup=clock_change, seconds=seconds) for seconds in durations]
     odd += [trip(2024, 3, pickup=pickup) for pickup in (None, datetime(2024, 3, 10, 2, 30), datetime(2041, 1, 1))]
     odd += [trip(pulocationid=1, dolocationid=23), trip(pulocationid=12, dolocationid=3)]
     odd += [trip(2021, 5, passenger_count=None)]
@@ -177,8 +175,8 @@ def _odd_trips(seed: int) -> list[dict]:
     return everything
 
 
-def _odd_deliveries(service: str, stored: list[dict]) -> tuple[list[dict], list[dict], Schema]:
-    wide = {name: "double" if kind == "int" else kind for name, kind in SERVICES[service].data_columns.items()}
+def _odd_deliveries(service: str, stored: list[dict]) -> tuple[list[dict], list[dict]]:
+    wide = {**SERVICES[service].data_columns, **SERVICES[service].wider_types}
     full = [{"col_name": name.upper(), "col_type": kind} for name, kind in wide.items()]
     extras = [None, {"col_name": None, "col_type": "int"}, {"col_name": "Note", "col_type": "string"}]
     columns_by_suffix = {
@@ -194,14 +192,19 @@ def _odd_deliveries(service: str, stored: list[dict]) -> tuple[list[dict], list[
         "2025-01.parquet": full,
     }
     listing = [
-        {"file_name": f"{service}_tripdata_{suffix}", "modified_at": datetime(2024 + index % 2, 6, 1), "file_columns": columns}
+        {
+            "file_name": f"{service}_tripdata_{suffix}",
+            "modified_at": datetime(2024 + index % 2, 6, 1),
+            "file_columns": columns,
+        }
         for index, (suffix, columns) in enumerate(columns_by_suffix.items())
     ]
     damaged = [nan, inf, 1.9, -1.9, 2.0**31, 2.0**31 - 0.5, -(2.0**31) - 0.5, None]
-    records = [*stored[:60], *(trip(passenger_count=value, airport_fee=1.0, cbd_congestion_fee=-0.0) for value in damaged)]
+    records = [trip(passenger_count=value, airport_fee=1.0, cbd_congestion_fee=-0.0) for value in damaged]
+    records += [trip(vendorid=2**31), *stored[:60]]
     names = [file["file_name"] for file in listing[:-1]] + ["unlisted.parquet", "green_tripdata_2023-06.parquet"]
     rows = [{**record, "file_name": name} for name in names for record in records]
-    return listing, rows, {"file_name": "string", **wide}
+    return listing, rows
 
 
 def write_snapshot(folder: Path, yellow: Iterable[dict], green: Iterable[dict] = (), zones=SOME_ZONES) -> str:
@@ -219,8 +222,8 @@ def write_odd_snapshot(folder: Path) -> str:
     write_parquet(folder / "zone_csv.parquet", reversed(lines), {"line_no": "bigint", "line": "string"})
     listings = []
     for service in SERVICES:
-        listing, rows, schema = _odd_deliveries(service, trips[service])
-        write_parquet(folder / f"{service}_tripdata.parquet", rows, schema)
+        listing, rows = _odd_deliveries(service, trips[service])
+        write_parquet(folder / f"{service}_tripdata.parquet", rows, SERVICES[service].delivered_schema)
         listings += listing
     pq.write_table(pa.Table.from_pylist(listings), folder / "trip_files.parquet")
     return str(folder)

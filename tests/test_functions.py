@@ -14,7 +14,8 @@ from tests.builders import frame, raw_layer, trip
 
 
 def evaluate(spark, expression, sql_type, values):
-    return [row[0] for row in frame(spark, [(value,) for value in values], {"x": sql_type}).selectExpr(expression).collect()]
+    inputs = frame(spark, [(value,) for value in values], {"x": sql_type})
+    return [row[0] for row in inputs.selectExpr(expression).collect()]
 
 
 def built(spark, *trips, **options):
@@ -92,7 +93,7 @@ def test_tip_rate_reads_the_charges_before_filling(spark):
 
 
 def test_repeated_zone_ids_multiply_and_null_ids_never_match(spark):
-    zones = [(1, "A", "One", None), (1, "B", None, None), (2, "", "Two", None), (2, "", "Two", None), (None, "C", "C", None)]
+    zones = [(1, "A", "One", None), (1, "B", None, None), *[(2, "", "Two", None)] * 2, (None, "C", "C", None)]
     rows = built(spark, trip(), trip(pulocationid=None, dolocationid=9), zones=zones)
     assert sorted((row.pu_borough, row.pu_zone, row.do_borough) for row in rows) == [
         *[("A", "One", "")] * 2,

@@ -121,7 +121,8 @@ def test_descent_brings_back_its_best_weights(train):
 
 
 def test_tiny_train_set_with_empty_folds_and_no_validation_rows(spark):
-    experiment = Experiment(splits_of(spark, [trip(trip_distance=miles, total_amount=9.0) for miles in (1.0, 2.0, 4.0)]))
+    flat_fares = [trip(trip_distance=miles, total_amount=9.0) for miles in (1.0, 2.0, 4.0)]
+    experiment = Experiment(splits_of(spark, flat_fares))
     history = sgd.fit_sgd(experiment.splits, experiment.space, SGD).history
     assert len(history) == 500 and {epoch[2:] for epoch in history} == {(None, None, None)}
     trials = experiment.tune([RIDGE, LASSO, SGD])

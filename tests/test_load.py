@@ -8,7 +8,7 @@ import pytest
 
 from farelane.jobs.load import load_trips, load_zones
 from farelane.operators.deliveries import validate
-from farelane.sources.landing import SPARK_ERRORS, LandingFolder
+from farelane.sources.landing import SPARK_ERRORS, LandingFolder, unless_unreadable
 from farelane.sources.tables import Table
 from tests.builders import raw_frame, trip, write_trip_file
 from tests.comparison import assert_same_rows
@@ -33,9 +33,12 @@ def damage_first_page(path):
 
 def test_files_with_drifting_schemas_load_into_one_layout(warehouse, tmp_path):
     folder = tmp_path / "landing [2024] area"
-    write_trip_file(folder, "yellow_tripdata_2024-01.parquet", [trip(passenger_count=2.9), trip(passenger_count=nan)], passenger_count="double", airport_fee=None)
-    write_trip_file(folder, "yellow_tripdata_2024-02.parquet", [trip(vendorid=2**40, AIRPORT_FEE=1.75, note="x")], vendorid="bigint", airport_fee=None, AIRPORT_FEE="double", note="string")
-    write_trip_file(folder / "yellow_tripdata_2024-03.parquet", "yellow_part.parquet", [trip(pickup=datetime(2024, 3, 10, 2, 30, tzinfo=UTC))], tpep_pickup_datetime="timestamp")
+    fractions = [trip(passenger_count=2.9), trip(passenger_count=nan)]
+    write_trip_file(folder, "yellow_tripdata_2024-01.parquet", fractions, passenger_count="double", airport_fee=None)
+    respelled = {"vendorid": "bigint", "airport_fee": None, "AIRPORT_FEE": "double", "note": "string"}
+    write_trip_file(folder, "yellow_tripdata_2024-02.parquet", [trip(vendorid=2**40, AIRPORT_FEE=1.75)], **respelled)
+    in_parts, instants = folder / "yellow_tripdata_2024-03.parquet", {"tpep_pickup_datetime": "timestamp"}
+    write_trip_file(in_parts, "yellow_1.parquet", [trip(pickup=datetime(2024, 3, 10, 2, 30, tzinfo=UTC))], **instants)
 
     load(warehouse, folder)
 
@@ -47,7 +50,8 @@ def test_files_with_drifting_schemas_load_into_one_layout(warehouse, tmp_path):
         (3, 1, 1, None),
     ]
     assert rows[-1].tpep_pickup_datetime == datetime(2024, 3, 10, 2, 30)
-    assert rows[-1][:6] == ("raw_yellow_20251001_000000", "yellow", 2024, 3, "2025-10-01T00:00:00+00:00", "yellow_tripdata_2024-03.parquet")
+    assert rows[-1][:5] == ("raw_yellow_20251001_000000", "yellow", 2024, 3, "2025-10-01T00:00:00+00:00")
+    assert rows[-1].source_path == in_parts.name
 
 
 def test_bad_files_are_skipped_and_keep_their_stored_rows(spark, warehouse, tmp_path):
@@ -59,7 +63,8 @@ def test_bad_files_are_skipped_and_keep_their_stored_rows(spark, warehouse, tmp_
     # A made-up broken download.
     (tmp_path / "yellow_tripdata_2024-04.parquet").write_text("<html>not found</html>")
     damage_first_page(write_trip_file(tmp_path, "yellow_tripdata_2024-05.parquet", [trip()]))
-    write_trip_file(tmp_path, "yellow_tripdata_2024-06.parquet", [trip(tpep_pickup_datetime=5)], tpep_pickup_datetime="int")
+    no_time = trip(tpep_pickup_datetime=5)
+    write_trip_file(tmp_path, "yellow_tripdata_2024-06.parquet", [no_time], tpep_pickup_datetime="int")
 
     report = load(warehouse, tmp_path, months=range(1, 8))
 
@@ -96,6 +101,11 @@ def test_a_failed_write_fails_the_run_and_changes_nothing(spark, warehouse, tmp_
     assert totals_by_month(table) == [(1, 1.0)]
 
 
+def test_a_failing_cluster_is_not_taken_for_a_bad_file(spark):
+    with pytest.raises(SPARK_ERRORS), unless_unreadable("yellow_tripdata_2024-01.parquet"):
+        spark.range(1).selectExpr("raise_error('executor lost')").collect()
+
+
 def test_catching_up_loads_only_what_is_outstanding(warehouse, tmp_path):
     def deliver(month, total, day):
         path = write_trip_file(tmp_path, f"yellow_tripdata_2024-0{month}.parquet", [trip(total_amount=total)])

@@ -38,7 +38,9 @@ def fold_errors(study, candidate):
 
 def best(study, family, method):
     def error(candidate):
-        return np.mean(fold_errors(study, candidate)) if method == "cv" else study.scores(study.fit(candidate), VALID)[0]
+        if method == "cv":
+            return np.mean(fold_errors(study, candidate))
+        return study.scores(study.fit(candidate), VALID)[0]
 
     return min((candidate for candidate in EXACT_GRID if candidate.family == family), key=error)
 
@@ -141,10 +143,11 @@ def error_table(rows, study, keys):
 
 
 def test_error_by_segment(spark, snapshot_dir, study):
+    later = study.rows.query(f"not {TRAIN}")
     expected = {
         (split, dimension, str(segment)): errors
         for dimension in ("service_type", "rate_code_desc", "pu_borough", "pickup_hour", "month")
-        for (split, segment), errors in error_table(study.rows.query(f"not {TRAIN}"), study, ["split", dimension]).items()
+        for (split, segment), errors in error_table(later, study, ["split", dimension]).items()
     }
     assert {row[:3]: row[3:] for row in modelling.error_by_segment(spark, snapshot_dir).collect()} == expected
 

@@ -20,7 +20,8 @@ def operators(rows):
 def test_the_one_big_table_needs_no_shuffle_and_no_python(spark, data_dir):
     steps = operators(raw_layer(spark, data_dir).obt())
     assert steps.count("BroadcastHashJoin") == 2
-    assert set(steps) <= {"Scan", "Filter", "Project", "Union", "BroadcastExchange", "BroadcastHashJoin", "AdaptiveSparkPlan"}
+    narrow = {"Scan", "Filter", "Project", "Union", "BroadcastExchange", "BroadcastHashJoin", "AdaptiveSparkPlan"}
+    assert set(steps) <= narrow
 
 
 def test_a_profile_reads_only_the_training_year_and_its_columns(spark, data_dir):

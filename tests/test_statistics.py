@@ -91,15 +91,16 @@ def test_empty_splits_are_reported_with_zero_counts(spark):
 
 
 def test_copies_of_a_row_are_drawn_one_by_one(spark, monkeypatch):
-    rows = spark.range(9030).selectExpr("if(id < 9000, NULL, 1) AS month", "if(id < 3000, 0, id) AS value")
-    sample = Counter(sampling.sample_groups(rows, ["month"], 900).collect())
-    assert Counter(row.month for row in sample.elements()) == {None: 900, 1: 30}
-    assert sample[None, 0] == approx(300, abs=3 * sqrt(900))
+    rows = spark.range(9030).selectExpr("if(id < 9000, 2, 1) AS month", "if(id < 3000, 0, id) AS value")
+    sample = Counter(sampling.sample_periods(rows, ["month"], 900).collect())
+    assert Counter(row.month for row in sample.elements()) == {2: 900, 1: 30}
+    assert sample[2, 0] == approx(300, abs=3 * sqrt(900))
     assert {count for row, count in sample.items() if row.value} == {1}
 
     monkeypatch.setattr(sampling, "COPIES_PER_TASK", 700)
-    assert Counter(sampling.sample_groups(rows.repartition(5), ["month"], 900).collect()) == sample
-    assert Counter(sampling.sample_groups(rows, ["month"], 900, seed=7).collect()) != sample
+    monkeypatch.setattr(sampling, "SLACK", -6)
+    assert Counter(sampling.sample_periods(rows.repartition(5), ["month"], 900).collect()) == sample
+    assert Counter(sampling.sample_periods(rows, ["month"], 900, seed=7).collect()) != sample
 
 
 def test_monthly_samples_are_proportional_parts_of_the_eligible_rows(spark, snapshot_dir):
