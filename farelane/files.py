@@ -14,8 +14,6 @@ class Entry(NamedTuple):
     """A file or folder. ``modified_at`` is in UTC, without zone."""
 
     name: str
-    is_folder: bool
-    size: int
     modified_at: datetime
 
 
@@ -55,7 +53,7 @@ def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
         name = status.getPath().getName()
         if not name.startswith(("_", ".")):
             modified_at = datetime.fromtimestamp(status.getModificationTime() / 1000, UTC).replace(tzinfo=None)
-            entries.append(Entry(name, status.isDirectory(), status.getLen(), modified_at))
+            entries.append(Entry(name, modified_at))
     return sorted(entries)
 
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from farelane.functions.codes import OTHER, text_or_unknown
@@ -101,6 +102,11 @@ class FeatureSpace:
     def width(self) -> int:
         return len(self.features)
 
+    @property
+    def entries_per_row(self) -> int:
+        """How many features of one row can differ from zero."""
+        return len(self.scaling) + len(self.categories) + len(POLYNOMIAL_TERMS)
+
     def catalog(self, spark: SparkSession) -> DataFrame:
         """One row per model input, with its position, name, kind and scaling."""
         rows = [(position, *feature) for position, feature in enumerate(self.features)]
@@ -138,6 +144,15 @@ class FeatureSpace:
         ]
         return rows.selectExpr(*keep, *numbers, *hot, f"CAST({TARGET} AS DOUBLE) AS target")
 
+    def peaks(self, rows: DataFrame) -> tuple[int, np.ndarray]:
+        """The number of rows, and for each feature the greatest magnitude it has in them, or 1 if that is more."""
+        numbers = self._numbers()
+        maxima = [f"greatest(max(abs({number})), 1D)" for number in numbers.values()]
+        count, *found = rows.selectExpr("count(*)", *maxima).collect()[0]
+        peaks = np.ones(self.width)
+        peaks[list(numbers)] = found
+        return count, peaks
+
     def _numbers(self) -> dict[int, str]:
         """The expressions of the scaled and the polynomial features, by position."""
         scaled = {

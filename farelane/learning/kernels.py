@@ -66,31 +66,29 @@ def sum_by_group(
         yield pa.record_batch([*repeated_key, cells, total.ravel()[cells]], names=[*keys, "cell", "total"])
 
 
-def descent_map(rows: np.ndarray, rate: float, alpha: float) -> np.ndarray:
+def descent_map(rows: np.ndarray, rates: np.ndarray, alpha: float) -> np.ndarray:
     """The matrix that takes ``[weights, intercept, -1]`` through one gradient step per row, in row order.
 
-    A step on squared error is linear in that vector, so a run of steps is a matrix product. The step on a
-    row of great length is shortened so that it never overshoots that row's own target.
+    A step on squared error is linear in that vector, so a run of steps is a matrix product. ``rates`` has the
+    learning rate of each weight and then that of the intercept.
     """
     size = rows.shape[1]
-    decay = np.append(np.full(size - 2, 1 - rate * alpha), (1.0, 1.0))
+    steps, decay = np.append(rates, 0.0), np.append(1 - rates[:-1] * alpha, (1.0, 1.0))
     chunk_rows = _STEPS_PER_BLOCK * max(1, _CELLS_PER_CHUNK // size**2)
     whole = len(rows) - len(rows) % _STEPS_PER_BLOCK
     result = np.eye(size)
     for chunk in np.split(rows, [*range(chunk_rows, whole, chunk_rows), whole]):
         if len(chunk):
             blocks = chunk.reshape(-1, min(len(chunk), _STEPS_PER_BLOCK), size)
-            result = _in_sequence(_block_maps(blocks, rate, decay)) @ result
+            result = _in_sequence(_block_maps(blocks, steps, decay)) @ result
     return result
 
 
-def _block_maps(blocks: np.ndarray, rate: float, decay: np.ndarray) -> np.ndarray:
+def _block_maps(blocks: np.ndarray, steps: np.ndarray, decay: np.ndarray) -> np.ndarray:
     """The descent map of each block of rows, all blocks at once."""
     _, length, size = blocks.shape
     decayed = decay ** np.arange(length + 1)[:, None]
-    steps = np.minimum(rate, 1 / np.square(blocks[..., :-1]).sum(axis=2, keepdims=True))
-    moves = blocks * steps / decayed[1:]
-    moves[..., -1] = 0.0
+    moves = blocks * (steps / decayed[1:])
     # errors[b, t] @ start is the error that row t of block b sees once the rows before it have had their step.
     errors = blocks * decayed[:-1]
     influence = errors @ moves.transpose(0, 2, 1)
@@ -121,7 +119,7 @@ def followed_by(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
 def summarize_shard(
     batches: Iterable[pa.RecordBatch],
     width: int,
-    rates_and_alphas: Sequence[tuple[float, float]],
+    rates_and_alphas: Sequence[tuple[np.ndarray, float]],
     runs: int,
     shard_starts: Sequence[int],
     holdout_every: int | None,
@@ -137,7 +135,7 @@ def summarize_shard(
         for run in range(runs):
             in_run = batch[f"run_{run}"].to_numpy(zero_copy_only=False)
             fitting, holdout = rows[in_run & ~held_out], rows[in_run & held_out]
-            maps = [descent_map(fitting, rate, alpha) for rate, alpha in rates_and_alphas]
+            maps = [descent_map(fitting, rates, alpha) for rates, alpha in rates_and_alphas]
             stacks.append([fitting.T @ fitting, holdout.T @ holdout, *maps])
         summary = np.array(stacks) if summary is None else followed_by(summary, np.array(stacks))
     if summary is not None:

@@ -6,6 +6,10 @@ matrices is exactly the sequential algorithm (Maleki, Musuvathi and Mytkowicz, "
 Descent with Sound Combiners", 2017). The shards are merged into a few segments; every epoch runs through them
 in a new random order and takes its losses from the moments of the rows. Hundreds of epochs, for all candidates
 and folds, thus cost one shuffle and one scan.
+
+The squared distance of a very long trip would make plain steps diverge. So a feature with extreme values gets a
+rate of its own, low enough that no step overshoots its row's target. Unlike shortening the steps of extreme
+rows, that leaves every row its full weight in the objective.
 """
 
 from __future__ import annotations
@@ -92,9 +96,11 @@ def _summarize(
     rows: DataFrame, space: FeatureSpace, candidates: Sequence[Candidate], runs: Sequence[str], settings: SgdSettings
 ) -> np.ndarray:
     """The summaries (see ``kernels.followed_by``) of at most ``SEGMENTS`` consecutive stretches of shuffled rows."""
-    shards = SEGMENTS * math.ceil(rows.count() / (SEGMENTS * settings.rows_per_shard))
-    if not shards:
+    count, peaks = space.peaks(rows)
+    if not count:
         raise NoTrainingRows("there are no rows to fit on")
+    safe_rates = 1 / (space.entries_per_row + 1) / np.append(peaks, 1.0) ** 2
+    shards = SEGMENTS * math.ceil(count / (SEGMENTS * settings.rows_per_shard))
     # The order comes from the content alone, and a shard is a range of it, so partitioning has no influence.
     order = f"shiftrightunsigned(xxhash64({settings.seed}L, {', '.join(MODEL_COLUMNS)}), 1)"
     in_runs = {f"run_{number}": condition for number, condition in enumerate(runs)}
@@ -104,7 +110,7 @@ def _summarize(
     per_shard = partial(
         kernels.summarize_shard,
         width=space.width,
-        rates_and_alphas=[(candidate.learning_rate, candidate.alpha) for candidate in candidates],
+        rates_and_alphas=[(np.minimum(each.learning_rate, safe_rates), each.alpha) for each in candidates],
         runs=len(runs),
         shard_starts=list(accumulate((sizes.get(shard, 0) for shard in range(shards)), initial=0)),
         holdout_every=settings.holdout_every,

@@ -1,8 +1,8 @@
 """The results of :mod:`farelane.plans.building`, stated independently in DuckDB SQL."""
 
 from farelane.plans.cleaning_sql import JUDGED_TRIPS, LOCATED_TRIPS, UNIFIED_TRIPS
-from farelane.plans.loading_sql import YELLOW_AFTER_LOAD, ZONES_AFTER_LOAD, with_tables
-from farelane.schemas import OBT, OBT_REQUIRED_COLUMNS
+from farelane.plans.loading_sql import ZONES_AFTER_LOAD, table_after_load, with_tables
+from farelane.schemas import OBT, OBT_REQUIRED_COLUMNS, YELLOW
 
 FULL_OBT = f"""
 SELECT {", ".join(OBT)}
@@ -19,7 +19,7 @@ _CHOSEN = "(service_type = 'yellow' AND year = 2024 AND month IN (1, 2, 3))"
 PARTLY_REBUILT_OBT = f"""
 FROM ({FULL_OBT}) WHERE NOT {_CHOSEN}
 UNION ALL
-FROM ({with_tables(REBUILT_OBT, yellow_taxi_trip=YELLOW_AFTER_LOAD)}) WHERE {_CHOSEN}"""
+FROM ({with_tables(REBUILT_OBT, yellow_taxi_trip=table_after_load(YELLOW))}) WHERE {_CHOSEN}"""
 
 OBT_WITH_NEW_ZONES = f"""
 SELECT trip_id, partition_year, partition_month, service_type, pu_location_id, pu_zone, pu_borough,

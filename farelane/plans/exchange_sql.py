@@ -8,4 +8,4 @@ SELECT service_type, source_year, source_month, count(*) AS row_count, min(picku
        max(pickup_datetime) AS last_pickup, sum(total_amount) FILTER (isfinite(total_amount)) AS total_sum
 FROM ({UNIFIED_TRIPS}) GROUP BY ALL"""
 
-MODELLING_ROWS = f"SELECT * EXCLUDE (split, pickup_datetime) FROM ({ELIGIBLE_TRIPS})"
+MODELLING_ROWS = f"SELECT * EXCLUDE (split, pickup_datetime) FROM ({ELIGIBLE_TRIPS}) WHERE month BETWEEN 1 AND 12"

@@ -105,9 +105,9 @@ def _stored_rows(service: Service, join: str) -> str:
     return f"SELECT * FROM {service.raw_table} {join} JOIN ({own_files}) USING (source_year, source_month)"
 
 
-YELLOW_AFTER_LOAD = f"{_stored_rows(YELLOW, 'ANTI')} UNION ALL {loaded_rows(YELLOW)}"
+def table_after_load(service: Service) -> str:
+    return f"{_stored_rows(service, 'ANTI')} UNION ALL {loaded_rows(service)}"
 
-GREEN_AFTER_LOAD = f"{_stored_rows(GREEN, 'ANTI')} UNION ALL {loaded_rows(GREEN)}"
 
 ZONES_AFTER_LOAD = """
 WITH records AS (

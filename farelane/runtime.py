@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 import tempfile
 from collections.abc import Callable, Iterable, Sequence
@@ -50,9 +51,17 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def plan_text(rows: DataFrame) -> str:
-    """The optimised plan without the column ids, which differ from one session to the next."""
-    return re.sub(r"#\d+", "", rows._jdf.queryExecution().optimizedPlan().toString())
+def source_digest(rows: DataFrame) -> str | None:
+    """A digest of the files behind ``rows`` and of the plan that derives them; ``None`` if no files are behind them.
+
+    Spark gives every file it writes a new name, so the digest changes when a table is rewritten.
+    """
+    # A large table has too many files to fetch their names one by one.
+    paths = rows.sparkSession._jvm.org.apache.hadoop.util.StringUtils.arrayToString(rows._jdf.inputFiles())
+    if not paths:
+        return None
+    plan_without_ids = re.sub(r"#\d+", "", rows._jdf.queryExecution().optimizedPlan().toString())
+    return hashlib.sha256(",".join([plan_without_ids, *sorted(paths.split(","))]).encode()).hexdigest()
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

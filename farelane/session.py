@@ -14,6 +14,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "64",
     # The jobs repeat the same wide projections, which the default cache of 100 classes would compile again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Building ICU's case tables takes seconds at the first ``lower``, which only column names need.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # Recording a Python call site for every column costs more than planning a wide projection.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -16,6 +16,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from farelane import files
+from farelane.functions.casts import convert
 from farelane.functions.sql import derive, identifier, is_in, literal, named
 from farelane.operators.deliveries import conform, validate
 from farelane.runtime import concurrently, small_frame, union_all
@@ -124,12 +125,12 @@ class LandingFolder(Landing):
 
     def _inspect(self, entry: files.Entry) -> tuple:
         """A file's inventory row, from its Parquet footers alone."""
-        parts = files.list_folder(self.spark, f"{self.folder}/{entry.name}") if entry.is_folder else []
-        modified_at = max((part.modified_at for part in parts), default=entry.modified_at)
         with unless_unreadable(entry.name):
             rows = self.spark.read.parquet(self._path(entry.name))
-            return entry.name, modified_at, rows.dtypes, rows.count()
-        return entry.name, modified_at, None, 0
+            newest_part = convert("max(_metadata.file_modification_time)", "timestamp", "timestamp_ntz")
+            count, modified_at = rows.selectExpr("count(*)", newest_part).collect()[0]
+            return entry.name, modified_at or entry.modified_at, rows.dtypes, count
+        return entry.name, entry.modified_at, None, 0
 
 
 @dataclass(frozen=True)

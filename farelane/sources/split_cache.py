@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import json
 import logging
 from collections.abc import Mapping, Sequence
@@ -14,7 +13,7 @@ from farelane import files
 from farelane.functions.sql import is_in
 from farelane.operators import splits
 from farelane.operators.sampling import sample_periods
-from farelane.runtime import plan_text, small_frame
+from farelane.runtime import small_frame, source_digest
 from farelane.schemas import MODEL_COLUMNS, OBT, SPLIT_YEARS, ddl
 
 log = logging.getLogger(__name__)
@@ -67,7 +66,8 @@ class SplitCache:
     def is_current(self, obt: DataFrame) -> bool:
         """Whether the cache can be used. It never can for a source without files, whose changes would not show."""
         saved = files.read_text(self.spark, self._manifest_path)
-        return saved is not None and bool(obt.inputFiles()) and saved == self._manifest(obt)
+        source = saved and _source_of(obt)
+        return bool(source) and saved == self._manifest(source)
 
     def quality(self) -> DataFrame:
         """Rows, null cells and duplicates of each saved split, before and after deduplication."""
@@ -96,7 +96,7 @@ class SplitCache:
         counted = splits.count_copies(self.settings.select(obt))
         writer = counted.write.options(compression="snappy", partitionOverwriteMode="static")
         writer.partitionBy("split").parquet(self._rows_path, mode="overwrite")
-        files.create_text(self.spark, self._manifest_path, self._manifest(obt))
+        files.create_text(self.spark, self._manifest_path, self._manifest(_source_of(obt)))
         log.info("saved the splits in %s", self._rows_path)
 
     def _counted_rows(self) -> DataFrame:
@@ -105,15 +105,10 @@ class SplitCache:
     def _sizes(self) -> dict[str, tuple[int, int]]:
         return {name: files.folder_size(self.spark, f"{self._rows_path}/split={name}") for name in self.settings.years}
 
-    def _manifest(self, obt: DataFrame) -> str:
-        manifest = {"settings": asdict(self.settings), "source": _fingerprint(obt), "files_and_bytes": self._sizes()}
+    def _manifest(self, source: str | None) -> str:
+        manifest = {"settings": asdict(self.settings), "source": source, "files_and_bytes": self._sizes()}
         return json.dumps(manifest, sort_keys=True, default=list)
 
 
-def _fingerprint(obt: DataFrame) -> str:
-    """A digest of the files behind the modelling columns and of the plan that derives them.
-
-    Spark gives every file it writes a new name, so the names tell whether a table was rewritten.
-    """
-    columns = obt.selectExpr(*MODEL_COLUMNS)
-    return hashlib.sha256("\n".join([plan_text(columns), *sorted(columns.inputFiles())]).encode()).hexdigest()
+def _source_of(obt: DataFrame) -> str | None:
+    return source_digest(obt.selectExpr(*MODEL_COLUMNS))

@@ -86,7 +86,7 @@ def predict(x: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
 def scores(predicted: np.ndarray, y: np.ndarray) -> tuple[float, float, float]:
     """RMSE, MAE and R squared."""
     errors = predicted - y
-    return np.sqrt(np.mean(errors**2)), np.mean(np.abs(errors)), 1 - np.mean(errors**2) / np.var(y)
+    return np.sqrt(np.mean(errors**2)), np.mean(np.abs(errors)), 1 - np.mean(errors**2) / (np.var(y) or np.nan)
 
 
 class Study:

@@ -24,6 +24,8 @@ ARROW_TYPES = {
     "timestamp": pa.timestamp("us", "UTC"),
 }
 
+FOLD_EDGE_MONTHS = (1, 4, 5, 8, 9, 12)
+
 SOME_ZONES = [(1, "North", "Harbour", "Core"), (2, "North", "Market", "Core"), (3, "South", "Airfield", "Outer")]
 
 
@@ -90,7 +92,7 @@ def priced_trips(count: int, seed: int = 0, years: Sequence[int] = (2023, 2024,
     draw = random.Random(seed)
     trips = []
     for _ in range(count):
-        year, month, hour = draw.choice(years), draw.randint(1, 12), draw.randrange(24)
+        year, month, hour = draw.choice(years), draw.choice(FOLD_EDGE_MONTHS), draw.randrange(24)
         distance, tariff = round(draw.lognormvariate(0.8, 0.7), 2), draw.choice([1, 1, 1, 1, 2, 5])
         fare = round(3 + 2.6 * distance + 15 * (tariff == 2) + 0.1 * hour + draw.uniform(0, 5), 2)
         trips.append(

@@ -96,11 +96,12 @@ def test_distributed_descent_equals_the_row_by_row_loop(train, monkeypatch):
     x, y = brute_force.Encoder(rows)(rows), rows.total_amount.to_numpy()
     held_out, segments = np.arange(1, len(y) + 1) % 10 == 0, rows.position.to_numpy() // (2**63 // sgd.SEGMENTS)
     weights, intercept, losses, shuffler = np.zeros(x.shape[1]), 0.0, [], np.random.default_rng(42)
+    rates = np.minimum(0.01, 1 / 17 / np.square(x).max(axis=0).clip(min=1))
     for _ in range(3):
         for segment in shuffler.permutation(sgd.SEGMENTS):
             for row in np.flatnonzero((segments == segment) & ~held_out):
-                step = min(0.01, 1 / (x[row] @ x[row] + 1)) * (x[row] @ weights + intercept - y[row])
-                weights, intercept = weights * (1 - 0.01 * 0.01) - step * x[row], intercept - step
+                error = x[row] @ weights + intercept - y[row]
+                weights, intercept = weights - rates * (error * x[row] + 0.01 * weights), intercept - 0.01 * error
         squared = (x @ weights + intercept - y) ** 2
         losses.append(approx((squared[~held_out].mean(), squared[held_out].mean()), rel=1e-9))
 
