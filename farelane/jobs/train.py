@@ -70,14 +70,16 @@ def train_fare_model(
     settings: SplitSettings | None = None,
     *,
     candidates: Sequence[Candidate] = FULL_GRID,
+    place: int = 1,
     refresh: bool = False,
 ) -> TrainingReport:
     """Tune the candidates on the valid split and by cross-validation, refit the best family, and test it.
 
-    The refit uses train and valid together. The test split is used only for the final score.
+    The refit uses train and valid together. The test split is used only for the final score. A ``place``
+    of 2 takes the runner-up of the leaderboard instead of its winner.
     """
     experiment = Experiment(prepare_splits(obt, cache_folder, settings, refresh=refresh))
-    leaderboard = Leaderboard.of(experiment, candidates)
+    leaderboard = Leaderboard.of(experiment, candidates, place)
     for line in leaderboard.table(experiment.spark).collect():
         log.info("leaderboard: %s", line.asDict())
     model = experiment.fit(leaderboard.candidate_to_refit, REFIT_SPLITS)

@@ -50,17 +50,21 @@ def tuned_models(trials: Sequence[Trial]) -> dict[str, Trial]:
 
 @dataclass(frozen=True)
 class Leaderboard:
-    """The tuned models and the mean baseline, all scored on the valid split."""
+    """The tuned models and the mean baseline, all scored on the valid split.
+
+    The model in first ``place`` is selected, unless another is asked for. The baseline takes no place.
+    """
 
     models: dict[str, Trial]
     baseline: Metrics
+    place: int = 1
 
     @classmethod
-    def of(cls, experiment: Experiment, candidates: Sequence[Candidate] = FULL_GRID) -> Leaderboard:
+    def of(cls, experiment: Experiment, candidates: Sequence[Candidate] = FULL_GRID, place: int = 1) -> Leaderboard:
         trials = experiment.cross_validate(candidates)
         baseline, *scores = experiment.score([experiment.baseline(), *(t.model for t in trials)], "valid")["valid"]
         scored = [replace(trial, holdout=holdout) for trial, holdout in zip(trials, scores, strict=True)]
-        return cls(tuned_models(scored), baseline)
+        return cls(tuned_models(scored), baseline, place)
 
     @property
     def ranking(self) -> list[str]:
@@ -70,8 +74,7 @@ class Leaderboard:
 
     @property
     def selected(self) -> str:
-        """The name of the best model other than the baseline."""
-        return next(name for name in self.ranking if name != BASELINE)
+        return [name for name in self.ranking if name != BASELINE][self.place - 1]
 
     @property
     def candidate_to_refit(self) -> Candidate:

@@ -1,27 +1,33 @@
 """Exact quantiles of groups of any size.
 
 Spark's ``percentile`` keeps every distinct value of a group in one task's memory. Here the rows are first
-reduced to a count per distinct value. While a stretch of a group's values is still too long to sort in one
-task, it is cut into equal-width buckets, and every bucket that holds none of the wanted ranks shrinks to a
-single row carrying its weight. That changes no wanted quantile and divides the work by the number of buckets.
+reduced to a count per distinct value, and the values are put in buckets by magnitude. The bucket totals show
+which few buckets hold the wanted ranks, and only those are sorted. A bucket that is still too large for one
+task is cut into equal parts and searched in the same way.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from farelane.functions.casts import is_finite
 from farelane.functions.sql import derive, literal, named
 from farelane.operators.joins import join_lookup
-from farelane.runtime import materialize
+from farelane.runtime import estimated_bytes, materialize
 
 QUARTILES: Mapping[str, float] = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 MEDIAN: Mapping[str, float] = {"median": 0.5}
 
 MAX_SORTED_VALUES = 1_000_000
-BUCKETS = 1024
+
+# However well they compress, distinct values take more room than this.
+_MIN_BYTES_PER_VALUE = 0.25
+
+# 64 buckets per power of two, numbered in the order of their values. No double is below 2^-1074.
+_BUCKET_BY_MAGNITUDE = "if(value = 0, 0L, CAST(signum(value) * ceil(64 * (log2(abs(value)) + 1075)) AS BIGINT))"
+_PART_OF_BUCKET = "coalesce(floor(1024 * try_divide(value - low, high - low)), 0)"
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
@@ -47,48 +53,46 @@ def exact_quantiles(
     Quantile p is the value at position p * (n - 1) of the sorted values, interpolated linearly.
     """
     keys = [name for name in counts.columns if name not in ("value", "weight")]
-    counts = derive(counts, stretch="0D")
-    while True:
-        stretches = counts.groupBy(*keys, "stretch").agg(*named(low="min(value)", high="max(value)", size="count(*)"))
-        too_long = stretches.where(f"size > {max_sorted_values}").drop("size")
-        if too_long.isEmpty():
-            break
-        counts = _shrink(counts, materialize(too_long, "stretches"), keys, list(quantiles.values()))
-
+    values = derive(counts, n="CAST(NULL AS BIGINT)", before="0L")
+    if estimated_bytes(counts) > max_sorted_values * _MIN_BYTES_PER_VALUE:
+        values = _narrow(values, keys, quantiles.values(), max_sorted_values)
     interpolated = {}
     for name, share in quantiles.items():
         below, above = (f"max(value) FILTER (WHERE {holds})" for holds in _holds_neighbours(share))
-        position = f"{literal(share)} * (max(n) - 1)"
+        position = f"{literal(share)} * (n - 1)"
         interpolated[name] = f"{below} + ({above} - {below}) * ({position} - floor({position}))"
-    return _with_ranks(counts, keys).groupBy(*keys).agg(*named(n="max(n)", **interpolated))
+    return _with_ranks(values, keys, "value").groupBy(*keys, "n").agg(*named(**interpolated))
 
 
-def _with_ranks(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    group = f"PARTITION BY {', '.join(keys)} ORDER BY value ROWS BETWEEN UNBOUNDED PRECEDING AND"
+def _narrow(values: DataFrame, keys: Sequence[str], shares: Collection[float], max_sorted_values: int) -> DataFrame:
+    """Short runs of each group's values that hold all the wanted ranks; ``before`` counts the rows ahead of a run."""
+    bucket = [*keys, "before", "bucket"]
+    is_wanted = " OR ".join(holds for share in shares for holds in _holds_neighbours(share))
+    values = derive(values, bucket=_BUCKET_BY_MAGNITUDE)
+    while True:
+        totals = values.groupBy(*bucket, "n").agg(
+            *named(weight="sum(weight)", low="min(value)", high="max(value)", size="count(*)")
+        )
+        wanted = _with_ranks(totals, keys, "bucket").where(is_wanted)
+        wanted = materialize(derive(wanted, start="reached - weight").drop("reached", "weight"), "buckets")
+        values = join_lookup(values.drop("n"), wanted, bucket, "inner", nulls_match=True)
+        values = values.selectExpr(*keys, "value", "weight", "n", "start AS before", f"{_PART_OF_BUCKET} AS bucket")
+        if wanted.where(f"size > {max_sorted_values}").isEmpty():
+            return values
+        values = materialize(values, "value-counts")
+
+
+def _with_ranks(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Add the rows ``reached`` up to each value or bucket and, where it is not yet known, the group's ``n``."""
+    run = f"PARTITION BY {', '.join(keys)}, before ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND"
     return derive(
-        counts, reached=f"sum(weight) OVER ({group} CURRENT ROW)", n=f"sum(weight) OVER ({group} UNBOUNDED FOLLOWING)"
+        rows,
+        reached=f"before + sum(weight) OVER ({run} CURRENT ROW)",
+        n=f"coalesce(n, sum(weight) OVER ({run} UNBOUNDED FOLLOWING))",
     )
 
 
 def _holds_neighbours(share: float) -> list[str]:
-    """Whether a ranked row covers the position just below, and the one just above, a quantile."""
+    """Whether a value or bucket covers the position just below, and the one just above, a quantile."""
     position = f"{literal(share)} * (n - 1)"
     return [f"{side}({position}) BETWEEN reached - weight AND reached - 1" for side in ("floor", "ceil")]
-
-
-def _shrink(counts: DataFrame, too_long: DataFrame, keys: Sequence[str], shares: Sequence[float]) -> DataFrame:
-    # Halving first keeps the width finite between the largest doubles.
-    scale = "if(high - low < double('inf'), 1D, 0.5D)"
-    bucket = f"floor((value * {scale} - low * {scale}) / (high * {scale} - low * {scale}) * {BUCKETS})"
-    bucketed = join_lookup(counts, too_long, [*keys, "stretch"], nulls_match=True)
-    bucketed = derive(bucketed, bucket=f"coalesce({bucket}, 0)")
-
-    bucket_keys = [*keys, "stretch", "bucket"]
-    buckets = bucketed.groupBy(*bucket_keys).agg(*named(value="min(value)", weight="sum(weight)"))
-    wanted = " OR ".join(holds for share in shares for holds in _holds_neighbours(share))
-    buckets = materialize(derive(_with_ranks(buckets, keys), wanted=wanted), "buckets")
-
-    starts = buckets.where("wanted").selectExpr(*bucket_keys, "value AS start")
-    kept = join_lookup(bucketed, starts, bucket_keys, "inner", nulls_match=True)
-    shrunk = buckets.where("NOT wanted").selectExpr(*keys, "value", "weight", "value AS stretch")
-    return materialize(kept.selectExpr(*keys, "value", "weight", "start AS stretch").union(shrunk), "value-counts")

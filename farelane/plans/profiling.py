@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelane.jobs.train import prepare_splits
 from farelane.operators import profile, splits
-from farelane.plans.workspace import raw_layer, split_rows, stored_splits
+from farelane.plans.workspace import eligible, raw_layer, split_rows, stored_splits
 from farelane.runtime import scratch_path
 from farelane.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES, TARGET
 from farelane.sources.split_cache import SplitCache, SplitSettings
@@ -29,7 +29,7 @@ def split_cache_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_quality_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape, null cells and duplicate rows of each split, before and after deduplication."""
-    return splits.check_quality(splits.count_copies(splits.eligible_rows(raw_layer(spark, data_dir).obt())))
+    return splits.check_quality(splits.count_copies(eligible(spark, data_dir)))
 
 
 def split_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,8 +74,8 @@ def boxplot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of different values of each categorical feature."""
-    return profile.cardinality(split_rows(spark, data_dir, "train"), CATEGORICAL_FEATURES)
+    """The number of different values of each categorical feature. Repeats add none, so they need not be removed."""
+    return profile.cardinality(eligible(spark, data_dir, "train"), CATEGORICAL_FEATURES)
 
 
 def top_values(spark: SparkSession, data_dir: str) -> DataFrame:

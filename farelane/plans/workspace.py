@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import uuid
 from collections.abc import Iterable
 from datetime import datetime
@@ -33,7 +34,17 @@ def raw_layer(spark: SparkSession, data_dir: str) -> RawLayer:
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
     """An empty warehouse, with namespaces of its own, that lasts as long as the Spark application."""
     suffix = uuid.uuid4().hex[:12]
-    return Warehouse(spark, scratch_path(spark, "warehouse"), f"raw_{suffix}", f"analytics_{suffix}")
+    namespaces = f"raw_{suffix}", f"analytics_{suffix}"
+    if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+        atexit.register(_unregister, spark, namespaces)
+    return Warehouse(spark, scratch_path(spark, "warehouse"), *namespaces)
+
+
+def _unregister(spark: SparkSession, namespaces: Iterable[str]) -> None:
+    """Take a scratch warehouse out of a catalog that outlives the application."""
+    if SparkSession.getActiveSession() is not None:
+        for namespace in namespaces:
+            spark.sql(f"DROP NAMESPACE IF EXISTS {namespace} CASCADE")
 
 
 def restore_trips(warehouse: Warehouse, raw: RawLayer, services: Iterable[str] = ALL_SERVICES) -> None:
@@ -47,10 +58,15 @@ def build_in_full(warehouse: Warehouse, raw: RawLayer) -> BuildReport:
     return build_obt(warehouse, "full", overwrite=True, built_at=BUILD_TIME, raw=raw)
 
 
-def split_rows(spark: SparkSession, data_dir: str, *splits: str) -> DataFrame:
-    """The deduplicated rows of the named splits, or of all. The other years are not read."""
+def eligible(spark: SparkSession, data_dir: str, *splits: str) -> DataFrame:
+    """The rows of the named splits, or of all, with their repeats. The other years are not read."""
     years = {split: SPLIT_YEARS[split] for split in splits or SPLIT_YEARS}
-    return deduplicate(eligible_rows(raw_layer(spark, data_dir).obt(), years))
+    return eligible_rows(raw_layer(spark, data_dir).obt(), years)
+
+
+def split_rows(spark: SparkSession, data_dir: str, *splits: str) -> DataFrame:
+    """The deduplicated rows of the named splits, or of all."""
+    return deduplicate(eligible(spark, data_dir, *splits))
 
 
 def stored_splits(spark: SparkSession, data_dir: str, *splits: str) -> DataFrame:

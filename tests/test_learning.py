@@ -163,6 +163,7 @@ def test_the_best_model_is_selected_even_if_the_baseline_beats_it():
     board = Leaderboard(models, Metrics(1, 4))
     assert board.ranking == ["baseline", "lasso_holdout", "ridge_cv", "lasso_cv"]
     assert (board.selected, board.candidate_to_refit) == ("lasso_holdout", tuned)
+    assert replace(board, place=2).selected == "ridge_cv"
 
 
 def test_test_rows_change_neither_the_choice_nor_the_model(spark, tmp_path):
@@ -196,6 +197,13 @@ def test_the_cache_is_reused_only_while_complete_and_current(spark, tmp_path):
     assert cache.load(obt).count() == 60 and not saved_files() & first_files
 
 
+def test_the_cache_never_overwrites_other_files(spark, tmp_path):
+    (tmp_path / "splits").mkdir()
+    (tmp_path / "splits" / "notes.txt").write_text("not a cached split")
+    with pytest.raises(FileExistsError):
+        SplitCache(spark, str(tmp_path)).load(raw_layer(spark, [trip()]).obt())
+
+
 def test_a_saved_model_quotes_the_same(spark, train, tmp_path):
     model, path = FareModel.fit(train), str(tmp_path / "model.json")
     model.save(spark, path)

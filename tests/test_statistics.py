@@ -22,8 +22,8 @@ def numbers(spark, *values):
     return frame(spark, [(value,) for value in values], {"x": "double"})
 
 
-@pytest.mark.parametrize("max_sorted_values", [10**6, 20])
-def test_quantiles_are_exact_however_far_the_groups_are_shrunk(spark, max_sorted_values):
+@pytest.mark.parametrize("max_sorted_values", [10**6, 5000, 20])
+def test_quantiles_are_exact_however_far_the_groups_are_narrowed(spark, max_sorted_values):
     draw = np.random.default_rng(1)
     groups = {
         "spread": draw.lognormal(size=3000),
