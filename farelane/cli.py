@@ -8,6 +8,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,9 @@ from farelane.sources.database import Database
 from farelane.sources.landing import LandingFolder
 from farelane.sources.split_cache import SplitSettings
 from farelane.sources.warehouse import Warehouse
+from farelane.streaming import models as live_models
+from farelane.streaming import trips as live_trips
+from farelane.streaming.sources import raw_streams
 
 PLANS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
@@ -60,6 +64,12 @@ def period(text: str) -> tuple[int, int]:
     return first_day.year, first_day.month
 
 
+def setting(text: str) -> tuple[str, str]:
+    """A Spark option such as ``spark.sql.shuffle.partitions=8``."""
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.raw_namespace, args.analytics_namespace)
 
@@ -156,6 +166,28 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return small_frame(spark, written, "table_name string, rows_written bigint")
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Keep a live table from raw trips that arrive under FEED/yellow and FEED/green, with the warehouse's zones."""
+    paths = {service: f"{args.feed}/{service}" for service in args.services}
+    arriving = raw_streams(paths, _warehouse(spark, args).zones().read())
+
+    def saved_model() -> FareModel:
+        if not args.model:
+            raise SystemExit(f"the first start of the {args.table} stream needs --model")
+        return FareModel.load(spark, args.model)
+
+    starts = {
+        "obt": live_trips.grow_obt,
+        "outcomes": live_trips.count_outcomes,
+        "pickups": live_trips.count_hourly_pickups,
+        "splits": live_models.grow_splits,
+        "quotes": partial(live_models.quote_pickups, fit=saved_model),
+        "errors": partial(live_models.watch_daily_error, fit=saved_model),
+        "coefficients": partial(live_models.refresh_model, fit_space=lambda: saved_model().space),
+    }
+    return starts[args.table](arriving, args.folder, every=args.every).drain()
+
+
 def _plan(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a ready-made query over a snapshot folder, or over the raw namespace of a warehouse."""
     return PLANS[args.name](spark, args.data_dir)
@@ -172,6 +204,7 @@ def _parser() -> argparse.ArgumentParser:
         for positional in positionals:
             sub.add_argument(positional)
         sub.add_argument("--master", help="Spark master; leave out under spark-submit")
+        sub.add_argument("--conf", type=setting, action="append", default=[], metavar="NAME=VALUE", help="Spark option")
         sub.add_argument("--output", help="write the result to this new Parquet folder instead of printing it")
         sub.add_argument("--show", type=int, default=200, help="rows to print (default: %(default)s)")
         if "warehouse" in positionals:
@@ -221,6 +254,12 @@ def _parser() -> argparse.ArgumentParser:
     sub = command(_publish, "warehouse", "url")
     sub.add_argument("--properties", metavar="FILE", help="JSON file of JDBC properties, such as user and password")
 
+    sub = command(_stream, "warehouse", "feed", "folder")
+    sub.add_argument("table", choices=("obt", "outcomes", "pickups", "splits", "quotes", "errors", "coefficients"))
+    sub.add_argument("--services", nargs="+", choices=ALL_SERVICES, default=ALL_SERVICES)
+    sub.add_argument("--every", help="such as '5 minutes' (default: take what has arrived, then end)")
+    sub.add_argument("--model", metavar="FILE", help="a model saved by the train command")
+
     sub = command(_plan)
     sub.add_argument("name", choices=sorted(PLANS), metavar="name", help="one of: %(choices)s")
     sub.add_argument("data_dir")
@@ -231,7 +270,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("farelane").setLevel(logging.INFO)
-    result = args.run(start_session(args.master), args)
+    result = args.run(start_session(args.master, dict(args.conf)), args)
     if args.output:
         result.write.parquet(args.output)
     else:

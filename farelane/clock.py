@@ -13,4 +13,5 @@ def as_utc(time: datetime | None = None) -> datetime:
 
 
 def run_id(prefix: str, time: datetime) -> str:
+    """An id such as ``raw_yellow_20251001_000000``."""
     return f"{prefix}_{as_utc(time):%Y%m%d_%H%M%S}"

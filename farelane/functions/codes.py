@@ -54,4 +54,5 @@ CODE_BOOKS: Mapping[str, CodeBook] = {
 
 
 def text_or_unknown(value: str) -> str:
+    """A code or name as text, with 'Unknown' for null."""
     return f"coalesce(CAST({value} AS STRING), {literal(UNKNOWN)})"

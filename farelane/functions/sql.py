@@ -42,6 +42,7 @@ def identifier(name: str) -> str:
 
 
 def is_in(expression: str, values: Iterable[str | int]) -> str:
+    """Membership in a list of values, which may be empty."""
     listed = ", ".join(map(literal, values))
     return f"{expression} IN ({listed})" if listed else "false"
 

@@ -26,6 +26,7 @@ def is_rush_hour(time: str) -> str:
 
 
 def hour_start(time: str) -> str:
+    """The time cut down to its hour."""
     return f"CAST(to_date({time}) AS TIMESTAMP_NTZ) + make_dt_interval(0, hour({time}))"
 
 

@@ -26,6 +26,8 @@ from farelane.sources.zone_file import ZONE_FILE_NAME
 
 
 class RefreshReport(NamedTuple):
+    """The outcome of each stage of :func:`refresh_warehouse`."""
+
     zones: ZoneLoad
     trips: LoadReport
     build: BuildReport

@@ -70,17 +70,14 @@ def cost_of_sampling(splits: DataFrame, sample: DataFrame, candidate: Candidate
         experiment = Experiment(rows)
         return Metrics(*metrics(experiment.space.with_prediction(valid, experiment.fit(candidate))).collect()[0])
 
-    sampled, full, sizes = concurrently(
-        splits.sparkSession,
-        [
-            lambda: score_fit_on(sample),
-            lambda: score_fit_on(splits),
-            lambda: sample.selectExpr("sum(copies)", "count(*)").collect()[0],
-        ],
-    )
+    sampled_rows, fitted_rows = sample.selectExpr("sum(copies)", "count(*)").collect()[0]
+    if fitted_rows == splits.where("split = 'train'").count():
+        sampled = full = score_fit_on(splits)
+    else:
+        sampled, full = concurrently(splits.sparkSession, [lambda: score_fit_on(sample), lambda: score_fit_on(splits)])
     return small_frame(
         splits.sparkSession,
-        [(*sizes, full.n, sampled.rmse, full.rmse)],
+        [(sampled_rows, fitted_rows, full.n, sampled.rmse, full.rmse)],
         "sampled_rows bigint, fitted_rows bigint, n_valid bigint, sample_rmse double, full_rmse double",
     )
 

@@ -85,6 +85,7 @@ class Experiment:
         return self.moments("train").mean_model()
 
     def fit(self, candidate: Candidate, splits: Sequence[str] = ("train",)) -> LinearModel:
+        """Fit a candidate on the given splits together, with the preprocessing of train."""
         if candidate.family == "sgd":
             return sgd.fit_sgd(self.rows(*splits), self.space, candidate, self.sgd_settings).model
         return solve(self.moments(*splits), candidate)

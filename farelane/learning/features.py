@@ -36,6 +36,8 @@ class NoTrainingRows(ValueError):
 
 
 class Feature(NamedTuple):
+    """A model input. Its ``kind`` is numeric, one_hot or polynomial; only a numeric one is scaled."""
+
     name: str
     kind: str
     center: float | None = None

@@ -148,6 +148,7 @@ def merge_shards(key: tuple[pa.Scalar, ...], shards: pa.Table) -> pa.Table:
 
 
 def unpack_in_order(shards: pa.Table) -> Iterator[np.ndarray]:
+    """The summaries in a table of shards, first shard first."""
     return (np.load(io.BytesIO(summary.as_py())) for summary in shards.sort_by("shard")["summary"])
 
 

@@ -35,6 +35,7 @@ class Moments:
 
     @classmethod
     def total(cls, parts: Iterable[Moments]) -> Moments:
+        """The moments of the rows of all the parts together."""
         matrices = [part.matrix for part in parts]
         if not matrices:
             raise NoTrainingRows("there are no rows to fit on")
@@ -98,6 +99,7 @@ def moment_cells(rows: DataFrame, space: FeatureSpace, keys: Sequence[str]) -> D
 
 
 def collect_moments(cells: DataFrame, space: FeatureSpace) -> dict[tuple, Moments]:
+    """The output of :func:`moment_cells` as one matrix per group."""
     size = space.width + 2
     triangles = {key: flat.reshape(size, size) for key, flat in collect_cells(cells, size * size).items()}
     return {key: Moments(upper + np.triu(upper, 1).T) for key, upper in triangles.items()}

@@ -61,6 +61,7 @@ class Leaderboard:
 
     @classmethod
     def of(cls, experiment: Experiment, candidates: Sequence[Candidate] = FULL_GRID, place: int = 1) -> Leaderboard:
+        """Tune the candidates both ways; they and the baseline share one scoring pass."""
         trials = experiment.cross_validate(candidates)
         baseline, *scores = experiment.score([experiment.baseline(), *(t.model for t in trials)], "valid")["valid"]
         scored = [replace(trial, holdout=holdout) for trial, holdout in zip(trials, scores, strict=True)]
@@ -82,6 +83,7 @@ class Leaderboard:
         return self.models[f"{self.models[self.selected].candidate.family}_cv"].candidate
 
     def table(self, spark: SparkSession) -> DataFrame:
+        """One row per model in rank order, with its parameters, scores and weights in use."""
         entries = {BASELINE: (BASELINE, None, None, None, *self.baseline[1:], 0)}
         for name, trial in self.models.items():
             entries[name] = (*astuple(trial.candidate), *trial.holdout[1:], trial.model.weights_in_use)

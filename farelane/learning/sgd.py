@@ -82,7 +82,10 @@ def fit_sgd_runs(
     runs: Sequence[str],
     settings: SgdSettings = DEFAULT_SETTINGS,
 ) -> list[dict[Candidate, SgdFit]]:
-    """Fit every candidate once per run, a run being a condition on ``rows``. A run without rows has no fits."""
+    """Fit every candidate once per run, a run being a condition on ``rows``. A run without rows has no fits.
+
+    The rows should be distinct: the shuffle goes by content, so copies of a row would stay together.
+    """
     segments = _summarize(rows, space, candidates, runs, settings)
     results = []
     for run in range(len(runs)):

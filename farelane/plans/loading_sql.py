@@ -87,6 +87,7 @@ LEFT JOIN ({_CONVERSION_DAMAGE}) USING (service_type, file_name, column_name)"""
 
 
 def loaded_rows(service: Service) -> str:
+    """The raw rows that a service's loadable files give."""
     def value(name: str, sql_type: str) -> str:
         if name in ("airport_fee", "cbd_congestion_fee"):
             files_with_it = f"SELECT file_name FROM ({_LISTED_COLUMNS}) WHERE column_name = '{name}'"
@@ -106,6 +107,7 @@ def _stored_rows(service: Service, join: str) -> str:
 
 
 def table_after_load(service: Service) -> str:
+    """A service's raw table once its loadable files have replaced their periods."""
     return f"{_stored_rows(service, 'ANTI')} UNION ALL {loaded_rows(service)}"
 
 

@@ -39,13 +39,13 @@ def split_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_per_month(spark: SparkSession, data_dir: str, rows_per_month: int = ROWS_PER_MONTH) -> DataFrame:
     """A repeatable uniform sample of the eligible rows of every month."""
-    return SplitSettings(rows_per_month=rows_per_month).select(raw_layer(spark, data_dir).obt(), ["pickup_datetime"])
+    return SplitSettings(rows_per_month=rows_per_month).select(raw_layer(spark, data_dir).obt())
 
 
 def sample_quick_trial(spark: SparkSession, data_dir: str, rows_per_month: int = 100) -> DataFrame:
     """A small sample of each year's January, for trying the learning job quickly."""
     settings = SplitSettings(months=[1], rows_per_month=rows_per_month)
-    return settings.select(raw_layer(spark, data_dir).obt(), ["pickup_datetime"])
+    return settings.select(raw_layer(spark, data_dir).obt())
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,22 +6,37 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.adaptive.enabled": "true",
-    # A task writes to few months, so it can keep a file open for each instead of sorting, and spilling, its rows.
-    "spark.sql.maxConcurrentOutputFileWriters": "64",
     # The jobs repeat the same wide projections, which the default cache of 100 classes would compile again.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Building ICU's case tables takes seconds at the first ``lower``, which only column names need.
-    "spark.sql.icu.caseMappings.enabled": "false",
     # Recording a Python call site for every column costs more than planning a wide projection.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+SQL_DEFAULTS = {
+    # A task writes to few months, so it can keep a file open for each instead of sorting, and spilling, its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "64",
+    # Building ICU's case tables takes seconds at the first ``lower``, which only column names need.
+    "spark.sql.icu.caseMappings.enabled": "false",
+}
+
+CLUSTER_DEFAULTS = {
+    # Deduplication shuffles every modelling row. Start wide and let adaptive execution merge what is small.
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
+}
+
 
 def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Leave ``master`` out under ``spark-submit``, which supplies its own."""
-    builder = SparkSession.builder.appName("farelane").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start or join a session. Leave ``master`` out under ``spark-submit``, which supplies its own.
+
+    ``settings`` win over everything, and SQL options that the cluster sets win over the defaults above.
+    """
+    builder = SparkSession.builder.appName("farelane").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    is_local, already_set = spark.sparkContext.master.startswith("local"), spark.conf.getAll
+    for name, value in (SQL_DEFAULTS if is_local else SQL_DEFAULTS | CLUSTER_DEFAULTS).items():
+        if name not in already_set:
+            spark.conf.set(name, value)
+    return spark

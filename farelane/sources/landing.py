@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
@@ -102,6 +102,8 @@ class LandingFolder(Landing):
     folder: str
 
     def inventory(self, file_names: Collection[str] | None = None) -> DataFrame:
+        if not files.exists(self.spark, self.folder):
+            raise FileNotFoundError(f"there is no landing folder {self.folder}")
         entries = files.list_folder(self.spark, self.folder)
         wanted = [entry for entry in entries if file_names is None or entry.name in file_names]
         inspected = concurrently(self.spark, [partial(self._inspect, entry) for entry in wanted])

@@ -34,11 +34,11 @@ class SplitSettings:
     rows_per_month: int | None = None
     seed: int = 42
 
-    def select(self, obt: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """The chosen eligible rows of the one big table, repeats included."""
+    def select(self, obt: DataFrame) -> DataFrame:
+        """The chosen eligible rows of the one big table with their pickup times, repeats included."""
         if self.months is not None:
             obt = obt.where(is_in("partition_month", self.months))
-        eligible = splits.eligible_rows(obt, self.years, keep)
+        eligible = splits.eligible_rows(obt, self.years, keep=["pickup_datetime"])
         if self.rows_per_month is None:
             return eligible
         return sample_periods(eligible, ["year", "month"], self.rows_per_month, self.seed)

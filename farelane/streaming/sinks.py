@@ -40,6 +40,7 @@ def read_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
 
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Swap in the partitions that ``rows`` fall into, once all of them are written; others stay."""
     rows.write.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path, mode="overwrite")
 
 

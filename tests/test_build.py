@@ -122,6 +122,9 @@ def test_a_stopped_refresh_is_finished_by_running_it_again(spark, warehouse, tmp
 
 def test_retraining_sees_only_the_newly_loaded_rows(warehouse, tmp_path):
     landing, cache = tmp_path / "landing", str(tmp_path / "cache")
+    with pytest.raises(FileNotFoundError):
+        refresh.refresh_and_retrain(warehouse, str(landing), cache)
+    landing.mkdir()
     assert refresh.refresh_and_retrain(warehouse, str(landing), cache).collect() == []
     write_trip_file(landing, "yellow_tripdata_2023-01.parquet", priced_trips(200))
     write_trip_file(landing, "yellow_tripdata_2025-01.parquet", priced_trips(50, seed=1))

@@ -3,7 +3,8 @@
 import pytest
 
 from farelane import cli
-from tests.builders import priced_trips, write_trip_file
+from farelane.schemas import GREEN
+from tests.builders import priced_trips, write_parquet, write_trip_file
 
 
 def test_from_landing_folder_to_quotes(spark, tmp_path, capsys):
@@ -21,6 +22,9 @@ def test_from_landing_folder_to_quotes(spark, tmp_path, capsys):
     assert run("refresh", landing).where("partition_year IS NULL").first().rows_written == 360
     assert run("train", tmp_path / "cache", "--save-model", model).first().r2 > 0.9
     assert run("quote", model, "--years", "2024-2025").where("predicted_total > 0").count() == 240
+    write_parquet(tmp_path / "feed" / "green" / "first.parquet", priced_trips(5), GREEN.raw_schema)
+    live = run("stream", tmp_path / "feed", tmp_path / "live", "quotes", "--services", "green", "--model", model)
+    assert live.count() == 5
     assert run("months", "--drop", "2025-01").count() == 2
 
     cli.main(["plan", "raw_period_counts", str(root / "cli_raw")])

@@ -1,6 +1,8 @@
 """Loading real files from a folder: drifting schemas, bad files, reruns and failures."""
 
+import csv
 import os
+import random
 from datetime import UTC, datetime
 from math import nan
 
@@ -8,9 +10,10 @@ import pytest
 
 from farelane.jobs.load import load_trips, load_zones
 from farelane.operators.deliveries import validate
+from farelane.operators.zones import parse_zone_lines
 from farelane.sources.landing import SPARK_ERRORS, LandingFolder, unless_unreadable
 from farelane.sources.tables import Table
-from tests.builders import raw_frame, trip, write_trip_file
+from tests.builders import frame, raw_frame, trip, write_trip_file
 from tests.comparison import assert_same_rows
 
 CLOCK = datetime(2025, 10, 1)
@@ -149,3 +152,16 @@ def test_zone_file_replaces_the_table_unless_it_has_no_records(warehouse, tmp_pa
         assert load_zones(warehouse, str(path)) == (0, 0)
     assert load_zones(warehouse, str(tmp_path / "absent.csv")) == (0, 0)
     assert warehouse.zones().read().sort("locationid").collect() == expected
+
+
+def test_zone_lines_parse_as_the_csv_module_reads_them(spark):
+    draw = random.Random(0)
+
+    def field():
+        text = "".join(draw.choices("a ,\"\\'#\té", k=draw.randrange(5)))
+        return '"' + text.replace('"', '""') + '"' if set(text) & set(',"') or draw.random() < 0.3 else text
+
+    lines = [",".join([str(number), *(field() for _ in range(draw.randrange(6)))]) for number in range(500)]
+    expected = [(int(first), *(text or None for text in [*rest, "", "", ""][:3])) for first, *rest in csv.reader(lines)]
+    parsed = parse_zone_lines(frame(spark, enumerate(lines), {"line_no": "bigint", "line": "string"}))
+    assert parsed.sort("locationid").collect() == expected[1:]
