@@ -116,7 +116,7 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load a landing folder and rebuild what was loaded; or rebuild everything and retrain."""
-    options = {"years": args.years, "clock": args.clock, "built_at": args.clock}
+    options = {"years": args.years, "clock": args.clock, "built_at": args.clock, "only_changed": args.only_changed}
     if args.retrain_with_cache:
         return refresh.refresh_and_retrain(_warehouse(spark, args), args.landing, args.retrain_with_cache, **options)
     return refresh.refresh_warehouse(_warehouse(spark, args), args.landing, **options).build.audit()
@@ -235,6 +235,7 @@ def _parser() -> argparse.ArgumentParser:
 
     sub = command(_refresh, "warehouse", "landing", clock=True)
     scope(sub, LOAD_YEARS, months_and_services=False)
+    sub.add_argument("--only-changed", action="store_true", help="skip files no newer than their stored month")
     sub.add_argument("--retrain-with-cache", metavar="CACHE", help="also retrain, keeping the splits in this folder")
 
     sub = command(_months, "warehouse")

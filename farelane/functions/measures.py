@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from farelane.functions import times
 
+# The charges of a trip, in dollars.
 MONEY_COLUMNS = (
     "fare_amount",
     "extra",

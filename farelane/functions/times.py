@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from farelane.functions.sql import is_in
 
+# The pickup hours of the morning and evening peaks, and the numbers of Sunday and Saturday.
 RUSH_HOURS = (7, 8, 9, 17, 18, 19)
 WEEKEND_DAYS = (0, 6)
 

@@ -20,7 +20,7 @@ from farelane.learning.features import NoTrainingRows
 from farelane.learning.models import RIDGE, Candidate
 from farelane.operators.deliveries import LOAD_YEARS
 from farelane.runtime import concurrently, small_frame
-from farelane.schemas import ALL_MONTHS
+from farelane.schemas import ALL_MONTHS, ServiceMonth
 from farelane.sources.warehouse import Warehouse
 from farelane.sources.zone_file import ZONE_FILE_NAME
 
@@ -41,36 +41,48 @@ def refresh_warehouse(
     months: Iterable[int] = ALL_MONTHS,
     clock: datetime | None = None,
     built_at: datetime | None = None,
+    only_changed: bool = False,
     full_build: bool = False,
 ) -> RefreshReport:
     """Load the zone file and the trip files of a folder, then rebuild the service-months that were loaded.
 
-    With ``full_build`` the whole table is rebuilt, so that untouched months get the new zone names too.
+    With ``only_changed``, files that an earlier run loaded are left alone, and their months are rebuilt only
+    if that run stopped before it got to them. With ``full_build`` the whole table is rebuilt, so that untouched
+    months get the new zone names too.
     """
+    selection = {"years": years, "months": months, "only_changed": only_changed}
     zones, trips = concurrently(
         warehouse.spark,
         [
             lambda: load_zones(warehouse, f"{landing_folder}/{ZONE_FILE_NAME}"),
-            lambda: load_trips(warehouse, landing_folder, years=years, months=months, clock=clock),
+            lambda: load_trips(warehouse, landing_folder, clock=clock, **selection),
         ],
     )
     if full_build:
         return RefreshReport(zones, trips, build_obt(warehouse, "full", overwrite=True, built_at=built_at))
-    return RefreshReport(zones, trips, rebuild(warehouse, trips.loaded_months, built_at=built_at))
+    outstanding = [*trips.loaded_months, *_loaded_but_not_built(warehouse, trips)]
+    return RefreshReport(zones, trips, rebuild(warehouse, outstanding, built_at=built_at))
+
+
+def _loaded_but_not_built(warehouse: Warehouse, trips: LoadReport) -> list[ServiceMonth]:
+    """The months of kept files whose rows in the one big table do not carry the time of their last load."""
+    loaded_at = {load.delivery.month: load.last_loaded_at for load in trips.loads if load.action == "kept"}
+    if not loaded_at:
+        return []
+    table = warehouse.obt()
+    built = table.read(loaded_at).groupBy(*table.partition_columns).agg({"ingested_at_utc": "max"})
+    built_from = {ServiceMonth(*month): time for *month, time in built.collect()}
+    return [month for month, time in loaded_at.items() if built_from.get(month) != time]
 
 
 def refresh_and_retrain(
-    warehouse: Warehouse,
-    landing_folder: str,
-    cache_folder: str,
-    *,
-    candidate: Candidate = RIDGE,
-    years: Iterable[int] = LOAD_YEARS,
-    clock: datetime | None = None,
-    built_at: datetime | None = None,
+    warehouse: Warehouse, landing_folder: str, cache_folder: str, *, candidate: Candidate = RIDGE, **load_options
 ) -> DataFrame:
-    """Load, rebuild in full, replace the cached splits, fit ``candidate`` anew and score it on each split."""
-    refresh_warehouse(warehouse, landing_folder, years=years, clock=clock, built_at=built_at, full_build=True)
+    """Load, rebuild in full, replace the cached splits, fit ``candidate`` anew and score it on each split.
+
+    ``load_options`` go to :func:`refresh_warehouse`. Without training rows there are no scores.
+    """
+    refresh_warehouse(warehouse, landing_folder, full_build=True, **load_options)
     splits = prepare_splits(warehouse.obt().read(), cache_folder, refresh=True)
     try:
         return split_metrics(Experiment(splits), candidate)

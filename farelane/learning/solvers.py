@@ -51,9 +51,11 @@ def _solve_sparse(curvature: np.ndarray, with_target: np.ndarray, l1: float) ->
     weights = np.zeros(len(with_target))
     for _ in range(100 * len(weights)):
         pull = np.where(weights == 0, with_target - curvature @ weights, 0.0)
-        newcomer = np.abs(pull).argmax()
-        if abs(pull[newcomer]) <= l1 + slack:
+        strongest = np.abs(pull).max()
+        if strongest <= l1 + slack:
             return weights
+        # Collinear features tie. Taking the first keeps rounding, and so partitioning, out of the choice.
+        newcomer = np.flatnonzero(np.abs(pull) > strongest - slack / 2)[0]
         signs = np.sign(weights)
         signs[newcomer] = np.sign(pull[newcomer])
         while True:

@@ -16,8 +16,10 @@ def ddl(schema: Schema) -> str:
     return ", ".join(f"{name} {sql_type}" for name, sql_type in schema.items())
 
 
+# The columns of the zone list.
 ZONES: Schema = {"locationid": "bigint", "borough": "string", "zone": "string", "service_zone": "string"}
 
+# The columns that a load puts in front of each record to say where it came from.
 LINEAGE: Schema = {
     "run_id": "string",
     "service_type": "string",
@@ -65,6 +67,7 @@ class Service:
         return [name for name in self.data_columns if name not in OPTIONAL_COLUMNS]
 
 
+# The fields of each service's published trip records, with the types they are stored in.
 YELLOW = Service(
     name="yellow",
     pickup_column="tpep_pickup_datetime",
@@ -158,12 +161,14 @@ def service_months(
     return chosen
 
 
+# One row per delivered file; its columns are null if it cannot be read.
 FILE_LISTING: Schema = {
     "file_name": "string",
     "modified_at": "timestamp_ntz",
     "file_columns": "array<struct<col_name: string, col_type: string>>",
 }
 
+# The columns of the one big table: identity, time, place, codes, trip, charges, derived measures, lineage.
 OBT: Schema = {
     "trip_id": "string",
     "partition_year": "int",
@@ -219,6 +224,7 @@ OBT: Schema = {
 # The service is a partition column too, so that rebuilding one service leaves the other's rows alone.
 OBT_PARTITION_COLUMNS = ("partition_year", "partition_month", "service_type")
 
+# The columns of the one big table that are never null.
 OBT_REQUIRED_COLUMNS = (
     "trip_id",
     "partition_year",
@@ -239,6 +245,7 @@ OBT_REQUIRED_COLUMNS = (
     "trip_duration_min",
 )
 
+# What the models predict, and the features known at pickup that they predict it from.
 TARGET = "total_amount"
 NUMERIC_FEATURES = (
     "trip_distance",

@@ -6,6 +6,7 @@ import pytest
 
 from farelane.jobs import refresh, upkeep
 from farelane.jobs.build import build_obt
+from farelane.jobs.load import load_trips
 from farelane.plans.workspace import scratch_warehouse
 from farelane.schemas import ServiceMonth
 from farelane.sources.warehouse import Warehouse
@@ -120,6 +121,21 @@ def test_a_stopped_refresh_is_finished_by_running_it_again(spark, warehouse, tmp
     assert_same_rows(finished, run(scratch_warehouse(spark)))
 
 
+def test_an_incremental_refresh_builds_what_a_stopped_run_had_only_loaded(warehouse, tmp_path):
+    def run():
+        report = refresh.refresh_warehouse(warehouse, str(tmp_path), years=[2024], only_changed=True)
+        return [month.month for month in report.trips.loaded_months], [month.month for month in report.build.counts]
+
+    write_trip_file(tmp_path, "yellow_tripdata_2024-01.parquet", [trip()])
+    write_trip_file(tmp_path, "yellow_tripdata_2024-02.parquet", [trip()])
+    assert run() == ([1, 2], [1, 2])
+    write_trip_file(tmp_path, "yellow_tripdata_2024-02.parquet", [trip(), trip()])
+    load_trips(warehouse, tmp_path, years=[2024], only_changed=True)
+    assert run() == ([], [2])
+    assert run() == ([], [])
+    assert warehouse.obt().read().count() == 3
+
+
 def test_retraining_sees_only_the_newly_loaded_rows(warehouse, tmp_path):
     landing, cache = tmp_path / "landing", str(tmp_path / "cache")
     with pytest.raises(FileNotFoundError):

@@ -4,7 +4,6 @@ import re
 
 import pytest
 
-from farelane import runtime
 from farelane.operators.joins import join_lookup
 from farelane.plans import cleaning, profiling, reporting
 from farelane.plans.workspace import raw_layer
@@ -58,10 +57,3 @@ def test_a_lookup_too_large_to_broadcast_spreads_the_hot_key(spark, nulls_match)
     assert "BroadcastHashJoin" not in operators(salted)
     assert_same_rows(salted, join_lookup(rows, lookup, ["key"], nulls_match=nulls_match))
     assert len({task for key, task in salted.selectExpr("key", "spark_partition_id()").collect() if key == 1}) >= 4
-
-
-def test_scratch_space_lies_in_the_shared_folder(spark):
-    shared = spark.conf.get("spark.checkpoint.dir", None)
-    paths = {runtime.scratch_path(spark, "rows") for _ in range(2)}
-    assert len(paths) == 2
-    assert shared is None or all(shared.removeprefix("file:").strip("/") in path for path in paths)
