@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -119,15 +119,15 @@ class FeatureSpace:
         names = [feature.name for feature in self.features]
         return [*zip(names, model.weights.tolist(), strict=True), ("intercept", model.intercept)]
 
-    def with_features(self, rows: DataFrame) -> DataFrame:
-        """Add ``features``, the array of model inputs."""
+    def with_features(self, rows: DataFrame, positions: Iterable[int] | None = None) -> DataFrame:
+        """Add ``features``, the array of all model inputs or of those at the given positions."""
         places = {f"_{block}": self._place(block) for block in self.categories}
         entries = self._numbers()
         for block, start in self._block_starts().items():
             for offset in range(len(self.categories[block])):
                 entries[start + offset] = f"if(_{block} = {offset + 1}, 1D, 0D)"
-        features = f"array({', '.join(entries[position] for position in range(self.width))})"
-        return derive(derive(rows, **places), features=features).drop(*places)
+        chosen = [entries[position] for position in (range(self.width) if positions is None else positions)]
+        return derive(derive(rows, **places), features=f"array({', '.join(chosen)})").drop(*places)
 
     def with_prediction(self, rows: DataFrame, model: LinearModel) -> DataFrame:
         """Add ``predicted_total``, in a batch or a stream, without building a vector or leaving the JVM."""

@@ -26,8 +26,8 @@ def fit_with_mllib(experiment: Experiment, candidates: Sequence[Candidate]) -> l
     varying = train.varying
     if not len(varying):
         return [train.mean_model()] * len(candidates)
-    inputs = array_to_vector(F.expr(f"array({', '.join(f'features[{position}]' for position in varying)})"))
-    vectors = experiment.space.with_features(experiment.rows("train")).select(inputs.alias("features"), TARGET)
+    encoded = experiment.space.with_features(experiment.rows("train"), varying)
+    vectors = encoded.select(array_to_vector(F.col("features")).alias("features"), TARGET)
     target_deviation = math.sqrt(max(train.covariance[-1, -1], 0.0))
 
     def fit(candidate: Candidate) -> LinearModel:
