@@ -11,23 +11,23 @@ from farelane.schemas import SERVICES, Schema, ddl
 from farelane.sources.raw_layer import RawLayer
 
 # Bounds the work that is repeated if a batch fails; a backlog is drained over several batches.
-MAX_BATCH_BYTES = 256 * 2**30
+MAX_BATCH_FILES = 2000
 
 
-def read_stream(spark: SparkSession, path: str, schema: Schema, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, schema: Schema, max_batch_files: int = MAX_BATCH_FILES) -> DataFrame:
     """The rows of a Parquet folder, and of every file that is added to it later; or those of a single file."""
     pattern = files.escape_glob(path)
     if files.is_file(spark, path):
         # The file source takes a lone file only as a pattern, so its name becomes a choice of one.
         folder, _, name = pattern.rpartition("/")
         pattern = f"{folder}/{{{name}}}"
-    return spark.readStream.schema(ddl(schema)).option("maxBytesPerTrigger", max_batch_bytes).parquet(pattern)
+    return spark.readStream.schema(ddl(schema)).option("maxFilesPerTrigger", max_batch_files).parquet(pattern)
 
 
-def raw_streams(paths: Mapping[str, str], zones: DataFrame, max_batch_bytes: int = MAX_BATCH_BYTES) -> RawLayer:
+def raw_streams(paths: Mapping[str, str], zones: DataFrame, max_batch_files: int = MAX_BATCH_FILES) -> RawLayer:
     """A raw layer whose trips arrive from the given path of each service, with static ``zones``."""
     trips = {
-        service: read_stream(zones.sparkSession, path, SERVICES[service].raw_schema, max_batch_bytes)
+        service: read_stream(zones.sparkSession, path, SERVICES[service].raw_schema, max_batch_files)
         for service, path in paths.items()
     }
     return RawLayer(trips, zones)

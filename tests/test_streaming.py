@@ -122,6 +122,23 @@ def test_the_model_catches_up_with_rows_stored_before_a_stop(spark, run_with_res
     assert {row.n for row in published} == {experiment.splits.count()}
 
 
+def test_a_running_stream_can_be_read_between_batches(spark, everything, tmp_path):
+    (tmp_path / "yellow").mkdir()
+    arriving = raw_streams({"yellow": str(tmp_path / "yellow")}, Snapshot(spark, everything).zones())
+    feed = trips.count_outcomes(arriving, str(tmp_path / "stream"), every="100 milliseconds")
+    try:
+        assert feed.read().collect() == []
+        for count in (1, 2):
+            finished = write_parquet(tmp_path / f"{count}.parquet", [trip()], YELLOW.raw_schema)
+            finished.rename(tmp_path / "yellow" / finished.name)
+            # The first wait can be ended by a listing that began just before the file arrived.
+            feed.query.processAllAvailable()
+            feed.query.processAllAvailable()
+            assert feed.read().collect() == [("yellow", 2023, 1, "valid", count)]
+    finally:
+        feed.query.stop()
+
+
 def test_records_of_one_file_may_arrive_over_several_batches(spark, tmp_path):
     good, broken = "yellow_tripdata_2024-01.parquet", "yellow_tripdata_2024-02.parquet"
     files = [(good, BUILD_TIME, list(YELLOW.data_columns.items())), (broken, BUILD_TIME, None)]
@@ -129,7 +146,7 @@ def test_records_of_one_file_may_arrive_over_several_batches(spark, tmp_path):
     for batch in range(2):
         records = [trip(file_name=name, payment_type=batch) for name in (good, broken, "unlisted.parquet")]
         write_parquet(tmp_path / "records" / f"{batch}.parquet", records, schema)
-    arriving = read_stream(spark, str(tmp_path / "records"), schema, max_batch_bytes=1)
+    arriving = read_stream(spark, str(tmp_path / "records"), schema, max_batch_files=1)
     feed = trips.ingest(arriving, listing, "yellow", str(tmp_path / "stream"))
     assert sorted(feed.drain().select("source_path", "payment_type").collect()) == [(good, 0), (good, 1)]
     assert feed.query.lastProgress["batchId"] == 1
