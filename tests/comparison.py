@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import io
 import math
-from contextlib import redirect_stdout
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
 from functools import cache
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 @cache
@@ -27,6 +29,18 @@ def run_sql(data_dir: str, query: str) -> pa.Table:
     return pa.table(_connection(str(data_dir)).sql(query).arrow())
 
 
+@contextmanager
+def side_by_side(
+    spark: SparkSession, data_dir: str, plans: Iterable[Callable], at_once: int = 4
+) -> Iterator[dict[Callable, Future[pa.Table]]]:
+    """Start several plans together, because on tables this small a plan mostly waits."""
+    pool = ThreadPoolExecutor(at_once)
+    try:
+        yield {plan: pool.submit(lambda run: run(spark, data_dir).toArrow(), plan) for plan in plans}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     def order(value) -> tuple:
         if isinstance(value, float):

@@ -4,6 +4,7 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 from pytest import approx
 
 from farelane.learning.models import ELASTIC_NET, EXACT_GRID, LASSO, RIDGE, Candidate
@@ -11,11 +12,49 @@ from farelane.plans import modelling, preprocessing, streams
 from farelane.plans.preprocessing_sql import IMPUTED_FEATURES
 from farelane.plans.profiling_sql import ELIGIBLE_TRIPS, MODEL_SPLITS
 from tests import brute_force
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, run_sql, side_by_side
 
 TRAIN, VALID, TEST, BOTH = "split == 'train'", "split == 'valid'", "split == 'test'", "split != 'test'"
 FOLDS = ("(month <= 4)", "(5 <= month <= 8)", "(month >= 9)")
 
+PLANS = (
+    preprocessing.design_matrix,
+    modelling.fit_ridge,
+    modelling.fit_lasso,
+    modelling.fit_elastic_net,
+    modelling.fit_sgd,
+    modelling.sgd_loss_history,
+    modelling.solver_cross_check,
+    modelling.grid_search_sgd,
+    modelling.predict_totals,
+    modelling.score_raw_trips,
+    streams.stream_score_pickups,
+    modelling.regression_metrics,
+    modelling.error_by_segment,
+    streams.stream_daily_error,
+    streams.stream_ridge_refresh,
+    modelling.grid_search_holdout,
+    modelling.grid_search_cv,
+    modelling.model_leaderboard,
+    modelling.top_coefficients,
+    modelling.coefficient_sparsity,
+    modelling.refit_train_valid,
+    modelling.evaluate_test,
+    modelling.monthly_backtest,
+    modelling.fare_regression,
+)
+
+
+@pytest.fixture(scope="module")
+def table_of(spark, snapshot_dir):
+    with side_by_side(spark, snapshot_dir, PLANS) as results:
+        yield lambda plan: results[plan].result()
+
+
+@pytest.fixture
+def rows_of(table_of):
+    return lambda plan: [Row(**record) for record in table_of(plan).to_pylist()]
+
 
 @pytest.fixture
 def study(snapshot_dir):
@@ -45,22 +84,22 @@ def best(study, family, method):
     return min((candidate for candidate in EXACT_GRID if candidate.family == family), key=error)
 
 
-def test_design_matrix(spark, snapshot_dir, study):
-    result = preprocessing.design_matrix(spark, snapshot_dir).toArrow()
+def test_design_matrix(table_of, snapshot_dir, study):
+    result = table_of(preprocessing.design_matrix)
     rows = result.to_pandas()
     np.testing.assert_allclose(np.stack(rows.features), study.encoder(rows), rtol=1e-9, atol=1e-9)
     assert_same_rows(result.drop_columns("features"), run_sql(snapshot_dir, MODEL_SPLITS))
 
 
-def test_ridge(spark, snapshot_dir, study):
-    fitted = coefficients(modelling.fit_ridge(spark, snapshot_dir).collect(), study)
+def test_ridge(rows_of, study):
+    fitted = coefficients(rows_of(modelling.fit_ridge), study)
     assert fitted == approx(study.fit(RIDGE), abs=1e-8)
     assert fitted[study.encoder.names.index("year")] == 0
 
 
 @pytest.mark.parametrize("plan, candidate", [(modelling.fit_lasso, LASSO), (modelling.fit_elastic_net, ELASTIC_NET)])
-def test_sparse_models_reach_the_minimum(spark, snapshot_dir, study, plan, candidate):
-    rows = plan(spark, snapshot_dir).collect()
+def test_sparse_models_reach_the_minimum(rows_of, study, plan, candidate):
+    rows = rows_of(plan)
     fitted, (x, y) = coefficients(rows, study), study.part(TRAIN)
     assert rows[0].objective == approx(brute_force.objective(x, y, fitted, candidate), rel=1e-10)
     assert rows[0].objective == approx(brute_force.objective(x, y, study.fit(candidate), candidate), rel=1e-10)
@@ -70,12 +109,12 @@ def test_sparse_models_reach_the_minimum(spark, snapshot_dir, study, plan, candi
         assert fitted == approx(study.fit(candidate), abs=1e-8)
 
 
-def test_gradient_descent_comes_close_to_ridge(spark, snapshot_dir, study):
-    rows = modelling.fit_sgd(spark, snapshot_dir).collect()
+def test_gradient_descent_comes_close_to_ridge(rows_of, study):
+    rows = rows_of(modelling.fit_sgd)
     assert rows[0].train_r2 == approx(study.scores(coefficients(rows, study), TRAIN)[2])
     assert rows[0].train_r2 > 0.95 * study.scores(study.fit(RIDGE), TRAIN)[2]
 
-    history = modelling.sgd_loss_history(spark, snapshot_dir).collect()
+    history = rows_of(modelling.sgd_loss_history)
     assert [epoch.epoch for epoch in history] == list(range(1, rows[0].epochs + 1))
     lowest, stale = np.inf, 0
     for epoch in history:
@@ -86,8 +125,8 @@ def test_gradient_descent_comes_close_to_ridge(spark, snapshot_dir, study):
     assert stale == 20 or len(history) == 500
 
 
-def test_both_solvers_reach_the_minimum(spark, snapshot_dir, study):
-    rows = modelling.solver_cross_check(spark, snapshot_dir).collect()
+def test_both_solvers_reach_the_minimum(rows_of, study):
+    rows = rows_of(modelling.solver_cross_check)
     for row, candidate in zip(rows, (RIDGE, LASSO, ELASTIC_NET), strict=True):
         minimum = brute_force.objective(*study.part(TRAIN), study.fit(candidate), candidate)
         error = study.scores(study.fit(candidate), VALID)[0]
@@ -102,8 +141,8 @@ def test_mllib_scores_match_the_own_ones(spark, odd_dir):
         assert rmse[family, "farelane"] == approx(rmse[family, "mllib"], rel=tolerance)
 
 
-def test_gradient_descent_search(spark, snapshot_dir, study):
-    rows = modelling.grid_search_sgd(spark, snapshot_dir).collect()
+def test_gradient_descent_search(rows_of, study):
+    rows = rows_of(modelling.grid_search_sgd)
     assert [(row.learning_rate, row.alpha) for row in rows] == list(product((0.001, 0.01), (0.0001, 0.001, 0.01)))
     (by_holdout,), (by_folds,) = ([row for row in rows if row[flag]] for flag in ("is_best_holdout", "is_best_cv"))
     assert by_holdout.rmse == min(row.rmse for row in rows) < 1.1 * study.scores(study.fit(RIDGE), VALID)[0]
@@ -119,16 +158,16 @@ def test_gradient_descent_search(spark, snapshot_dir, study):
     ],
     ids=["splits", "raw trips", "stream"],
 )
-def test_predictions(spark, snapshot_dir, study, plan, unchanged):
-    result = plan(spark, snapshot_dir).toArrow()
+def test_predictions(table_of, snapshot_dir, study, plan, unchanged):
+    result = table_of(plan)
     rows = result.to_pandas()
     expected = brute_force.predict(study.encoder(rows), study.fit(RIDGE))
     np.testing.assert_allclose(rows.predicted_total, expected, rtol=1e-8, atol=1e-8)
     assert_same_rows(result.drop_columns("predicted_total"), run_sql(snapshot_dir, unchanged))
 
 
-def test_metrics_per_split(spark, snapshot_dir, study):
-    rows = modelling.regression_metrics(spark, snapshot_dir).collect()
+def test_metrics_per_split(rows_of, study):
+    rows = rows_of(modelling.regression_metrics)
     assert {row.split: row.n for row in rows} == study.rows.split.value_counts().to_dict()
     for row in rows:
         assert row[2:] == approx(study.scores(study.fit(RIDGE), f"split == '{row.split}'"))
@@ -142,38 +181,38 @@ def error_table(rows, study, keys):
     }
 
 
-def test_error_by_segment(spark, snapshot_dir, study):
+def test_error_by_segment(rows_of, study):
     later = study.rows.query(f"not {TRAIN}")
     expected = {
         (split, dimension, str(segment)): errors
         for dimension in ("service_type", "rate_code_desc", "pu_borough", "pickup_hour", "month")
         for (split, segment), errors in error_table(later, study, ["split", dimension]).items()
     }
-    assert {row[:3]: row[3:] for row in modelling.error_by_segment(spark, snapshot_dir).collect()} == expected
+    assert {row[:3]: row[3:] for row in rows_of(modelling.error_by_segment)} == expected
 
 
-def test_streamed_daily_error(spark, snapshot_dir, study):
+def test_streamed_daily_error(rows_of, snapshot_dir, study):
     rows = run_sql(snapshot_dir, ELIGIBLE_TRIPS).to_pandas().query(f"not {TRAIN}")
     expected = error_table(rows.assign(day=rows.pickup_datetime.dt.date), study, ["service_type", "day"])
-    assert {row[:2]: row[2:] for row in streams.stream_daily_error(spark, snapshot_dir).collect()} == expected
+    assert {row[:2]: row[2:] for row in rows_of(streams.stream_daily_error)} == expected
 
 
-def test_streamed_ridge_ends_as_the_fit_on_all_rows(spark, snapshot_dir, study):
-    rows = streams.stream_ridge_refresh(spark, snapshot_dir).collect()
+def test_streamed_ridge_ends_as_the_fit_on_all_rows(rows_of, study):
+    rows = rows_of(streams.stream_ridge_refresh)
     assert coefficients(rows, study) == approx(study.fit(RIDGE, "year > 0"), abs=1e-8)
     assert {row.n for row in rows} == {len(study.rows)}
 
 
-def test_holdout_search(spark, snapshot_dir, study):
-    rows = modelling.grid_search_holdout(spark, snapshot_dir).collect()
+def test_holdout_search(rows_of, study):
+    rows = rows_of(modelling.grid_search_holdout)
     assert [(row.candidate, candidate_of(row)) for row in rows] == list(enumerate(EXACT_GRID, 1))
     for row in rows:
         assert (row.rmse, row.mae, row.r2) == approx(study.scores(study.fit(candidate_of(row)), VALID))
         assert row.is_best == (candidate_of(row) == best(study, row.family, "holdout"))
 
 
-def test_cross_validated_search(spark, snapshot_dir, study):
-    rows = modelling.grid_search_cv(spark, snapshot_dir).collect()
+def test_cross_validated_search(rows_of, study):
+    rows = rows_of(modelling.grid_search_cv)
     assert [(row.candidate, candidate_of(row)) for row in rows] == list(enumerate(EXACT_GRID, 1))
     for row in rows:
         errors = fold_errors(study, candidate_of(row))
@@ -181,8 +220,8 @@ def test_cross_validated_search(spark, snapshot_dir, study):
         assert row.is_best == (candidate_of(row) == best(study, row.family, "cv"))
 
 
-def test_leaderboard(spark, snapshot_dir, study):
-    rows = modelling.model_leaderboard(spark, snapshot_dir).collect()
+def test_leaderboard(rows_of, study):
+    rows = rows_of(modelling.model_leaderboard)
     assert [row.rank for row in sorted(rows, key=lambda row: (row.rmse, row.model))] == list(range(1, 10))
     assert [row.rank for row in rows if row.is_selected] == [1]
     for row in rows:
@@ -195,9 +234,9 @@ def test_leaderboard(spark, snapshot_dir, study):
             assert (row.rmse, row.mae, row.r2) == approx(study.scores(study.fit(candidate_of(row)), VALID))
 
 
-def test_top_coefficients_and_sparsity(spark, snapshot_dir, study):
-    top = modelling.top_coefficients(spark, snapshot_dir).collect()
-    counts = modelling.coefficient_sparsity(spark, snapshot_dir).collect()
+def test_top_coefficients_and_sparsity(rows_of, study):
+    top = rows_of(modelling.top_coefficients)
+    counts = rows_of(modelling.coefficient_sparsity)
     assert {row.model for row in counts} == {"ridge_holdout", "ridge_cv", "lasso_holdout", "lasso_cv"}
     for count in counts:
         candidate = best(study, *count.model.split("_"))
@@ -214,9 +253,9 @@ def test_top_coefficients_and_sparsity(spark, snapshot_dir, study):
             assert (pull < 0.99 * candidate.alpha).sum() <= count.n_zero < count.n_features
 
 
-def test_refit_and_test_scores(spark, snapshot_dir, study):
-    refits = modelling.refit_train_valid(spark, snapshot_dir).collect()
-    tested = modelling.evaluate_test(spark, snapshot_dir).collect()
+def test_refit_and_test_scores(rows_of, study):
+    refits = rows_of(modelling.refit_train_valid)
+    tested = rows_of(modelling.evaluate_test)
     assert len(tested) == 6
     for row in tested:
         candidate, (x, y) = best(study, row.family, "cv"), study.part(BOTH)
@@ -231,8 +270,8 @@ def test_refit_and_test_scores(spark, snapshot_dir, study):
         assert row[2:] == approx((len(study.part(TEST)[1]), rmse, mae, r2, plain_rmse, plain_mae, *gains))
 
 
-def test_monthly_backtest(spark, snapshot_dir, study):
-    rows = modelling.monthly_backtest(spark, snapshot_dir).collect()
+def test_monthly_backtest(rows_of, study):
+    rows = rows_of(modelling.monthly_backtest)
     assert [row[:2] for row in rows] == sorted(study.rows.query(f"not {TRAIN}").groupby(["year", "month"]).groups)
     for row in rows:
         earlier, own = (f"year * 12 + month {relation} {row.year * 12 + row.month}" for relation in ("<", "=="))
@@ -250,8 +289,8 @@ def test_training_on_a_sample_costs_little(spark, data_dir):
     assert sampled.sample_rmse == approx(full_rmse, rel=0.05)
 
 
-def test_whole_learning_job(spark, snapshot_dir, study):
-    row = modelling.fare_regression(spark, snapshot_dir).first()
+def test_whole_learning_job(rows_of, study):
+    (row,) = rows_of(modelling.fare_regression)
     assert (row.n_train, row.n_valid, row.n_test) == tuple(len(study.part(split)[1]) for split in (TRAIN, VALID, TEST))
     assert row.valid_rmse <= 1.000001 * min(study.scores(study.fit(candidate), VALID)[0] for candidate in EXACT_GRID)
     assert (row.baseline_valid_rmse, row.baseline_valid_mae) == approx(study.scores(study.baseline(), VALID)[:2])
