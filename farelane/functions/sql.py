@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 _PLAIN_TEXT = re.compile(r"[\w .,:+/=-]*", re.ASCII)
 
 
-def literal(value: str | int | float | datetime) -> str:
+def literal(value: str | int | float | datetime | None) -> str:
     """A value as an exact SQL literal. Unusual text goes in as bytes, so data never becomes syntax."""
+    if value is None:
+        return "NULL"
     if isinstance(value, str):
         return f"'{value}'" if _PLAIN_TEXT.fullmatch(value) else f"CAST(X'{value.encode().hex()}' AS STRING)"
     if isinstance(value, datetime):

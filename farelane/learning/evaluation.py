@@ -22,7 +22,7 @@ REFIT_SPLITS = ("train", "valid")
 def score_mean(train: DataFrame, scored: DataFrame) -> DataFrame:
     """The train mean of the target, and its metrics as the prediction for every ``scored`` row."""
     mean = train.selectExpr(f"avg({TARGET})").collect()[0][0]
-    constant = "CAST(NULL AS DOUBLE)" if mean is None else literal(mean)
+    constant = f"CAST({literal(mean)} AS DOUBLE)"
     return metrics(derive(scored, predicted_total=constant)).selectExpr(f"{constant} AS train_mean", "*")
 
 

@@ -10,7 +10,6 @@ from farelane.functions import measures
 from farelane.functions.casts import finite_or_null
 from farelane.functions.codes import CODE_BOOKS, text_or_unknown
 from farelane.functions.sql import derive, literal
-from farelane.learning.features import NoTrainingRows
 from farelane.operators.quantiles import MEDIAN, exact_quantiles, value_counts
 from farelane.operators.zones import name_zone
 from farelane.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
@@ -19,13 +18,11 @@ from farelane.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 FILLED_NUMBERS = tuple(name for name in NUMERIC_FEATURES if name not in ("year", "month"))
 
 
-def train_medians(train: DataFrame) -> dict[str, float]:
-    """The exact median of each number that can be missing."""
+def train_medians(train: DataFrame) -> dict[str, float | None]:
+    """The exact median of each number that can be missing; ``None``, which fills nothing, if it has no values."""
     medians = exact_quantiles(value_counts(train, FILLED_NUMBERS), MEDIAN)
     found = {row.column_name: row.median for row in medians.collect()}
-    if len(found) < len(FILLED_NUMBERS):
-        raise NoTrainingRows("there are no training values to take medians of")
-    return {name: found[name] for name in FILLED_NUMBERS}
+    return {name: found.get(name) for name in FILLED_NUMBERS}
 
 
 def pickup_features(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -40,7 +37,7 @@ def pickup_features(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return derived.selectExpr("pickup_datetime", *NUMERIC_FEATURES, *CATEGORICAL_FEATURES)
 
 
-def impute(features: DataFrame, medians: Mapping[str, float]) -> DataFrame:
+def impute(features: DataFrame, medians: Mapping[str, float | None]) -> DataFrame:
     """Fill null, NaN and infinite numbers with their median, counted in ``n_filled``, and categories with 'Unknown'."""
     present = {name: finite_or_null(f"CAST({name} AS DOUBLE)") for name in medians}
     return derive(

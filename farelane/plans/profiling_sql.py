@@ -19,6 +19,9 @@ MODEL_SPLITS = f"SELECT DISTINCT * EXCLUDE (pickup_datetime) FROM ({ELIGIBLE_TRI
 
 TRAIN_ROWS = f"FROM ({MODEL_SPLITS}) WHERE split = 'train'"
 
+# One row of nulls stands in for an empty training set, so that every column is still listed.
+_TRAIN_OR_NULLS = f"SELECT train.* FROM (SELECT 1) LEFT JOIN ({TRAIN_ROWS}) AS train ON true"
+
 
 def stacked(rows: str, columns: str, sql_type: str = "DOUBLE", suffix: str = "") -> str:
     """Each of ``rows`` once per listed column, with that column's ``column_name`` and ``value``."""
@@ -44,8 +47,7 @@ NUMERIC_SUMMARY = f"""
 SELECT column_name, count(value) AS n, avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min_value,
        quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median, quantile_cont(value, 0.75) AS q3,
        max(value) AS max_value
-FROM (SELECT unnest({_NUMBERS.split(", ")}) AS column_name)
-LEFT JOIN ({stacked(TRAIN_ROWS, _NUMBERS)}) USING (column_name) GROUP BY ALL"""
+FROM ({stacked(_TRAIN_OR_NULLS, _NUMBERS)}) GROUP BY ALL"""
 
 TARGET_SHAPE = f"""
 SELECT count(*) AS n, skewness(total_amount) AS skewness, kurtosis(total_amount) AS excess_kurtosis
@@ -81,8 +83,7 @@ FROM (
 
 CATEGORY_CARDINALITY = f"""
 SELECT column_name, count(DISTINCT value) AS distinct_values
-FROM (SELECT unnest({_CATEGORIES.split(", ")}) AS column_name)
-LEFT JOIN ({stacked(TRAIN_ROWS, _CATEGORIES, "VARCHAR")}) USING (column_name) GROUP BY ALL"""
+FROM ({stacked(_TRAIN_OR_NULLS, _CATEGORIES, "VARCHAR")}) GROUP BY ALL"""
 
 TOP_VALUES = f"""
 SELECT column_name, CAST(row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, value) AS INTEGER) AS rank,
@@ -93,7 +94,7 @@ WHERE value IS NOT NULL GROUP BY column_name, value QUALIFY rank <= 10"""
 CORRELATIONS = f"""
 SELECT column_name_a AS column_a, column_name_b AS column_b,
        if(count(DISTINCT value_a) > 1 AND count(DISTINCT value_b) > 1, corr(value_a, value_b), NULL) AS correlation
-FROM ({stacked(stacked(TRAIN_ROWS, _NUMBERS, suffix="_a"), _NUMBERS, suffix="_b")}) GROUP BY ALL"""
+FROM ({stacked(stacked(_TRAIN_OR_NULLS, _NUMBERS, suffix="_a"), _NUMBERS, suffix="_b")}) GROUP BY ALL"""
 
 RANKED_CORRELATIONS = f"""
 SELECT column_a AS column_name, correlation,
@@ -112,7 +113,7 @@ WITH numbers AS (
     SELECT split, column_name, value, sum(share) AS difference, if(min(share) > 0, sum(trips), 0) AS unseen
     FROM (FROM shares WHERE split <> 'train'
           UNION ALL SELECT unnest(['valid', 'test']), column_name, value, 0, -share FROM shares WHERE split = 'train')
-    WHERE split IN (SELECT split FROM shares) GROUP BY ALL
+    WHERE split IN (SELECT split FROM shares) AND 'train' IN (SELECT split FROM shares) GROUP BY ALL
 )
 SELECT later.split, column_name, (later.mean - train.mean) / train.spread AS shift, CAST(NULL AS BIGINT) AS unseen_rows
 FROM numbers AS later JOIN numbers AS train USING (column_name) WHERE train.split = 'train' AND later.split <> 'train'

@@ -90,7 +90,7 @@ def scratch_database(spark: SparkSession) -> Database:
 @cache
 def _embedded_database(spark: SparkSession) -> str:
     path = scratch_path(spark, "database")
-    if not path.startswith("file:"):
+    if spark.sparkContext.master.partition("[")[0] != "local" or not path.startswith("file:"):
         raise RuntimeError(f"set {JDBC_URL_SETTING} to a database that every executor can reach")
     folder = path.removeprefix("file:")
     spark._jvm.java.lang.System.getProperties().setdefault("derby.stream.error.file", f"{folder}.log")
