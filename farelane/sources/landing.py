@@ -32,6 +32,9 @@ _FILE_FAULT = re.compile(
     "|COLUMN_ALREADY_EXISTS|DATATYPE_MISMATCH"
 )
 
+# Whatever the session allows, a month is never loaded in part.
+_STRICT = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
+
 
 @contextmanager
 def unless_unreadable(file_name: str) -> Iterator[None]:
@@ -118,7 +121,7 @@ class LandingFolder(Landing):
                 for name, sql_type in delivery.columns
                 if name.lower() in SERVICES[service].data_columns
             }
-            rows = self.spark.read.schema(ddl(used)).parquet(self._path(delivery.month.file_name))
+            rows = self.spark.read.options(**_STRICT).schema(ddl(used)).parquet(self._path(delivery.month.file_name))
             frames.append(rows.selectExpr("*", f"{literal(delivery.month.file_name)} AS file_name"))
         return frames
 
@@ -127,8 +130,11 @@ class LandingFolder(Landing):
 
     def _inspect(self, entry: files.Entry) -> tuple:
         """A file's inventory row, from its Parquet footers alone."""
+        path = self._path(entry.name)
         with unless_unreadable(entry.name):
-            rows = self.spark.read.parquet(self._path(entry.name))
+            # The lenient read finds no schema in a broken download, without tasks that fail and are retried.
+            schema = self.spark.read.option("ignoreCorruptFiles", "true").parquet(path).schema
+            rows = self.spark.read.options(**_STRICT).schema(schema).parquet(path)
             newest_part = convert("max(_metadata.file_modification_time)", "timestamp", "timestamp_ntz")
             count, modified_at = rows.selectExpr("count(*)", newest_part).collect()[0]
             return entry.name, modified_at or entry.modified_at, rows.dtypes, count

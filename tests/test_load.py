@@ -11,6 +11,7 @@ import pytest
 from farelane.jobs.load import load_trips, load_zones
 from farelane.operators.deliveries import validate
 from farelane.operators.zones import parse_zone_lines
+from farelane.plans.workspace import scratch_warehouse
 from farelane.sources.landing import SPARK_ERRORS, LandingFolder, unless_unreadable
 from farelane.sources.tables import Table
 from tests.builders import frame, raw_frame, trip, write_trip_file
@@ -83,6 +84,16 @@ def test_bad_files_are_skipped_and_keep_their_stored_rows(spark, warehouse, tmp_
     assert totals_by_month(table) == [(1, 2.0), (1, 2.0), *((month, 1.0) for month in range(2, 8))]
 
 
+def test_a_month_with_one_broken_part_is_not_loaded_in_part(spark, tmp_path):
+    lenient = spark.newSession()
+    lenient.conf.set("spark.sql.files.ignoreCorruptFiles", "true")
+    month = write_trip_file(tmp_path / "yellow_tripdata_2024-01.parquet", "yellow_1.parquet", [trip()]).parent
+    # A made-up broken download.
+    (month / "yellow_2.parquet").write_text("cut short")
+    (outcome,) = load(scratch_warehouse(lenient), tmp_path, months=[1]).loads
+    assert (outcome.delivery.status, outcome.action) == ("unreadable", "skipped")
+
+
 def test_loading_twice_equals_loading_once(warehouse, tmp_path):
     write_trip_file(tmp_path, "green_tripdata_2024-01.parquet", [trip(), trip()])
     load(warehouse, tmp_path, services=["green"])
