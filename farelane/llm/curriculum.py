@@ -123,11 +123,7 @@ def draw(sizes: DataFrame, schedule: DataFrame, seed: int = 0) -> DataFrame:
 
 
 def arrange(docs: DataFrame, draws: DataFrame) -> DataFrame:
-    """The rows of ``docs`` once per draw, range-sorted into training order.
-
-    ``position`` and ``epoch`` are added, replacing columns of those names. Ties are broken by source and id.
-    """
+    """The rows of ``docs``, unchanged, once per draw, range-sorted by position and then by source and id."""
     rows = docs.selectExpr("doc_id AS id", "string(source) AS of", "struct(*) AS row")
     drawn = draws.join(rows, F.expr("doc_id <=> id AND source <=> of"))
-    kept = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in ("position", "epoch")]
-    return drawn.select(*kept, "position", "epoch").orderBy("position", "source", "doc_id", "epoch")
+    return drawn.orderBy("position", "source", "doc_id").select("row.*")

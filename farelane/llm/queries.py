@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from farelane import files
 from farelane.functions.sql import derive, named, project
 from farelane.llm import curriculum, warc
+from farelane.llm.chosen_path import similarity_classes
 from farelane.llm.language_id import LanguageTagger
 from farelane.llm.language_model import score_texts
 from farelane.llm.licenses import scan_licenses
+from farelane.llm.line_dedup import remove_repeated_lines
 from farelane.llm.pieces import PieceCodec
 from farelane.llm.quality import judge_quality
 from farelane.llm.scratch import store
@@ -81,6 +83,12 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that are at least 0.8 similar to an earlier line, and which those were."""
+    cleaned = remove_repeated_lines(read_table(spark, data_dir).select("doc_id", "text"))
+    return derive(cleaned, n_removed="bigint(size(removed_lines))")
+
+
 def plan_mix(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The sizes, targets and draws of the standard mix: weights dealt in turn, ramped towards the heavy sources."""
     sizes = curriculum.measure(docs)
@@ -100,6 +108,11 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return ordered.select("doc_id", "size", "source_size", "target", "taken", "source", "positions")
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class and number of links, at a similarity of 0.8 on five-word shingles."""
+    return similarity_classes(read_table(spark, data_dir))
+
+
 def divergence_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's base measures, its distances from its language, and whether it is kept."""
     return judge_quality(read_table(spark, data_dir))
