@@ -83,7 +83,8 @@ def nested(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string, the same on every machine."""
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, strings.cast(pa.binary()).to_numpy(False)), np.uint64, len(strings))
+    encoded = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(strings))
 
 
 def scramble(keys: np.ndarray) -> np.ndarray:

@@ -95,7 +95,8 @@ def _split(texts: DataFrame, level: int, settings: ChosenPath) -> DataFrame:
     """Each text in the sub-buckets of its ``buckets``. A run's first split samples one position, its own."""
     if level == 0:
         rows = derive(texts, run=f"explode(sequence(0, {settings.runs - 1}))")
-        rows = derive(rows, parent=f"xxhash64({settings.seed}, run)", at=f"pmod(run + {settings.seed}, {SKETCH_TOKENS})")
+        seed = settings.seed
+        rows = derive(rows, parent=f"xxhash64({seed}, run)", at=f"pmod(run + {seed}, {SKETCH_TOKENS})")
     else:
         chances = _binomial(SKETCH_TOKENS, settings.sampling_rate)
         steps = itertools.accumulate(chances[: _quantile(chances, 1 - 1e-9)])
@@ -115,7 +116,8 @@ def _walk(texts: DataFrame, settings: ChosenPath, scratch: Scratch) -> tuple[Dat
     for level in range(settings.depth):
         entries = _split(texts, level, settings)
         sizes = entries.groupBy("bucket").agg(*named(members="count(*)")).where("members > 1")
-        placed, in_large = scratch.store_counted(entries.join(scratch.store(sizes, "sizes"), "bucket"), "placed", is_large)
+        placed = entries.join(scratch.store(sizes, "sizes"), "bucket")
+        placed, in_large = scratch.store_counted(placed, "placed", is_large)
         small.append(placed.where(f"NOT {is_large}"))
         large = placed.where(is_large)
         if not in_large or level == settings.depth - 1:
@@ -139,7 +141,7 @@ def _able_to_link(large: DataFrame, sets: DataFrame, threshold: float) -> DataFr
 
     This exact test removes the texts that came together only through a shared passage.
     """
-    held = sets.join(large, "id", "left_semi").selectExpr("id", "size(shingles) AS size", "explode(shingles) AS shingle")
+    held = sets.join(large, "id", "left_semi").selectExpr("id", "size", "explode(shingles) AS shingle")
     lone = held.groupBy("shingle").agg(*named(texts="count(*)", id="min(id)", size="min(size)")).where("texts = 1")
     hopeless = lone.groupBy("id", "size").count().where(f"(size - count) / size < {literal(threshold)}")
     return large.join(hopeless, "id", "left_anti")
@@ -151,7 +153,7 @@ def _group(members: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     smallest = scratch.store(members.groupBy("bucket").agg(*named(smallest="min(id)")), "smallest")
     groups = scratch.store(members.join(smallest, "bucket").groupBy("id").agg(*named(group="min(smallest)")), "groups")
     present = scratch.store(members.join(groups, "id").select("bucket", "group").distinct(), "present")
-    met = project(present, bucket="bucket", first="group").join(project(present, bucket="bucket", second="group"), "bucket")
+    met = present.withColumnRenamed("group", "first").join(present.withColumnRenamed("group", "second"), "bucket")
     return groups, met.where("first <= second").select("first", "second").distinct()
 
 
@@ -161,7 +163,8 @@ def _tile_pairs(members: DataFrame, sets: DataFrame, settings: ChosenPath, scrat
     tiles_needed = f"int(ceil(greatest(count(*) / {settings.tile_texts}, sum(size) / {settings.tile_shingles})))"
     cuts = scratch.store(groups.join(sets, "id").groupBy("group").agg(*named(tiles=tiles_needed)), "cuts")
     seats = project(groups.join(cuts, "group"), id="id", group="group", tile="int(pmod(xxhash64(id), tiles))")
-    tiles = seats.join(sets, "id").groupBy("group", "tile").agg(*named(texts="collect_list(struct(id, copies, shingles))"))
+    seated = seats.join(sets, "id")
+    tiles = seated.groupBy("group", "tile").agg(*named(texts="collect_list(struct(id, copies, shingles))"))
     tiles, pairs = scratch.store(tiles, "tiles", rows_per_group=64), met
     for side in ("first", "second"):
         pairs = pairs.join(project(cuts, **{side: "group"}, tiles="tiles"), side)

@@ -6,7 +6,7 @@ from collections import defaultdict
 
 from pyspark.sql import DataFrame
 
-from farelane.functions.sql import derive, named
+from farelane.functions.sql import derive, named, project
 from farelane.llm.scratch import Scratch
 from farelane.llm.text import words
 from farelane.operators.joins import join_lookup
@@ -22,7 +22,7 @@ def common_words(docs: DataFrame, limit: int) -> dict[str, list[str]]:
     A word is all letters, at most ``LONGEST_WORD`` of them. Counts are graded in steps of about 2%, and a grade
     that does not fit whole is left out, so ties need no breaking and no language's vocabulary is ever sorted.
     """
-    tokens = docs.where("lang IS NOT NULL").selectExpr("string(lang) AS lang", f"explode({words('lower(text)')}) AS word")
+    tokens = project(docs.where("lang IS NOT NULL"), lang="string(lang)", word=f"explode({words('lower(text)')})")
     with Scratch(docs.sparkSession) as scratch:
         counts = scratch.store(tokens.groupBy("lang", "word").agg(*named(uses="count(*)")), "word_counts")
         counts = derive(counts.where(rf"word RLIKE r'^[\p{{L}}\p{{M}}]{{1,{LONGEST_WORD}}}\z'"), grade=_GRADE)

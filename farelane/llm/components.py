@@ -11,7 +11,8 @@ from farelane.llm.scratch import Scratch
 def _neighbourhoods(edges: DataFrame) -> DataFrame:
     """Each ``node`` with the ``least`` of itself and its neighbours, and how many of them lie below and above it."""
     ends = edges.selectExpr("explode(array(high, low)) AS node", "low")
-    return ends.groupBy("node").agg(*named(least="min(low)", below="count_if(low < node)", above="count_if(low = node)"))
+    summary = named(least="min(low)", below="count_if(low < node)", above="count_if(low = node)")
+    return ends.groupBy("node").agg(*summary)
 
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:

@@ -140,7 +140,9 @@ def _spliced(words: batches.Words, labels: np.ndarray, random: np.random.Generat
     return words.ids[order], labels[text_of[order]]
 
 
-def fit(texts: list[str], langs: list[str], lexicons: dict[str, list[str]], epochs: int, features: int, seed: int) -> Crf:
+def fit(
+    texts: list[str], langs: list[str], lexicons: dict[str, list[str]], epochs: int, features: int, seed: int
+) -> Crf:
     """Maximise the conditional likelihood of spliced sequences by AdaGrad. Every text must hold a letter."""
     languages = sorted(set(langs))
     lexicon = sorted({word for language in languages for word in lexicons.get(language, ())})

@@ -46,7 +46,8 @@ def share_budget(sources: DataFrame, budget: float, max_epochs: float) -> DataFr
     # is left. No such supposition gives more words per unit of weight than the true one.
     filled = f"coalesce(sum(_full) OVER (ORDER BY try_divide(_full, weight), source {_BEFORE}), 0)"
     sharing = f"sum(weight) OVER (ORDER BY try_divide(_full, weight) DESC, source DESC {_FROM_HERE})"
-    sources = derive(sources, _level=f"try_divide({literal(float(budget))} * sum(source_size) OVER () - {filled}, {sharing})")
+    left = f"{literal(float(budget))} * sum(source_size) OVER () - {filled}"
+    sources = derive(sources, _level=f"try_divide({left}, {sharing})")
     return derive(sources, target="least(_full, weight * max(_level) OVER ())").drop("_full", "_level")
 
 
@@ -69,7 +70,8 @@ def _demand(schedule: DataFrame) -> DataFrame:
     points = schedule.where("progress IS NOT NULL").groupBy(*named(source="string(source)", start="double(progress)"))
     points = points.agg(*named(rate="greatest(double(avg(rate)), 0)"))
     in_order = "PARTITION BY source ORDER BY start"
-    segments = derive(points, span=f"lead(start) OVER ({in_order}) - start", rise=f"lead(rate) OVER ({in_order}) - rate")
+    to_next = "lead({0}) OVER (" + in_order + ") - {0}"
+    segments = derive(points, span=to_next.format("start"), rise=to_next.format("rate"))
     segments = derive(segments, words="span * (rate + rise / 2)", slope="rise / span").where("words > 0")
     segments = derive(segments, before=f"coalesce(sum(words) OVER ({in_order} {_BEFORE}), 0)")
     return segments.groupBy("source").agg(

@@ -31,6 +31,7 @@ MAX_HOT_SIGNATURES = 100_000
 ROUND_GROWTH = 8
 
 _HAS_WORD = f"RLIKE {literal(WORD)}"
+_BUCKET_OF_WORD = f"xxhash64(word) & {RARITY_BUCKETS - 1}"
 
 
 def _at_least(share: Fraction, size: str) -> str:
@@ -52,6 +53,10 @@ def _level(threshold: Fraction, size: str) -> str:
     return f"if({classes} < 1, -1, int((length(bin({classes})) - 1) DIV 2))"
 
 
+def _classes(level: str) -> str:
+    return f"shiftleft(1, 2 * greatest({level}, 0))"
+
+
 def _distinct_lines(docs: DataFrame) -> DataFrame:
     """Each distinct line with a word, a number for it, and the ``place`` of its first occurrence."""
     lines = docs.selectExpr("doc_id", "xxhash64(text) AS edition", "text").selectExpr(
@@ -63,7 +68,7 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
 
 def _rarity_table(lines: DataFrame) -> str:
     """SQL for an array that grades each hash bucket of words by how often all lines use it. Its size is fixed."""
-    buckets = lines.selectExpr(f"explode({words('text')}) AS word").groupBy(F.expr(f"xxhash64(word) & {RARITY_BUCKETS - 1}"))
+    buckets = project(lines, word=f"explode({words('text')})").groupBy(F.expr(_BUCKET_OF_WORD))
     with freeing_shuffles(lines.sparkSession):
         uses = dict(buckets.count().collect())
     return long_array(int(2 * math.log2(uses.get(bucket, 1))) for bucket in range(RARITY_BUCKETS))
@@ -72,15 +77,16 @@ def _rarity_table(lines: DataFrame) -> str:
 def _signatures(lines: DataFrame, rarity: str, threshold: Fraction) -> DataFrame:
     """Each line's signatures, with its ``size`` and the number of its words that come ``after`` the signature's."""
     # A word becomes its grade of rarity above 56 bits of its hash, so sorting the numbers puts the rarest first.
-    graded = f"shiftleft({rarity}[xxhash64(word) & {RARITY_BUCKETS - 1}], 56) + shiftrightunsigned(xxhash64(word), 8)"
+    graded = f"shiftleft({rarity}[{_BUCKET_OF_WORD}], 56) + shiftrightunsigned(xxhash64(word), 8)"
     ranked = f"sort_array(array_distinct(transform({words('text')}, word -> coalesce({graded}, 0))))"
     rows = derive(project(lines, line="line", ranked=ranked), size="size(ranked)")
     shortest = _at_least(threshold, "size")
     rows = derive(rows, level=f"explode(sequence({_level(threshold, shortest)}, {_level(threshold, 'size')}))")
     # Where one shared word may be enough, every line gets one more word to share.
-    rows = derive(rows, ranked="if(level < 0, array_prepend(ranked, 0L), ranked)", classes="shiftleft(1, 2 * greatest(level, 0))")
+    rows = derive(rows, ranked="if(level < 0, array_prepend(ranked, 0L), ranked)", classes=_classes("level"))
     prefix = f"slice(ranked, 1, size - {shortest} + classes + 1)"
-    rows = derive(rows, dealt=f"sort_array(transform({prefix}, (word, at) -> shiftleft(word & (classes - 1), 32) + at))")
+    class_and_place = "shiftleft(word & (classes - 1), 32) + at"
+    rows = derive(rows, dealt=f"sort_array(transform({prefix}, (word, at) -> {class_and_place}))")
     opens_class = "at = 0 OR shiftright(dealt[at] ^ dealt[at - 1], 32) != 0"
     rows = derive(rows, opens=f"filter(sequence(0, size(dealt) - 1), at -> {opens_class})")
     rows = rows.selectExpr("*", "posexplode_outer(opens) AS (class, first)")
@@ -108,13 +114,17 @@ def _shared_signatures(lines: DataFrame, threshold: Fraction, scratch: Scratch)
 
 
 def _in_rounds(entries: DataFrame, scratch: Scratch) -> DataFrame:
-    """Add the ``round`` in which a line is offered as a match: first about the earliest few of each signature, then
-    ever more. A line stops looking at its first match, so a large group of near copies never forms all its pairs."""
+    """Add the number of ``lines`` with the signature, and the ``round`` in which this one is offered as a match.
+
+    About the earliest few come first, then ever more. A line stops looking at its first match, so a large group of
+    near copies never forms all its pairs.
+    """
     when = "coalesce(try_cast(place.doc_id AS double), 0) + 1 - 1 / (1 + place.line_no)"
     groups = entries.groupBy("signature").agg(*named(lines="count(*)", earliest=f"min({when})", latest=f"max({when})"))
     rank = f"coalesce((lines - 1) * try_divide({when} - earliest, latest - earliest), 0)"
-    rounds = derive(entries.join(scratch.store(groups, "groups"), "signature"), round=f"int(log({ROUND_GROWTH}, 1 + {rank}))")
-    return scratch.store(rounds.drop("lines", "earliest", "latest"), "rounds")
+    ranked = entries.join(scratch.store(groups, "groups"), "signature")
+    rounds = derive(ranked, round=f"int(log({ROUND_GROWTH}, 1 + {rank}))")
+    return scratch.store(rounds.drop("earliest", "latest"), "rounds")
 
 
 def _candidates(later: DataFrame, earlier: DataFrame, threshold: Fraction) -> DataFrame:
@@ -122,8 +132,7 @@ def _candidates(later: DataFrame, earlier: DataFrame, threshold: Fraction) -> Da
     shorter, longer = "least(a.size, b.size)", "greatest(a.size, b.size)"
     long_enough = f"{shorter} >= {_at_least(threshold, longer)}"
     # Before the end of the first signature that two lines share, they share at most one word of each class.
-    classes = f"shiftleft(1, 2 * greatest({_level(threshold, shorter)}, 0))"
-    before = f"least({classes}, a.size - a.after - 1, b.size - b.after - 1)"
+    before = f"least({_classes(_level(threshold, shorter))}, a.size - a.after - 1, b.size - b.after - 1)"
     can_reach = f"{before} + 1 + least(a.after, b.after) >= {_overlap_needed(threshold, 'a.size', 'b.size')}"
     passes = F.expr(f"a.signature = b.signature AND {long_enough} AND b.place < a.place AND {can_reach}")
     return project(later.alias("a").join(earlier.alias("b"), passes), line="a.line", other="b.line").distinct()
@@ -131,7 +140,8 @@ def _candidates(later: DataFrame, earlier: DataFrame, threshold: Fraction) -> Da
 
 def _verified(pairs: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
     """The later lines of the pairs whose sets of words reach the threshold."""
-    both = pairs.join(texts.select("line", "text"), "line").join(project(texts, other="line", other_text="text"), "other")
+    both = pairs.join(texts.select("line", "text"), "line")
+    both = both.join(project(texts, other="line", other_text="text"), "other")
     sets = derive(both, own=f"array_distinct({words('text')})", theirs=f"array_distinct({words('other_text')})")
     reaches = f"size(array_intersect(own, theirs)) >= {_overlap_needed(threshold, 'size(own)', 'size(theirs)')}"
     return sets.groupBy("line").agg(*named(repeats=f"bool_or({reaches})")).where("repeats").select("line")
@@ -144,14 +154,16 @@ def _near_repeats(lines: DataFrame, threshold: Fraction, scratch: Scratch) -> Da
     entries = _in_rounds(scratch.store(shared.join(suspects.select("line", "place"), "line"), "entries"), scratch)
     found = lines.select("line").limit(0)
     for number in sorted(row.round for row in entries.select("round").distinct().collect()):
-        looking = entries.where(f"round >= {number}").join(found, "line", "left_anti")
+        looking = entries.where(f"lines >= {ROUND_GROWTH**number}").join(found, "line", "left_anti")
         pairs = _candidates(looking, entries.where(f"round = {number}"), threshold)
         found = found.union(scratch.store(_verified(pairs, suspects, threshold), "repeats"))
     return found
 
 
-def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, report_as: str | None = "removed_lines") -> DataFrame:
-    """Every row of ``docs`` with the repeated lines cut from its ``text``, and their numbers in the column ``report_as``.
+def remove_repeated_lines(
+    docs: DataFrame, threshold: float = 0.8, report_as: str | None = "removed_lines"
+) -> DataFrame:
+    """Every row with the repeated lines cut from its ``text``, and their numbers in the column ``report_as``.
 
     Lines end at ``\\n`` and count from 0. Words keep their case and punctuation. A similarity equal to the threshold
     counts. Lines without a word always stay, a null text stays null, and a text may end up empty.
@@ -171,7 +183,8 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, report_as: st
     rows = derive(rows, lines=r"split(row.text, '\n')")
     worded = f"filter(sequence(0, size(lines) - 1), at -> lines[at] {_HAS_WORD})"
     rows = derive(rows, removed=f"if(lines IS NULL, array(), array_except({worded}, coalesce(kept, array())))")
-    text = F.expr(r"array_join(transform(array_except(transform(lines, (_, at) -> at), removed), at -> lines[at]), '\n')")
+    staying = "array_except(transform(lines, (_, at) -> at), removed)"
+    text = F.expr(rf"array_join(transform({staying}, at -> lines[at]), '\n')")
     columns = {name: text if name.lower() == "text" else F.col("row")[name] for name in docs.columns}
     if report_as:
         columns[report_as] = F.col("removed")

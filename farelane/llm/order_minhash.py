@@ -88,7 +88,8 @@ def likeness(left: str, right: str) -> str:
     """SQL for the share of equal parts in two fingerprint columns, from 0 to 1; null if either is null."""
     part = f"part * {PART_DIGITS} + 1, {PART_DIGITS}"
     parts = f"int(length({left}) / {PART_DIGITS})"
-    equal = f"filter({counting(0, f'{parts} - 1')}, part -> substring(binary({left}), {part}) = substring(binary({right}), {part}))"
+    agree = f"substring(binary({left}), {part}) = substring(binary({right}), {part})"
+    equal = f"filter({counting(0, f'{parts} - 1')}, part -> {agree})"
     return f"if({right} IS NULL, NULL, try_divide(size({equal}), {parts}))"
 
 

@@ -107,7 +107,8 @@ def jensen_shannon(counts: str, total: str, shares: str) -> str:
     """SQL for the distance between a histogram of ``counts`` with a positive ``total`` and one of ``shares``."""
     own = f"(count / {total})"
     terms = " + ".join(f"if({one} > 0, {one} * log2(2 * {one} / ({own} + share)), 0)" for one in (own, "share"))
-    divergence = f"aggregate(zip_with({counts}, {shares}, (count, share) -> {terms}), 0D, (sum, term) -> sum + term) / 2"
+    per_bin = f"zip_with({counts}, {shares}, (count, share) -> {terms})"
+    divergence = f"aggregate({per_bin}, 0D, (sum, term) -> sum + term) / 2"
     return f"sqrt(least(greatest({divergence}, 0), 1))"
 
 

@@ -120,7 +120,7 @@ def list_links(tile_pairs: Iterable[pa.RecordBatch], threshold: float) -> Iterat
         for left, right, similarity in _compared(batch):
             rows, columns = np.nonzero(similarity >= threshold)
             ends = left.ids[rows], right.ids[columns]
-            yield pa.record_batch({"low": np.minimum(*ends), "high": np.maximum(*ends), "jaccard": similarity[rows, columns]})
+            yield pa.record_batch([*np.sort(ends, axis=0), similarity[rows, columns]], ["low", "high", "jaccard"])
 
 
 def _least_connected(ids: np.ndarray, linked: np.ndarray) -> np.ndarray:

@@ -198,5 +198,6 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         *named(target="min(struct(page_id AS refers_to, payload_bytes, payload_digest))")
     )
     targets = store(targets.select("refers_to_record", "target.*"), "targets")
-    revisits = records.where(is_revisit).drop("payload_bytes", "payload_digest").join(targets, "refers_to_record", "left")
+    revisits = records.where(is_revisit).drop("payload_bytes", "payload_digest")
+    revisits = revisits.join(targets, "refers_to_record", "left")
     return derive(originals, refers_to="bigint(NULL)").unionByName(revisits)

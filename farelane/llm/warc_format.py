@@ -90,7 +90,9 @@ def _record_bytes(first: dict, rest: Iterator[dict]) -> Iterator[bytes]:
     yield _RECORD_END
 
 
-def write_chunks(chunks: Iterable[pa.RecordBatch], folder: str, file_bytes: int, level: int) -> Iterator[pa.RecordBatch]:
+def write_chunks(
+    chunks: Iterable[pa.RecordBatch], folder: str, file_bytes: int, level: int
+) -> Iterator[pa.RecordBatch]:
     """Write a partition's records, each as one gzip member, into files of about ``file_bytes``; list those files.
 
     A file is written under a hidden name and then takes a name that depends only on the partition, so a repeated

@@ -39,7 +39,7 @@ def prose(seed: int, length: int, lang: str = "ka") -> str:
     """Sentences in which a third of the words are single syllables, like the function words of a real language."""
     chance, syllables = random.Random(f"{lang}{seed}"), SYLLABLES[lang]
     chosen = ["".join(chance.choices(syllables, k=chance.choice((1, 3, 4)))) for _ in range(length)]
-    return " ".join(f"{word}." if at % 12 == 11 else word.title() if at % 12 == 0 else word for at, word in enumerate(chosen))
+    return " ".join({0: word.title(), 11: f"{word}."}.get(at % 12, word) for at, word in enumerate(chosen))
 
 
 def edited(text: str, changes: int, seed: int) -> str:

@@ -35,7 +35,8 @@ def shingles(text):
 
 def links(rows):
     sets = sorted((doc_id, shingles(text)) for doc_id, text in rows if words(text))
-    shared = ((low, high, len(one & other), len(one) + len(other)) for (low, one), (high, other) in itertools.combinations(sets, 2))
+    pairs = itertools.combinations(sets, 2)
+    shared = ((low, high, len(one & other), len(one) + len(other)) for (low, one), (high, other) in pairs)
     return {(low, high): both / (total - both) for low, high, both, total in shared if 5 * both >= 4 * (total - both)}
 
 
@@ -61,7 +62,7 @@ def test_classes_and_link_counts_match_all_pairs(spark):
 
 
 def test_pairs_at_the_threshold_are_found_at_the_stated_recall(spark):
-    rows = [(2 * pair + side, " ".join(f"p{pair}w{at + side}" for at in range(13))) for pair in range(1500) for side in (0, 1)]
+    rows = [(own, " ".join(f"p{own // 2}w{at + own % 2}" for at in range(13))) for own in range(3000)]
     found = similar_pairs(documents(spark, rows), ChosenPath(recall=0.9, depth=1)).collect()
     assert all((row.high - row.low, row.low % 2, row.jaccard) == (1, 0, 0.8) for row in found)
     assert len(set(found)) == len(found)
@@ -81,7 +82,7 @@ def test_impossible_settings_are_refused(wrong):
 
 def test_components_of_a_long_chain_and_of_a_star_around_the_largest_node(spark):
     chain = random.Random(1).sample(range(40), 40)
-    edges = [*((max(pair), min(pair)) for pair in itertools.pairwise(chain)), *((999, leaf) for leaf in range(100, 200))]
+    edges = [(max(pair), min(pair)) for pair in itertools.pairwise(chain)] + [(999, leaf) for leaf in range(100, 200)]
     with Scratch(spark) as scratch:
         found = dict(connected_components(small_frame(spark, edges, "high bigint, low bigint"), scratch).collect())
     assert found == {node: root for node, root in roots({*itertools.chain(*edges)}, edges).items() if node != root}

@@ -78,7 +78,7 @@ def test_the_order_does_not_depend_on_the_partitioning(spark, schedule, draws):
     docs = documents(spark, ROWS[::-1], ["position", "size", "row"]).repartition(5)
     arranged = curriculum.arrange(docs, curriculum.draw(curriculum.measure(docs), schedule))
     assert arranged.columns == docs.columns
-    assert [row.doc_id for row in arranged.collect()] == [row.doc_id for row in draws.sort("position", "source").collect()]
+    assert [row[:1] for row in arranged.collect()] == draws.sort("position", "source").select("doc_id").collect()
 
 
 def test_odd_and_repeated_rows_are_taken_as_often_as_asked(spark):

@@ -27,8 +27,8 @@ LINES = {
     "Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"],
     "// licenced under the Apache Licence v2.0": ["Apache-2.0"],
     "This work is licensed under the GNU General Public License, version 3.": ["GPL-3.0"],
-    "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
-    "# SPDX-License-Identifier: MIT\nAll rights reserved.\nReleased under the MIT License.": [ALL_RIGHTS_RESERVED, "MIT"],
+    "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
+    "# SPDX-License-Identifier: MIT\nAll rights reserved.\nReleased under MIT.": [ALL_RIGHTS_RESERVED, "MIT"],
     "It was never released under the MIT License.": [],
 }
 

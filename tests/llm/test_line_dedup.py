@@ -40,12 +40,14 @@ def brute_force(rows, threshold):
 @pytest.mark.parametrize("threshold", ["0.8", "0.35"])
 def test_it_removes_what_comparing_all_lines_removes(spark, threshold):
     long = " ".join(f"long{number}" for number in range(20_000))
-    texts = [*variants(threshold), *ODD_TEXTS, *ODD_TEXTS, "a b c d\n\na b c d e\n \na a b c d\n", long, edited(long, 900, 1)]
+    on_the_threshold = "a b c d\n\na b c d e\n \na a b c d\n"
+    texts = [*variants(threshold), *ODD_TEXTS, *ODD_TEXTS, on_the_threshold, long, edited(long, 900, 1)]
     rows = [*enumerate(texts, -5), (0, texts[5]), (None, texts[9].split("\n")[0])]
     docs = documents(spark, rows, ["lines", "kept", "row", "removed_lines", "a.b"])
     cleaned = line_dedup.remove_repeated_lines(docs, float(threshold))
     assert cleaned.columns == docs.columns and "Python" not in physical_plan(cleaned)
-    assert in_any_order(cleaned.select("doc_id", "text", "removed_lines").collect()) == brute_force(rows, Fraction(threshold))
+    found = cleaned.select("doc_id", "text", "removed_lines").collect()
+    assert in_any_order(found) == brute_force(rows, Fraction(threshold))
 
 
 def test_a_mass_of_near_copies_forms_few_pairs(spark, monkeypatch):

@@ -2,6 +2,7 @@
 
 import os
 from array import array
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -53,9 +54,10 @@ def test_every_piece_and_every_run_of_spaces_gets_the_library_s_ids(library, mod
 @given(st.dictionaries(st.text("ab▁", min_size=2, max_size=4), st.integers(-3, 0)), st.text("ab ", max_size=25))
 def test_tied_scores_and_pieces_across_words_agree_with_plain_merging(merges, text):
     scores = {"a": 0, "b": 0, "▁": 0, **merges}
-    tiny = PieceModel(("<unk>", *scores), (0, *scores.values()), (UNKNOWN, *[NORMAL] * len(scores)), adds_leading_space=False)
+    kinds = (UNKNOWN, *[NORMAL] * len(scores))
+    tiny = PieceModel(("<unk>", *scores), (0, *scores.values()), kinds, adds_leading_space=False)
     symbols = list(text.replace(" ", "▁"))
-    while joins := [(-scores[pair], at) for at in range(len(symbols) - 1) if (pair := "".join(symbols[at : at + 2])) in scores]:
+    while joins := [(-scores[a + b], at) for at, (a, b) in enumerate(pairwise(symbols)) if a + b in scores]:
         _, at = min(joins)
         symbols[at : at + 2] = ["".join(symbols[at : at + 2])]
     assert [tiny.pieces[number] for number in array("i", Encoder(tiny).encode(text))] == symbols

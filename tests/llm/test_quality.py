@@ -20,7 +20,8 @@ JUNK = {
 }
 UNCOMPARED = [("A$ B$ C$ D$ E$ F$ G$ H$ I$ J$", "ka"), (prose(55, 200).upper(), "rare")]
 ON_THE_LIMIT = " ".join(["a b c d e", prose(56, 40), "a b c d e"])
-ODD = [(text, None) for text in (*ODD_TEXTS, "x\n \nx\n \nx \nx\r\nx", "a " * 6, "a b " * 4, ON_THE_LIMIT, prose(57, 60_000))]
+REPEATS = ("x\n \nx\n \nx \nx\r\nx", "a " * 6, "a b " * 4, ON_THE_LIMIT)
+ODD = [(text, None) for text in (*ODD_TEXTS, *REPEATS, prose(57, 60_000))]
 ROWS = [(number, *row) for number, row in enumerate([*CLEAN, *((text, "ka") for text in JUNK), *UNCOMPARED, *ODD])]
 
 

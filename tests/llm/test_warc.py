@@ -34,14 +34,16 @@ def digest(payload):
 
 
 def write(spark, folder, rows, **options):
-    pages = small_frame(spark, rows, "page_id bigint, url string, html string").selectExpr("*", "1 AS content", "2 AS payload")
+    pages = small_frame(spark, rows, "page_id bigint, url string, html string")
+    pages = pages.selectExpr("*", "1 AS content", "2 AS payload")
     chunks = warc.page_chunks(pages, datetime(2025, 1, 2, 3, 4, 5), chunk_bytes=1000, **options)
     return warc.write_archives(chunks, str(folder), in_order=True, file_bytes=2000)
 
 
 def describe(spark, folder):
     records = warc.resolve_revisits(warc.list_records(warc.read_chunks(spark, str(folder), with_data=False)))
-    return in_any_order(records.select("page_id", "payload_bytes", "payload_digest", "refers_to", "is_intact").collect())
+    described = records.select("page_id", "payload_bytes", "payload_digest", "refers_to", "is_intact")
+    return in_any_order(described.collect())
 
 
 def members(folder):
@@ -89,12 +91,13 @@ def test_each_record_is_one_gzip_member_with_a_true_head(folder):
         payload = payloads[fields.get("Page-ID", "None")]
         assert (version, fields["WARC-Date"], len(fields)) == ("WARC/1.1", "2025-01-02T03:04:05Z", len(lines))
         assert re.fullmatch(r"<urn:uuid:[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}>", fields["WARC-Record-ID"])
-        assert (int(fields["Content-Length"]), fields["WARC-Payload-Digest"]) == (len(block) - 4, f"sha1:{digest(payload)}")
+        assert int(fields["Content-Length"]) == len(block) - 4
+        assert fields["WARC-Payload-Digest"] == f"sha1:{digest(payload)}"
         assert block.split(b"\r\n\r\n", 1)[1] == (payload if fields["WARC-Type"] == "response" else b"") + b"\r\n\r\n"
 
 
 def test_chunks_carry_the_digest_of_all_bytes_so_far(spark, folder):
-    chunks = warc.read_chunks(spark, str(folder), 777).where(f"{warc.field('Page-ID')} = '3'").sort("chunk_no").collect()
+    chunks = sorted(warc.read_chunks(spark, str(folder), 777).where(f"{warc.field('Page-ID')} = '3'").collect())
     assert b"".join(chunk.data for chunk in chunks) == LARGE.encode()
     assert [chunk.is_last for chunk in chunks] == [False] * (len(chunks) - 1) + [True]
     for chunk in chunks:
@@ -130,7 +133,12 @@ def test_an_oversized_record_is_read_in_little_memory(tmp_path):
 # These archives are damaged on purpose.
 @pytest.mark.parametrize(
     "content",
-    [b"<html>", b"WARC/1.1\r\nContent-Length: 9\r\n\r\nshort", gzip.compress(b"WARC/1.1\r\nContent-Length: 0\r\n\r\n")[:-9]],
+    [
+        b"<html>",
+        b"WARC/1.1\r\nContent-Length: 9\r\n\r\nshort",
+        gzip.compress(b"WARC/1.1\r\nContent-Length: 0\r\n\r\n", mtime=0)[:-9],
+    ],
+    ids=["no archive", "short record", "short gzip member"],
 )
 def test_a_damaged_archive_is_named(tmp_path, content):
     (tmp_path / "bad.warc").write_bytes(content)
