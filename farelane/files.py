@@ -78,6 +78,18 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def read_tail(spark: SparkSession, path: str, size: int) -> bytes:
+    """The last ``size`` bytes of a file, or all of a shorter one."""
+    file_system, hadoop_path = _locate(spark, path)
+    start = max(file_system.getFileStatus(hadoop_path).getLen() - size, 0)
+    stream = file_system.open(hadoop_path)
+    try:
+        stream.seek(start)
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that appears whole or not at all. An existing file is an error."""
     file_system, final = _locate(spark, path)

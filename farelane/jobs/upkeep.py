@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 
 from farelane.functions.sql import named
 from farelane.jobs.build import BuildReport, rebuild
+from farelane.operators.quality import null_counts
 from farelane.operators.trips import keep_rejected
 from farelane.runtime import small_frame
-from farelane.schemas import ALL_SERVICES, OBT_PARTITION_COLUMNS, ServiceMonth
+from farelane.schemas import ALL_SERVICES, OBT_PARTITION_COLUMNS, OBT_REQUIRED_COLUMNS, ServiceMonth
 from farelane.sources.raw_layer import RawLayer
 from farelane.sources.warehouse import Warehouse
 
@@ -73,6 +74,11 @@ def apply_zones(warehouse: Warehouse, *, built_at: datetime | None = None, raw:
     return rebuild(warehouse, months_with_stale_zones(warehouse, raw), built_at=built_at, raw=raw)
 
 
+def audit_nulls(warehouse: Warehouse) -> DataFrame:
+    """The nulls in each column of the stored one big table. A build refuses some, but other writers may not."""
+    return null_counts(warehouse.obt().read(), OBT_REQUIRED_COLUMNS)
+
+
 def quarantine_rejected(warehouse: Warehouse, raw: RawLayer | None = None) -> DataFrame:
     """Replace the quarantine table with the raw trips that a build drops, and return it."""
     table = warehouse.quarantine()

@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelane.jobs.build import build_obt
 from farelane.jobs.load import load_trips, replace_zones
-from farelane.jobs.upkeep import apply_zones, maintain_months
+from farelane.jobs.upkeep import apply_zones, audit_nulls, maintain_months
 from farelane.operators.deliveries import LOAD_YEARS
-from farelane.operators.quality import null_counts
 from farelane.operators.zones import parse_zone_lines
 from farelane.plans.workspace import LOAD_TIME, REBUILD_TIME, build_in_full, raw_layer, restore_trips, scratch_warehouse
 from farelane.runtime import concurrently
-from farelane.schemas import ALL_MONTHS, OBT_REQUIRED_COLUMNS
+from farelane.schemas import ALL_MONTHS
 from farelane.sources.raw_layer import RawLayer
 from farelane.sources.snapshot import Snapshot
 
@@ -31,6 +30,17 @@ def build_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_in_full(scratch_warehouse(spark), raw_layer(spark, data_dir)).audit()
 
 
+def build_obt_keep_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The built table after a full build without overwrite, from raw tables that hold only the delivered files."""
+    snapshot, warehouse = Snapshot(spark, data_dir), scratch_warehouse(spark)
+    raw, landing = snapshot.raw_layer(), snapshot.landing()
+    concurrently(
+        spark, [lambda: build_in_full(warehouse, raw), lambda: load_trips(warehouse, landing, clock=LOAD_TIME)]
+    )
+    build_obt(warehouse, "full", built_at=REBUILD_TIME, raw=RawLayer(warehouse.raw_layer().trips, raw.zones))
+    return warehouse.obt().read()
+
+
 def build_obt_by_partition(
     spark: SparkSession, data_dir: str, service: str = "yellow", year: int = 2024, months: tuple[int, ...] = (1, 2, 3)
 ) -> DataFrame:
@@ -74,5 +84,7 @@ def obt_apply_new_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def obt_null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nulls in each column of the one big table. Parquet enforces no NOT NULL, so this is how to check it."""
-    return null_counts(raw_layer(spark, data_dir).obt(), OBT_REQUIRED_COLUMNS)
+    """The nulls in each column of the one big table as a build stores it, and whether a required column has any."""
+    warehouse = scratch_warehouse(spark)
+    build_in_full(warehouse, raw_layer(spark, data_dir))
+    return audit_nulls(warehouse)

@@ -1,8 +1,8 @@
 """The results of :mod:`farelane.plans.building`, stated independently in DuckDB SQL."""
 
 from farelane.plans.cleaning_sql import JUDGED_TRIPS, LOCATED_TRIPS, UNIFIED_TRIPS
-from farelane.plans.loading_sql import ZONES_AFTER_LOAD, table_after_load, with_tables
-from farelane.schemas import OBT, OBT_REQUIRED_COLUMNS, YELLOW
+from farelane.plans.loading_sql import LOADABLE_FILES, ZONES_AFTER_LOAD, loaded_rows, table_after_load, with_tables
+from farelane.schemas import GREEN, OBT, OBT_REQUIRED_COLUMNS, YELLOW
 
 FULL_OBT = f"""
 SELECT {", ".join(OBT)}
@@ -21,6 +21,24 @@ FROM ({FULL_OBT}) WHERE NOT {_CHOSEN}
 UNION ALL
 FROM ({with_tables(REBUILT_OBT, yellow_taxi_trip=table_after_load(YELLOW))}) WHERE {_CHOSEN}"""
 
+ONLY_DELIVERED = {service.raw_table: loaded_rows(service) for service in (YELLOW, GREEN)}
+
+OBT_WITH_KEPT_PERIODS = f"""
+FROM ({FULL_OBT}) ANTI JOIN ({LOADABLE_FILES}) USING (source_year, source_month)
+UNION ALL
+FROM ({with_tables(REBUILT_OBT, **ONLY_DELIVERED)})"""
+
+AFTER_LOAD = {
+    **{service.raw_table: table_after_load(service) for service in (YELLOW, GREEN)},
+    "taxi_zone_lookup": ZONES_AFTER_LOAD,
+}
+_LOADED_MONTHS = f"JOIN ({LOADABLE_FILES}) USING (service_type, source_year, source_month)"
+
+REFRESHED_OBT = f"""
+FROM ({FULL_OBT}) ANTI {_LOADED_MONTHS}
+UNION ALL
+FROM ({with_tables(REBUILT_OBT, **AFTER_LOAD)}) SEMI {_LOADED_MONTHS}"""
+
 OBT_WITH_NEW_ZONES = f"""
 SELECT trip_id, partition_year, partition_month, service_type, pu_location_id, pu_zone, pu_borough,
        do_location_id, do_zone, do_borough, total_amount
@@ -49,7 +67,7 @@ FROM (
 
 OBT_NULL_COUNTS = f"""
 SELECT column_name, column_name IN {OBT_REQUIRED_COLUMNS} AS is_required, row_count, row_count - filled AS "nulls",
-       false AS is_violated
+       is_required AND filled < row_count AS is_violated
 FROM (
     UNPIVOT (SELECT count(*) AS row_count, count(COLUMNS(*)) FROM ({FULL_OBT}))
     ON COLUMNS(* EXCLUDE (row_count)) INTO NAME column_name VALUE filled

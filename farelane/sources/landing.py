@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import re
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -11,41 +10,29 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from farelane import files
 from farelane.functions.casts import convert
-from farelane.functions.sql import derive, identifier, is_in, literal, named
+from farelane.functions.sql import derive, is_in, literal, named
 from farelane.operators.deliveries import conform, validate
 from farelane.runtime import concurrently, small_frame, union_all
 from farelane.schemas import FILE_LISTING, OPTIONAL_COLUMNS, SERVICES, ServiceMonth, ddl
+from farelane.sources.parquet_files import SPARK_ERRORS, STRICT, content_fault, footer_columns, read_columns
 
 log = logging.getLogger(__name__)
 
-SPARK_ERRORS = (PySparkException, Py4JJavaError)
-
-# Spark's error conditions for a file that is no Parquet, is damaged, or has columns that cannot be used.
-_FILE_FAULT = re.compile(
-    "FAILED_READ_FILE|CANNOT_READ_FILE_FOOTER|UNABLE_TO_INFER_SCHEMA|PARQUET_TYPE_[A-Z_]+"
-    "|COLUMN_ALREADY_EXISTS|DATATYPE_MISMATCH"
-)
-
-# Whatever the session allows, a month is never loaded in part.
-_STRICT = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
-
 
 @contextmanager
 def unless_unreadable(file_name: str) -> Iterator[None]:
-    """Log and swallow an error that is the file's fault. A lost cluster must not pass for a bad file."""
+    """Log and swallow an error that is the file's fault. A lost cluster or store must not pass for a bad file."""
     try:
         yield
     except SPARK_ERRORS as error:
-        fault = _FILE_FAULT.search(str(error))
+        fault = content_fault(error)
         if not fault:
             raise
-        log.warning("cannot read %s: %s", file_name, fault.group())
+        log.warning("cannot read %s: %s", file_name, fault)
 
 
 @dataclass(frozen=True)
@@ -116,28 +103,20 @@ class LandingFolder(Landing):
         # Schema merging cannot reconcile a column that is a long in one file and a double in another.
         frames = []
         for delivery in deliveries:
-            used = {
-                identifier(name): sql_type
-                for name, sql_type in delivery.columns
-                if name.lower() in SERVICES[service].data_columns
-            }
-            rows = self.spark.read.options(**_STRICT).schema(ddl(used)).parquet(self._path(delivery.month.file_name))
-            frames.append(rows.selectExpr("*", f"{literal(delivery.month.file_name)} AS file_name"))
+            name = delivery.month.file_name
+            rows = read_columns(self.spark, f"{self.folder}/{name}", delivery.columns, SERVICES[service].data_columns)
+            frames.append(derive(rows, file_name=literal(name)))
         return frames
 
-    def _path(self, file_name: str) -> str:
-        return files.escape_glob(f"{self.folder}/{file_name}")
-
     def _inspect(self, entry: files.Entry) -> tuple:
         """A file's inventory row, from its Parquet footers alone."""
-        path = self._path(entry.name)
+        path = f"{self.folder}/{entry.name}"
         with unless_unreadable(entry.name):
-            # The lenient read finds no schema in a broken download, without tasks that fail and are retried.
-            schema = self.spark.read.option("ignoreCorruptFiles", "true").parquet(path).schema
-            rows = self.spark.read.options(**_STRICT).schema(schema).parquet(path)
-            newest_part = convert("max(_metadata.file_modification_time)", "timestamp", "timestamp_ntz")
-            count, modified_at = rows.selectExpr("count(*)", newest_part).collect()[0]
-            return entry.name, modified_at or entry.modified_at, rows.dtypes, count
+            if (columns := footer_columns(self.spark, path)) is not None:
+                rows = self.spark.read.options(**STRICT).schema("unread int").parquet(files.escape_glob(path))
+                newest_part = convert("max(_metadata.file_modification_time)", "timestamp", "timestamp_ntz")
+                count, modified_at = rows.selectExpr("count(*)", newest_part).collect()[0]
+                return entry.name, modified_at or entry.modified_at, columns, count
         return entry.name, entry.modified_at, None, 0
 
 
@@ -169,3 +148,8 @@ class LandingTables(Landing):
             if name in OPTIONAL_COLUMNS
         }
         return [derive(rows, **only_where_listed)]
+
+
+def as_landing(spark: SparkSession, landing: Landing | str) -> Landing:
+    """The landing itself, or the folder that a path names."""
+    return landing if isinstance(landing, Landing) else LandingFolder(spark, str(landing))

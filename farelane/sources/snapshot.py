@@ -32,7 +32,7 @@ class Snapshot:
         return self.spark.read.schema(ddl(schema)).parquet(files.escape_glob(self.path(table)))
 
     def zones(self) -> DataFrame:
-        return self.read("taxi_zone_lookup", ZONES)
+        return self.read("taxi_zone_lookup", ZONES).select(*ZONES)
 
     def raw_layer(self) -> RawLayer:
         trips = {name: self.read(service.raw_table, service.raw_schema) for name, service in SERVICES.items()}

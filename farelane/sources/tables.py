@@ -4,18 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from farelane import files
-from farelane.functions.sql import literal, matches_any, named
+from farelane.functions.sql import derive, literal, matches_any, named
+from farelane.runtime import materialize
 from farelane.schemas import Schema, ddl
 
 Partition = tuple
 """The values of a table's partition columns, in order."""
 
 
+class Content(NamedTuple):
+    """What a partition holds. Spark gives every file a new name, so any rewrite changes ``first_file``."""
+
+    rows: int
+    first_file: str
+
+
 def quote_location(path: str) -> str:
     """A path as the string literal that a ``LOCATION`` clause takes."""
     return "'" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -25,15 +34,16 @@ def quote_location(path: str) -> str:
 class Table:
     """An external table, so the files outlive the session and any catalog can pick them up again.
 
-    A write to a partitioned table stages its files and swaps them in per partition once every task has
-    succeeded: a failed write changes nothing. One writer at a time is assumed.
+    A write stages its files and swaps them in per partition once every task has succeeded: a failed write
+    changes nothing. A null in a ``required`` column fails the write. One writer at a time is assumed.
     """
 
     spark: SparkSession
     name: str
     location: str
     schema: Schema
-    partition_columns: Sequence[str] = ()
+    partition_columns: Sequence[str]
+    required: Collection[str] = ()
 
     def create(self) -> Table:
         """Register the table if it is absent, with whatever partitions already lie at its location."""
@@ -44,26 +54,29 @@ class Table:
                 raise ValueError(f"{self.name} already stands for {location}, not {self.location}")
             return self
         files.create_folder(self.spark, self.location)
-        layout = f"PARTITIONED BY ({', '.join(self.partition_columns)})" if self.partition_columns else ""
+        layout = f"PARTITIONED BY ({', '.join(self.partition_columns)})"
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(self.schema)}) USING parquet"
             f" OPTIONS (partitionOverwriteMode 'dynamic') {layout} LOCATION {quote_location(self.location)}"
         )
-        if self.partition_columns and files.list_folder(self.spark, self.location):
+        if files.list_folder(self.spark, self.location):
             self.spark.catalog.recoverPartitions(self.name)
         return self
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """All rows, or those of some partitions, with the columns in their declared order."""
-        rows = self.spark.table(self.name)
-        if partitions is not None:
-            rows = rows.where(matches_any(self.partition_columns, partitions))
-        return rows.selectExpr(*self.schema)
+        return self._scan(partitions).selectExpr(*self.schema)
 
     def row_counts(self, partitions: Collection[Partition] | None = None) -> dict[Partition, int]:
         """Rows per partition that has any. Only Parquet footers are read."""
-        counts = self.read(partitions).groupBy(*self.partition_columns).count()
-        return {tuple(partition): count for *partition, count in counts.collect()}
+        return {partition: content.rows for partition, content in self.contents(partitions).items()}
+
+    def contents(self, partitions: Collection[Partition] | None = None) -> dict[Partition, Content]:
+        """The content of each partition that has rows. Only Parquet footers are read."""
+        found = self._scan(partitions).select(*self.partition_columns, "_metadata.file_name")
+        per_file = found.groupBy(*found.columns).count()
+        summary = per_file.groupBy(*self.partition_columns).agg(*named(rows="sum(count)", first="min(file_name)"))
+        return {tuple(partition): Content(rows, first) for *partition, rows, first in summary.collect()}
 
     def append(self, rows: DataFrame) -> int:
         """Add rows and return how many were added."""
@@ -72,7 +85,7 @@ class Table:
         return written.get["rows"]
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall into, or everything if the table is not partitioned."""
+        """Replace the partitions that ``rows`` fall into."""
         self._in_table_order(rows).write.insertInto(self.name, overwrite=True)
 
     def replace_all(self, rows: DataFrame) -> None:
@@ -85,8 +98,6 @@ class Table:
 
     def partitions(self) -> list[Partition]:
         """The partitions in ascending order, empty ones included."""
-        if not self.partition_columns:
-            return []
         parsed = (self._parse_partition(path) for (path,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect())
         return sorted(partition for partition in parsed if partition is not None)
 
@@ -110,16 +121,21 @@ class Table:
         return present
 
     def empty_partitions(self, partitions: Collection[Partition]) -> None:
-        """Leave the partitions listed but without rows."""
+        """Leave the partitions listed but without rows. Each costs a job, so name only those that hold rows."""
         if partitions:
             self.drop_partitions(partitions)
             self.add_partitions(partitions)
 
+    def _scan(self, partitions: Collection[Partition] | None) -> DataFrame:
+        rows = self.spark.table(self.name)
+        return rows if partitions is None else rows.where(matches_any(self.partition_columns, partitions))
+
     def _data_columns(self) -> list[str]:
         return [name for name in self.schema if name not in self.partition_columns]
 
     def _in_table_order(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*self._data_columns(), *self.partition_columns)
+        checked = {name: f"coalesce({name}, raise_error('{name} must not be null'))" for name in self.required}
+        return rows.selectExpr(*(checked.get(name, name) for name in (*self._data_columns(), *self.partition_columns)))
 
     def _spec(self, partition: Partition) -> str:
         pairs = zip(self.partition_columns, partition, strict=True)
@@ -132,3 +148,28 @@ class Table:
             return tuple(int(text) if self.schema[name] == "int" else text for name, text in pairs)
         except ValueError:
             return None
+
+
+class WholeTable(Table):
+    """A table that is only ever replaced as a whole.
+
+    Spark empties an unpartitioned table before it writes. So the rows lie in one hidden partition, and a new edition
+    is written beside the old one and swapped in when it is complete.
+    """
+
+    @classmethod
+    def of(cls, spark: SparkSession, name: str, location: str, schema: Schema) -> WholeTable:
+        return cls(spark, name, location, {**schema, "edition": "string"}, ["edition"])
+
+    def create(self) -> Table:
+        """Also takes over the rows of a table that was written without the partition."""
+        super().create()
+        if files.list_folder(self.spark, self.location) and not self.partitions():
+            self.overwrite(materialize(self.spark.read.parquet(files.escape_glob(self.location)), "first_edition"))
+        return self
+
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        return super().read(partitions).drop("edition")
+
+    def _in_table_order(self, rows: DataFrame) -> DataFrame:
+        return super()._in_table_order(derive(rows, edition="'current'"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from threading import Lock
 
 from pyspark.sql import SparkSession
@@ -10,9 +10,9 @@ from pyspark.sql import SparkSession
 from farelane import files
 from farelane.functions.sql import identifier
 from farelane.operators.trips import REJECTED
-from farelane.schemas import OBT, OBT_PARTITION_COLUMNS, PERIOD_COLUMNS, SERVICES, ZONES, Schema
+from farelane.schemas import OBT, OBT_PARTITION_COLUMNS, OBT_REQUIRED_COLUMNS, PERIOD_COLUMNS, SERVICES, ZONES
 from farelane.sources.raw_layer import RawLayer
-from farelane.sources.tables import Table, quote_location
+from farelane.sources.tables import Table, WholeTable, quote_location
 
 
 class Warehouse:
@@ -29,14 +29,14 @@ class Warehouse:
         self._lock = Lock()
 
     def zones(self) -> Table:
-        return self._table(self.raw_namespace, "taxi_zone_lookup", ZONES)
+        return self._table(self.raw_namespace, "taxi_zone_lookup", ZONES, kind=WholeTable.of)
 
     def raw_trips(self, service: str) -> Table:
         layout = SERVICES[service]
         return self._table(self.raw_namespace, layout.raw_table, layout.raw_schema, PERIOD_COLUMNS)
 
     def obt(self) -> Table:
-        return self._table(self.analytics_namespace, "obt_trips", OBT, OBT_PARTITION_COLUMNS)
+        return self._table(self.analytics_namespace, "obt_trips", OBT, OBT_PARTITION_COLUMNS, OBT_REQUIRED_COLUMNS)
 
     def quarantine(self) -> Table:
         return self._table(self.analytics_namespace, "rejected_trips", REJECTED, PERIOD_COLUMNS)
@@ -44,13 +44,12 @@ class Warehouse:
     def raw_layer(self) -> RawLayer:
         return RawLayer({name: self.raw_trips(name).read() for name in SERVICES}, self.zones().read())
 
-    def _table(self, namespace: str, name: str, schema: Schema, partition_columns: Sequence[str] = ()) -> Table:
+    def _table(self, namespace: str, name: str, *layout, kind: Callable[..., Table] = Table) -> Table:
         with self._lock:
             if name not in self._tables:
                 self._create_namespace(namespace)
                 location = f"{self.root}/{namespace}/{name}"
-                table = Table(self.spark, f"{identifier(namespace)}.{name}", location, schema, partition_columns)
-                self._tables[name] = table.create()
+                self._tables[name] = kind(self.spark, f"{identifier(namespace)}.{name}", location, *layout).create()
             return self._tables[name]
 
     def _create_namespace(self, namespace: str) -> None:

@@ -21,6 +21,8 @@ ARROW_TYPES = {
     "double": pa.float64(),
     "string": pa.string(),
     "timestamp_ntz": pa.timestamp("us"),
+    "timestamp_ns": pa.timestamp("ns"),
+    "void": pa.null(),
     "timestamp": pa.timestamp("us", "UTC"),
 }
 

@@ -1,14 +1,17 @@
 """Building and maintaining the one big table: what is replaced, what is kept, and restarts."""
 
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
 
+from farelane.functions.sql import derive
 from farelane.jobs import refresh, upkeep
 from farelane.jobs.build import build_obt
 from farelane.jobs.load import load_trips
 from farelane.plans.workspace import scratch_warehouse
 from farelane.schemas import ServiceMonth
+from farelane.sources.parquet_files import SPARK_ERRORS
 from farelane.sources.warehouse import Warehouse
 from tests.builders import SOME_ZONES, priced_trips, raw_frame, raw_layer, trip, write_trip_file
 from tests.comparison import assert_same_rows
@@ -45,6 +48,25 @@ def test_partial_build_touches_only_the_chosen_service_months(spark, warehouse):
     assert report.totals()[None, None, None] == (2, 1, 1)
 
 
+def test_months_that_are_empty_already_cost_no_job(spark, warehouse):
+    raw = raw_layer(spark, [trip(2023, 1)])
+    build_obt(warehouse, raw=raw)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "second build")
+    build_obt(warehouse, built_at=SECOND, raw=raw)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("second build")) < 20
+    assert contents(warehouse) == [(1, "yellow", 2)] and len(warehouse.obt().partitions()) == 11 * 12 * 2
+
+
+def test_a_null_in_a_required_column_is_refused_or_else_found(spark, warehouse):
+    table, holed = warehouse.obt(), derive(raw_layer(spark, [trip(vendorid=None)]).obt(), total_amount="double(NULL)")
+    with pytest.raises(SPARK_ERRORS, match="total_amount must not be null"):
+        table.overwrite(holed)
+    replace(table, required=()).overwrite(holed)
+    audit = {row.column_name: (row.nulls, row.is_violated) for row in upkeep.audit_nulls(warehouse).collect()}
+    assert (audit["total_amount"], audit["vendor_id"], audit["trip_id"]) == ((1, True), (1, False), (0, False))
+
+
 def test_building_from_nothing_gives_an_empty_table(warehouse):
     assert build_obt(warehouse, "full", overwrite=True).audit().select("rows_written").collect() == [(0,)]
     assert contents(warehouse) == []

@@ -7,14 +7,19 @@ from datetime import UTC, datetime
 from math import nan
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
-from farelane.jobs.load import load_trips, load_zones
+from farelane.jobs.build import build_obt
+from farelane.jobs.load import load_trips, load_zones, replace_zones
 from farelane.operators.deliveries import validate
 from farelane.operators.zones import parse_zone_lines
 from farelane.plans.workspace import scratch_warehouse
-from farelane.sources.landing import SPARK_ERRORS, LandingFolder, unless_unreadable
+from farelane.schemas import ZONES
+from farelane.sources.landing import LandingFolder, unless_unreadable
+from farelane.sources.parquet_files import SPARK_ERRORS
 from farelane.sources.tables import Table
-from tests.builders import frame, raw_frame, trip, write_trip_file
+from farelane.sources.warehouse import Warehouse
+from tests.builders import SOME_ZONES, frame, raw_frame, trip, write_parquet, write_trip_file
 from tests.comparison import assert_same_rows
 
 CLOCK = datetime(2025, 10, 1)
@@ -58,6 +63,22 @@ def test_files_with_drifting_schemas_load_into_one_layout(warehouse, tmp_path):
     assert rows[-1].source_path == in_parts.name
 
 
+def test_sound_files_load_whatever_else_their_schemas_hold(warehouse, tmp_path):
+    pickup = datetime(2024, 3, 10, 2, 30, 0, 7)
+    record = trip(pickup=pickup, airport_fee=1.25, Airport_fee=9.0, audited_at=pickup)
+    schemas = [
+        {"audited_at": "timestamp_ns"},
+        {"tpep_pickup_datetime": "timestamp_ns", "tpep_dropoff_datetime": "timestamp_ns"},
+        {"Airport_fee": "double"},
+        {"extra": "void"},
+    ]
+    for month, retyped in enumerate(schemas, 1):
+        write_trip_file(tmp_path, f"yellow_tripdata_2024-0{month}.parquet", [record], **retyped)
+    load(warehouse, tmp_path)
+    rows = warehouse.raw_trips("yellow").read().select("source_month", "tpep_pickup_datetime", "airport_fee", "extra")
+    assert sorted(rows.collect()) == [(month, pickup, 1.25, None) for month in (1, 2, 3, 4)]
+
+
 def test_bad_files_are_skipped_and_keep_their_stored_rows(spark, warehouse, tmp_path):
     table = warehouse.raw_trips("yellow")
     table.append(raw_frame(spark, [trip(2024, month, total_amount=1.0) for month in range(1, 8)]))
@@ -120,6 +141,15 @@ def test_a_failing_cluster_is_not_taken_for_a_bad_file(spark):
         spark.range(1).selectExpr("raise_error('executor lost')").collect()
 
 
+@pytest.mark.parametrize("outage", ["java.net.SocketTimeoutException", "java.io.FileNotFoundException"])
+def test_a_failing_store_is_not_taken_for_a_bad_file(spark, outage):
+    # A made-up outage, wrapped as Spark wraps any failure to read a file.
+    cause = getattr(spark._jvm, outage)("no answer")
+    error = spark._jvm.org.apache.spark.SparkException("[FAILED_READ_FILE.NO_HINT] Encountered error", cause)
+    with pytest.raises(Py4JJavaError), unless_unreadable("yellow_tripdata_2024-01.parquet"):
+        raise Py4JJavaError("the read failed", error)
+
+
 def test_catching_up_loads_only_what_is_outstanding(warehouse, tmp_path):
     def deliver(month, total, day):
         path = write_trip_file(tmp_path, f"yellow_tripdata_2024-0{month}.parquet", [trip(total_amount=total)])
@@ -165,6 +195,22 @@ def test_zone_file_replaces_the_table_unless_it_has_no_records(warehouse, tmp_pa
     assert warehouse.zones().read().sort("locationid").collect() == expected
 
 
+def test_a_failed_zone_write_keeps_the_old_zones(spark, warehouse):
+    replace_zones(warehouse, frame(spark, SOME_ZONES, ZONES))
+    names = (f"if(id < 3, 'New', raise_error('disk full')) AS {name}" for name in list(ZONES)[1:])
+    with pytest.raises(SPARK_ERRORS, match="disk full"):
+        replace_zones(warehouse, spark.range(4).selectExpr("id AS locationid", *names))
+    assert sorted(warehouse.zones().read().collect()) == SOME_ZONES
+    warehouse.raw_trips("yellow").append(raw_frame(spark, [trip()]))
+    build_obt(warehouse, "full")
+    assert warehouse.obt().read().first().pu_zone == "Harbour"
+
+
+def test_a_zone_table_without_editions_is_taken_over(spark, tmp_path):
+    write_parquet(tmp_path / "raw_unversioned" / "taxi_zone_lookup" / "zones.parquet", SOME_ZONES, ZONES)
+    assert sorted(Warehouse(spark, str(tmp_path), "raw_unversioned").zones().read().collect()) == SOME_ZONES
+
+
 def test_zone_lines_parse_as_the_csv_module_reads_them(spark):
     draw = random.Random(0)
 
