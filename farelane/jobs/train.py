@@ -8,6 +8,7 @@ from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame
 
+from farelane import files
 from farelane.learning.evaluation import REFIT_SPLITS
 from farelane.learning.experiment import Experiment
 from farelane.learning.imputation import train_medians
@@ -15,6 +16,7 @@ from farelane.learning.models import FULL_GRID, Candidate, LinearModel
 from farelane.learning.quoting import FareModel
 from farelane.learning.scoring import Metrics, gain_pct
 from farelane.learning.selection import Leaderboard
+from farelane.learning.sgd import DEFAULT_SETTINGS, SgdSettings
 from farelane.runtime import small_frame
 from farelane.sources.split_cache import SplitCache, SplitSettings
 
@@ -61,7 +63,8 @@ class TrainingReport:
 
     def fare_model(self) -> FareModel:
         """The refitted model, ready to be saved and to quote raw trips."""
-        return FareModel(train_medians(self.experiment.rows("train")), self.experiment.space, self.model)
+        medians = train_medians(self.experiment.rows("train"))
+        return FareModel(medians, self.experiment.space, self.model, self.leaderboard.candidate_to_refit)
 
 
 def train_fare_model(
@@ -70,18 +73,26 @@ def train_fare_model(
     settings: SplitSettings | None = None,
     *,
     candidates: Sequence[Candidate] = FULL_GRID,
+    sgd_settings: SgdSettings = DEFAULT_SETTINGS,
     place: int = 1,
     refresh: bool = False,
+    model_path: str | None = None,
 ) -> TrainingReport:
     """Tune the candidates on the valid split and by cross-validation, refit the best family, and test it.
 
     The refit uses train and valid together. The test split is used only for the final score. A ``place``
-    of 2 takes the runner-up of the leaderboard instead of its winner.
+    of 2 takes the runner-up of the leaderboard instead of its winner. With ``model_path``, the refitted
+    model is saved in that new file with its preprocessing and parameters.
     """
-    experiment = Experiment(prepare_splits(obt, cache_folder, settings, refresh=refresh))
+    if model_path and files.exists(obt.sparkSession, model_path):
+        raise FileExistsError(model_path)
+    experiment = Experiment(prepare_splits(obt, cache_folder, settings, refresh=refresh), sgd_settings)
     leaderboard = Leaderboard.of(experiment, candidates, place)
     for line in leaderboard.table(experiment.spark).collect():
         log.info("leaderboard: %s", line.asDict())
     model = experiment.fit(leaderboard.candidate_to_refit, REFIT_SPLITS)
     test, baseline_test = experiment.score([model, experiment.baseline()], "test")["test"]
-    return TrainingReport(experiment, leaderboard, model, test, baseline_test)
+    report = TrainingReport(experiment, leaderboard, model, test, baseline_test)
+    if model_path:
+        report.fare_model().save(experiment.spark, model_path)
+    return report

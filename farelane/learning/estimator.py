@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -13,6 +15,12 @@ from farelane.learning.experiment import Experiment
 from farelane.learning.imputation import impute, train_medians
 from farelane.learning.models import FAMILIES, Candidate
 from farelane.learning.quoting import FareModel
+from farelane.learning.sgd import DEFAULT_SETTINGS, SgdSettings
+
+
+def _as_fields(settings: SgdSettings | dict) -> dict:
+    """Settings in the plain form that MLlib can save."""
+    return asdict(settings if isinstance(settings, SgdSettings) else SgdSettings(**settings))
 
 
 class FareRegressionModel(Model, DefaultParamsReadable, DefaultParamsWritable):
@@ -41,17 +49,27 @@ class FareRegression(Estimator, DefaultParamsReadable, DefaultParamsWritable):
     alpha = Param(Params._dummy(), "alpha", "the strength of the penalty", TypeConverters.toFloat)
     l1Ratio = Param(Params._dummy(), "l1Ratio", "an elastic net's share of L1 penalty", TypeConverters.toFloat)
     learningRate = Param(Params._dummy(), "learningRate", "the step of gradient descent", TypeConverters.toFloat)
+    sgdSettings = Param(Params._dummy(), "sgdSettings", "the other settings of gradient descent", _as_fields)
 
     @keyword_only
     def __init__(
-        self, *, family: str = "ridge", alpha: float = 1.0, l1Ratio: float = 0.5, learningRate: float = 0.001
+        self,
+        *,
+        family: str = "ridge",
+        alpha: float = 1.0,
+        l1Ratio: float = 0.5,
+        learningRate: float = 0.001,
+        sgdSettings: SgdSettings = DEFAULT_SETTINGS,
     ) -> None:
         super().__init__()
         self._setDefault(family="ridge", alpha=1.0, l1Ratio=0.5, learningRate=0.001)
+        self._setDefault(sgdSettings=DEFAULT_SETTINGS)
         self._set(**self._input_kwargs)
 
     def _fit(self, dataset: DataFrame) -> FareRegressionModel:
         candidate = Candidate(*map(self.getOrDefault, (self.family, self.alpha, self.l1Ratio, self.learningRate)))
         medians = train_medians(dataset)
-        experiment = Experiment(derive(impute(dataset, medians), split="'train'"))
-        return FareRegressionModel(fitted=FareModel(medians, experiment.space, experiment.fit(candidate)).to_json())
+        settings = SgdSettings(**self.getOrDefault(self.sgdSettings))
+        experiment = Experiment(derive(impute(dataset, medians), split="'train'"), settings)
+        fitted = FareModel(medians, experiment.space, experiment.fit(candidate), candidate)
+        return FareRegressionModel(fitted=fitted.to_json())

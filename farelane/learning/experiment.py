@@ -27,13 +27,17 @@ TUNING_METHODS = ("holdout", "cv")
 
 @dataclass(frozen=True)
 class Trial:
-    """A candidate's fit on all of train, its error on each fold left out, and its scores on the valid split."""
+    """A candidate's fit on all of train, its error on each fold left out, and its scores on the valid split.
+
+    ``slowed`` lists the features that gradient descent moved at less than the candidate's rate, with their rates.
+    """
 
     number: int
     candidate: Candidate
     model: LinearModel
     fold_rmse: Sequence[float | None]
     holdout: Metrics = Metrics()
+    slowed: Sequence[tuple[str, float]] = ()
 
     def rmse(self, method: str) -> float | None:
         """The error by which a tuning method judges the candidate."""
@@ -116,9 +120,13 @@ class Experiment:
                 return None
             return math.sqrt(folds[fold].mean_squared_error(fit_without(candidate, fold)))
 
+        def slowed(candidate: Candidate) -> list[tuple[str, float]]:
+            rates = self.space.by_name(sgd_fits[None][candidate].rates.tolist()) if candidate in descending else ()
+            return [(name, rate) for name, rate in rates if rate < candidate.learning_rate]
+
         return [
-            Trial(number, candidate, fit_without(candidate, None), [error_on(candidate, fold) for fold in FOLDS])
-            for number, candidate in enumerate(candidates, 1)
+            Trial(number, each, fit_without(each, None), [error_on(each, fold) for fold in FOLDS], slowed=slowed(each))
+            for number, each in enumerate(candidates, 1)
         ]
 
     def tune(self, candidates: Sequence[Candidate]) -> list[Trial]:

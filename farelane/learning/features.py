@@ -13,16 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from farelane.functions.codes import OTHER, text_or_unknown
 from farelane.functions.sql import array_of, derive, is_in, literal, project
 from farelane.learning.models import LinearModel
-from farelane.operators.profile import centers_and_scales, most_frequent
+from farelane.operators.profile import category_counts, centers_and_scales, most_frequent
 from farelane.runtime import concurrently, small_frame
 from farelane.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES, TARGET
 
 TOP_ZONES = 20
 ZONE_BLOCK = "pu_zone_topk"
 
-# The solvers hold matrices of features by features, so the number of features must stay modest.
-MAX_CATEGORIES = 999
-
 # Products of scaled numbers, by feature name.
 POLYNOMIAL_TERMS = {
     "trip_distance^2": ("trip_distance", "trip_distance"),
@@ -71,21 +68,19 @@ class FeatureSpace:
     def fit(cls, train: DataFrame, zones_kept: int = TOP_ZONES) -> FeatureSpace:
         """Learn the scaling and the categories, from two scans that read different columns of ``train``."""
         texts = project(train, **{name: text_or_unknown(name) for name in CATEGORICAL_FEATURES})
-        numbers, ranked = concurrently(
+        numbers, counted = concurrently(
             train.sparkSession,
             [
                 lambda: train.agg(*centers_and_scales(NUMERIC_FEATURES)).collect()[0],
-                lambda: sorted(most_frequent(texts, CATEGORICAL_FEATURES, MAX_CATEGORIES + 1).collect()),
+                lambda: category_counts(texts, CATEGORICAL_FEATURES).collect(),
             ],
         )
         if not numbers.n:
             raise NoTrainingRows("there are no training rows to fit the preprocessing on")
+        ranked = sorted(counted, key=lambda row: (-row.trips, row.value))
         seen = {name: [row.value for row in ranked if row.column_name == name] for name in CATEGORICAL_FEATURES}
         zones = seen.pop("pu_zone")
         seen[ZONE_BLOCK] = {zone if rank < zones_kept else OTHER for rank, zone in enumerate(zones)}
-        for name, values in seen.items():
-            if len(values) > MAX_CATEGORIES:
-                raise ValueError(f"{name} has more than {MAX_CATEGORIES} values, too many to encode one by one")
         return cls(
             scaling={name: list(numbers[name]) for name in NUMERIC_FEATURES},
             categories={name: sorted(values) for name, values in seen.items()},
@@ -116,18 +111,22 @@ class FeatureSpace:
 
     def coefficients(self, model: LinearModel) -> list[tuple[str, float]]:
         """A model's weights by feature name, then its intercept."""
-        names = [feature.name for feature in self.features]
-        return [*zip(names, model.weights.tolist(), strict=True), ("intercept", model.intercept)]
+        return self.by_name([*model.weights.tolist(), model.intercept])
+
+    def by_name(self, values: Sequence[float]) -> list[tuple[str, float]]:
+        """A value per feature and then one for the intercept, each with its name."""
+        return list(zip([*(feature.name for feature in self.features), "intercept"], values, strict=True))
 
     def with_features(self, rows: DataFrame, positions: Iterable[int] | None = None) -> DataFrame:
-        """Add ``features``, the array of all model inputs or of those at the given positions."""
-        places = {f"_{block}": self._place(block) for block in self.categories}
-        entries = self._numbers()
+        """Add ``features``, the array of all model inputs or, in their order, of those at the given positions."""
+        chosen = set(range(self.width) if positions is None else positions)
+        runs = {position: f"array({number})" for position, number in self._numbers().items() if position in chosen}
         for block, start in self._block_starts().items():
-            for offset in range(len(self.categories[block])):
-                entries[start + offset] = f"if(_{block} = {offset + 1}, 1D, 0D)"
-        chosen = [entries[position] for position in (range(self.width) if positions is None else positions)]
-        return derive(derive(rows, **places), features=f"array({', '.join(chosen)})").drop(*places)
+            if values := [value for position, value in enumerate(self.categories[block], start) if position in chosen]:
+                zeros = f"array_repeat(0D, {len(values)})"
+                place = f"int(array_position({array_of(values)}, {self._value(block)}))"
+                runs[start] = f"slice(array_insert({zeros}, {place} + 1, 1D), 2, {len(values)})"
+        return derive(rows, features=f"concat({', '.join(runs[start] for start in sorted(runs))})")
 
     def with_prediction(self, rows: DataFrame, model: LinearModel) -> DataFrame:
         """Add ``predicted_total``, in a batch or a stream, without building a vector or leaving the JVM."""
@@ -170,7 +169,9 @@ class FeatureSpace:
             position += len(values)
         return starts
 
+    def _value(self, block: str) -> str:
+        return reduced_zone(self.kept_zones) if block == ZONE_BLOCK else text_or_unknown(block)
+
     def _place(self, block: str) -> str:
         """Which of a block's values a row has, counting from 1; 0 for an unseen value."""
-        value = reduced_zone(self.kept_zones) if block == ZONE_BLOCK else text_or_unknown(block)
-        return f"array_position({array_of(self.categories[block])}, {value})"
+        return f"array_position({array_of(self.categories[block])}, {self._value(block)})"

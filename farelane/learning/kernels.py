@@ -9,6 +9,7 @@ from __future__ import annotations
 import io
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from fractions import Fraction
 from functools import reduce
 
 import numpy as np
@@ -19,6 +20,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _STEPS_PER_BLOCK = 32
 _CELLS_PER_CHUNK = 2**19
+_CELLS_PER_BATCH = 2**21
+
+
+def _cut_to_size(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """The batches in slices whose design rows take a bounded amount of memory, however many features there are."""
+    rows = max(_CELLS_PER_BATCH // (width + 2), 1)
+    return (batch.slice(start, rows) for batch in batches for start in range(0, batch.num_rows, rows))
 
 
 def design_rows(batch: pa.RecordBatch, width: int) -> np.ndarray:
@@ -54,7 +62,7 @@ def sum_by_group(
 ) -> Iterator[pa.RecordBatch]:
     """Add up ``summarize`` of each group's design rows over a task; emit the non-zero cells of each sum."""
     sums: dict[tuple, np.ndarray] = {}
-    for batch in batches:
+    for batch in _cut_to_size(batches, width):
         rows = design_rows(batch, width)
         numbered = pa.table({**{key: batch[key] for key in keys}, "row": np.arange(len(rows))})
         groups = numbered.group_by(list(keys), use_threads=False).aggregate([("row", "list")])
@@ -80,23 +88,26 @@ def descent_map(rows: np.ndarray, rates: np.ndarray, alpha: float) -> np.ndarray
     for chunk in np.split(rows, [*range(chunk_rows, whole, chunk_rows), whole]):
         if len(chunk):
             blocks = chunk.reshape(-1, min(len(chunk), _STEPS_PER_BLOCK), size)
-            result = _in_sequence(_block_maps(blocks, steps, decay)) @ result
+            result = _after_blocks(result, blocks, steps, decay)
     return result
 
 
-def _block_maps(blocks: np.ndarray, steps: np.ndarray, decay: np.ndarray) -> np.ndarray:
-    """The descent map of each block of rows, all blocks at once."""
+def _after_blocks(start: np.ndarray, blocks: np.ndarray, steps: np.ndarray, decay: np.ndarray) -> np.ndarray:
+    """The map ``start`` followed by the steps of each block of rows. A block's map is a diagonal plus a low rank."""
     _, length, size = blocks.shape
     decayed = decay ** np.arange(length + 1)[:, None]
     moves = blocks * (steps / decayed[1:])
-    # errors[b, t] @ start is the error that row t of block b sees once the rows before it have had their step.
+    # errors[b, t] @ state is the error that row t of block b sees once the rows before it have had their step.
     errors = blocks * decayed[:-1]
     influence = errors @ moves.transpose(0, 2, 1)
     for row in range(1, length):
         errors[:, row : row + 1] -= influence[:, row : row + 1, :row] @ errors[:, :row]
-    maps = (moves * -decayed[-1]).transpose(0, 2, 1) @ errors
+    pulls = (moves * -decayed[-1]).transpose(0, 2, 1)
+    if len(blocks) == 1:
+        return decayed[-1, :, None] * start + pulls[0] @ (errors[0] @ start)
+    maps = pulls @ errors
     maps[:, np.arange(size), np.arange(size)] += decayed[-1]
-    return maps
+    return _in_sequence(maps) @ start
 
 
 def _in_sequence(maps: np.ndarray) -> np.ndarray:
@@ -122,14 +133,14 @@ def summarize_shard(
     rates_and_alphas: Sequence[tuple[np.ndarray, float]],
     runs: int,
     shard_starts: Sequence[int],
-    holdout_every: int | None,
+    holdout_share: Fraction,
 ) -> Iterator[pa.RecordBatch]:
     """The summary of one shard of shuffled rows, in which ``run_<i>`` marks the rows that run i trains on."""
     summary, seen = None, 0
-    for batch in batches:
+    for batch in _cut_to_size(batches, width):
         shard, rows = batch["shard"][0].as_py(), design_rows(batch, width)
         places = shard_starts[shard] + seen + np.arange(1, len(rows) + 1)
-        held_out = places % holdout_every == 0 if holdout_every else np.zeros(len(rows), bool)
+        held_out = places * holdout_share.numerator % holdout_share.denominator < holdout_share.numerator
         seen += len(rows)
         stacks = []
         for run in range(runs):

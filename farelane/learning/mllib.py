@@ -18,9 +18,21 @@ from farelane.learning.scoring import Metrics
 from farelane.runtime import concurrently, small_frame
 from farelane.schemas import TARGET
 
+# An iteration of L-BFGS is a pass over the rows; one on the normal equations is not.
+_STOPPING = {"l-bfgs": {"maxIter": 100, "tol": 1e-8}, "normal": {"maxIter": 10_000, "tol": 1e-15}}
+
+
+def own_method(candidate: Candidate) -> str:
+    return {"sgd": "gradient_descent", "ridge": "normal"}.get(candidate.family, "active_set")
+
+
+def mllib_method(candidate: Candidate) -> str:
+    """MLlib has no stochastic regressor. Its gradient method, L-BFGS, stands in on the same objective."""
+    return "l-bfgs" if candidate.family == "sgd" else "normal"
+
 
 def fit_with_mllib(experiment: Experiment, candidates: Sequence[Candidate]) -> list[LinearModel]:
-    """Fit each candidate's objective on train. MLlib has no SGD regressor, so that objective is solved outright."""
+    """Fit each candidate's objective on train, with the solver that :func:`mllib_method` names."""
     train = experiment.moments("train")
     # Constant features would make MLlib give up its exact solver, and they have no weight anyway.
     varying = train.varying
@@ -39,9 +51,8 @@ def fit_with_mllib(experiment: Experiment, candidates: Sequence[Candidate]) -> l
             regParam=strength,
             elasticNetParam=l1 / strength if strength else 0.0,
             standardization=False,
-            solver="normal",
-            maxIter=10_000,
-            tol=1e-15,
+            solver=mllib_method(candidate),
+            **_STOPPING[mllib_method(candidate)],
         ).fit(vectors)
         weights = np.zeros(experiment.space.width)
         weights[varying] = fitted.coefficients.toArray()
@@ -83,12 +94,12 @@ def cross_check(experiment: Experiment, candidates: Sequence[Candidate]) -> Data
 
 
 def compare_scores(experiment: Experiment, candidates: Sequence[Candidate]) -> DataFrame:
-    """The validation metrics and the number of weights in use of each candidate, per solver."""
+    """The validation metrics and the number of weights in use of each candidate, per solver and its method."""
     pairs, scores = _fit_both_ways(experiment, candidates)
     rows = [
-        (candidate.family, solver, *scores[model], model.weights_in_use)
+        (candidate.family, solver, method(candidate), *scores[model], model.weights_in_use)
         for candidate, pair in pairs.items()
-        for solver, model in zip(("farelane", "mllib"), pair, strict=True)
+        for solver, method, model in zip(("farelane", "mllib"), (own_method, mllib_method), pair, strict=True)
     ]
-    schema = "family string, solver string, n bigint, rmse double, mae double, r2 double, n_coef int"
+    schema = "family string, solver string, method string, n bigint, rmse double, mae double, r2 double, n_coef int"
     return small_frame(experiment.spark, rows, schema)

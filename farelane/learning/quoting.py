@@ -19,15 +19,16 @@ from farelane.runtime import concurrently
 
 @dataclass(frozen=True)
 class FareModel:
-    """The train medians that fill gaps, the preprocessing and the coefficients."""
+    """The train medians that fill gaps, the preprocessing, the coefficients and the parameters that gave them."""
 
     medians: Mapping[str, float]
     space: FeatureSpace
     model: LinearModel
+    candidate: Candidate
 
     @classmethod
     def fit(cls, splits: DataFrame, candidate: Candidate = RIDGE) -> FareModel:
-        """Fit all three on the train rows of stored ``splits``."""
+        """Fit everything on the train rows of stored ``splits``."""
 
         def fit_model() -> tuple[FeatureSpace, LinearModel]:
             experiment = Experiment(splits)
@@ -35,7 +36,7 @@ class FareModel:
 
         train = splits.where("split = 'train'")
         medians, fitted = concurrently(splits.sparkSession, [lambda: train_medians(train), fit_model])
-        return cls(medians, *fitted)
+        return cls(medians, *fitted, candidate)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_total`` to rows whose numeric features are complete."""
@@ -55,7 +56,7 @@ class FareModel:
     def from_json(cls, text: str) -> FareModel:
         saved = json.loads(text)
         model = LinearModel(np.array(saved["model"]["weights"]), saved["model"]["intercept"])
-        return cls(saved["medians"], FeatureSpace(**saved["space"]), model)
+        return cls(saved["medians"], FeatureSpace(**saved["space"]), model, Candidate(**saved["candidate"]))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new JSON file."""

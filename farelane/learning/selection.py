@@ -17,7 +17,10 @@ BASELINE = "baseline"
 
 
 def search_results(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
-    """One row per trial with its parameters, both kinds of score, and whether it leads its family by each."""
+    """One row per trial with its parameters, both kinds of score, and whether it leads its family by each.
+
+    ``lowest_rate`` and ``slowed_features`` show where gradient descent applied less than ``learning_rate``.
+    """
     winners = [{trial.number for trial in best_by_family(trials, method).values()} for method in TUNING_METHODS]
     rows = [
         (
@@ -27,6 +30,8 @@ def search_results(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
             *trial.fold_rmse,
             trial.rmse("cv"),
             *(trial.number in numbers for numbers in winners),
+            min((rate for _, rate in trial.slowed), default=trial.candidate.learning_rate),
+            ", ".join(f"{name} at {rate:.3g}" for name, rate in trial.slowed),
         )
         for trial in trials
     ]
@@ -35,7 +40,7 @@ def search_results(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
         rows,
         "candidate int, family string, alpha double, l1_ratio double, learning_rate double,"
         " rmse double, mae double, r2 double, fold1_rmse double, fold2_rmse double, fold3_rmse double,"
-        " mean_rmse double, is_best_holdout boolean, is_best_cv boolean",
+        " mean_rmse double, is_best_holdout boolean, is_best_cv boolean, lowest_rate double, slowed_features string",
     )
 
 

@@ -8,17 +8,18 @@ in a new random order and takes its losses from the moments of the rows. Hundred
 and folds, thus cost one shuffle and one scan.
 
 The squared distance of a very long trip would make plain steps diverge. So a feature with extreme values gets a
-rate of its own, low enough that no step overshoots its row's target. Unlike shortening the steps of extreme
-rows, that leaves every row its full weight in the objective.
+rate of its own, low enough that no step overshoots its row's target (see ``SgdSettings.step_limit``). Unlike
+shortening the steps of extreme rows, that leaves every row its full weight in the objective.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, product
 from typing import NamedTuple
 
 import numpy as np
@@ -34,18 +35,34 @@ from farelane.schemas import MODEL_COLUMNS
 SEGMENTS = 8
 MERGE_FAN_IN = 32
 
+# With very many features, fewer fits share a pass and fewer summaries are merged at once, to stay near these sizes.
+SUMMARY_BYTES = 2**24
+MERGE_BYTES = 2**27
+
 
 @dataclass(frozen=True)
 class SgdSettings:
-    """When to stop. Every ``holdout_every``-th shuffled row is held out; ``None`` turns early stopping off."""
+    """When to stop, and how far a step may go.
+
+    A random ``holdout_share`` of the rows, rounded down, decides when to stop early; 0 turns that off. A feature's
+    rate is lowered until no step can remove more than ``step_limit`` times its row's error. Up to 2 descent cannot
+    diverge, and ``math.inf`` gives every feature the candidate's rate.
+    """
 
     max_epochs: int = 500
     patience: int = 20
     tolerance: float = 1e-4
-    holdout_every: int | None = 10
+    holdout_share: float = 0.1
     seed: int = 42
+    step_limit: float = 1.0
     rows_per_shard: int = 2_000_000
 
+    def __post_init__(self) -> None:
+        if not 0 <= self.holdout_share < 1:
+            raise ValueError("holdout_share must be at least 0 and below 1")
+        if min(self.max_epochs, self.patience, self.step_limit, self.rows_per_shard) <= 0:
+            raise ValueError("max_epochs, patience, step_limit and rows_per_shard must be positive")
+
 
 DEFAULT_SETTINGS = SgdSettings()
 
@@ -61,11 +78,12 @@ class Epoch(NamedTuple):
 
 
 class SgdFit(NamedTuple):
-    """A model, its loss history, and the moments of all the rows it was given, held-out ones included."""
+    """A model, its loss history, the moments of all the rows it was given, and each coefficient's learning rate."""
 
     model: LinearModel
     history: list[Epoch]
     moments: Moments
+    rates: np.ndarray
 
 
 def fit_sgd(
@@ -86,23 +104,37 @@ def fit_sgd_runs(
 
     The rows should be distinct: the shuffle goes by content, so copies of a row would stay together.
     """
-    segments = _summarize(rows, space, candidates, runs, settings)
-    results = []
-    for run in range(len(runs)):
-        fitting, holdout = (Moments(segments[:, run, part].sum(axis=0)) for part in (0, 1))
-        maps = dict(zip(candidates, segments[:, run, 2:].swapaxes(0, 1), strict=True)) if fitting.n else {}
-        results.append({candidate: _descend(own, fitting, holdout, settings) for candidate, own in maps.items()})
+    count, peaks = space.peaks(rows)
+    if not count:
+        raise NoTrainingRows("there are no rows to fit on")
+    safe_rates = settings.step_limit / (space.entries_per_row + 1) / np.append(peaks, 1.0) ** 2
+    matrices = SUMMARY_BYTES // _matrix_bytes(space)
+    fits_at_once, runs_at_once = max(matrices - 2, 1), max(matrices // (2 + len(candidates)), 1)
+    results = [{} for _ in runs]
+    for first_run, first_fit in product(range(0, len(runs), runs_at_once), range(0, len(candidates), fits_at_once)):
+        rates = {each: np.minimum(each.learning_rate, safe_rates) for each in candidates[first_fit:][:fits_at_once]}
+        segments = _summarize(rows, count, space, rates, runs[first_run:][:runs_at_once], settings)
+        for fits, own in zip(results[first_run:], segments.swapaxes(0, 1), strict=False):
+            fitting, holdout = (Moments(own[:, part].sum(axis=0)) for part in (0, 1))
+            for part, candidate in enumerate(rates if fitting.n else (), 2):
+                model, history = _descend(own[:, part], fitting, holdout, settings)
+                fits[candidate] = SgdFit(model, history, Moments.total([fitting, holdout]), rates[candidate])
     return results
 
 
+def _matrix_bytes(space: FeatureSpace) -> int:
+    return 8 * (space.width + 2) ** 2
+
+
 def _summarize(
-    rows: DataFrame, space: FeatureSpace, candidates: Sequence[Candidate], runs: Sequence[str], settings: SgdSettings
+    rows: DataFrame,
+    count: int,
+    space: FeatureSpace,
+    rates: Mapping[Candidate, np.ndarray],
+    runs: Sequence[str],
+    settings: SgdSettings,
 ) -> np.ndarray:
     """The summaries (see ``kernels.followed_by``) of at most ``SEGMENTS`` consecutive stretches of shuffled rows."""
-    count, peaks = space.peaks(rows)
-    if not count:
-        raise NoTrainingRows("there are no rows to fit on")
-    safe_rates = 1 / (space.entries_per_row + 1) / np.append(peaks, 1.0) ** 2
     shards = SEGMENTS * math.ceil(count / (SEGMENTS * settings.rows_per_shard))
     # The order comes from the content alone, and a shard is a range of it, so partitioning has no influence.
     order = f"shiftrightunsigned(xxhash64({settings.seed}L, {', '.join(MODEL_COLUMNS)}), 1)"
@@ -113,10 +145,10 @@ def _summarize(
     per_shard = partial(
         kernels.summarize_shard,
         width=space.width,
-        rates_and_alphas=[(np.minimum(each.learning_rate, safe_rates), each.alpha) for each in candidates],
+        rates_and_alphas=[(own, candidate.alpha) for candidate, own in rates.items()],
         runs=len(runs),
         shard_starts=list(accumulate((sizes.get(shard, 0) for shard in range(shards)), initial=0)),
-        holdout_every=settings.holdout_every,
+        holdout_share=Fraction(settings.holdout_share).limit_denominator(10_000),
     )
     schema = "shard bigint, summary binary"
     summaries = (
@@ -125,16 +157,19 @@ def _summarize(
         .sortWithinPartitions("position")
         .mapInArrow(per_shard, schema)
     )
+    fan_in = min(MERGE_FAN_IN, max(MERGE_BYTES // (len(runs) * (2 + len(rates)) * _matrix_bytes(space)), 2))
     while shards > SEGMENTS:
         per_segment = shards // SEGMENTS
-        merged_per_segment = math.ceil(per_segment / MERGE_FAN_IN)
-        merged = f"shard DIV {per_segment} * {merged_per_segment} + shard % {per_segment} DIV {MERGE_FAN_IN}"
+        merged_per_segment = math.ceil(per_segment / fan_in)
+        merged = f"shard DIV {per_segment} * {merged_per_segment} + shard % {per_segment} DIV {fan_in}"
         summaries = derive(summaries, merged=merged).groupBy("merged").applyInArrow(kernels.merge_shards, schema)
         shards = SEGMENTS * merged_per_segment
     return np.array(list(kernels.unpack_in_order(summaries.toArrow())))
 
 
-def _descend(segment_maps: np.ndarray, fitting: Moments, holdout: Moments, settings: SgdSettings) -> SgdFit:
+def _descend(
+    segment_maps: np.ndarray, fitting: Moments, holdout: Moments, settings: SgdSettings
+) -> tuple[LinearModel, list[Epoch]]:
     """Run epochs from zero weights. Running out of patience brings back the best weights."""
     shuffler = np.random.default_rng(settings.seed)
     model = LinearModel(np.zeros(len(fitting.matrix) - 2), 0.0)
@@ -155,4 +190,4 @@ def _descend(segment_maps: np.ndarray, fitting: Moments, holdout: Moments, setti
         if epoch - best_epoch >= settings.patience:
             model = best_model
             break
-    return SgdFit(LinearModel.of(model.weights, model.intercept), history, Moments.total([fitting, holdout]))
+    return LinearModel.of(model.weights, model.intercept), history

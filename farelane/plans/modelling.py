@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farelane.functions.sql import derive, literal
+from farelane.jobs.price import price_deliveries
 from farelane.jobs.train import train_fare_model
 from farelane.learning import evaluation, scoring, selection, sgd
 from farelane.learning.experiment import Experiment
@@ -17,6 +18,7 @@ from farelane.plans.profiling import ROWS_PER_MONTH
 from farelane.plans.workspace import raw_layer, split_rows, stored_splits
 from farelane.runtime import concurrently, materialize, scratch_path, small_frame
 from farelane.schemas import SPLIT_YEARS
+from farelane.sources.snapshot import Snapshot
 from farelane.sources.split_cache import SplitSettings
 
 _RIDGE_AND_LASSO = [candidate for candidate in EXACT_GRID if candidate.family in ("ridge", "lasso")]
@@ -105,7 +107,7 @@ def grid_search_cv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grid_search_sgd(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The six gradient-descent candidates, scored both on the validation year and by cross-validation."""
+    """The six gradient-descent candidates, their scores by both ways of tuning, and the rates really applied."""
     trials = Experiment(stored_splits(spark, data_dir, "train", "valid")).tune(SGD_GRID)
     return selection.search_results(spark, trials).drop("l1_ratio")
 
@@ -170,6 +172,13 @@ def fare_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_fare_model(raw_layer(spark, data_dir).obt(), scratch_path(spark, "cache")).summary()
 
 
+def deploy_fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered trips, priced by the chosen model after it was saved and loaded again."""
+    snapshot, model_path = Snapshot(spark, data_dir), scratch_path(spark, "model.json")
+    train_fare_model(snapshot.raw_layer().obt(), scratch_path(spark, "cache"), model_path=model_path)
+    return price_deliveries(model_path, snapshot.landing(), snapshot.zones())
+
+
 def _exact_fit(spark: SparkSession, data_dir: str, candidate: Candidate) -> DataFrame:
     experiment = Experiment(stored_splits(spark, data_dir, "train"))
     model = experiment.fit(candidate)

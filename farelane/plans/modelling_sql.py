@@ -1,6 +1,10 @@
-"""The one result of :mod:`farelane.plans.modelling` that needs no solver, stated independently in DuckDB SQL."""
+"""The results of :mod:`farelane.plans.modelling` that need no solver, stated independently in DuckDB SQL."""
 
-from farelane.plans.profiling_sql import MODEL_SPLITS
+from farelane.plans.building_sql import ONLY_DELIVERED
+from farelane.plans.loading_sql import with_tables
+from farelane.plans.profiling_sql import ELIGIBLE_TRIPS, MODEL_SPLITS
+
+ELIGIBLE_DELIVERED_TRIPS = f"SELECT * EXCLUDE (split) FROM ({with_tables(ELIGIBLE_TRIPS, **ONLY_DELIVERED)})"
 
 MEAN_BASELINE = f"""
 SELECT any_value(train_mean) AS train_mean, count(actual) AS n, sqrt(avg((train_mean - actual) ^ 2)) AS rmse,

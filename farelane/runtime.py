@@ -52,16 +52,20 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def source_digest(rows: DataFrame) -> str | None:
-    """A digest of the files behind ``rows`` and of the plan that derives them; ``None`` if no files are behind them.
+    """A digest of the plan of ``rows`` and of the name, length and modification time of every file behind it.
 
-    Spark gives every file it writes a new name, so the digest changes when a table is rewritten.
+    ``None`` if some input is not files, because its changes would not show. Tasks sum the files' hashes.
     """
-    # A large table has too many files to fetch their names one by one.
-    paths = rows.sparkSession._jvm.org.apache.hadoop.util.StringUtils.arrayToString(rows._jdf.inputFiles())
-    if not paths:
-        return None
-    plan_without_ids = re.sub(r"#\d+", "", rows._jdf.queryExecution().optimizedPlan().toString())
-    return hashlib.sha256(",".join([plan_without_ids, *sorted(paths.split(","))]).encode()).hexdigest()
+    spark, execution = rows.sparkSession, rows._jdf.queryExecution()
+    as_list, roots = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava, set()
+    for leaf in as_list(execution.analyzed().collectLeaves()):
+        if leaf.nodeName() != "LogicalRelation" or leaf.relation().getClass().getSimpleName() != "HadoopFsRelation":
+            return None
+        roots.update(files.escape_glob(root.toString()) for root in as_list(leaf.relation().location().rootPaths()))
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(sorted(roots))
+    (checksum,) = listing.selectExpr("sum(CAST(xxhash64(path, length, modificationTime) AS DECIMAL(20)))").first()
+    plan_without_ids = re.sub(r"#\d+", "", execution.optimizedPlan().toString())
+    return hashlib.sha256(f"{checksum} {plan_without_ids}".encode()).hexdigest()
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

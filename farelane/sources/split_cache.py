@@ -48,9 +48,9 @@ class SplitSettings:
 class SplitCache:
     """Snappy Parquet under ``folder/splits``, one partition per split.
 
-    A manifest, written last, records the settings, the source files and the size of each split. The cache
-    is used only while all three still match, so a stopped write, a lost file or a rebuilt source each lead
-    to a rebuild.
+    A manifest, written last, records the settings, a digest of the source files and the size of each split.
+    The cache is used only while all three still match, so a stopped write, a lost file or a source file that
+    was added, dropped or replaced each lead to a rebuild.
     """
 
     spark: SparkSession
@@ -93,10 +93,10 @@ class SplitCache:
     def _save(self, obt: DataFrame) -> None:
         if any(not entry.name.startswith("split=") for entry in files.list_folder(self.spark, self._rows_path)):
             raise FileExistsError(f"{self._rows_path} holds something other than cached splits")
-        counted = splits.count_copies(self.settings.select(obt))
+        source, counted = _source_of(obt), splits.count_copies(self.settings.select(obt))
         writer = counted.write.options(compression="snappy", partitionOverwriteMode="static")
         writer.partitionBy("split").parquet(self._rows_path, mode="overwrite")
-        files.create_text(self.spark, self._manifest_path, self._manifest(_source_of(obt)))
+        files.create_text(self.spark, self._manifest_path, self._manifest(source))
         log.info("saved the splits in %s", self._rows_path)
 
     def _counted_rows(self) -> DataFrame:

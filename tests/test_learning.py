@@ -1,6 +1,7 @@
 """The solvers, gradient descent, the split cache and saved models, on rows that the tests build."""
 
 from dataclasses import replace
+from math import inf
 from pathlib import Path
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pytest import approx
 
 from farelane.jobs.train import train_fare_model
-from farelane.learning import features, sgd
+from farelane.learning import sgd
 from farelane.learning.estimator import FareRegression
 from farelane.learning.experiment import Experiment, Trial
 from farelane.learning.features import FeatureSpace, NoTrainingRows
@@ -143,12 +144,46 @@ def test_preprocessing_learns_from_train_only(spark):
     assert (inputs["year"], inputs["vendor_id=1"], inputs["pu_zone_topk=Other"]) == (2, 0, 1)
 
 
-def test_impossible_fits_are_refused(train, monkeypatch):
+def test_every_one_of_very_many_vendors_is_a_feature(spark):
+    trips = [{**each, "vendorid": number % 1100} for number, each in enumerate(priced_trips(1300, years=[2023]))]
+    experiment = Experiment(splits_of(spark, trips))
+    rows = experiment.space.with_features(experiment.splits).toArrow().to_pandas()
+    encoder, model = brute_force.Encoder(rows), experiment.fit(RIDGE)
+    assert [row.feature for row in experiment.space.catalog(spark).collect()] == encoder.names
+    np.testing.assert_allclose(np.stack(rows.features), encoder(rows), atol=1e-9)
+    expected = brute_force.fit(encoder(rows), rows.total_amount.to_numpy(), RIDGE)
+    assert (*model.weights, model.intercept) == approx(tuple(expected), abs=1e-8)
+
+
+def test_descent_gives_the_same_fits_when_summaries_are_too_large_to_share_a_pass(train, monkeypatch):
+    def weights():
+        candidates, runs = [SGD, replace(SGD, alpha=0.1)], ["true", "month > 4"]
+        fits = sgd.fit_sgd_runs(train, space, candidates, runs, sgd.SgdSettings(max_epochs=2))
+        return np.array([own[candidate].model.weights for own in fits for candidate in candidates])
+
+    space = FeatureSpace.fit(train)
+    shared = weights()
+    monkeypatch.setattr(sgd, "SUMMARY_BYTES", 1)
+    monkeypatch.setattr(sgd.kernels, "_CELLS_PER_CHUNK", 1)
+    monkeypatch.setattr(sgd.kernels, "_CELLS_PER_BATCH", 1000)
+    assert weights() == approx(shared, abs=1e-9)
+
+
+def test_the_step_limit_and_the_holdout_share_are_settings(train):
+    space = FeatureSpace.fit(train)
+    limited = sgd.fit_sgd(train, space, SGD, sgd.SgdSettings(max_epochs=1))
+    plain = sgd.fit_sgd(train, space, SGD, sgd.SgdSettings(max_epochs=1, step_limit=inf, holdout_share=0))
+    assert limited.rates.min() < plain.rates.min() == SGD.learning_rate
+    assert limited.history[0].holdout_mse > 0 and plain.history[0].holdout_mse is None
+    stage = FareRegression(family="sgd", alpha=SGD.alpha, sgdSettings=sgd.SgdSettings(max_epochs=1, step_limit=1e-9))
+    assert stage.fit(train).fare_model.model.intercept == approx(0, abs=1e-5)
+
+
+def test_impossible_fits_are_refused(train):
     with pytest.raises(NoTrainingRows):
         FeatureSpace.fit(train.limit(0))
-    monkeypatch.setattr(features, "MAX_CATEGORIES", 2)
-    with pytest.raises(ValueError, match="too many"):
-        FeatureSpace.fit(train)
+    with pytest.raises(ValueError):
+        sgd.SgdSettings(holdout_share=1)
     for settings_of_candidate in (("forest", 1), ("ridge", -1), ("elastic_net", 1), ("sgd", 1)):
         with pytest.raises(ValueError):
             Candidate(*settings_of_candidate)
@@ -197,6 +232,17 @@ def test_the_cache_is_reused_only_while_complete_and_current(spark, tmp_path):
     assert cache.load(obt).count() == 60 and not saved_files() & first_files
 
 
+def test_the_cache_notices_a_source_file_replaced_under_its_name(spark, tmp_path):
+    def reopened():
+        return Snapshot(spark, str(tmp_path / "source")).raw_layer().obt()
+
+    cache = SplitCache(spark, str(tmp_path / "cache"))
+    for count in (60, 25):
+        write_snapshot(tmp_path / "source", priced_trips(count))
+        assert cache.load(reopened()).count() == count
+        assert cache.is_current(reopened())
+
+
 def test_the_cache_never_overwrites_other_files(spark, tmp_path):
     (tmp_path / "splits").mkdir()
     (tmp_path / "splits" / "notes.txt").write_text("not a cached split")

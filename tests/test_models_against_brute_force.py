@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import Row
 from pytest import approx
 
-from farelane.learning.models import ELASTIC_NET, EXACT_GRID, LASSO, RIDGE, Candidate
+from farelane.learning.models import ELASTIC_NET, EXACT_GRID, LASSO, RIDGE, SGD, Candidate
 from farelane.plans import modelling, preprocessing, streams
+from farelane.plans.modelling_sql import ELIGIBLE_DELIVERED_TRIPS
 from farelane.plans.preprocessing_sql import IMPUTED_FEATURES
 from farelane.plans.profiling_sql import ELIGIBLE_TRIPS, MODEL_SPLITS
 from tests import brute_force
@@ -42,6 +43,7 @@ PLANS = (
     modelling.evaluate_test,
     modelling.monthly_backtest,
     modelling.fare_regression,
+    modelling.deploy_fare_model,
 )
 
 
@@ -135,15 +137,31 @@ def test_both_solvers_reach_the_minimum(rows_of, study):
         assert row.prediction_gap < 1e-4
 
 
-def test_mllib_scores_match_the_own_ones(spark, odd_dir):
-    rmse = {(row.family, row.solver): row.rmse for row in modelling.mllib_model_scores(spark, odd_dir).collect()}
+def test_mllib_scores_match_the_own_ones_and_brute_force(spark, odd_dir):
+    rows = {(row.family, row.solver): row for row in modelling.mllib_model_scores(spark, odd_dir).collect()}
     for family, tolerance in (("sgd", 0.1), ("ridge", 1e-6), ("lasso", 1e-6), ("elastic_net", 1e-6)):
-        assert rmse[family, "farelane"] == approx(rmse[family, "mllib"], rel=tolerance)
+        assert rows[family, "farelane"].rmse == approx(rows[family, "mllib"].rmse, rel=tolerance)
+    methods = ["gradient_descent", "l-bfgs", "normal", "normal", "active_set", "normal", "active_set", "normal"]
+    assert [row.method for row in rows.values()] == methods
+
+    study = brute_force.study_of(odd_dir)
+    objectives = {each.family: each for each in (RIDGE, LASSO, ELASTIC_NET)}
+    objectives["sgd"] = Candidate("elastic_net", SGD.alpha, l1_ratio=0)
+    for row in rows.values():
+        minimiser, tolerance = study.fit(objectives[row.family]), {"gradient_descent": 0.25, "l-bfgs": 0.01}
+        assert row.n == len(study.part(VALID)[1])
+        assert row[4:7] == approx(study.scores(minimiser, VALID), rel=tolerance.get(row.method, 1e-5))
+        assert row.n_coef == np.count_nonzero(np.abs(minimiser[:-1]) > 1e-10)
 
 
 def test_gradient_descent_search(rows_of, study):
     rows = rows_of(modelling.grid_search_sgd)
     assert [(row.learning_rate, row.alpha) for row in rows] == list(product((0.001, 0.01), (0.0001, 0.001, 0.01)))
+    for row in rows:
+        rates = 1 / 17 / np.square(study.part(TRAIN)[0]).max(axis=0).clip(min=1)
+        slowed = [each for each in zip(study.encoder.names, rates, strict=True) if each[1] < row.learning_rate]
+        assert row.lowest_rate == approx(min(*rates, row.learning_rate))
+        assert row.slowed_features == ", ".join(f"{name} at {rate:.3g}" for name, rate in slowed)
     (by_holdout,), (by_folds,) = ([row for row in rows if row[flag]] for flag in ("is_best_holdout", "is_best_cv"))
     assert by_holdout.rmse == min(row.rmse for row in rows) < 1.1 * study.scores(study.fit(RIDGE), VALID)[0]
     assert by_folds.mean_rmse == min(row.mean_rmse for row in rows) < 1.1 * np.mean(fold_errors(study, RIDGE))
@@ -300,3 +318,16 @@ def test_whole_learning_job(rows_of, study):
     if row.family != "sgd":
         assert candidate_of(row) == best(study, row.family, "cv")
         assert (row.rmse, row.mae, row.r2) == approx(study.scores(study.fit(candidate_of(row), BOTH), TEST))
+
+
+def test_the_saved_model_prices_delivered_trips(table_of, rows_of, snapshot_dir, study):
+    result, (chosen,) = table_of(modelling.deploy_fare_model), rows_of(modelling.fare_regression)
+    described = ["family", "alpha", "l1_ratio", "learning_rate"]
+    unchanged = result.drop_columns([*described, "predicted_total"])
+    assert_same_rows(unchanged, run_sql(snapshot_dir, ELIGIBLE_DELIVERED_TRIPS))
+    assert all(result[name].unique().to_pylist() == [chosen[name]] for name in described)
+    rows = result.to_pandas()
+    assert np.isfinite(rows.predicted_total).all()
+    if chosen.family != "sgd":
+        expected = brute_force.predict(study.encoder(rows), study.fit(candidate_of(chosen), BOTH))
+        np.testing.assert_allclose(rows.predicted_total, expected, rtol=1e-6, atol=1e-6)
