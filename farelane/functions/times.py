@@ -26,6 +26,11 @@ def is_rush_hour(time: str) -> str:
     return is_in(f"hour({time})", RUSH_HOURS)
 
 
+def month_number(time: str) -> str:
+    """The year and month as one number, such as 202509."""
+    return f"(year({time}) * 100 + month({time}))"
+
+
 def hour_start(time: str) -> str:
     """The time cut down to its hour."""
     return f"CAST(to_date({time}) AS TIMESTAMP_NTZ) + make_dt_interval(0, hour({time}))"

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelane import files
 from farelane.functions.sql import named
+from farelane.functions.times import month_number
 from farelane.learning.features import FeatureSpace
 from farelane.learning.models import RIDGE, Candidate
 from farelane.learning.moments import collect_moments, moment_cells
@@ -26,8 +27,8 @@ from farelane.schemas import SPLIT_YEARS, ddl
 from farelane.sources.raw_layer import RawLayer
 from farelane.streaming.sinks import Feed, append_all, append_distinct, keep_current, read_table, replace_partitions
 
-_PERIOD = ("year", "month")
-_MOMENT_CELLS = {"year": "int", "month": "int", "cell": "bigint", "total": "double"}
+_SPLIT_PARTITIONS = ("split", "year", "month")
+_MOMENT_CELLS = {"cell": "bigint", "total": "double"}
 _COEFFICIENTS = {"feature": "string", "coef": "double", "n": "bigint", "batch_id": "bigint"}
 
 
@@ -43,7 +44,7 @@ def _pinned_model(raw: RawLayer, folder: str, fit: Callable[[], FareModel]) -> F
 
 def grow_splits(raw: RawLayer, folder: str, *, every: str | None = None) -> Feed:
     """Add each distinct eligible row to its split once."""
-    return append_distinct(eligible_rows(raw.obt()), folder, ["split"], _PERIOD, every)
+    return append_distinct(eligible_rows(raw.obt()), folder, _SPLIT_PARTITIONS, every)
 
 
 def quote_pickups(raw: RawLayer, folder: str, fit: Callable[[], FareModel], *, every: str | None = None) -> Feed:
@@ -57,7 +58,7 @@ def watch_daily_error(raw: RawLayer, folder: str, fit: Callable[[], FareModel],
     later_years = {split: year for split, year in SPLIT_YEARS.items() if split != "train"}
     predicted = _pinned_model(raw, folder, fit).predict(eligible_rows(raw.obt(), later_years, ["pickup_date"]))
     keys = ["service_type", "pickup_date"]
-    return keep_current(errors_and_means(predicted, keys), folder, keys, "year(pickup_date)", every)
+    return keep_current(errors_and_means(predicted, keys), folder, keys, month_number("pickup_date"), every)
 
 
 def refresh_model(
@@ -70,18 +71,20 @@ def refresh_model(
 ) -> Feed:
     """After each batch, publish the exact fit on all distinct eligible rows so far; the feed reads the latest.
 
-    Moments are stored per month, and a batch recomputes only those of its own months.
+    A batch adds the moments of its new rows to the total of the batch before. The totals take turns in two folders,
+    so a repeated batch still finds the one it starts from.
     """
     spark = raw.zones.sparkSession
     saved_space = _saved_once(spark, f"{folder}/features.json", lambda: json.dumps(asdict(fit_space())))
     space = FeatureSpace(**json.loads(saved_space))
     moments_path, published_path = f"{folder}/moments", f"{folder}/coefficients"
 
-    def publish(changed_months: DataFrame, batch_id: int) -> None:
-        cells = moment_cells(changed_months, space, _PERIOD).repartition(*_PERIOD)
-        replace_partitions(cells, moments_path, _PERIOD)
-        totals = read_table(spark, moments_path, _MOMENT_CELLS).groupBy("cell").agg(*named(total="sum(total)"))
-        moments = collect_moments(totals, space).get(())
+    def publish(added: DataFrame, batch_id: int) -> None:
+        previous, current = (f"{moments_path}/{turn % 2}" for turn in (batch_id + 1, batch_id))
+        cells = moment_cells(added, space, ["split"]).select(*_MOMENT_CELLS)
+        cells = cells.union(read_table(added.sparkSession, previous, _MOMENT_CELLS))
+        cells.groupBy("cell").agg(*named(total="sum(total)")).write.parquet(current, mode="overwrite")
+        moments = collect_moments(read_table(spark, current, _MOMENT_CELLS), space).get(())
         if moments is not None:
             rows = [(*weight, moments.n, batch_id) for weight in space.coefficients(solve(moments, candidate))]
             replace_partitions(small_frame(spark, rows, ddl(_COEFFICIENTS)).coalesce(1), published_path, ["batch_id"])
@@ -91,5 +94,5 @@ def refresh_model(
         history = read_table(spark, published_path, _COEFFICIENTS)
         return history.where(f"batch_id = {max(batches, default=0)}").drop("batch_id")
 
-    rows_feed = append_distinct(eligible_rows(raw.obt()), folder, ["split"], _PERIOD, every, after_batch=publish)
+    rows_feed = append_distinct(eligible_rows(raw.obt()), folder, _SPLIT_PARTITIONS, every, after_batch=publish)
     return Feed(rows_feed.query, latest)

@@ -6,11 +6,12 @@ A sink owns a folder: the rows lie in ``table`` and the stream's progress in ``c
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from farelane import files
@@ -18,6 +19,13 @@ from farelane.functions.sql import derive, matches_any, named
 from farelane.runtime import small_frame
 from farelane.schemas import Schema, ddl
 
+# A batch with at most this many rows broadcasts a hash of each, to pick out the stored rows that it may repeat.
+MAX_BROADCAST_ROWS = 2_000_000
+
+# A partition that this many batches have added to is merged into one folder.
+MAX_ADDITIONS = 64
+_MERGED = -1
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -50,11 +58,6 @@ def _start(stream: DataFrame, writer: DataStreamWriter, folder: str, every: str
     return Feed(query, lambda: read_table(stream.sparkSession, f"{folder}/table", dict(stream.dtypes)))
 
 
-def _touched_by(batch: DataFrame, columns: Sequence[str]) -> str:
-    """A condition for the rows that share their values of a few calendar ``columns`` with some row of a batch."""
-    return matches_any(columns, batch.select(*columns).distinct().collect())
-
-
 def append_all(stream: DataFrame, folder: str, partition_by: Sequence[str], every: str | None = None) -> Feed:
     """Append every row exactly once. Readers see a batch's files only after Spark's file log lists them."""
     writer = stream.writeStream.format("parquet").partitionBy(*partition_by).option("path", f"{folder}/table")
@@ -62,32 +65,32 @@ def append_all(stream: DataFrame, folder: str, partition_by: Sequence[str], ever
 
 
 def keep_current(
-    totals: DataFrame, folder: str, keys: Sequence[str], year_of_key: str, every: str | None = None
+    totals: DataFrame, folder: str, keys: Sequence[str], period_of_key: str, every: str | None = None
 ) -> Feed:
-    """Keep one current row per key of a streaming aggregation, rewriting only the years that a batch changes.
+    """Keep one current row per key of a streaming aggregation, rewriting only the periods that a batch changes.
 
-    ``keys`` are never null and ``year_of_key`` is an expression over them. There is no watermark, so a row
-    counts however late it comes; the state grows with the keys, not with the rows.
+    ``keys`` are never null and ``period_of_key`` is an integer expression over them. There is no watermark, so a
+    row counts however late it comes; the state grows with the keys, not with the rows.
     """
     table, pending = f"{folder}/table", f"{folder}/pending"
-    partitioned = derive(totals, key_year=year_of_key)
+    partitioned = derive(totals, key_period=period_of_key)
     schema = dict(partitioned.dtypes)
 
-    def publish(years: DataFrame) -> None:
-        replace_partitions(years.repartition("key_year"), table, ["key_year"])
+    def publish(periods: DataFrame) -> None:
+        replace_partitions(periods.repartition("key_period"), table, ["key_period"])
 
     def merge(updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
         if batch_id == 0:
             publish(updates)
             return
-        # The merged years are saved before the table is touched, so a stop halfway through loses no older key.
+        # The merged periods are saved before the table is touched, so a stop halfway through loses no older key.
         marker = f"{pending}/_batch-{batch_id}"
         updates.persist()
         try:
-            changed_years = _touched_by(updates, ["key_year"])
+            changed = matches_any(["key_period"], updates.select("key_period").distinct().collect())
             if not files.exists(spark, marker):
-                unchanged = read_table(spark, table, schema).where(changed_years).join(updates, list(keys), "left_anti")
+                unchanged = read_table(spark, table, schema).where(changed).join(updates, list(keys), "left_anti")
                 updates.unionByName(unchanged).write.parquet(pending, mode="overwrite")
                 files.create_text(spark, marker, "")
         finally:
@@ -97,32 +100,85 @@ def keep_current(
     return _start(totals, partitioned.writeStream.outputMode("update").foreachBatch(merge), folder, every)
 
 
+@dataclass(frozen=True)
+class DistinctRows:
+    """A table in ``folder`` that holds each row once. Within a partition, each batch adds a folder of its own.
+
+    The values of the ``partition_by`` columns are numbers or plain words, and never null.
+    """
+
+    spark: SparkSession
+    folder: str
+    schema: Schema
+    partition_by: Sequence[str]
+
+    def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store and return the rows that no earlier batch had. A repeated batch stores the same rows once more."""
+        batch.persist()
+        try:
+            sizes = {tuple(key): count for *key, count in batch.groupBy(*self.partition_by).count().collect()}
+            self._merge_crowded(sorted(sizes), batch_id)
+            unseen = derive(self.unseen(batch, sizes, batch_id), addition=str(batch_id))
+            replace_partitions(unseen, f"{self.folder}/table", [*self.partition_by, "addition"])
+        finally:
+            batch.unpersist()
+        return self._read([f"{self._path(key)}/addition={batch_id}" for key in sizes]).select(*self.schema)
+
+    def unseen(self, batch: DataFrame, sizes: Mapping[tuple, int], batch_id: int) -> DataFrame:
+        """The distinct new rows of a batch with the given rows per partition. Only those partitions are listed and
+        read, and unless the batch is very large, only the stored rows that share a hash with it are shuffled."""
+        stored = self._read(map(self._path, sizes)).where(f"addition != {batch_id}").select(*self.schema)
+        if sum(sizes.values()) <= MAX_BROADCAST_ROWS:
+            hashes = F.broadcast(batch.select(F.xxhash64(*self.schema).alias("_hash")))
+            stored = stored.join(hashes, F.xxhash64(*self.schema) == F.col("_hash"), "left_semi")
+        marked = derive(batch, is_stored="false").union(derive(stored, is_stored="true"))
+        return marked.groupBy(*self.schema).agg(*named(seen="any(is_stored)")).where("NOT seen").drop("seen")
+
+    def _merge_crowded(self, keys: Sequence[tuple], batch_id: int) -> None:
+        """Rewrite partitions of many additions as one. They are copied aside first, so a stop loses no row."""
+        pending = f"{self.folder}/pending"
+        marker = f"{pending}/_batch-{batch_id}"
+        if not files.exists(self.spark, marker):
+            crowded = [key for key in keys if len(files.list_folder(self.spark, self._path(key))) >= MAX_ADDITIONS]
+            if not crowded:
+                return
+            earlier = self._read(map(self._path, crowded)).where(f"addition != {batch_id}")
+            earlier.select(*self.schema).write.parquet(pending, mode="overwrite")
+            files.create_text(self.spark, marker, json.dumps(crowded))
+        for key in json.loads(files.read_text(self.spark, marker)):
+            rows = read_table(self.spark, pending, self.schema).where(matches_any(self.partition_by, [key]))
+            writer = derive(rows.drop(*self.partition_by), addition=str(_MERGED)).write.partitionBy("addition")
+            writer.option("partitionOverwriteMode", "static").parquet(self._path(key), mode="overwrite")
+
+    def _path(self, key: Sequence) -> str:
+        levels = (f"{name}={value}" for name, value in zip(self.partition_by, key, strict=True))
+        return "/".join([self.folder, "table", *levels])
+
+    def _read(self, paths: Iterable[str]) -> DataFrame:
+        present = [files.escape_glob(path) for path in paths if files.exists(self.spark, path)]
+        schema = ddl({**self.schema, "addition": "bigint"})
+        if not present:
+            return small_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).option("basePath", f"{self.folder}/table").parquet(*present)
+
+
 def append_distinct(
     stream: DataFrame,
     folder: str,
     partition_by: Sequence[str],
-    period_columns: Sequence[str],
     every: str | None = None,
     after_batch: Callable[[DataFrame, int], None] | None = None,
 ) -> Feed:
     """Append each distinct row once, however far apart its copies arrive.
 
-    The table itself is the memory of what was seen, so no executor holds state that grows with the rows, and
-    a repeated batch adds nothing. A batch is compared only with the stored rows of its own periods;
-    ``after_batch`` gets the rows of those periods once they are up to date, and the batch id.
+    The table itself is the memory of what was seen, so no executor holds state that grows with the rows.
+    ``after_batch`` gets the rows that a batch added and its id; it gets the same again if the batch is repeated.
     """
-    table, schema = f"{folder}/table", dict(stream.dtypes)
+    schema = dict(stream.dtypes)
 
     def add_unseen(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        own_periods = _touched_by(batch, [*partition_by, *period_columns]) if files.exists(spark, table) else "true"
-        stored = read_table(spark, table, schema).where(own_periods)
-        marked = derive(batch, is_stored="false").union(derive(stored, is_stored="true"))
-        unseen = marked.groupBy(*schema).agg(*named(is_stored="any(is_stored)")).where("NOT is_stored")
-        # A plain append would also commit the files that a killed attempt left behind; a new partition cannot.
-        addition = derive(unseen.drop("is_stored"), addition=f"'batch-{batch_id}-{uuid.uuid4().hex[:8]}'")
-        replace_partitions(addition, table, [*partition_by, "addition"])
+        added = DistinctRows(batch.sparkSession, folder, schema, partition_by).add(batch, batch_id)
         if after_batch:
-            after_batch(read_table(spark, table, schema).where(own_periods), batch_id)
+            after_batch(added, batch_id)
 
     return _start(stream, stream.writeStream.foreachBatch(add_unseen), folder, every)

@@ -58,4 +58,4 @@ def count_hourly_pickups(raw: RawLayer, folder: str, *, every: str | None = None
     keys = ["service_type", "pu_borough", "hour_start"]
     pickups = derive(raw.obt(), hour_start=times.hour_start("pickup_datetime"))
     totals = pickups.groupBy(*keys).agg(*named(trips="count(*)", revenue="sum(total_amount)"))
-    return keep_current(totals, folder, keys, "year(hour_start)", every)
+    return keep_current(totals, folder, keys, times.month_number("hour_start"), every)

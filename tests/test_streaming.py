@@ -19,7 +19,7 @@ from farelane.sources.snapshot import Snapshot
 from farelane.streaming import models, sinks, trips
 from farelane.streaming.sources import raw_streams, read_stream
 from tests.builders import priced_trips, trip, write_parquet, write_snapshot
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, run_sql, shuffled_rows
 
 EARLY = [*priced_trips(150, years=[2023, 2025]), trip(2025, pickup=datetime(2041, 1, 1)), trip(vendorid=None)]
 LATE = [*priced_trips(30, seed=1, years=[2024, 2025]), trip(2025, passenger_count=0), *EARLY[-12:]]
@@ -92,6 +92,23 @@ def test_duplicates_are_dropped_across_a_restart(run_with_restart, everything):
     assert_same_rows(run_with_restart(models.grow_splits), run_sql(everything, profiling_sql.MODEL_SPLITS))
 
 
+def test_a_batch_reads_its_own_months_and_shuffles_its_own_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "MAX_ADDITIONS", 4)
+    table = sinks.DistinctRows(spark, str(tmp_path), {"month": "int", "id": "bigint"}, ["month"])
+    table.add(spark.range(5000).selectExpr("1 AS month", "id"), 0)
+    for batch_id in range(1, 11):
+        batch = spark.range(90 * batch_id, 90 * batch_id + 100, 1, 1).selectExpr("2 AS month", "id")
+        unseen = table.unseen(batch, {(2,): 100}, batch_id)
+        assert all("month=2" in path for path in unseen.inputFiles())
+        assert shuffled_rows(unseen) <= 110
+        assert table.add(batch, batch_id).count() == (100 if batch_id == 1 else 90)
+        if batch_id in (7, 8):
+            assert table.add(batch, batch_id).count() == 90
+    assert len(list(tmp_path.glob("table/month=2/addition=*"))) <= 4
+    stored = sinks.read_table(spark, str(tmp_path / "table"), table.schema).where("month = 2")
+    assert sorted(row.id for row in stored.collect()) == list(range(90, 1000))
+
+
 def test_quotes_come_from_the_same_model_after_a_restart(spark, run_with_restart, everything, model):
     fit, raw = only_once(model), Snapshot(spark, everything).raw_layer()
     quotes = run_with_restart(lambda arriving, folder: models.quote_pickups(arriving, folder, fit))
