@@ -28,6 +28,13 @@ def _column_names(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return small_frame(rows.sparkSession, [(name,) for name in columns], "column_name string")
 
 
+def _with_quartiles(counts: DataFrame) -> DataFrame:
+    """Value counts with their column's quartiles. Those are one row per column, fetched so that their size is known."""
+    quartiles = exact_quantiles(counts)
+    fetched = counts.sparkSession.createDataFrame(quartiles.toArrow(), quartiles.schema)
+    return join_lookup(counts, fetched, ["column_name"], "inner")
+
+
 def centers_and_scales(columns: Sequence[str]) -> list[Column]:
     """Aggregates for the row count ``n`` and, per column, a struct of its mean and population deviation.
 
@@ -48,7 +55,7 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     # Sums are taken around the median, which avoids cancellation and gives a constant column exactly 0.
     first, second = "sum(weight * (value - median))", "sum(weight * pow(value - median, 2))"
     summary = (
-        join_lookup(counts, exact_quantiles(counts), ["column_name"], "inner")
+        _with_quartiles(counts)
         .groupBy("column_name", "n", "q1", "median", "q3")
         .agg(
             *named(
@@ -68,8 +75,7 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def boxplots(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Quartiles, whiskers and outlier counts of each column that has values."""
-    counts = value_counts(rows, columns)
-    boxed = join_lookup(counts, exact_quantiles(counts), ["column_name"], "inner")
+    boxed = _with_quartiles(value_counts(rows, columns))
     return (
         derive(boxed, side=_outlier_side("value"))
         .groupBy("column_name", "q1", "median", "q3")

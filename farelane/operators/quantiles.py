@@ -1,9 +1,9 @@
 """Exact quantiles of groups of any size.
 
-Spark's ``percentile`` keeps every distinct value of a group in one task's memory. Here the rows are first
-reduced to a count per distinct value, and the values are put in buckets by magnitude. The bucket totals show
-which few buckets hold the wanted ranks, and only those are sorted. A bucket that is still too large for one
-task is cut into equal parts and searched in the same way.
+Spark's ``percentile`` keeps every distinct value of a group in one task's memory. Here the values are put in
+buckets by magnitude. The bucket totals show which few buckets hold the wanted ranks, and only their distinct
+values are sorted. A bucket that is still too large for one task is cut into equal parts and searched in the
+same way.
 """
 
 from __future__ import annotations
@@ -27,24 +27,41 @@ _MIN_BYTES_PER_VALUE = 0.25
 
 # 64 buckets per power of two, numbered in the order of their values. No double is below 2^-1074.
 _BUCKET_BY_MAGNITUDE = "if(value = 0, 0L, CAST(signum(value) * ceil(64 * (log2(abs(value)) + 1075)) AS BIGINT))"
+_UNRANKED = {"n": "CAST(NULL AS BIGINT)", "before": "0L"}
 _PART_OF_BUCKET = "coalesce(floor(1024 * try_divide(value - low, high - low)), 0)"
 
 
+def _finite_values(rows: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    values = ", ".join(f"{literal(name)}, CAST({name} AS DOUBLE)" for name in columns)
+    return rows.selectExpr(*keys, f"stack({len(columns)}, {values}) AS (column_name, value)").where(is_finite("value"))
+
+
 def value_counts(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """The stored distribution of each column in each group: ``keys, column_name, value, weight``.
 
     Nulls, NaN and infinities are left out.
     """
-    values = ", ".join(f"{literal(name)}, CAST({name} AS DOUBLE)" for name in columns)
-    counts = (
-        rows.selectExpr(*keys, f"stack({len(columns)}, {values}) AS (column_name, value)")
-        .where(is_finite("value"))
-        .groupBy(*keys, "column_name", "value")
-        .agg(*named(weight="count(*)"))
-    )
+    counts = _finite_values(rows, columns, keys).groupBy(*keys, "column_name", "value").agg(*named(weight="count(*)"))
     return materialize(counts, "value-counts")
 
 
+def quantiles_of_rows(
+    rows: DataFrame,
+    columns: Sequence[str],
+    keys: Sequence[str] = (),
+    quantiles: Mapping[str, float] = QUARTILES,
+    *,
+    max_sorted_values: int = MAX_SORTED_VALUES,
+) -> DataFrame:
+    """As :func:`exact_quantiles`, for columns whose values are mostly distinct.
+
+    It scans ``rows`` twice instead of storing their distribution, and shuffles only values near a wanted rank.
+    """
+    values = derive(_finite_values(rows, columns, keys), weight="1L", **_UNRANKED)
+    keys = [*keys, "column_name"]
+    return _interpolate(_narrow(values, keys, quantiles.values(), max_sorted_values, repeats=True), keys, quantiles)
+
+
 def exact_quantiles(
     counts: DataFrame, quantiles: Mapping[str, float] = QUARTILES, *, max_sorted_values: int = MAX_SORTED_VALUES
 ) -> DataFrame:
@@ -53,9 +70,13 @@ def exact_quantiles(
     Quantile p is the value at position p * (n - 1) of the sorted values, interpolated linearly.
     """
     keys = [name for name in counts.columns if name not in ("value", "weight")]
-    values = derive(counts, n="CAST(NULL AS BIGINT)", before="0L")
+    values = derive(counts, **_UNRANKED)
     if estimated_bytes(counts) > max_sorted_values * _MIN_BYTES_PER_VALUE:
         values = _narrow(values, keys, quantiles.values(), max_sorted_values)
+    return _interpolate(values, keys, quantiles)
+
+
+def _interpolate(values: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
     interpolated = {}
     for name, share in quantiles.items():
         below, above = (f"max(value) FILTER (WHERE {holds})" for holds in _holds_neighbours(share))
@@ -64,8 +85,13 @@ def exact_quantiles(
     return _with_ranks(values, keys, "value").groupBy(*keys, "n").agg(*named(**interpolated))
 
 
-def _narrow(values: DataFrame, keys: Sequence[str], shares: Collection[float], max_sorted_values: int) -> DataFrame:
-    """Short runs of each group's values that hold all the wanted ranks; ``before`` counts the rows ahead of a run."""
+def _narrow(
+    values: DataFrame, keys: Sequence[str], shares: Collection[float], max_sorted_values: int, *, repeats: bool = False
+) -> DataFrame:
+    """Short runs of each group's values that hold all the wanted ranks; ``before`` counts the rows ahead of a run.
+
+    With ``repeats``, a value may come in several rows, which are merged once their bucket is known to be wanted.
+    """
     bucket = [*keys, "before", "bucket"]
     is_wanted = " OR ".join(holds for share in shares for holds in _holds_neighbours(share))
     values = derive(values, bucket=_BUCKET_BY_MAGNITUDE)
@@ -77,6 +103,8 @@ def _narrow(values: DataFrame, keys: Sequence[str], shares: Collection[float], m
         wanted = materialize(derive(wanted, start="reached - weight").drop("reached", "weight"), "buckets")
         values = join_lookup(values.drop("n"), wanted, bucket, "inner", nulls_match=True)
         values = values.selectExpr(*keys, "value", "weight", "n", "start AS before", f"{_PART_OF_BUCKET} AS bucket")
+        if repeats:
+            values, repeats = values.groupBy(*bucket, "n", "value").agg(*named(weight="sum(weight)")), False
         if wanted.where(f"size > {max_sorted_values}").isEmpty():
             return values
         values = materialize(values, "value-counts")

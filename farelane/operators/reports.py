@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from farelane.functions.casts import finite_or_null
 from farelane.functions.sql import derive, named
-from farelane.operators.quantiles import MEDIAN, exact_quantiles, value_counts
+from farelane.operators.quantiles import MEDIAN, quantiles_of_rows
 
 _FLOW_MEDIANS = {
     "median_duration_min": "trip_duration_min",
@@ -42,6 +42,6 @@ def weekly_demand(obt: DataFrame) -> DataFrame:
 def flows(obt: DataFrame) -> DataFrame:
     """Trips and exact median duration, speed and total between boroughs, in and outside rush hours."""
     keys = ["pu_borough", "do_borough", "is_rush_hour"]
-    medians = exact_quantiles(value_counts(obt, list(_FLOW_MEDIANS.values()), keys), MEDIAN)
+    medians = quantiles_of_rows(obt, list(_FLOW_MEDIANS.values()), keys, MEDIAN)
     picks = {name: f"max(median) FILTER (WHERE column_name = '{column}')" for name, column in _FLOW_MEDIANS.items()}
     return medians.groupBy(*keys).agg(*named(trips="max(n)", **picks))

@@ -2,8 +2,8 @@
 
 Every copy of every row draws a ticket from a seeded hash of its content and its copy number, and the
 smallest tickets of a period win. No period is ever sorted whole: its size tells below which ticket the winners
-are expected, and only those few are ranked. Only 128-bit fingerprints are shuffled; the winning rows are
-picked up by a second scan.
+are expected, and only those few are ranked. The first scan stores a count per 128-bit fingerprint, from which
+the winners are drawn; the second picks up their rows, and the periods that are small enough to be taken whole.
 """
 
 from __future__ import annotations
@@ -35,21 +35,20 @@ def sample_periods(rows: DataFrame, period: Sequence[str], size: int, seed: int
     """
     if size < 1:
         raise ValueError(f"size must be positive, not {size}")
-    available = {tuple(key): count for *key, count in rows.groupBy(*period).count().collect()}
-    large = {key: count for key, count in available.items() if count > size}
+    # The hash skips nulls, so their positions are hashed as well.
+    content = ", ".join(f"{name}, {name} IS NULL" for name in rows.columns)
+    hashed = derive(rows, _hash_a=f"xxhash64({seed}L, {content})", _hash_b=f"xxhash64({content}, {seed}L)")
+    counted = materialize(hashed.groupBy(*period, *_FINGERPRINT).agg(*named(_copies="count(*)")), "fingerprints")
+    sizes = counted.groupBy(*period).sum("_copies").collect()
+    large = {tuple(key): count for *key, count in sizes if count > size}
     if not large:
         return rows
 
-    # The hash skips nulls, so their positions are hashed as well.
-    content = ", ".join(f"{name}, {name} IS NULL" for name in rows.columns)
-    pool = rows.where(matches_any(period, large))
-    pool = derive(pool, _hash_a=f"xxhash64({seed}L, {content})", _hash_b=f"xxhash64({content}, {seed}L)")
-    counted = pool.groupBy(*period, *_FINGERPRINT).agg(*named(_copies="count(*)"))
-    winners = _winners(_tickets(counted, max(large.values())), period, large, size)
-
-    drawn = join_lookup(pool, winners, _FINGERPRINT, "inner", broadcast_bytes=_WINNERS_BROADCAST_BYTES).distinct()
-    drawn = derive(drawn, _copy="explode(sequence(1, _drawn))").selectExpr(*rows.columns)
-    return rows.where(matches_any(period, available.keys() - large.keys())).union(drawn)
+    is_large = matches_any(period, large)
+    winners = _winners(_tickets(counted.where(is_large), max(large.values())), period, large, size)
+    marked = join_lookup(hashed, winners, _FINGERPRINT, broadcast_bytes=_WINNERS_BROADCAST_BYTES)
+    drawn = marked.where(f"_drawn IS NOT NULL OR NOT ({is_large})").groupBy(*rows.columns, "_drawn")
+    return drawn.agg(*named(_copy="explode(sequence(1, coalesce(_drawn, count(*))))")).select(*rows.columns)
 
 
 def _tickets(counted: DataFrame, most_copies: int) -> DataFrame:

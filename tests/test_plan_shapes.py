@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from farelane.operators import profile
 from farelane.operators.joins import join_lookup
 from farelane.plans import cleaning, profiling, reporting
 from farelane.plans.workspace import raw_layer
@@ -43,6 +44,12 @@ def test_monthly_reports_shuffle_once_after_a_partial_aggregate(spark, data_dir,
     assert steps[steps.index("Exchange") - 1] == "HashAggregate"
 
 
+@pytest.mark.parametrize("summarize", [profile.describe, profile.boxplots])
+def test_quartiles_are_broadcast_however_many_values_there_are(spark, summarize):
+    plan = physical_plan(summarize(spark.range(60_000).selectExpr("sqrt(id) AS x"), ["x"]))
+    assert "BroadcastHashJoin" in plan and "_salt" not in plan
+
+
 def test_top_values_are_cut_before_they_meet_in_one_task(spark, data_dir):
     assert operators(profiling.top_values(spark, data_dir)).count("WindowGroupLimit") == 2
 

@@ -34,13 +34,15 @@ def test_quantiles_are_exact_however_far_the_groups_are_narrowed(spark, max_sort
         None: np.arange(100.0),
     }
     rows = [(key, value) for key, values in groups.items() for value in (*values, nan, inf, None)]
-    counts = quantiles.value_counts(frame(spark, rows, {"key": "string", "x": "double"}), ["x"], ["key"])
+    table = frame(spark, rows, {"key": "string", "x": "double"})
     wanted = {"lowest": 0.0, **quantiles.QUARTILES, "highest": 1.0}
-    found = quantiles.exact_quantiles(counts, wanted, max_sorted_values=max_sorted_values).collect()
-    assert {row.key: row[2:] for row in found} == {
-        key: approx((len(values), *np.quantile(values, list(wanted.values()))), rel=1e-14)
-        for key, values in groups.items()
-    }
+    counts, limit = quantiles.value_counts(table, ["x"], ["key"]), {"max_sorted_values": max_sorted_values}
+    from_rows = quantiles.quantiles_of_rows(table, ["x"], ["key"], wanted, **limit)
+    for found in (quantiles.exact_quantiles(counts, wanted, **limit), from_rows):
+        assert {row.key: row[2:] for row in found.collect()} == {
+            key: approx((len(values), *np.quantile(values, list(wanted.values()))), rel=1e-14)
+            for key, values in groups.items()
+        }
 
 
 def test_describing_few_and_equal_values(spark):
@@ -103,6 +105,20 @@ def test_copies_of_a_row_are_drawn_one_by_one(spark, monkeypatch):
     assert Counter(sampling.sample_periods(rows, ["month"], 900, seed=7).collect()) != sample
 
 
+def test_sampling_reads_its_input_twice(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(100).selectExpr("if(id < 95, 2, 1) AS month", "id")
+    rows = rows.mapInArrow(count_rows, rows.schema)
+    assert len(sampling.sample_periods(rows, ["month"], 10).collect()) == 15
+    assert read.value == 200
+
+
 def test_monthly_samples_are_proportional_parts_of_the_eligible_rows(spark, snapshot_dir):
     eligible = run_sql(snapshot_dir, ELIGIBLE_TRIPS)
     assert_same_rows(profiling.sample_per_month(spark, snapshot_dir), eligible)
