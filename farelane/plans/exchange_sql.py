@@ -1,7 +1,9 @@
 """The results of :mod:`farelane.plans.exchange`, stated independently in DuckDB SQL."""
 
+from farelane.plans.building_sql import FULL_OBT, REFRESHED_OBT
 from farelane.plans.cleaning_sql import UNIFIED_TRIPS
 from farelane.plans.profiling_sql import ELIGIBLE_TRIPS
+from farelane.schemas import OBT
 
 APPENDED_TRIP_TOTALS = f"""
 SELECT service_type, source_year, source_month, count(*) AS row_count, min(pickup_datetime) AS first_pickup,
@@ -9,3 +11,14 @@ SELECT service_type, source_year, source_month, count(*) AS row_count, min(picku
 FROM ({UNIFIED_TRIPS}) GROUP BY ALL"""
 
 MODELLING_ROWS = f"SELECT * EXCLUDE (split, pickup_datetime) FROM ({ELIGIBLE_TRIPS}) WHERE month BETWEEN 1 AND 12"
+
+_PUBLISHED = "(year = 2024 AND month IN (1, 2, 3) AND service_type = 'yellow' OR year = 2025 AND month = 9)"
+_FINITE = ", ".join(
+    f"if(isfinite({name}), {name}, {0 if name == 'tip_amount' else 'NULL'}) AS {name}"
+    for name, sql_type in OBT.items()
+    if sql_type == "double"
+)
+
+PARTLY_PUBLISHED_OBT = f"""
+SELECT * REPLACE ({_FINITE})
+FROM (FROM ({FULL_OBT}) WHERE NOT {_PUBLISHED} UNION ALL FROM ({REFRESHED_OBT}) WHERE {_PUBLISHED})"""

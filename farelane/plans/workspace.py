@@ -84,7 +84,7 @@ def scratch_database(spark: SparkSession) -> Database:
     if url := spark.conf.get(JDBC_URL_SETTING, None):
         return Database(spark, url, namespace).create()
     # Derby inserts into a table one row at a time, so more writers would only contend.
-    return Database(spark, _embedded_database(spark), namespace, max_writers=2).create()
+    return Database(spark, _embedded_database(spark), namespace, max_writers=2, max_transactions=1).create()
 
 
 @cache
