@@ -7,14 +7,16 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 from datetime import datetime
 from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelane.jobs import build, load, publish, refresh, train, upkeep
+from farelane.jobs import build, load, price, publish, refresh, train, upkeep
 from farelane.learning.quoting import FareModel
+from farelane.learning.sgd import DEFAULT_SETTINGS, SgdSettings
 from farelane.operators.deliveries import LOAD_YEARS, validate
 from farelane.plans import (
     building,
@@ -28,12 +30,13 @@ from farelane.plans import (
     streams,
 )
 from farelane.runtime import small_frame
-from farelane.schemas import ALL_MONTHS, ALL_SERVICES, SERVICES, service_months
+from farelane.schemas import ALL_MONTHS, ALL_SERVICES, service_months
 from farelane.session import start_session
 from farelane.sources.database import Database
 from farelane.sources.landing import LandingFolder
 from farelane.sources.split_cache import SplitSettings
 from farelane.sources.warehouse import Warehouse
+from farelane.sources.zone_file import read_zone_file
 from farelane.streaming import models as live_models
 from farelane.streaming import trips as live_trips
 from farelane.streaming.sources import raw_streams
@@ -133,6 +136,11 @@ def _apply_zones(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return upkeep.apply_zones(_warehouse(spark, args), built_at=args.clock).audit()
 
 
+def _audit_nulls(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Count the nulls in each column of the one big table, and flag those in required columns."""
+    return upkeep.audit_nulls(_warehouse(spark, args))
+
+
 def _quarantine(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Store the raw trips that a build drops, and count them by reason."""
     return upkeep.quarantine_rejected(_warehouse(spark, args)).groupBy("service_type", "reason").count()
@@ -141,10 +149,17 @@ def _quarantine(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Tune, choose, refit and test a fare model on the one big table."""
     settings = SplitSettings(months=args.months, rows_per_month=args.rows_per_month)
-    report = train.train_fare_model(_warehouse(spark, args).obt().read(), args.cache, settings)
-    if args.save_model:
-        report.fare_model().save(spark, args.save_model)
-    return report.summary()
+    descent = SgdSettings(**{name: getattr(args, f"sgd_{name}") for name in asdict(DEFAULT_SETTINGS)})
+    obt = _warehouse(spark, args).obt().read()
+    return train.train_fare_model(obt, args.cache, settings, sgd_settings=descent, model_path=args.save_model).summary()
+
+
+def _price(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Price the trips in a landing folder with a saved model and a zone CSV file."""
+    zones = read_zone_file(spark, args.zones)
+    if zones.isEmpty():
+        raise SystemExit(f"there are no zones in {args.zones}")
+    return price.price_deliveries(args.model, args.landing, zones, years=args.years)
 
 
 def _quote(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -154,16 +169,14 @@ def _quote(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Copy the zones, the raw trips and the one big table to a relational database."""
+    """Send the zones and chosen service-months of the raw trips and the one big table to a database."""
     warehouse = _warehouse(spark, args)
     properties = json.loads(Path(args.properties).read_text()) if args.properties else {}
     raw = Database(spark, args.url, warehouse.raw_namespace, properties)
     analytics = Database(spark, args.url, warehouse.analytics_namespace, properties)
-    written = [(publish.ZONE_TABLE, publish.publish_zones(raw, warehouse.zones().read()))]
-    for name, service in SERVICES.items():
-        written.append((service.raw_table, publish.replace_trips(raw, name, warehouse.raw_trips(name).read())))
-    written.append((publish.OBT_TABLE, publish.publish_obt(analytics, warehouse.obt().read())))
-    return small_frame(spark, written, "table_name string, rows_written bigint")
+    publish.publish_zones(raw, warehouse.zones().read())
+    choice = {"years": args.years, "months": args.months, "services": args.services}
+    return publish.publish_months(warehouse, raw, analytics, **choice).where("rows_deleted + rows_written > 0")
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -243,16 +256,22 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--drop", nargs="+", type=period, default=(), metavar="YYYY-MM")
 
     command(_apply_zones, "warehouse", clock=True)
+    command(_audit_nulls, "warehouse")
     command(_quarantine, "warehouse")
 
     sub = command(_train, "warehouse", "cache")
     sub.add_argument("--months", type=numbers, help="use only these months of each year")
     sub.add_argument("--rows-per-month", type=int, help="train on a random sample of each month")
     sub.add_argument("--save-model", metavar="FILE", help="save the refitted model to this new JSON file")
+    for name, default in asdict(DEFAULT_SETTINGS).items():
+        option = f"--sgd-{name.replace('_', '-')}"
+        sub.add_argument(option, type=type(default), default=default, help="default: %(default)s")
 
+    scope(command(_price, "model", "landing", "zones"), LOAD_YEARS, months_and_services=False)
     scope(command(_quote, "warehouse", "model"), build.BUILD_YEARS)
 
     sub = command(_publish, "warehouse", "url")
+    scope(sub, build.BUILD_YEARS)
     sub.add_argument("--properties", metavar="FILE", help="JSON file of JDBC properties, such as user and password")
 
     sub = command(_stream, "warehouse", "feed", "folder")
