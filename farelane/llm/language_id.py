@@ -86,8 +86,9 @@ class LanguageTagger:
 
     def keep_identified(self, docs: DataFrame, min_share: float = 0.5) -> DataFrame:
         """The rows, unchanged, in which one learned language holds at least ``min_share`` of the words."""
-        tagged = self.tag("text")
-        return docs.where((tagged.score > 0) & (tagged.score >= min_share))
+        if not 0 < min_share <= 1:
+            raise ValueError(f"min_share must be above 0 and at most 1, not {min_share}")
+        return docs.where(self.tag("text").score >= min_share)
 
 
 def _sample(labelled: DataFrame, settings: CrfSettings) -> list[Row]:

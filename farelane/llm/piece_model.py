@@ -205,14 +205,19 @@ def _as_text(raw: bytes) -> str:
 
 def decode_columns(model: PieceModel, columns: Iterable[pa.Array]) -> Iterator[pa.Array]:
     """The text of each list of ids. A null list gives null; a null id, or one outside the model, is the unknown id."""
-    surfaces = pa.array([_surface(model, *each) for each in zip(model.pieces, model.kinds, strict=True)], pa.binary())
+    spelled = [_surface(model, *each) for each in zip(model.pieces, model.kinds, strict=True)]
+    is_control = np.equal(model.kinds, CONTROL)
+    continues = np.array([b"\x80" <= surface < b"\xc0" for surface in spelled])
+    surfaces = pa.array([*spelled, b"\xff"], pa.binary())
     for column in columns:
         sizes = pc.list_value_length(column).fill_null(0).to_numpy()
         for start, stop in batches.spans(sizes + 1, _IDS_PER_BLOCK):
             rows = column[start:stop]
             ids = rows.flatten().fill_null(-1).to_numpy()
-            ids = np.where((ids >= 0) & (ids < len(surfaces)), ids, model.kinds.index(UNKNOWN))
-            joined = pc.binary_join(batches.nested(surfaces.take(ids), sizes[start:stop]), b"").to_pylist()
+            ids = np.where((ids >= 0) & (ids < len(spelled)), ids, model.kinds.index(UNKNOWN))
+            # A control id has no text but ends a character, so a byte that would continue it is a stray.
+            taken = surfaces.take(np.where(np.roll(is_control[ids], 1) & continues[ids], len(spelled), ids))
+            joined = pc.binary_join(batches.nested(taken, sizes[start:stop]), b"").to_pylist()
             each = np.split(ids, np.cumsum(sizes[start : stop - 1]))
             texts = [_as_text(raw[_added_spaces(model, own) :]) for raw, own in zip(joined, each, strict=True)]
             yield pa.array(texts, pa.string(), mask=rows.is_null().to_numpy(False))

@@ -1,6 +1,7 @@
 """The prefix-table encoder and the decoder against the SentencePiece library and against plain merging."""
 
 import os
+import random
 from array import array
 from itertools import pairwise
 from pathlib import Path
@@ -73,9 +74,9 @@ def test_a_model_that_squeezes_spaces_agrees_with_the_library(model_file):
     assert decoded.to_pylist() == [library.decode(ids) for ids in library.encode(texts)]
 
 
-@settings(max_examples=10, deadline=None)
-@given(st.lists(st.lists(st.integers(0, 275) | st.sampled_from([1, 2, 28705, 229, 153]), max_size=8), min_size=40))
-def test_any_ids_decode_as_in_the_library(library, model, lists):
+def test_any_ids_decode_as_in_the_library(library, model):
+    chance, choices = random.Random(0), [*range(276), *[1, 2, 28705, 229, 204, 153] * 40]
+    lists = [chance.choices(choices, k=chance.randrange(8)) for _ in range(5000)]
     (decoded,) = piece_model.decode_columns(model, [pa.array(lists, pa.list_(pa.int32()))])
     assert decoded.to_pylist() == [library.decode(ids) if ids else "" for ids in lists]
 
