@@ -12,11 +12,17 @@ SELECT * FROM (
     FROM (SELECT doc_id, string_split(text, chr(10)) AS lines FROM documents)
 ) WHERE regexp_matches(line, {_WORD})"""
 
+_FIVE_WORDS = " || ' ' || ".join(f"lead(word, {ahead}) OVER in_text" for ahead in range(5))
+
 BASE_QUALITY_MEASURES = f"""
 WITH texts AS ({_WORDS}),
 windows AS (
-    SELECT doc_id, start, count(*) OVER (PARTITION BY doc_id, words[start : start + 4]) AS found
-    FROM (SELECT doc_id, words, unnest(range(1, len(words) - 3)) AS start FROM texts)
+    SELECT doc_id, start, count(*) OVER (PARTITION BY doc_id, phrase) AS found
+    FROM (
+        SELECT doc_id, start, {_FIVE_WORDS} AS phrase
+        FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS start FROM texts)
+        WINDOW in_text AS (PARTITION BY doc_id ORDER BY start)
+    ) WHERE phrase IS NOT NULL
 ),
 repeats AS (
     SELECT doc_id, count(DISTINCT start + step) AS words_in_repeats
