@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from farelane.functions.sql import named, project
 from farelane.llm import ngram_blocks
 from farelane.llm.batches import BLOCK_BYTES
-from farelane.llm.scratch import Scratch, freeing_shuffles, store
+from farelane.llm.scratch import Scratch, store
 from farelane.llm.text import shuffle_partitions
 from farelane.runtime import union_all
 
@@ -73,7 +73,8 @@ def score_texts(docs: DataFrame, trains: str = "true", order: int = 3, block_byt
             return paired.applyInArrow(lambda block, counts: work(block, counts, *arguments), schema)
 
         cells = with_counts(ngram_blocks.held_out_cells, ngram_blocks.CELL_SCHEMA, order, texts, tokens)
-        weights = _learn_weights(cells, order, types)
+        fitted = scratch.store(_fit_buckets(cells, order, types), "weights")
+        weights = {row.bucket: row.weights for row in fitted.collect()}
         scores = with_counts(ngram_blocks.score_block, ngram_blocks.SCORE_SCHEMA, order, texts, tokens, types, weights)
         return ScoredCorpus(store(scores, "scores"), tokens, types, weights)
 
@@ -94,12 +95,10 @@ def _corpus_counts(blocks: DataFrame, length: int, shards: int) -> DataFrame:
     return answers.withColumn("length", F.lit(length))
 
 
-def _learn_weights(cells: DataFrame, order: int, types: int) -> dict[int, list[float]]:
+def _fit_buckets(cells: DataFrame, order: int, types: int) -> DataFrame:
     """Pool the cells of all blocks and fit each bucket on its own. Their number grows with the log of the corpus."""
     sums = ", ".join(f"sum(sums[{index}])" for index in range(order))
     pooled = cells.groupBy("bucket", "cell").agg(*named(events="sum(events)", sums=f"array({sums})"))
-    fitted = pooled.groupBy("bucket").applyInArrow(
+    return pooled.groupBy("bucket").applyInArrow(
         lambda bucket: ngram_blocks.fit_weights(bucket, order, 1 / (types + 1)), ngram_blocks.WEIGHT_SCHEMA
     )
-    with freeing_shuffles(cells.sparkSession):
-        return {row.bucket: row.weights for row in fitted.collect()}

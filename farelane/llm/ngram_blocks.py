@@ -18,8 +18,8 @@ from farelane.llm import batches
 batches.travels_with_tasks(__name__)
 
 BLOCK_SCHEMA = "doc_ids array<bigint>, trains array<boolean>, sizes array<bigint>, vocabulary binary, tokens binary"
-REQUEST_SCHEMA = "shard int, block bigint, grams array<bigint>, counts array<int>"
-ANSWER_SCHEMA = "shard int, block bigint, counts array<bigint>, known bigint"
+REQUEST_SCHEMA = "shard int, block bigint, grams array<bigint>, small array<tinyint>, large array<bigint>"
+ANSWER_SCHEMA = "shard int, block bigint, small array<tinyint>, large array<bigint>, known bigint"
 CELL_SCHEMA = "bucket bigint, cell bigint, events bigint, sums array<double>"
 WEIGHT_SCHEMA = "bucket bigint, events bigint, weights array<double>"
 SCORE_SCHEMA = "doc_id bigint, trains boolean, n_tokens bigint, n_known bigint, base_score double, score double"
@@ -32,6 +32,31 @@ _EM_ROUNDS = 500
 _EM_TOLERANCE = 1e-9
 
 
+def _pack_tokens(tokens: np.ndarray) -> bytes:
+    """Indexes compress far better with their first bytes together, then their second bytes, and so on."""
+    return pa.compress(tokens.astype(np.int32).view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack_tokens(packed: pa.Buffer, count: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 4 * count, "zstd"), np.uint8).reshape(4, -1)
+    return np.stack(planes, axis=1).view(np.int32).ravel()
+
+
+def _pack_counts(counts: np.ndarray, sizes: np.ndarray) -> dict[str, pa.ListArray]:
+    """Runs of counts as two columns. Most fit the byte in ``small``; a -1 there stands for the next in ``large``."""
+    is_large = counts > np.iinfo(np.int8).max
+    return {
+        "small": batches.nested(np.where(is_large, -1, counts).astype(np.int8), sizes),
+        "large": batches.nested(counts[is_large], np.diff(batches.offsets(is_large)[batches.offsets(sizes)])),
+    }
+
+
+def _unpack_counts(rows: pa.Table) -> np.ndarray:
+    counts = pc.list_flatten(rows["small"]).to_numpy().astype(np.int64)
+    counts[counts < 0] = pc.list_flatten(rows["large"]).to_numpy()
+    return counts
+
+
 def pack_blocks(rows: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     """One row per block of texts: its distinct words as hashes, and its tokens as indexes into them."""
     for block in batches.text_blocks(rows, block_bytes):
@@ -45,7 +70,7 @@ def pack_blocks(rows: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa
                 "trains": batches.nested(block["trains"], whole),
                 "sizes": batches.nested(words.per_text + 1, whole),
                 "vocabulary": [vocabulary.tobytes()],
-                "tokens": [tokens.astype(np.int32).tobytes()],
+                "tokens": [_pack_tokens(tokens)],
             }
         )
 
@@ -60,7 +85,7 @@ class Block:
         self.sizes = rows["sizes"][index].values.to_numpy()
         self.starts = batches.offsets(self.sizes)[:-1]
         vocabulary = np.frombuffer(rows["vocabulary"][index].as_buffer(), np.uint64)
-        self.tokens = vocabulary[np.frombuffer(rows["tokens"][index].as_buffer(), np.int32)]
+        self.tokens = vocabulary[_unpack_tokens(rows["tokens"][index].as_buffer(), self.sizes.sum())]
 
     @cached_property
     def training(self) -> np.ndarray:
@@ -82,9 +107,9 @@ class Block:
 
     def counts(self, answers: pa.Table, length: int, *, without_own_text: bool = False) -> np.ndarray:
         """How often the training texts hold the n-gram that ends at each token."""
-        answered = answers.filter(pc.field("length") == length).sort_by("shard")["counts"]
+        answered = answers.filter(pc.field("length") == length).sort_by("shard")
         distinct, which = np.unique(self.grams(length), return_inverse=True)
-        counts = pc.list_flatten(answered).to_numpy()[which]
+        counts = _unpack_counts(answered)[which]
         if without_own_text:
             in_text = batches.owners(self.sizes) * np.int64(len(distinct)) + which
             _, which, own = np.unique(in_text, return_inverse=True, return_counts=True)
@@ -105,7 +130,7 @@ def request_counts(rows: Iterable[pa.RecordBatch], length: int, shards: int) ->
                     "shard": used.astype(np.int32),
                     "block": np.full(len(used), block.number, np.int64),
                     "grams": batches.nested(grams.view(np.int64), sizes),
-                    "counts": batches.nested(counts.astype(np.int32), sizes),
+                    **_pack_counts(counts, sizes),
                 }
             )
 
@@ -113,11 +138,11 @@ def request_counts(rows: Iterable[pa.RecordBatch], length: int, shards: int) ->
 def answer_requests(requests: pa.Table) -> pa.Table:
     """Total one shard's counts over all blocks. The first row also tells how many of its n-grams training holds."""
     _, which = np.unique(pc.list_flatten(requests["grams"]).to_numpy(), return_inverse=True)
-    totals = np.bincount(which, pc.list_flatten(requests["counts"]).to_numpy()).astype(np.int64)
+    totals = np.bincount(which, _unpack_counts(requests)).astype(np.int64)
     known = np.zeros(requests.num_rows, np.int64)
     known[0] = np.count_nonzero(totals)
-    counts = batches.nested(totals[which], pc.list_value_length(requests["grams"]).to_numpy())
-    return pa.table({"shard": requests["shard"], "block": requests["block"], "counts": counts, "known": known})
+    counts = _pack_counts(totals[which], pc.list_value_length(requests["grams"]).to_numpy())
+    return pa.table({"shard": requests["shard"], "block": requests["block"], **counts, "known": known})
 
 
 def _level(values: np.ndarray) -> np.ndarray:
