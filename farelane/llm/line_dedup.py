@@ -17,10 +17,11 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from farelane.functions.sql import derive, literal, named, project
-from farelane.llm.scratch import Scratch, freeing_shuffles, store
-from farelane.llm.text import WORD, long_array, words
+from farelane.llm.scratch import Scratch, broadcast_if_small, store
+from farelane.llm.text import WORD, long_array, plainly_spaced
 
 RARITY_BUCKETS = 2**16
 
@@ -28,9 +29,11 @@ RARITY_BUCKETS = 2**16
 SAMPLED_ONE_IN = 128
 HOT_IN_SAMPLE = 3
 MAX_HOT_SIGNATURES = 100_000
-ROUND_GROWTH = 8
+ROUND_GROWTH = 64
 
 _HAS_WORD = f"RLIKE {literal(WORD)}"
+_LOW_HALF = 2**32 - 1
+_NO_WORD = 2**62
 _BUCKET_OF_WORD = f"xxhash64(word) & {RARITY_BUCKETS - 1}"
 
 
@@ -46,10 +49,10 @@ def _overlap_needed(threshold: Fraction, size: str, other_size: str) -> str:
 def _level(threshold: Fraction, size: str) -> str:
     """Pairs whose shorter line has ``size`` words use 4 ^ level classes; -1 if one shared word may be enough.
 
-    Signatures are fewest with about as many classes as a line may have words that its match lacks.
+    With a few more classes than a line may have words that its match lacks, signatures are few and their words rare.
     """
     spare = f"{size} - {_at_least(threshold, size)}"
-    classes = f"least({_overlap_needed(threshold, size, size)} - 1, greatest(2 * ({spare}), 1))"
+    classes = f"least({_overlap_needed(threshold, size, size)} - 1, greatest(3 * ({spare}), 1))"
     return f"if({classes} < 1, -1, int((length(bin({classes})) - 1) DIV 2))"
 
 
@@ -57,106 +60,145 @@ def _classes(level: str) -> str:
     return f"shiftleft(1, 2 * greatest({level}, 0))"
 
 
+def _words(line: str) -> str:
+    return f"array_remove(split({line}, ' '), '')"
+
+
 def _distinct_lines(docs: DataFrame) -> DataFrame:
-    """Each distinct line with a word, a number for it, and the ``place`` of its first occurrence."""
-    lines = docs.selectExpr("doc_id", "xxhash64(text) AS edition", "text").selectExpr(
-        "doc_id", "edition", r"posexplode(split(text, '\n')) AS (line_no, text)"
+    """Each distinct line with a word, its white space all spaces; a number for it; and its first ``place``.
+
+    ``turn`` is the place roughly, as one number: no earlier line's is more than 1 higher.
+    """
+    # Exploding the hash has it computed once a document. Generated code would compute a plain column once a line.
+    lines = docs.selectExpr("doc_id", "explode(array(xxhash64(text))) AS edition", "text").selectExpr(
+        "doc_id", "edition", rf"posexplode(split({plainly_spaced('text')}, '\n')) AS (line_no, text)"
     )
-    firsts = lines.where(f"text {_HAS_WORD}").groupBy("text").agg(*named(place="min(struct(doc_id, edition, line_no))"))
-    return firsts.withColumn("line", F.monotonically_increasing_id())
+    firsts = lines.where("trim(text) != ''").groupBy("text").agg(*named(place="min(struct(doc_id, edition, line_no))"))
+    has_numbers = isinstance(lines.schema[0].dataType, IntegralType)
+    document = f"coalesce(place.doc_id, {-(2**63)})" if has_numbers else "0"
+    return derive(firsts, line="monotonically_increasing_id()", turn=f"{document} + place.line_no / {2**31}")
 
 
 def _rarity_table(lines: DataFrame) -> str:
     """SQL for an array that grades each hash bucket of words by how often all lines use it. Its size is fixed."""
-    buckets = project(lines, word=f"explode({words('text')})").groupBy(F.expr(_BUCKET_OF_WORD))
-    with freeing_shuffles(lines.sparkSession):
-        uses = dict(buckets.count().collect())
+    buckets = project(lines, word="explode(split(text, ' '))").groupBy(F.expr(_BUCKET_OF_WORD))
+    uses = dict(buckets.count().collect())
     return long_array(int(2 * math.log2(uses.get(bucket, 1))) for bucket in range(RARITY_BUCKETS))
 
 
 def _signatures(lines: DataFrame, rarity: str, threshold: Fraction) -> DataFrame:
-    """Each line's signatures, with its ``size`` and the number of its words that come ``after`` the signature's."""
+    """Each line's signatures and roughly its ``turn``. ``shape`` packs the line's size above the number of its
+    words that come after the signature's."""
     # A word becomes its grade of rarity above 56 bits of its hash, so sorting the numbers puts the rarest first.
-    graded = f"shiftleft({rarity}[{_BUCKET_OF_WORD}], 56) + shiftrightunsigned(xxhash64(word), 8)"
-    ranked = f"sort_array(array_distinct(transform({words('text')}, word -> coalesce({graded}, 0))))"
-    rows = derive(project(lines, line="line", ranked=ranked), size="size(ranked)")
+    # Nothing is null; ``coalesce`` tells Spark so, and it then sorts the numbers without boxing them.
+    graded = f"shiftleft({rarity}[{_BUCKET_OF_WORD}], 56) | shiftrightunsigned(xxhash64(word), 8)"
+    ranked = f"sort_array(array_distinct(transform({_words('text')}, word -> coalesce({graded}, 0))))"
+    rows = derive(project(lines, line="line", turn="turn", ranked=ranked), size="size(ranked)")
     shortest = _at_least(threshold, "size")
-    rows = derive(rows, level=f"explode(sequence({_level(threshold, shortest)}, {_level(threshold, 'size')}))")
+    levels = f"sequence({_level(threshold, shortest)}, {_level(threshold, 'size')})"
+    rows = derive(rows, level=f"explode({levels})", spare=f"int(size - {shortest})")
     # Where one shared word may be enough, every line gets one more word to share.
-    rows = derive(rows, ranked="if(level < 0, array_prepend(ranked, 0L), ranked)", classes=_classes("level"))
-    prefix = f"slice(ranked, 1, size - {shortest} + classes + 1)"
-    class_and_place = "shiftleft(word & (classes - 1), 32) + at"
-    rows = derive(rows, dealt=f"sort_array(transform({prefix}, (word, at) -> {class_and_place}))")
-    opens_class = "at = 0 OR shiftright(dealt[at] ^ dealt[at - 1], 32) != 0"
-    rows = derive(rows, opens=f"filter(sequence(0, size(dealt) - 1), at -> {opens_class})")
-    rows = rows.selectExpr("*", "posexplode_outer(opens) AS (class, first)")
-    rows = derive(rows, last="coalesce(get(opens, class + 1), size(dealt)) - 1").where("last > first")
-    rows = derive(rows, second="explode(sequence(first + 1, last))")
-    rows = derive(rows, first="explode(sequence(first, second - 1))")
-    first, second = (f"int(dealt[{slot}] & {2**32 - 1})" for slot in ("first", "second"))
+    rows = derive(rows, ranked="if(level < 0, concat(array(0L), ranked), ranked)", classes=_classes("level"))
+    prefix, class_and_place = "slice(ranked, 1, spare + classes + 1)", "shiftleft(word & (classes - 1), 32) | at"
+    rows = derive(rows, dealt=f"sort_array(transform({prefix}, (word, at) -> coalesce({class_and_place}, 0)))")
+
+    def follows(slot: str, distance: int | str) -> str:
+        return f"(dealt[{slot}] ^ get(dealt, {slot} - {distance})) <= {_LOW_HALF}"
+
+    # A word that follows another of its class either ends a shared signature or uses up a spare word. So the first
+    # signature that similar lines share ends at one of the first spare + 1 such words.
+    ends = f"transform(dealt, (own, slot) -> if({follows('slot', 1)}, shiftleft(own, 32) | slot, {_NO_WORD}))"
+    rows = derive(rows, ends=f"array_remove(slice(sort_array({ends}), 1, spare + 1), {_NO_WORD})")
+    rows = derive(derive(rows, end="explode_outer(ends)"), slot=f"int(end & {_LOW_HALF})").where("slot IS NOT NULL")
+    reach = " ".join(f"WHEN ({follows('slot', far + 1)}) IS NOT TRUE THEN {far}" for far in (1, 2, 4, 8, 16))
+    rows = derive(rows, back=f"explode(sequence(1, CASE {reach} ELSE slot END))").where(follows("slot", "back"))
+    first, second = f"int(dealt[slot - back] & {_LOW_HALF})", "int(shiftright(end, 32))"
+    shape = f"shiftleft(bigint(size), 32) | (size(ranked) - {second} - 1)"
     signature = f"xxhash64(level, ranked[{first}], ranked[{second}])"
-    return project(rows, signature=signature, line="line", size="size", after=f"size(ranked) - {second} - 1")
+    return project(rows, signature=signature, line="line", turn="turn", shape=shape)
 
 
-def _shared_signatures(lines: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
-    """The rows of ``_signatures`` whose signature another line has too.
+def _may_match(shape: str, other_shape: str, threshold: Fraction) -> str:
+    """The length and positional filters for two lines that share a signature."""
+    size, other_size = (f"shiftright({each}, 32)" for each in (shape, other_shape))
+    after, other_after = (f"({each} & {_LOW_HALF})" for each in (shape, other_shape))
+    shorter, longer = f"least({size}, {other_size})", f"greatest({size}, {other_size})"
+    # Before the end of the first signature that two lines share, they share at most one word of each class.
+    before = f"least({_classes(_level(threshold, shorter))}, {size} - {after} - 1, {other_size} - {other_after} - 1)"
+    most = f"{before} + 1 + least({after}, {other_after})"
+    return f"{shorter} >= {_at_least(threshold, longer)} AND {most} >= {_overlap_needed(threshold, size, other_size)}"
 
-    Those that a sample shows to be very common are known to be shared, so their rows need not meet in one task.
+
+def _ranked_entries(lines: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
+    """The signatures that several lines have: their rows of ``_signatures``, each line's ``rank`` among them from
+    0, and the ``first`` of them if it passes the filters. The ranks only steer the search, so they may be rough.
+
+    Signatures that a sample shows to be very common are known to be shared, and their rows never meet in one task.
     """
     rarity = _rarity_table(lines)
     sampled = _signatures(lines.where(f"xxhash64(line) % {SAMPLED_ONE_IN} = 0"), rarity, threshold)
     common = sampled.groupBy("signature").count().where(f"count >= {HOT_IN_SAMPLE}")
     hot = scratch.store(common.orderBy(F.desc("count")).limit(MAX_HOT_SIGNATURES), "hot_signatures")
-    marked = _signatures(lines, rarity, threshold).join(F.broadcast(hot), "signature", "left")
-    salted = derive(marked, salt="if(count IS NULL, -1, line)")
-    counted = derive(salted, lines="count(*) OVER (PARTITION BY signature, salt)")
-    return scratch.store(counted.where("lines > 1 OR salt >= 0").select("signature", "line", "size", "after"), "shared")
-
-
-def _in_rounds(entries: DataFrame, scratch: Scratch) -> DataFrame:
-    """Add the number of ``lines`` with the signature, and the ``round`` in which this one is offered as a match.
-
-    About the earliest few come first, then ever more. A line stops looking at its first match, so a large group of
-    near copies never forms all its pairs.
-    """
-    when = "coalesce(try_cast(place.doc_id AS double), 0) + 1 - 1 / (1 + place.line_no)"
-    groups = entries.groupBy("signature").agg(*named(lines="count(*)", earliest=f"min({when})", latest=f"max({when})"))
-    rank = f"coalesce((lines - 1) * try_divide({when} - earliest, latest - earliest), 0)"
-    ranked = entries.join(scratch.store(groups, "groups"), "signature")
-    rounds = derive(ranked, round=f"int(log({ROUND_GROWTH}, 1 + {rank}))")
-    return scratch.store(rounds.drop("earliest", "latest"), "rounds")
-
-
-def _candidates(later: DataFrame, earlier: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of ``line`` and earlier ``other`` that pass the prefix, length and positional filters."""
-    shorter, longer = "least(a.size, b.size)", "greatest(a.size, b.size)"
-    long_enough = f"{shorter} >= {_at_least(threshold, longer)}"
-    # Before the end of the first signature that two lines share, they share at most one word of each class.
-    before = f"least({_classes(_level(threshold, shorter))}, a.size - a.after - 1, b.size - b.after - 1)"
-    can_reach = f"{before} + 1 + least(a.after, b.after) >= {_overlap_needed(threshold, 'a.size', 'b.size')}"
-    passes = F.expr(f"a.signature = b.signature AND {long_enough} AND b.place < a.place AND {can_reach}")
-    return project(later.alias("a").join(earlier.alias("b"), passes), line="a.line", other="b.line").distinct()
-
-
-def _verified(pairs: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
-    """The later lines of the pairs whose sets of words reach the threshold."""
-    both = pairs.join(texts.select("line", "text"), "line")
-    both = both.join(project(texts, other="line", other_text="text"), "other")
-    sets = derive(both, own=f"array_distinct({words('text')})", theirs=f"array_distinct({words('other_text')})")
+    # This is the one large shuffle, so a hot row gets no extra columns: its key is salted and its shape negated.
+    entries = derive(
+        _signatures(lines, rarity, threshold).join(F.broadcast(hot), "signature", "left"),
+        signature="if(count IS NULL, signature, signature ^ (line + 1))",
+        shape="if(count IS NULL, shape, -shape)",
+    ).drop("count")
+    shared = derive(entries, lines="count(*) OVER (PARTITION BY signature)").where("lines > 1 OR shape < 0")
+    in_order = "OVER (PARTITION BY signature ORDER BY turn ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    shared = derive(
+        shared, rank=f"row_number() {in_order} - 1L", first=f"first(line) {in_order}", other=f"first(shape) {in_order}"
+    )
+    first_if_it_may_match = f"if(rank > 0 AND {_may_match('abs(shape)', 'abs(other)', threshold)}, first, NULL)"
+    shared = derive(shared, first=first_if_it_may_match)
+    shared = scratch.store(shared.drop("lines", "other"), "shared")
+
+    spread = derive(shared.where("shape < 0"), signature="signature ^ (line + 1)", shape="-shape")
+    summary = named(lines="count(*)", last="max(turn)", top="min(struct(turn, line, shape))")
+    groups = spread.groupBy("signature").agg(*summary)
+    spread = spread.join(F.broadcast(scratch.store(groups, "hot_groups")), "signature")
+    rank = "if(line = top.line, 0, greatest(bigint((lines - 1) * try_divide(turn - top.turn, last - top.turn)), 1))"
+    spread = derive(derive(spread, rank=rank, first="top.line", other="top.shape"), first=first_if_it_may_match)
+    columns = ("signature", "line", "turn", "shape", "rank", "first")
+    return shared.where("shape > 0").select(*columns).union(scratch.store(spread.select(*columns), "spread"))
+
+
+def _verified(pairs: DataFrame, lines: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
+    """The later line of each stored pair of ``line`` and ``other`` whose sets of words reach the threshold."""
+    wanted = scratch.store(project(pairs, line="explode(array(line, other))").distinct(), "wanted")
+    texts = lines.join(broadcast_if_small(wanted), "line", "left_semi").alias("a")
+    both = pairs.join(texts, "line").join(texts.alias("b"), F.expr("other = b.line"))
+    sets = project(
+        both,
+        line="if(a.place > b.place, a.line, b.line)",
+        own=f"array_distinct({_words('a.text')})",
+        theirs=f"array_distinct({_words('b.text')})",
+    )
     reaches = f"size(array_intersect(own, theirs)) >= {_overlap_needed(threshold, 'size(own)', 'size(theirs)')}"
     return sets.groupBy("line").agg(*named(repeats=f"bool_or({reaches})")).where("repeats").select("line")
 
 
 def _near_repeats(lines: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
-    """The numbers of the distinct lines that are similar to an earlier one."""
-    shared = _shared_signatures(lines, threshold, scratch)
-    suspects = scratch.store(lines.join(shared.select("line").distinct(), "line"), "suspects")
-    entries = _in_rounds(scratch.store(shared.join(suspects.select("line", "place"), "line"), "entries"), scratch)
-    found = lines.select("line").limit(0)
-    for number in sorted(row.round for row in entries.select("round").distinct().collect()):
-        looking = entries.where(f"lines >= {ROUND_GROWTH**number}").join(found, "line", "left_anti")
-        pairs = _candidates(looking, entries.where(f"round = {number}"), threshold)
-        found = found.union(scratch.store(_verified(pairs, suspects, threshold), "repeats"))
+    """The numbers of the distinct lines that are similar to an earlier one.
+
+    The lines of a signature are compared with its first line, then with ever more of them. A line stops looking once
+    it has an earlier match, so a large group of near copies never forms all its pairs.
+    """
+    entries = _ranked_entries(lines, threshold, scratch)
+    pairs = scratch.store(project(entries.where("first IS NOT NULL"), line="line", other="first").distinct(), "pairs")
+    found = scratch.store(_verified(pairs, lines, threshold, scratch), "repeats")
+    may_precede = "a.signature = b.signature AND a.line != b.line AND b.turn <= a.turn + 1"
+    meet = F.expr(f"{may_precede} AND {_may_match('a.shape', 'b.shape', threshold)}")
+    start, highest = 1, entries.agg(F.max("rank")).first()[0] or 0
+    while start <= highest:
+        looking = entries.where("rank > 0").join(broadcast_if_small(found), "line", "left_anti")
+        offered = entries.where(f"rank >= {start} AND rank < {start * ROUND_GROWTH}")
+        pairs = project(looking.alias("a").join(offered.alias("b"), meet), line="a.line", other="b.line")
+        pairs, count = scratch.store_counted(pairs.distinct(), "pairs")
+        if count:
+            found = found.union(scratch.store(_verified(pairs, lines, threshold, scratch), "repeats"))
+        start *= ROUND_GROWTH
     return found
 
 
@@ -176,10 +218,11 @@ def remove_repeated_lines(
         raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
     with Scratch(docs.sparkSession) as scratch:
         lines = scratch.store(_distinct_lines(docs), "lines")
-        new = lines.join(_near_repeats(lines, exact, scratch), "line", "left_anti").select("place.*")
+        repeats = _near_repeats(lines, exact, scratch)
+        new = lines.join(broadcast_if_small(repeats), "line", "left_anti").select("place.*")
         kept = store(new.groupBy("doc_id", "edition").agg(*named(kept="collect_list(line_no)")), "kept_lines")
     rows = docs.selectExpr("struct(*) AS row")
-    rows = rows.join(kept, F.expr("row.doc_id <=> doc_id AND xxhash64(row.text) = edition"), "left")
+    rows = rows.join(broadcast_if_small(kept), F.expr("row.doc_id <=> doc_id AND xxhash64(row.text) = edition"), "left")
     rows = derive(rows, lines=r"split(row.text, '\n')")
     worded = f"filter(sequence(0, size(lines) - 1), at -> lines[at] {_HAS_WORD})"
     rows = derive(rows, removed=f"if(lines IS NULL, array(), array_except({worded}, coalesce(kept, array())))")

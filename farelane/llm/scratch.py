@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from farelane import files
-from farelane.runtime import scratch_path
+from farelane.operators.joins import BROADCAST_BYTES
+from farelane.runtime import estimated_bytes, scratch_path
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -64,3 +65,8 @@ class Scratch:
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a table that lasts as long as the Spark application."""
     return Scratch(rows.sparkSession).store(rows, label)
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if its files are small. A larger one is joined by a shuffle as usual."""
+    return F.broadcast(stored) if estimated_bytes(stored) <= BROADCAST_BYTES // 2 else stored

@@ -12,6 +12,12 @@ SPACE = r"\x20\x09-\x0D"
 WORD = f"[^{SPACE}]+"
 
 
+def plainly_spaced(text: str) -> str:
+    """``text`` with a space for any ASCII white space but line feeds. Looking first is far faster than replacing."""
+    has_other = " OR ".join(f"contains({text}, chr({code}))" for code in b"\t\v\f\r")
+    return rf"if({has_other}, regexp_replace({text}, r'[\t\x0B\f\r]', ' '), {text})"
+
+
 def words(text: str) -> str:
     """The runs of characters between ASCII white space, in order. A null text has none."""
     spaced = rf"regexp_replace(coalesce({text}, ''), r'[\x09-\x0D]', ' ')"
