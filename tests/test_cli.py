@@ -20,13 +20,16 @@ def test_from_landing_folder_to_quotes(spark, tmp_path, capsys):
         return spark.read.parquet(str(output))
 
     assert run("refresh", landing).where("partition_year IS NULL").first().rows_written == 360
-    assert run("train", tmp_path / "cache", "--save-model", model).first().r2 > 0.9
+    assert run("train", tmp_path / "cache", "--save-model", model, "--sgd-max-epochs", 5).first().r2 > 0.9
     assert run("quote", model, "--years", "2024-2025").where("predicted_total > 0").count() == 240
     write_parquet(tmp_path / "feed" / "green" / "first.parquet", priced_trips(5), GREEN.raw_schema)
     live = run("stream", tmp_path / "feed", tmp_path / "live", "quotes", "--services", "green", "--model", model)
     assert live.count() == 5
     assert run("months", "--drop", "2025-01").count() == 2
 
+    cli.main(["price", *map(str, (model, landing, landing / "taxi_zone_lookup.csv", "--output", tmp_path / "prices"))])
+    assert spark.read.parquet(str(tmp_path / "prices")).where("predicted_total > 0").count() == 360
+
     cli.main(["plan", "raw_period_counts", str(root / "cli_raw")])
     assert capsys.readouterr().out.count("120|") == 6
 
