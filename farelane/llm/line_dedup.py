@@ -5,7 +5,7 @@ reaches the threshold. Lines are ordered by document id and then by their place
 
 The join follows PPJoin (Xiao and others, 2008). Words are ordered by rarity, and similar lines must share words in
 short *prefixes* of that order. Pairs that do so pass a *length* and a *positional* filter and are then verified
-word by word. Even a rare word is in many lines of a large corpus, so the prefix filter is used in its stronger
+on all their words. Even a rare word is in many lines of a large corpus, so the prefix filter is used in its stronger
 form (Wang and others, 2016): with words dealt into m classes and prefixes m words longer, similar lines must share
 two prefix words of one class. Those pairs of words are the *signatures* that lines are joined on.
 """
@@ -21,7 +21,7 @@ from pyspark.sql.types import IntegralType
 
 from farelane.functions.sql import derive, literal, named, project
 from farelane.llm.scratch import Scratch, broadcast_if_small, store
-from farelane.llm.text import WORD, long_array, plainly_spaced
+from farelane.llm.text import long_array, singly_spaced
 
 RARITY_BUCKETS = 2**16
 
@@ -30,10 +30,16 @@ SAMPLED_ONE_IN = 128
 HOT_IN_SAMPLE = 3
 MAX_HOT_SIGNATURES = 100_000
 ROUND_GROWTH = 64
+BITMAP_PARTS = 2
 
-_HAS_WORD = f"RLIKE {literal(WORD)}"
+_WHITE_SPACE = literal(" \t\v\f\r")
+_WORDS = "split(text, ' ')"
 _LOW_HALF = 2**32 - 1
 _NO_WORD = 2**62
+
+# A shape is three counts of this many bits. A line with more words than that has a shape that passes every filter.
+_COUNT_BITS = 21
+_ANY_SHAPE = 1
 _BUCKET_OF_WORD = f"xxhash64(word) & {RARITY_BUCKETS - 1}"
 
 
@@ -60,20 +66,17 @@ def _classes(level: str) -> str:
     return f"shiftleft(1, 2 * greatest({level}, 0))"
 
 
-def _words(line: str) -> str:
-    return f"array_remove(split({line}, ' '), '')"
-
-
 def _distinct_lines(docs: DataFrame) -> DataFrame:
-    """Each distinct line with a word, its white space all spaces; a number for it; and its first ``place``.
+    """Each distinct line with a word, as its words between single spaces; a number for it; and its first ``place``.
 
     ``turn`` is the place roughly, as one number: no earlier line's is more than 1 higher.
     """
     # Exploding the hash has it computed once a document. Generated code would compute a plain column once a line.
     lines = docs.selectExpr("doc_id", "explode(array(xxhash64(text))) AS edition", "text").selectExpr(
-        "doc_id", "edition", rf"posexplode(split({plainly_spaced('text')}, '\n')) AS (line_no, text)"
+        "doc_id", "edition", rf"posexplode(split({singly_spaced('text')}, '\n')) AS (line_no, text)"
     )
-    firsts = lines.where("trim(text) != ''").groupBy("text").agg(*named(place="min(struct(doc_id, edition, line_no))"))
+    worded = derive(lines, text="trim(text)").where("text != ''")
+    firsts = worded.groupBy("text").agg(*named(place="min(struct(doc_id, edition, line_no))"))
     has_numbers = isinstance(lines.schema[0].dataType, IntegralType)
     document = f"coalesce(place.doc_id, {-(2**63)})" if has_numbers else "0"
     return derive(firsts, line="monotonically_increasing_id()", turn=f"{document} + place.line_no / {2**31}")
@@ -81,18 +84,21 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
 
 def _rarity_table(lines: DataFrame) -> str:
     """SQL for an array that grades each hash bucket of words by how often all lines use it. Its size is fixed."""
-    buckets = project(lines, word="explode(split(text, ' '))").groupBy(F.expr(_BUCKET_OF_WORD))
+    buckets = project(lines, word=f"explode({_WORDS})").groupBy(F.expr(_BUCKET_OF_WORD))
     uses = dict(buckets.count().collect())
     return long_array(int(2 * math.log2(uses.get(bucket, 1))) for bucket in range(RARITY_BUCKETS))
 
 
 def _signatures(lines: DataFrame, rarity: str, threshold: Fraction) -> DataFrame:
-    """Each line's signatures and roughly its ``turn``. ``shape`` packs the line's size above the number of its
-    words that come after the signature's."""
+    """Each line's signatures, each with the line's ``turn`` and a ``shape``.
+
+    The shape packs the line's size, the number of classes that occur before the signature's second word, and the
+    number of words after it.
+    """
     # A word becomes its grade of rarity above 56 bits of its hash, so sorting the numbers puts the rarest first.
     # Nothing is null; ``coalesce`` tells Spark so, and it then sorts the numbers without boxing them.
     graded = f"shiftleft({rarity}[{_BUCKET_OF_WORD}], 56) | shiftrightunsigned(xxhash64(word), 8)"
-    ranked = f"sort_array(array_distinct(transform({_words('text')}, word -> coalesce({graded}, 0))))"
+    ranked = f"sort_array(array_distinct(transform({_WORDS}, word -> coalesce({graded}, 0))))"
     rows = derive(project(lines, line="line", turn="turn", ranked=ranked), size="size(ranked)")
     shortest = _at_least(threshold, "size")
     levels = f"sequence({_level(threshold, shortest)}, {_level(threshold, 'size')})"
@@ -109,29 +115,36 @@ def _signatures(lines: DataFrame, rarity: str, threshold: Fraction) -> DataFrame
     # signature that similar lines share ends at one of the first spare + 1 such words.
     ends = f"transform(dealt, (own, slot) -> if({follows('slot', 1)}, shiftleft(own, 32) | slot, {_NO_WORD}))"
     rows = derive(rows, ends=f"array_remove(slice(sort_array({ends}), 1, spare + 1), {_NO_WORD})")
-    rows = derive(derive(rows, end="explode_outer(ends)"), slot=f"int(end & {_LOW_HALF})").where("slot IS NOT NULL")
+    rows = rows.selectExpr("*", "posexplode_outer(ends) AS (earlier_ends, end)").where("end IS NOT NULL")
+    rows = derive(rows, slot=f"int(end & {_LOW_HALF})")
     reach = " ".join(f"WHEN ({follows('slot', far + 1)}) IS NOT TRUE THEN {far}" for far in (1, 2, 4, 8, 16))
     rows = derive(rows, back=f"explode(sequence(1, CASE {reach} ELSE slot END))").where(follows("slot", "back"))
     first, second = f"int(dealt[slot - back] & {_LOW_HALF})", "int(shiftright(end, 32))"
-    shape = f"shiftleft(bigint(size), 32) | (size(ranked) - {second} - 1)"
+    counts = ("size", f"{second} - earlier_ends", f"size(ranked) - {second} - 1")
+    packed = " | ".join(f"shiftleft(bigint({count}), {_COUNT_BITS * at})" for at, count in enumerate(reversed(counts)))
+    shape = f"if(size < {2**_COUNT_BITS}, {packed}, {_ANY_SHAPE})"
     signature = f"xxhash64(level, ranked[{first}], ranked[{second}])"
     return project(rows, signature=signature, line="line", turn="turn", shape=shape)
 
 
 def _may_match(shape: str, other_shape: str, threshold: Fraction) -> str:
     """The length and positional filters for two lines that share a signature."""
-    size, other_size = (f"shiftright({each}, 32)" for each in (shape, other_shape))
-    after, other_after = (f"({each} & {_LOW_HALF})" for each in (shape, other_shape))
-    shorter, longer = f"least({size}, {other_size})", f"greatest({size}, {other_size})"
+    sizes, befores, afters = (
+        [f"(shiftright({each}, {_COUNT_BITS * at}) & {2**_COUNT_BITS - 1})" for each in (shape, other_shape)]
+        for at in (2, 1, 0)
+    )
+    shorter, longer = (f"{pick}({', '.join(sizes)})" for pick in ("least", "greatest"))
     # Before the end of the first signature that two lines share, they share at most one word of each class.
-    before = f"least({_classes(_level(threshold, shorter))}, {size} - {after} - 1, {other_size} - {other_after} - 1)"
-    most = f"{before} + 1 + least({after}, {other_after})"
-    return f"{shorter} >= {_at_least(threshold, longer)} AND {most} >= {_overlap_needed(threshold, size, other_size)}"
+    most = f"least({', '.join(befores)}) + 1 + least({', '.join(afters)})"
+    passes = f"{shorter} >= {_at_least(threshold, longer)} AND {most} >= {_overlap_needed(threshold, *sizes)}"
+    return f"({passes} OR least({shape}, {other_shape}) = {_ANY_SHAPE})"
 
 
 def _ranked_entries(lines: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
-    """The signatures that several lines have: their rows of ``_signatures``, each line's ``rank`` among them from
-    0, and the ``first`` of them if it passes the filters. The ranks only steer the search, so they may be rough.
+    """The rows of ``_signatures`` that can lead to a pair, with the number of ``lines`` that share the signature.
+
+    ``rank`` is the line's place among them, from 0, and ``first`` is the first of them if it passes the filters.
+    Ranks only steer the search, so they may be rough.
 
     Signatures that a sample shows to be very common are known to be shared, and their rows never meet in one task.
     """
@@ -152,31 +165,44 @@ def _ranked_entries(lines: DataFrame, threshold: Fraction, scratch: Scratch) ->
     )
     first_if_it_may_match = f"if(rank > 0 AND {_may_match('abs(shape)', 'abs(other)', threshold)}, first, NULL)"
     shared = derive(shared, first=first_if_it_may_match)
-    shared = scratch.store(shared.drop("lines", "other"), "shared")
+    needed = shared.where("first IS NOT NULL OR rank > 0 AND lines > 2 OR shape < 0")
+    shared = scratch.store(needed.drop("other"), "shared")
 
-    spread = derive(shared.where("shape < 0"), signature="signature ^ (line + 1)", shape="-shape")
+    spread = derive(shared.where("shape < 0"), signature="signature ^ (line + 1)", shape="-shape").drop("lines")
     summary = named(lines="count(*)", last="max(turn)", top="min(struct(turn, line, shape))")
     groups = spread.groupBy("signature").agg(*summary)
     spread = spread.join(F.broadcast(scratch.store(groups, "hot_groups")), "signature")
     rank = "if(line = top.line, 0, greatest(bigint((lines - 1) * try_divide(turn - top.turn, last - top.turn)), 1))"
     spread = derive(derive(spread, rank=rank, first="top.line", other="top.shape"), first=first_if_it_may_match)
-    columns = ("signature", "line", "turn", "shape", "rank", "first")
+    columns = ("signature", "line", "turn", "shape", "lines", "rank", "first")
     return shared.where("shape > 0").select(*columns).union(scratch.store(spread.select(*columns), "spread"))
 
 
+def _word_sets(lines: DataFrame, wanted: DataFrame, scratch: Scratch) -> DataFrame:
+    """The hashed ``words`` of the wanted lines, their ``size``, and ``bits`` in which each word flips one bit."""
+    texts = lines.join(broadcast_if_small(scratch.store(wanted.distinct(), "wanted")), "line", "left_semi")
+    sets = project(texts, line="line", place="place", words=f"array_distinct(transform({_WORDS}, w -> xxhash64(w)))")
+    flip = "bits ^ shiftleft(bigint(pmod(shiftright(word, 6), {}) = {}), int(word & 63))"
+    parts = (f"aggregate(words, 0L, (bits, word) -> {flip.format(BITMAP_PARTS, at)})" for at in range(BITMAP_PARTS))
+    return derive(sets, size="size(words)", bits=f"array({', '.join(parts)})")
+
+
+def _bits_agree(threshold: Fraction) -> str:
+    """The bitmap filter for rows ``a`` and ``b``: no more bits differ than words may (Sandes and others, 2020)."""
+    differing = " + ".join(f"bit_count(a.bits[{at}] ^ b.bits[{at}])" for at in range(BITMAP_PARTS))
+    return f"{differing} <= a.size + b.size - 2 * {_overlap_needed(threshold, 'a.size', 'b.size')}"
+
+
 def _verified(pairs: DataFrame, lines: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
     """The later line of each stored pair of ``line`` and ``other`` whose sets of words reach the threshold."""
-    wanted = scratch.store(project(pairs, line="explode(array(line, other))").distinct(), "wanted")
-    texts = lines.join(broadcast_if_small(wanted), "line", "left_semi").alias("a")
-    both = pairs.join(texts, "line").join(texts.alias("b"), F.expr("other = b.line"))
-    sets = project(
-        both,
-        line="if(a.place > b.place, a.line, b.line)",
-        own=f"array_distinct({_words('a.text')})",
-        theirs=f"array_distinct({_words('b.text')})",
-    )
-    reaches = f"size(array_intersect(own, theirs)) >= {_overlap_needed(threshold, 'size(own)', 'size(theirs)')}"
-    return sets.groupBy("line").agg(*named(repeats=f"bool_or({reaches})")).where("repeats").select("line")
+    sets = scratch.store(_word_sets(lines, project(pairs, line="explode(array(line, other))"), scratch), "sets")
+    own, others = sets.alias("a"), sets.withColumnRenamed("line", "other").alias("b")
+    close = pairs.join(own, "line").join(others, "other").where(_bits_agree(threshold))
+    close = broadcast_if_small(scratch.store(close.select("line", "other"), "close"))
+    both = close.join(own, "line").join(close.join(others, "other"), ["line", "other"])
+    needed = _overlap_needed(threshold, "a.size", "b.size")
+    similar = both.where(f"size(array_intersect(a.words, b.words)) >= {needed}")
+    return project(similar, line="if(a.place > b.place, line, other)").distinct()
 
 
 def _near_repeats(lines: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
@@ -189,10 +215,16 @@ def _near_repeats(lines: DataFrame, threshold: Fraction, scratch: Scratch) -> Da
     pairs = scratch.store(project(entries.where("first IS NOT NULL"), line="line", other="first").distinct(), "pairs")
     found = scratch.store(_verified(pairs, lines, threshold, scratch), "repeats")
     may_precede = "a.signature = b.signature AND a.line != b.line AND b.turn <= a.turn + 1"
-    meet = F.expr(f"{may_precede} AND {_may_match('a.shape', 'b.shape', threshold)}")
+    passes = f"{_may_match('a.shape', 'b.shape', threshold)} AND ({_bits_agree(threshold)}) IS NOT FALSE"
+    meet = F.expr(f"{may_precede} AND {passes}")
+    # A line without a match meets all lines of its signatures. Where those are many, bitmaps stop it within the join.
+    crowded = entries.where(f"rank > 0 AND lines > {ROUND_GROWTH}")
+    crowded = crowded.join(_word_sets(lines, crowded.select("line"), scratch).select("line", "size", "bits"), "line")
+    entries = entries.where(f"rank > 0 AND lines BETWEEN 3 AND {ROUND_GROWTH}")
+    entries = entries.unionByName(scratch.store(crowded, "crowded"), allowMissingColumns=True)
     start, highest = 1, entries.agg(F.max("rank")).first()[0] or 0
     while start <= highest:
-        looking = entries.where("rank > 0").join(broadcast_if_small(found), "line", "left_anti")
+        looking = entries.where(f"lines > {start}").join(broadcast_if_small(found), "line", "left_anti")
         offered = entries.where(f"rank >= {start} AND rank < {start * ROUND_GROWTH}")
         pairs = project(looking.alias("a").join(offered.alias("b"), meet), line="a.line", other="b.line")
         pairs, count = scratch.store_counted(pairs.distinct(), "pairs")
@@ -224,8 +256,9 @@ def remove_repeated_lines(
     rows = docs.selectExpr("struct(*) AS row")
     rows = rows.join(broadcast_if_small(kept), F.expr("row.doc_id <=> doc_id AND xxhash64(row.text) = edition"), "left")
     rows = derive(rows, lines=r"split(row.text, '\n')")
-    worded = f"filter(sequence(0, size(lines) - 1), at -> lines[at] {_HAS_WORD})"
-    rows = derive(rows, removed=f"if(lines IS NULL, array(), array_except({worded}, coalesce(kept, array())))")
+    not_kept = "array_except(sequence(0, size(lines) - 1), coalesce(kept, array()))"
+    removed = f"filter({not_kept}, at -> btrim(lines[at], {_WHITE_SPACE}) != '')"
+    rows = derive(rows, removed=f"if(lines IS NULL, array(), {removed})")
     staying = "array_except(transform(lines, (_, at) -> at), removed)"
     text = F.expr(rf"array_join(transform({staying}, at -> lines[at]), '\n')")
     columns = {name: text if name.lower() == "text" else F.col("row")[name] for name in docs.columns}

@@ -48,7 +48,7 @@ class Scratch:
     def store(self, rows: DataFrame, label: str, rows_per_group: int | None = None) -> DataFrame:
         """Compute ``rows`` once. Give ``rows_per_group`` for rows so large that a reader should hold only a few."""
         path = f"{self._folder}/{next(self._numbers)}_{label}"
-        writer = rows.write
+        writer = rows.write.option("compression", "zstd")
         if rows_per_group:
             writer = writer.option("parquet.block.row.count.limit", rows_per_group)
         with freeing_shuffles(self._spark):

@@ -12,10 +12,10 @@ SPACE = r"\x20\x09-\x0D"
 WORD = f"[^{SPACE}]+"
 
 
-def plainly_spaced(text: str) -> str:
-    """``text`` with a space for any ASCII white space but line feeds. Looking first is far faster than replacing."""
-    has_other = " OR ".join(f"contains({text}, chr({code}))" for code in b"\t\v\f\r")
-    return rf"if({has_other}, regexp_replace({text}, r'[\t\x0B\f\r]', ' '), {text})"
+def singly_spaced(text: str) -> str:
+    """``text`` with one space for each run of white space within a line. Looking first is far faster than replacing."""
+    is_uneven = " OR ".join(f"contains({text}, {literal(gap)})" for gap in ("  ", *"\t\v\f\r"))
+    return rf"if({is_uneven}, regexp_replace({text}, r'[ \t\x0B\f\r]+', ' '), {text})"
 
 
 def words(text: str) -> str:
