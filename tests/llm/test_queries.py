@@ -1,10 +1,13 @@
 """The ready-made queries over a whole corpus folder, against DuckDB SQL and held-out labels."""
 
+import subprocess
+import sys
 import zlib
 
 import pytest
+from pyspark import cloudpickle
 
-from farelane.llm import queries, queries_sql
+from farelane.llm import crf, ngram_blocks, piece_model, queries, queries_sql, shingles, warc_format
 from tests.comparison import assert_same_rows, run_sql
 
 EXPECTED = {
@@ -26,3 +29,10 @@ def test_held_out_documents_get_their_language(spark, data_dir):
     assert {row.doc_id: row.held_out for row in rows} == {own: zlib.crc32(b"%d" % own) % 4 == 2 for own in labels}
     right = [row.lang_pred == labels[row.doc_id] for row in rows if row.held_out]
     assert sum(right) >= 0.98 * len(right)
+
+
+def test_task_code_loads_where_the_library_is_not_installed(tmp_path):
+    modules = (crf, ngram_blocks, piece_model, shingles, warc_format)
+    shipped = cloudpickle.dumps([each for module in modules for each in vars(module).values() if callable(each)])
+    load = "import pickle, sys; sys.modules['farelane'] = None; pickle.loads(sys.stdin.buffer.read())"
+    subprocess.run([sys.executable, "-c", load], input=shipped, cwd=tmp_path, check=True, timeout=120)
