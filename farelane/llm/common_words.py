@@ -22,7 +22,8 @@ def common_words(docs: DataFrame, limit: int) -> dict[str, list[str]]:
     A word is all letters, at most ``LONGEST_WORD`` of them. Counts are graded in steps of about 2%, and a grade
     that does not fit whole is left out, so ties need no breaking and no language's vocabulary is ever sorted.
     """
-    tokens = project(docs.where("lang IS NOT NULL"), lang="string(lang)", word=f"explode({words('lower(text)')})")
+    lowered = project(docs.where("lang IS NOT NULL"), lang="string(lang)", text="lower(text)")
+    tokens = project(lowered, lang="lang", word=f"explode({words('text')})")
     with Scratch(docs.sparkSession) as scratch:
         counts = scratch.store(tokens.groupBy("lang", "word").agg(*named(uses="count(*)")), "word_counts")
         counts = derive(counts.where(rf"word RLIKE r'^[\p{{L}}\p{{M}}]{{1,{LONGEST_WORD}}}\z'"), grade=_GRADE)

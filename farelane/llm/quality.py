@@ -15,18 +15,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from farelane.functions.sql import array_of, derive, literal, named, project
+from farelane.functions.sql import array_of, derive, is_in, literal, named, project
 from farelane.llm.common_words import common_words
 from farelane.llm.scratch import store
-from farelane.llm.text import SPACE, WORD, counting, let, without, words
+from farelane.llm.text import WORD, counting, let, without, words
 from farelane.operators.joins import join_lookup
 
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 5
 
-# Each class counts what the classes before it left over. A last class takes all the rest.
+# Each class counts what those before it left over of the words. White space and the rest are two more classes.
 CHARACTER_CLASSES = {
-    "space": SPACE,
     "small_letter": r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}",
     "symbol": SYMBOLS,
     "capital": r"\p{L}",
@@ -34,6 +33,8 @@ CHARACTER_CLASSES = {
     "stop": ".,;:、。",
 }
 
+_CHARACTER_BINS = len(CHARACTER_CLASSES) + 2
+
 BASE_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -79,13 +80,16 @@ def measure(docs: DataFrame, common: dict[str, list[str]], bins: int) -> DataFra
         tokens=words("text"),
         lines=f"filter(split(text, '\\n'), line -> line RLIKE {literal(WORD)})",
         common=f"coalesce(try_element_at(map({lists}), lang), array())" if common else "array('')",
-        rest="text",
         length="length(text)",
     )
+    rows = derive(derive(rows, rest="array_join(tokens, '')"), space="length - length(rest)")
     for name, characters in CHARACTER_CLASSES.items():
         rows = derive(rows, before="length(rest)", rest=without("rest", characters))
         rows = derive(rows, **{name: "before - length(rest)"})
-    ranks = f"array_remove(transform({words('lower(text)')}, word -> int(array_position(common, word))), 0)"
+    cases = (str.lower, str.capitalize, str.upper)
+    is_listed = is_in("word", sorted({case(word) for chosen in common.values() for word in chosen for case in cases}))
+    rank = "int(array_position(common, lower(word)))"
+    ranks = f"array_remove(transform(filter(tokens, word -> {is_listed}), word -> {rank}), 0)"
     rows = derive(rows, ranks=ranks, n_repeat_words=_repeated_words("tokens"))
     uses = [f"size(ranks) - size(array_remove(ranks, {rank}))" for rank in range(1, bins + 1)]
     return project(
@@ -98,7 +102,7 @@ def measure(docs: DataFrame, common: dict[str, list[str]], bins: int) -> DataFra
         n_symbols="bigint(symbol)",
         n_dup_lines="bigint(size(lines) - size(array_distinct(lines)))",
         n_repeat_words="n_repeat_words",
-        chars=f"array({', '.join(CHARACTER_CLASSES)}, length(rest))",
+        chars=f"array(space, {', '.join(CHARACTER_CLASSES)}, length(rest))",
         uses=f"array({', '.join([*uses, 'size(tokens) - size(ranks)'])})",
     )
 
@@ -119,7 +123,7 @@ def _references(measures: DataFrame, rules: QualityRules) -> DataFrame:
     means = measures.where("n_words > 0").groupBy("lang").agg(
         *named(
             docs="count(*)",
-            usual_chars=mean_shares("chars", "n_chars", len(CHARACTER_CLASSES) + 1),
+            usual_chars=mean_shares("chars", "n_chars", _CHARACTER_BINS),
             usual_uses=mean_shares("uses", "n_words", rules.common_words + 1),
         )
     )
@@ -143,7 +147,7 @@ def _judge(measures: DataFrame, references: DataFrame, rules: QualityRules) -> D
     reason = f"""CASE
         WHEN n_words < {rules.min_words} THEN 'too_short'
         WHEN base_failed THEN 'repetitive'
-        WHEN char_distance > {limit(rules.max_char_distance, len(CHARACTER_CLASSES), "n_chars")} THEN 'odd_characters'
+        WHEN char_distance > {limit(rules.max_char_distance, _CHARACTER_BINS - 1, "n_chars")} THEN 'odd_characters'
         WHEN word_distance > {limit(rules.max_word_distance, rules.common_words, "n_words")} THEN 'odd_words'
     END"""
     return derive(derive(compared, reason=reason), kept="reason IS NULL")

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 
 from farelane.functions.sql import literal
 
-SPACE = r"\x20\x09-\x0D"
-WORD = f"[^{SPACE}]+"
+WORD = r"[^\x20\x09-\x0D]+"
 
 
 def singly_spaced(text: str) -> str:
@@ -20,8 +19,7 @@ def singly_spaced(text: str) -> str:
 
 def words(text: str) -> str:
     """The runs of characters between ASCII white space, in order. A null text has none."""
-    spaced = rf"regexp_replace(coalesce({text}, ''), r'[\x09-\x0D]', ' ')"
-    return f"array_remove(split({spaced}, ' '), '')"
+    return rf"array_remove(split(replace(coalesce({singly_spaced(text)}, ''), '\n', ' '), ' '), '')"
 
 
 def word_count(text: str) -> str:
