@@ -188,14 +188,14 @@ def _search(docs: DataFrame, settings: ChosenPath, scratch: Scratch) -> tuple[Da
     texts = scratch.store(texts.withColumnRenamed("doc_id", "id"), "texts")
 
     small, large = _walk(texts.drop("digest", "copies"), settings, scratch)
-    paired = _close_pairs(small, settings).selectExpr("xxhash64(low, high) AS bucket", "explode(array(low, high)) AS id")
+    paired = project(_close_pairs(small, settings), bucket="xxhash64(low, high)", id="explode(array(low, high))")
     paired = scratch.store(paired, "paired")
     wanted = project(texts.join(paired.union(large), "id", "left_semi"), doc_id="id", digest="digest", copies="copies")
     wanted = scratch.store(wanted, "wanted")
     sets = rows.join(wanted, "doc_id", "left_semi")
     sets = sets.mapInArrow(lambda part: shingles.shingle_sets(part, width), shingles.SET_SCHEMA)
     sets = sets.join(wanted, ["doc_id", "digest"]).dropDuplicates(["doc_id", "digest"])
-    sets = scratch.store(project(sets, id="doc_id", copies="copies", size="size(shingles)", shingles="shingles"), "sets")
+    sets = scratch.store(sets.selectExpr("doc_id AS id", "copies", "size(shingles) AS size", "shingles"), "sets")
 
     members = scratch.store(paired.unionByName(_able_to_link(large, sets, settings.threshold)), "members")
     return digests, texts.select("digest", "id", "copies"), _tile_pairs(members, sets, settings, scratch)

@@ -15,7 +15,7 @@ from collections.abc import Iterable, Iterator
 from typing import BinaryIO
 
 import pyarrow as pa
-import pyarrow.fs
+from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 
 from farelane.llm import batches
@@ -47,11 +47,11 @@ class DamagedArchive(ValueError):
     """An archive, or the chunk rows given for one, do not hold whole WARC records."""
 
 
-def _locate(uri: str) -> tuple[pa.fs.FileSystem, str]:
+def _locate(uri: str) -> tuple[FileSystem, str]:
     """The file system and path behind a Hadoop path, which is a URI without escapes."""
     scheme, authority, path = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", uri, re.DOTALL).groups()
     scheme = {"s3a": "s3", "s3n": "s3"}.get(scheme, scheme)
-    file_system, root = pa.fs.FileSystem.from_uri(f"{scheme}://{authority or ''}/")
+    file_system, root = FileSystem.from_uri(f"{scheme}://{authority or ''}/")
     return file_system, root.rstrip("/") + path
 
 
