@@ -13,9 +13,9 @@ import math
 import re
 import struct
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -32,9 +32,8 @@ SPACE_MARK = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 _BPE = 2
 
-_CACHED_WORDS = 2**18
-_CACHED_PAIRS = 2**18
-_LONGEST_CACHED_WORD = 64
+_MEMO_ENTRIES = 340_000
+_LONGEST_MEMO_KEY = 64
 _IDS_PER_BLOCK = 2**20
 
 
@@ -97,6 +96,33 @@ def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
         yield tag >> 3, value
 
 
+class _Memo(dict):
+    """A function's results by argument. It keeps no long argument and starts afresh when it is full."""
+
+    def __init__(self, function: Callable) -> None:
+        self._function = function
+
+    def __missing__(self, key):
+        if len(self) >= _MEMO_ENTRIES:
+            self.clear()
+        result = self._function(key)
+        if len(key) <= _LONGEST_MEMO_KEY:
+            self[key] = result
+        return result
+
+
+def _word_pattern(pieces: Collection[str]) -> re.Pattern:
+    """Cuts a text where no piece can span the cut: before spaces, and between a word and the marks after it."""
+    neighbours = {pair for piece in pieces for pair in pairwise(piece)}
+    if any(second == SPACE_MARK != first for first, second in neighbours):
+        return re.compile(".+", re.DOTALL)
+    letters = {"e"}
+    while more := {second for first, second in neighbours if first in letters} - letters:
+        letters |= more
+    joining = re.escape("".join(sorted(letters)))
+    return re.compile(f" *[^ {joining}]*[{joining}]*")
+
+
 class Encoder:
     """Text to ids. It remembers a bounded number of words and piece pairs."""
 
@@ -111,28 +137,27 @@ class Encoder:
             if len(piece) > 1:
                 self._automaton.add_word(piece, piece)
         self._automaton.make_automaton()
-        spans_words = any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in self._ids)
-        self._words = re.compile(".+" if spans_words else " *[^ ]+| +", re.DOTALL).findall
-        self._compatible = lru_cache(_CACHED_PAIRS)(self._survives_merging)
-        self._remembered = lru_cache(_CACHED_WORDS)(self._word_ids)
+        self._matches = self._automaton.iter if len(self._automaton) else lambda word: ()
+        self._words = _word_pattern(self._ids).findall
+        self._compatible, self._remembered = _Memo(self._survives_merging), _Memo(self._word_ids)
 
-    def _survives_merging(self, left: str, right: str) -> bool:
+    def _survives_merging(self, pair: tuple[str, str]) -> bool:
         """Whether merging the characters of two pieces, best score and then leftmost first, gives those pieces back."""
-        symbols, score = list(left + right), self._scores.get
-        scores = [score(first + second, -math.inf) for first, second in zip(symbols, symbols[1:], strict=False)]
+        symbols, score = list("".join(pair)), self._scores.get
+        scores = [score(first + second, -math.inf) for first, second in pairwise(symbols)]
         while scores and (best := max(scores)) > -math.inf:
             at = scores.index(best)
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
             del scores[at]
             for near in range(max(at - 1, 0), min(at + 1, len(scores))):
                 scores[near] = score(symbols[near] + symbols[near + 1], -math.inf)
-        return symbols == ([left, right] if left else [right])
+        return symbols == [piece for piece in pair if piece]
 
     def last_pieces(self, word: str) -> list[str]:
         """The last piece of each prefix's encoding, by the prefix's length: one character, if no longer piece fits."""
         last, settled, compatible = ["", *word], -1, self._compatible
-        for end, piece in self._automaton.iter(word) if len(self._automaton) else ():
-            if end != settled and compatible(last[end + 1 - len(piece)], piece):
+        for end, piece in self._matches(word):
+            if end != settled and compatible[last[end + 1 - len(piece)], piece]:
                 last[end + 1], settled = piece, end
         return last
 
@@ -156,14 +181,12 @@ class Encoder:
             text = re.sub(" +", " ", text).lstrip(" ").rstrip(f" {SPACE_MARK}")
         if text and self._model.adds_leading_space:
             text = " " + text
-        remembered, fresh = self._remembered, self._word_ids
-        words = self._words(text.replace(SPACE_MARK, " "))
-        return b"".join([remembered(word) if len(word) <= _LONGEST_CACHED_WORD else fresh(word) for word in words])
+        return b"".join(map(self._remembered.__getitem__, self._words(text.replace(SPACE_MARK, " "))))
 
     def forget(self) -> None:
         """Free the remembered words and pairs at once; the encoder's cycles would keep them until a collection."""
-        self._remembered.cache_clear()
-        self._compatible.cache_clear()
+        self._remembered.clear()
+        self._compatible.clear()
 
 
 def encode_columns(
