@@ -21,7 +21,7 @@ from pyspark.sql.types import IntegralType
 
 from farelane.functions.sql import derive, literal, named, project
 from farelane.llm.scratch import Scratch, broadcast_if_small, store
-from farelane.llm.text import long_array, singly_spaced
+from farelane.llm.text import let, long_array, singly_spaced
 
 RARITY_BUCKETS = 2**16
 
@@ -234,13 +234,27 @@ def _near_repeats(lines: DataFrame, threshold: Fraction, scratch: Scratch) -> Da
     return found
 
 
+def _cut(text: str, kept: str) -> str:
+    """SQL for a struct of the ``text`` with only its ``kept`` and its wordless lines, and the numbers ``removed``.
+
+    The lines are bound within the expression. As a column of their own, a caller's filter would inline them into
+    the lambdas, and the text would be split again for each of its lines.
+    """
+    not_kept = f"array_except(sequence(0, size(lines) - 1), coalesce({kept}, array()))"
+    removed = f"filter({not_kept}, at -> btrim(lines[at], {_WHITE_SPACE}) != '')"
+    staying = "transform(array_except(sequence(0, size(lines) - 1), removed), at -> lines[at])"
+    result = rf"named_struct('text', if(size(removed) = 0, {text}, array_join({staying}, '\n')), 'removed', removed)"
+    return let("lines", rf"split(coalesce({text}, ''), '\n')", let("removed", removed, result))
+
+
 def remove_repeated_lines(
-    docs: DataFrame, threshold: float = 0.8, report_as: str | None = "removed_lines"
+    docs: DataFrame, threshold: float = 0.8, report_as: str | None = "removed_lines", keep_empty: bool = True
 ) -> DataFrame:
     """Every row with the repeated lines cut from its ``text``, and their numbers in the column ``report_as``.
 
     Lines end at ``\\n`` and count from 0. Words keep their case and punctuation. A similarity equal to the threshold
-    counts. Lines without a word always stay, a null text stays null, and a text may end up empty.
+    counts. Lines without a word always stay, a null text stays null, and a text may end up empty. Without
+    ``keep_empty``, the rows that have no word left are dropped.
 
     A null ``doc_id`` comes first. Rows with the same id and text are one document and get the same result; different
     texts under one id are ordered by a hash. Other columns pass through, unless ``report_as`` replaces one.
@@ -253,15 +267,11 @@ def remove_repeated_lines(
         repeats = _near_repeats(lines, exact, scratch)
         new = lines.join(broadcast_if_small(repeats), "line", "left_anti").select("place.*")
         kept = store(new.groupBy("doc_id", "edition").agg(*named(kept="collect_list(line_no)")), "kept_lines")
+    same_document = F.expr("row.doc_id <=> doc_id AND xxhash64(row.text) = edition")
     rows = docs.selectExpr("struct(*) AS row")
-    rows = rows.join(broadcast_if_small(kept), F.expr("row.doc_id <=> doc_id AND xxhash64(row.text) = edition"), "left")
-    rows = derive(rows, lines=r"split(row.text, '\n')")
-    not_kept = "array_except(sequence(0, size(lines) - 1), coalesce(kept, array()))"
-    removed = f"filter({not_kept}, at -> btrim(lines[at], {_WHITE_SPACE}) != '')"
-    rows = derive(rows, removed=f"if(lines IS NULL, array(), {removed})")
-    staying = "array_except(transform(lines, (_, at) -> at), removed)"
-    text = F.expr(rf"array_join(transform({staying}, at -> lines[at]), '\n')")
-    columns = {name: text if name.lower() == "text" else F.col("row")[name] for name in docs.columns}
+    rows = rows.join(broadcast_if_small(kept), same_document, "left" if keep_empty else "inner")
+    rows = derive(rows, cut=_cut("row.text", "kept"))
+    columns = {name: F.col("cut.text") if name.lower() == "text" else F.col("row")[name] for name in docs.columns}
     if report_as:
-        columns[report_as] = F.col("removed")
+        columns[report_as] = F.col("cut.removed")
     return rows.select(*(column.alias(name) for name, column in columns.items()))

@@ -61,3 +61,16 @@ def test_a_mass_of_near_copies_forms_few_pairs(spark, monkeypatch):
     docs = documents(spark, [(number, edited(prose(0, 40), 1, number)) for number in range(1500)])
     assert line_dedup.remove_repeated_lines(docs).where("text != ''").select("doc_id").collect() == [(0,)]
     assert sum(pairs) < 1500 * 30
+
+
+def test_rows_left_without_a_word_can_be_dropped(spark):
+    docs = documents(spark, [(1, "a b c"), (2, "a b c\n \n"), (3, None), (4, " \t"), (None, "x y\n\nx y")])
+    cleaned = line_dedup.remove_repeated_lines(docs, keep_empty=False).select("doc_id", "text", "removed_lines")
+    assert cleaned.sort("doc_id").collect() == [(None, "x y\n", [2]), (1, "a b c", [])]
+
+
+def test_a_filter_on_the_result_does_not_split_a_text_once_per_line(spark):
+    text = "\n".join(f"line{number % 50_000}" for number in range(100_000))
+    cleaned = line_dedup.remove_repeated_lines(documents(spark, [(1, text)]))
+    (row,) = cleaned.where("text != '' AND size(removed_lines) > 0").collect()
+    assert row.text == text[: len(text) // 2] and row.removed_lines == list(range(50_000, 100_000))
