@@ -13,6 +13,7 @@ from farelane import files
 from farelane.functions.sql import derive, literal, matches_any, named
 from farelane.runtime import materialize
 from farelane.schemas import Schema, ddl
+from farelane.settings import unsorted_writes
 
 Partition = tuple
 """The values of a table's partition columns, in order."""
@@ -81,12 +82,14 @@ class Table:
     def append(self, rows: DataFrame) -> int:
         """Add rows and return how many were added."""
         written = Observation()
-        self._in_table_order(rows).observe(written, *named(rows="count(*)")).write.insertInto(self.name)
+        with unsorted_writes(rows.sparkSession):
+            self._in_table_order(rows).observe(written, *named(rows="count(*)")).write.insertInto(self.name)
         return written.get["rows"]
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into."""
-        self._in_table_order(rows).write.insertInto(self.name, overwrite=True)
+        with unsorted_writes(rows.sparkSession):
+            self._in_table_order(rows).write.insertInto(self.name, overwrite=True)
 
     def replace_all(self, rows: DataFrame) -> None:
         """Leave nothing but ``rows``. Old partitions go only after the new rows are safely written."""
