@@ -16,11 +16,13 @@ from farelane.learning.experiment import Experiment
 from farelane.learning.models import Candidate, LinearModel
 from farelane.learning.scoring import Metrics
 from farelane.runtime import concurrently, small_frame
-from farelane.schemas import TARGET
+from farelane.schemas import MODEL_COLUMNS, TARGET
 
 # An iteration of L-BFGS is a pass over the rows; one on the normal equations is not.
 _STOPPING = {"l-bfgs": {"maxIter": 100, "tol": 1e-8}, "normal": {"maxIter": 10_000, "tol": 1e-15}}
 
+VECTOR_BYTES_PER_TASK = 64 * 2**20
+
 
 def own_method(candidate: Candidate) -> str:
     return {"sgd": "gradient_descent", "ridge": "normal"}.get(candidate.family, "active_set")
@@ -31,6 +33,17 @@ def mllib_method(candidate: Candidate) -> str:
     return "l-bfgs" if candidate.family == "sgd" else "normal"
 
 
+def _spread(rows: DataFrame, vector_bytes: int) -> DataFrame:
+    """Deal distinct rows over as many tasks as their vectors need.
+
+    Spark sizes a scan's tasks by the stored rows, and a vector takes about a hundred times the room of one.
+    """
+    tasks = math.ceil(vector_bytes / VECTOR_BYTES_PER_TASK)
+    if tasks <= 1:
+        return rows
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *MODEL_COLUMNS)
+
+
 def fit_with_mllib(experiment: Experiment, candidates: Sequence[Candidate]) -> list[LinearModel]:
     """Fit each candidate's objective on train, with the solver that :func:`mllib_method` names."""
     train = experiment.moments("train")
@@ -38,7 +51,8 @@ def fit_with_mllib(experiment: Experiment, candidates: Sequence[Candidate]) -> l
     varying = train.varying
     if not len(varying):
         return [train.mean_model()] * len(candidates)
-    encoded = experiment.space.with_features(experiment.rows("train"), varying)
+    rows = _spread(experiment.rows("train"), train.n * 8 * (len(varying) + 1))
+    encoded = experiment.space.with_features(rows, varying)
     vectors = encoded.select(array_to_vector(F.col("features")).alias("features"), TARGET)
     target_deviation = math.sqrt(max(train.covariance[-1, -1], 0.0))
 
