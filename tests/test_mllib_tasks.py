@@ -4,7 +4,7 @@ import pytest
 
 from farelane.learning import mllib
 from farelane.learning.experiment import Experiment
-from farelane.learning.models import RIDGE
+from farelane.learning.models import RIDGE, SGD
 from farelane.operators.splits import deduplicate, eligible_rows
 from farelane.runtime import materialize
 from tests.builders import raw_layer, trip
@@ -23,7 +23,7 @@ def experiment(spark):
     return Experiment(materialize(deduplicate(eligible_rows(raw_layer(spark, trips).obt())).coalesce(1), "splits"))
 
 
-@pytest.mark.parametrize("candidate", [RIDGE], ids=mllib.mllib_method)
+@pytest.mark.parametrize("candidate", [RIDGE, SGD], ids=mllib.mllib_method)
 def test_no_task_reads_all_the_vectors_of_a_file(spark, experiment, candidate, monkeypatch):
     monkeypatch.setattr(mllib, "VECTOR_BYTES_PER_TASK", TASK_BYTES, raising=False)
     with recorded_tasks(spark) as tasks:
