@@ -18,6 +18,8 @@ from farelane.settings import unsorted_writes
 Partition = tuple
 """The values of a table's partition columns, in order."""
 
+_EDITION = "current"
+
 
 class Content(NamedTuple):
     """What a partition holds. Spark gives every file a new name, so any rewrite changes ``first_file``."""
@@ -172,7 +174,8 @@ class WholeTable(Table):
         return self
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        return super().read(partitions).drop("edition")
+        # Only for a named partition does Spark look up the size. Without it, joins would shuffle and not broadcast.
+        return super().read([(_EDITION,)] if partitions is None else partitions).drop("edition")
 
     def _in_table_order(self, rows: DataFrame) -> DataFrame:
-        return super()._in_table_order(derive(rows, edition="'current'"))
+        return super()._in_table_order(derive(rows, edition=literal(_EDITION)))

@@ -3,9 +3,11 @@
 import pytest
 
 from farelane import settings
+from farelane.jobs.build import build_obt
+from farelane.jobs.upkeep import apply_zones
 from farelane.plans.workspace import scratch_warehouse
 from farelane.session import SQL_DEFAULTS
-from tests.builders import raw_frame, trip
+from tests.builders import raw_frame, raw_layer, trip
 from tests.usage import recorded_tasks
 
 MIXED_MONTHS = [trip(2023, 1 + number % 3, total_amount=10.0 + number) for number in range(300)]
@@ -40,3 +42,14 @@ def test_a_setting_comes_back_when_the_last_of_overlapping_steps_ends(plain):
         raise ZeroDivisionError
     with settings.unsorted_writes(plain):
         assert plain.conf.get(settings.OPEN_FILES) == "3"
+
+
+def test_new_zone_names_reach_the_trips_without_shuffling_them(plain):
+    warehouse, raw = scratch_warehouse(plain), raw_layer(plain, MIXED_MONTHS)
+    warehouse.raw_trips("yellow").append(raw.trips["yellow"])
+    build_obt(warehouse, "full", raw=raw)
+    warehouse.zones().overwrite(raw.zones.withColumn("zone", raw.zones.borough))
+    with recorded_tasks(plain) as tasks:
+        apply_zones(warehouse)
+    assert sum(task.rows_shuffled for task in tasks) < len(MIXED_MONTHS)
+    assert warehouse.obt().read().where("pu_zone = pu_borough").count() == len(MIXED_MONTHS)
