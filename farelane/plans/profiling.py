@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from farelane.jobs.train import prepare_splits
 from farelane.operators import profile, splits
 from farelane.plans.workspace import eligible, raw_layer, split_rows, stored_splits
-from farelane.runtime import scratch_path
+from farelane.runtime import materialize, scratch_path
 from farelane.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES, TARGET
+from farelane.settings import small_groupings
 from farelane.sources.split_cache import SplitCache, SplitSettings
 
 NUMBERS = (TARGET, *NUMERIC_FEATURES)
@@ -29,7 +30,9 @@ def split_cache_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_quality_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape, null cells and duplicate rows of each split, before and after deduplication."""
-    return splits.check_quality(splits.count_copies(eligible(spark, data_dir)))
+    rows = eligible(spark, data_dir)
+    with small_groupings(rows):
+        return materialize(splits.check_quality(splits.count_copies(rows)), "quality")
 
 
 def split_drift(spark: SparkSession, data_dir: str) -> DataFrame:

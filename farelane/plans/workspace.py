@@ -14,6 +14,7 @@ from farelane.jobs.build import BuildReport, build_obt
 from farelane.operators.splits import deduplicate, eligible_rows
 from farelane.runtime import concurrently, materialize, scratch_path
 from farelane.schemas import ALL_SERVICES, SPLIT_YEARS
+from farelane.settings import small_groupings
 from farelane.sources.database import Database
 from farelane.sources.raw_layer import RawLayer
 from farelane.sources.snapshot import Snapshot
@@ -71,7 +72,9 @@ def split_rows(spark: SparkSession, data_dir: str, *splits: str) -> DataFrame:
 
 def stored_splits(spark: SparkSession, data_dir: str, *splits: str) -> DataFrame:
     """:func:`split_rows`, computed once for work that reads them several times."""
-    return materialize(split_rows(spark, data_dir, *splits), "splits", [] if len(splits) == 1 else ["split"])
+    rows = split_rows(spark, data_dir, *splits)
+    with small_groupings(rows):
+        return materialize(rows, "splits", [] if len(splits) == 1 else ["split"])
 
 
 def scratch_database(spark: SparkSession) -> Database:

@@ -51,6 +51,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of the inputs of ``rows`` together, as far as Spark knows them."""
+    spark, leaves = rows.sparkSession, rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    unknown = spark._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    sizes = (int(str(leaves.apply(at).stats().sizeInBytes())) for at in range(leaves.size()))
+    return sum(size for size in sizes if size < unknown)
+
+
 def source_digest(rows: DataFrame) -> str | None:
     """A digest of the plan of ``rows`` and of the name, length and modification time of every file behind it.
 

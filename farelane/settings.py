@@ -9,10 +9,18 @@ from threading import Lock
 
 from pyspark.sql import SparkSession
 
+from farelane.runtime import scanned_bytes
 from farelane.session import SQL_DEFAULTS
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
+# A hash table of distinct trips takes over ten times the room that they have in files.
+GROUPED_BYTES_PER_TASK = 16 * 2**20
+
+_SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
+_SHUFFLE_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_SHUFFLE_PARTS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 _lock = Lock()
 _holders: Counter[tuple[SparkSession, str]] = Counter()
 _originals: dict[tuple[SparkSession, str], str | None] = {}
@@ -46,3 +54,24 @@ def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
     By default Spark first sorts all of a task's rows by partition, which fills its memory and then spills them.
     """
     return holding(spark, OPEN_FILES, spark.conf.get(OPEN_FILES, SQL_DEFAULTS[OPEN_FILES]))
+
+
+@contextmanager
+def small_groupings(rows: DataFrame) -> Iterator[None]:
+    """Size the tasks of a grouping that keeps most of its ``rows``: more input makes more tasks, not larger ones.
+
+    Tasks on both sides of the shuffle hold a hash table of all their distinct rows. Smaller sizes of the session stay.
+    """
+    spark = rows.sparkSession
+
+    def at_most(name: str, size: int) -> AbstractContextManager[None]:
+        own = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(name))
+        return holding(spark, name, min(own, size))
+
+    own_parts = int(spark.conf.get(_SHUFFLE_PARTS, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+    with (
+        at_most(_SCAN_BYTES, GROUPED_BYTES_PER_TASK),
+        at_most(_SHUFFLE_BYTES, GROUPED_BYTES_PER_TASK),
+        holding(spark, _SHUFFLE_PARTS, max(own_parts, scanned_bytes(rows) // GROUPED_BYTES_PER_TASK)),
+    ):
+        yield

@@ -15,6 +15,7 @@ from farelane.operators import splits
 from farelane.operators.sampling import sample_periods
 from farelane.runtime import small_frame, source_digest
 from farelane.schemas import MODEL_COLUMNS, OBT, SPLIT_YEARS, ddl
+from farelane.settings import small_groupings
 
 log = logging.getLogger(__name__)
 
@@ -95,7 +96,8 @@ class SplitCache:
             raise FileExistsError(f"{self._rows_path} holds something other than cached splits")
         source, counted = _source_of(obt), splits.count_copies(self.settings.select(obt))
         writer = counted.write.options(compression="snappy", partitionOverwriteMode="static")
-        writer.partitionBy("split").parquet(self._rows_path, mode="overwrite")
+        with small_groupings(counted):
+            writer.partitionBy("split").parquet(self._rows_path, mode="overwrite")
         files.create_text(self.spark, self._manifest_path, self._manifest(source))
         log.info("saved the splits in %s", self._rows_path)
 

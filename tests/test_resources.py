@@ -5,9 +5,11 @@ import pytest
 from farelane import settings
 from farelane.jobs.build import build_obt
 from farelane.jobs.upkeep import apply_zones
-from farelane.plans.workspace import scratch_warehouse
+from farelane.plans import profiling
+from farelane.plans.workspace import scratch_warehouse, stored_splits
 from farelane.session import SQL_DEFAULTS
 from tests.builders import raw_frame, raw_layer, trip
+from tests.comparison import assert_same_rows
 from tests.usage import recorded_tasks
 
 MIXED_MONTHS = [trip(2023, 1 + number % 3, total_amount=10.0 + number) for number in range(300)]
@@ -53,3 +55,20 @@ def test_new_zone_names_reach_the_trips_without_shuffling_them(plain):
         apply_zones(warehouse)
     assert sum(task.rows_shuffled for task in tasks) < len(MIXED_MONTHS)
     assert warehouse.obt().read().where("pu_zone = pu_borough").count() == len(MIXED_MONTHS)
+
+
+@pytest.mark.parametrize("plan", [profiling.split_quality_check, profiling.model_splits, stored_splits])
+def test_deduplication_gives_no_task_all_the_rows_of_a_large_file(plain, plan, tmp_path, monkeypatch):
+    raw = raw_layer(plain, [trip(total_amount=1 + number % 3000 / 10) for number in range(4000)])
+    raw.zones.write.parquet(f"{tmp_path}/taxi_zone_lookup")
+    for service, trips in raw.trips.items():
+        trips.coalesce(1).write.option("parquet.block.row.count.limit", 250).parquet(f"{tmp_path}/{service}_taxi_trip")
+    plain.conf.set("spark.sql.shuffle.partitions", "1")
+    plain.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    whole, before = plan(plain, str(tmp_path)).toArrow(), plain.conf.getAll
+    monkeypatch.setattr(settings, "GROUPED_BYTES_PER_TASK", 8000)
+    with recorded_tasks(plain) as tasks:
+        in_parts = plan(plain, str(tmp_path))
+    assert 0 < max(task.rows_read for task in tasks) <= 1500 and max(task.rows_written for task in tasks) <= 1500
+    assert_same_rows(in_parts, whole)
+    assert plain.conf.getAll == before
