@@ -8,8 +8,12 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import ExitStack, suppress
 from dataclasses import dataclass
+from threading import Thread
 
+from py4j.protocol import Py4JError
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -18,6 +22,7 @@ from farelane import files
 from farelane.functions.sql import derive, matches_any, named
 from farelane.runtime import small_frame
 from farelane.schemas import Schema, ddl
+from farelane.settings import unsorted_writes
 
 # A batch with at most this many rows broadcasts a hash of each, to pick out the stored rows that it may repeat.
 MAX_BROADCAST_ROWS = 2_000_000
@@ -61,7 +66,18 @@ def _start(stream: DataFrame, writer: DataStreamWriter, folder: str, every: str
 def append_all(stream: DataFrame, folder: str, partition_by: Sequence[str], every: str | None = None) -> Feed:
     """Append every row exactly once. Readers see a batch's files only after Spark's file log lists them."""
     writer = stream.writeStream.format("parquet").partitionBy(*partition_by).option("path", f"{folder}/table")
-    return _start(stream, writer, folder, every)
+    with ExitStack() as held:
+        held.enter_context(unsorted_writes(stream.sparkSession))
+        feed = _start(stream, writer, folder, every)
+        # The file sink asks the session anew for every batch, so the setting has to last as long as the stream.
+        Thread(target=_release_after, args=(feed.query, held.pop_all()), daemon=True).start()
+    return feed
+
+
+def _release_after(query: StreamingQuery, held: ExitStack) -> None:
+    """A failed stream, or a lost session, is reported to whoever drains the feed."""
+    with suppress(StreamingQueryException, Py4JError), held:
+        query.awaitTermination()
 
 
 def keep_current(

@@ -1,5 +1,7 @@
 """The disk and the memory that jobs take in a session of the caller's own. All trips are made up."""
 
+import time
+
 import pytest
 
 from farelane import settings
@@ -8,6 +10,8 @@ from farelane.jobs.upkeep import apply_zones
 from farelane.plans import profiling
 from farelane.plans.workspace import scratch_warehouse, stored_splits
 from farelane.session import SQL_DEFAULTS
+from farelane.streaming.sinks import append_all
+from farelane.streaming.sources import read_stream
 from tests.builders import raw_frame, raw_layer, trip
 from tests.comparison import assert_same_rows
 from tests.usage import recorded_tasks
@@ -72,3 +76,17 @@ def test_deduplication_gives_no_task_all_the_rows_of_a_large_file(plain, plan, t
     assert 0 < max(task.rows_read for task in tasks) <= 1500 and max(task.rows_written for task in tasks) <= 1500
     assert_same_rows(in_parts, whole)
     assert plain.conf.getAll == before
+
+
+def test_no_batch_of_an_appending_stream_holds_its_rows_for_a_sort(plain, tmp_path):
+    rows = plain.range(0, 900, 1, 3).selectExpr("id", "int(2023 + id % 3) AS year")
+    rows.write.parquet(f"{tmp_path}/arriving")
+    stream = read_stream(plain, f"{tmp_path}/arriving", dict(rows.dtypes), max_batch_files=1)
+    with recorded_tasks(plain) as tasks:
+        written = append_all(stream, f"{tmp_path}/sink", ["year"]).drain()
+    assert [task.memory for task in tasks if task.rows_written] == [0, 0, 0]
+    assert_same_rows(written, rows)
+    deadline = time.monotonic() + 30
+    while plain.conf.get(settings.OPEN_FILES, None) is not None:
+        assert time.monotonic() < deadline, "the ended stream left its setting in the session"
+        time.sleep(0.05)
