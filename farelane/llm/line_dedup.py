@@ -34,13 +34,14 @@ BITMAP_PARTS = 2
 
 _WHITE_SPACE = literal(" \t\v\f\r")
 _WORDS = "split(text, ' ')"
+_HASHES = f"array_distinct(transform({_WORDS}, word -> xxhash64(word)))"
 _LOW_HALF = 2**32 - 1
 _NO_WORD = 2**62
 
 # A shape is three counts of this many bits. A line with more words than that has a shape that passes every filter.
 _COUNT_BITS = 21
 _ANY_SHAPE = 1
-_BUCKET_OF_WORD = f"xxhash64(word) & {RARITY_BUCKETS - 1}"
+_BUCKET_OF_HASH = f"hash & {RARITY_BUCKETS - 1}"
 
 
 def _at_least(share: Fraction, size: str) -> str:
@@ -84,8 +85,8 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
 
 def _rarity_table(lines: DataFrame) -> str:
     """SQL for an array that grades each hash bucket of words by how often all lines use it. Its size is fixed."""
-    buckets = project(lines, word=f"explode({_WORDS})").groupBy(F.expr(_BUCKET_OF_WORD))
-    uses = dict(buckets.count().collect())
+    hashes = project(project(lines, word=f"explode({_WORDS})"), hash="xxhash64(word)")
+    uses = dict(hashes.groupBy(F.expr(_BUCKET_OF_HASH)).count().collect())
     return long_array(int(2 * math.log2(uses.get(bucket, 1))) for bucket in range(RARITY_BUCKETS))
 
 
@@ -97,28 +98,32 @@ def _signatures(lines: DataFrame, rarity: str, threshold: Fraction) -> DataFrame
     """
     # A word becomes its grade of rarity above 56 bits of its hash, so sorting the numbers puts the rarest first.
     # Nothing is null; ``coalesce`` tells Spark so, and it then sorts the numbers without boxing them.
-    graded = f"shiftleft({rarity}[{_BUCKET_OF_WORD}], 56) | shiftrightunsigned(xxhash64(word), 8)"
-    ranked = f"sort_array(array_distinct(transform({_WORDS}, word -> coalesce({graded}, 0))))"
+    graded = f"shiftleft({rarity}[{_BUCKET_OF_HASH}], 56) | shiftrightunsigned(hash, 8)"
+    ranked = f"sort_array(transform({_HASHES}, hash -> coalesce({graded}, 0)))"
     rows = derive(project(lines, line="line", turn="turn", ranked=ranked), size="size(ranked)")
     shortest = _at_least(threshold, "size")
     levels = f"sequence({_level(threshold, shortest)}, {_level(threshold, 'size')})"
     rows = derive(rows, level=f"explode({levels})", spare=f"int(size - {shortest})")
     # Where one shared word may be enough, every line gets one more word to share.
     rows = derive(rows, ranked="if(level < 0, concat(array(0L), ranked), ranked)", classes=_classes("level"))
-    prefix, class_and_place = "slice(ranked, 1, spare + classes + 1)", "shiftleft(word & (classes - 1), 32) | at"
+    # Exploding the mask keeps it out of the lambda, where it would be computed again for each word.
+    rows = derive(rows, mask="explode(array(classes - 1L))")
+    prefix, class_and_place = "slice(ranked, 1, spare + classes + 1)", "shiftleft(word & mask, 32) | at"
     rows = derive(rows, dealt=f"sort_array(transform({prefix}, (word, at) -> coalesce({class_and_place}, 0)))")
 
-    def follows(slot: str, distance: int | str) -> str:
-        return f"(dealt[{slot}] ^ get(dealt, {slot} - {distance})) <= {_LOW_HALF}"
+    def follows(distance: int | str) -> str:
+        return f"(own ^ get(dealt, slot - {distance})) <= {_LOW_HALF}"
 
     # A word that follows another of its class either ends a shared signature or uses up a spare word. So the first
     # signature that similar lines share ends at one of the first spare + 1 such words.
-    ends = f"transform(dealt, (own, slot) -> if({follows('slot', 1)}, shiftleft(own, 32) | slot, {_NO_WORD}))"
+    ends = f"transform(dealt, (own, slot) -> if({follows(1)}, shiftleft(own, 32) | slot, {_NO_WORD}))"
     rows = derive(rows, ends=f"array_remove(slice(sort_array({ends}), 1, spare + 1), {_NO_WORD})")
     rows = rows.selectExpr("*", "posexplode_outer(ends) AS (earlier_ends, end)").where("end IS NOT NULL")
-    rows = derive(rows, slot=f"int(end & {_LOW_HALF})")
-    reach = " ".join(f"WHEN ({follows('slot', far + 1)}) IS NOT TRUE THEN {far}" for far in (1, 2, 4, 8, 16))
-    rows = derive(rows, back=f"explode(sequence(1, CASE {reach} ELSE slot END))").where(follows("slot", "back"))
+    rows = derive(derive(rows, slot=f"int(end & {_LOW_HALF})"), own="dealt[slot]")
+    reach = " ".join(f"WHEN ({follows(far + 1)}) IS NOT TRUE THEN {far}" for far in (1, 2, 4, 8, 16))
+    rows = derive(rows, back=f"explode(sequence(1, CASE {reach} ELSE slot END))")
+    # From a bare comparison Spark infers that ``dealt`` is not null, and builds it a second time to test that.
+    rows = rows.where(f"coalesce({follows('back')}, false)")
     first, second = f"int(dealt[slot - back] & {_LOW_HALF})", "int(shiftright(end, 32))"
     counts = ("size", f"{second} - earlier_ends", f"size(ranked) - {second} - 1")
     packed = " | ".join(f"shiftleft(bigint({count}), {_COUNT_BITS * at})" for at, count in enumerate(reversed(counts)))
@@ -178,13 +183,18 @@ def _ranked_entries(lines: DataFrame, threshold: Fraction, scratch: Scratch) ->
     return shared.where("shape > 0").select(*columns).union(scratch.store(spread.select(*columns), "spread"))
 
 
+def _bitmap_part(part: int) -> str:
+    """SQL for 64 bits of the bitmap of ``words``. Lambdas are interpreted, so a word's bit is looked up."""
+    width = 64 * BITMAP_PARTS
+    flips = ", ".join(f"shiftleft(1L, {bit % 64})" if bit // 64 == part else "0L" for bit in range(width))
+    return f"aggregate(words, 0L, (bits, word) -> bits ^ array({flips})[word & {width - 1}])"
+
+
 def _word_sets(lines: DataFrame, wanted: DataFrame, scratch: Scratch) -> DataFrame:
     """The hashed ``words`` of the wanted lines, their ``size``, and ``bits`` in which each word flips one bit."""
     texts = lines.join(broadcast_if_small(scratch.store(wanted.distinct(), "wanted")), "line", "left_semi")
-    sets = project(texts, line="line", place="place", words=f"array_distinct(transform({_WORDS}, w -> xxhash64(w)))")
-    flip = "bits ^ shiftleft(bigint(pmod(shiftright(word, 6), {}) = {}), int(word & 63))"
-    parts = (f"aggregate(words, 0L, (bits, word) -> {flip.format(BITMAP_PARTS, at)})" for at in range(BITMAP_PARTS))
-    return derive(sets, size="size(words)", bits=f"array({', '.join(parts)})")
+    sets = project(texts, line="line", place="place", words=_HASHES)
+    return derive(sets, size="size(words)", bits=f"array({', '.join(map(_bitmap_part, range(BITMAP_PARTS)))})")
 
 
 def _bits_agree(threshold: Fraction) -> str:

@@ -74,3 +74,9 @@ def test_a_filter_on_the_result_does_not_split_a_text_once_per_line(spark):
     cleaned = line_dedup.remove_repeated_lines(documents(spark, [(1, text)]))
     (row,) = cleaned.where("text != '' AND size(removed_lines) > 0").collect()
     assert row.text == text[: len(text) // 2] and row.removed_lines == list(range(50_000, 100_000))
+
+
+def test_signatures_hash_each_word_and_build_each_array_once(spark):
+    lines = spark.range(9).selectExpr("concat('a b c ', id) AS text", "id AS line", "double(id) AS turn")
+    plan = physical_plan(line_dedup._signatures(lines, "array(0L, 1L)", Fraction(4, 5)))
+    assert plan.count("xxhash64(lambda word") == 1 and plan.count("sort_array(") == 3
