@@ -60,7 +60,8 @@ class Table:
         layout = f"PARTITIONED BY ({', '.join(self.partition_columns)})"
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(self.schema)}) USING parquet"
-            f" OPTIONS (partitionOverwriteMode 'dynamic') {layout} LOCATION {quote_location(self.location)}"
+            " OPTIONS (partitionOverwriteMode 'dynamic', compression 'zstd')"
+            f" {layout} LOCATION {quote_location(self.location)}"
         )
         if files.list_folder(self.spark, self.location):
             self.spark.catalog.recoverPartitions(self.name)

@@ -2,6 +2,7 @@
 
 import time
 
+import pyarrow.parquet as pq
 import pytest
 
 from farelane import settings
@@ -61,6 +62,15 @@ def test_new_zone_names_reach_the_trips_without_shuffling_them(plain):
     assert warehouse.obt().read().where("pu_zone = pu_borough").count() == len(MIXED_MONTHS)
 
 
+def test_a_rebuilt_month_stores_its_trip_ids_in_less_room_than_their_text(plain):
+    warehouse = scratch_warehouse(plain)
+    raw = raw_layer(plain, [trip(fare_amount=number / 100) for number in range(4000)])
+    build_obt(warehouse, years=[2023], months=[1], services=["yellow"], raw=raw)
+    ids = [pq.read_metadata(path).row_group(0).column(0) for path in warehouse.obt().read().inputFiles()]
+    assert {chunk.path_in_schema for chunk in ids} == {"trip_id"} and sum(chunk.num_values for chunk in ids) == 4000
+    assert sum(chunk.total_compressed_size for chunk in ids) < 4000 * 24
+
+
 @pytest.mark.parametrize("plan", [profiling.split_quality_check, profiling.model_splits, stored_splits])
 def test_deduplication_gives_no_task_all_the_rows_of_a_large_file(plain, plan, tmp_path, monkeypatch):
     raw = raw_layer(plain, [trip(total_amount=1 + number % 3000 / 10) for number in range(4000)])
