@@ -100,3 +100,12 @@ def test_no_batch_of_an_appending_stream_holds_its_rows_for_a_sort(plain, tmp_pa
     while plain.conf.get(settings.OPEN_FILES, None) is not None:
         assert time.monotonic() < deadline, "the ended stream left its setting in the session"
         time.sleep(0.05)
+
+
+def test_a_full_build_from_the_stored_raw_layer_shuffles_no_trips(plain):
+    warehouse, raw = scratch_warehouse(plain), raw_layer(plain, MIXED_MONTHS)
+    warehouse.raw_trips("yellow").append(raw.trips["yellow"])
+    warehouse.zones().overwrite(raw.zones)
+    with recorded_tasks(plain) as tasks:
+        report = build_obt(warehouse, "full", overwrite=True)
+    assert sum(task.rows_shuffled for task in tasks) < sum(report.rows_written.values()) == len(MIXED_MONTHS)
