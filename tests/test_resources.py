@@ -109,3 +109,14 @@ def test_a_full_build_from_the_stored_raw_layer_shuffles_no_trips(plain):
     with recorded_tasks(plain) as tasks:
         report = build_obt(warehouse, "full", overwrite=True)
     assert sum(task.rows_shuffled for task in tasks) < sum(report.rows_written.values()) == len(MIXED_MONTHS)
+
+
+def test_a_build_that_keeps_other_periods_holds_no_rows_for_a_sort(plain):
+    warehouse = scratch_warehouse(plain)
+    build_obt(warehouse, "full", raw=raw_layer(plain, [trip(2022, 12)]))
+    with recorded_tasks(plain) as tasks:
+        build_obt(warehouse, "full", raw=raw_layer(plain, MIXED_MONTHS))
+    with settings.holding(plain, settings.OPEN_FILES, 0), recorded_tasks(plain) as sorting:
+        build_obt(warehouse, "full", raw=raw_layer(plain, MIXED_MONTHS))
+    held, held_to_sort = (max(task.memory for task in run if task.rows_written) for run in (tasks, sorting))
+    assert held < held_to_sort and warehouse.obt().read().count() == len(MIXED_MONTHS) + 1
